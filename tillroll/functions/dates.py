@@ -25,11 +25,12 @@ def timestamp_text(moment: Column, utc_offset: str) -> Column:
     The offset is a label and shifts nothing. Digits beyond milliseconds appear only where the
     value has them.
     """
-    plain = moment.cast("string")
-    seconds = F.replace(F.substring_index(plain, ".", 1), F.lit(" "), F.lit("T"))
-    digits = F.split_part(plain, F.lit("."), F.lit(2))
-    fraction = F.when(F.length(digits) < 3, F.rpad(digits, 3, "0")).otherwise(digits)
-    return F.concat(seconds, F.lit("."), fraction, F.lit(utc_offset))
+    # The cast leaves out trailing zeros of the fraction, and the point if there is none.
+    text = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
+    point = F.instr(text, ".")
+    padded = F.rpad(text, F.greatest(F.length(text), point + 3), "0")
+    with_fraction = F.when(point == 0, F.concat(text, F.lit(".000"))).otherwise(padded)
+    return F.concat(with_fraction, F.lit(utc_offset))
 
 
 def whole_milliseconds(moment: Column) -> Column:

@@ -17,17 +17,17 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
-# A pipe followed by one field: wholly quoted, or running up to the next pipe.
-_FIELD = r'\|("[^"]*"(?=\||\z)|[^|]*)'
-_QUOTED = r'\A"([^"]*)"\z'
+_FIELD = r"""(?x)
+    \| "?
+    (   (?<=\|") [^"]* (?="(?:\||\z))    # the inside of a wholly quoted field
+      | (?<=\|) [^|]*                     # or everything up to the next pipe
+    ) "?
+"""
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a pipe-delimited line. A wholly quoted field loses its quotes."""
-    quoted = F.transform(
-        F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD)),
-        lambda field: F.regexp_replace(field, _QUOTED, "$1"),
-    )
+    quoted = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, r"\|"))
 
 

@@ -10,11 +10,20 @@ def line_amount(price: str = "product_price", quantity: str = "quantity_sold") -
 
 
 def to_usd(amount: Column, rate: Column) -> Column:
-    """Divide by a rate in units per dollar and round to cents, halves away from zero.
+    """Divide by a rate in units per dollar and round to cents. A null or zero rate gives null."""
+    return round_to_cents(F.try_divide(amount.cast("double"), rate))
 
-    A null or zero rate gives null.
+
+def round_to_cents(amount: Column) -> Column:
+    """``round(amount, 2)``, halves away from zero, at a fraction of its cost.
+
+    Spark rounds a double by way of its decimal digits, which takes longer than all three lookups
+    of a sale. The digits only matter next to a half cent and for huge amounts.
     """
-    return F.round(F.try_divide(amount.cast("double"), rate), 2)
+    cents = amount * 100
+    is_clear = (F.abs(cents - F.rint(cents)) < 0.499) & (F.abs(cents) < 1e12)
+    # Adding zero turns the -0.0 of a tiny negative amount into 0.0.
+    return F.when(is_clear, dollars(F.rint(cents)) + 0).otherwise(F.round(amount, 2))
 
 
 def sum_cents(amount: str = "amount_usd") -> Column:

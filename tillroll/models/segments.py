@@ -32,7 +32,7 @@ def segment_vendors(
     The two counts span orders of magnitude, so their logarithms are used.
     """
     activity = materialize(vendor_activity(sales, vendors))
-    if activity.isEmpty():
+    if len(activity.select(*_MEASURES).distinct().take(2)) < 2:
         return activity.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=["volume", "range", *_MEASURES[2:]], outputCol="raw")
     raw = assembler.transform(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
 from tillroll.operators.ranking import running_totals
+from tillroll.sources.storage import materialize
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -22,7 +23,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     Only a shortlist slightly longer than the sample is ranked, as in Meng, "Scalable Simple
     Random Sampling and Stratified Sampling" (2013). Strata must not be null.
     """
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
     wanted = F.ceil(F.col("stratum_rows") / one_in)
     shortlisted = wanted + _SAFETY + F.sqrt(_SAFETY**2 + 2 * _SAFETY * wanted)
     # A hash skips nulls, so the flags keep rows apart that differ only in where their nulls are.

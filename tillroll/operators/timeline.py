@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
+from tillroll.sources.storage import materialize
+
+# The most records of one key that are handed to each of its facts.
+_SHORT_HISTORY = 32
 
 
 def with_neighbour(
@@ -46,20 +50,42 @@ def as_of_join(
     instant the greatest value counts. Records with a null in any of the three are ignored. Every
     fact comes out exactly once, with nulls when no record applies.
 
-    Facts are never compared with each record of their key. The distinct moments asked about are
-    merged into the records' timeline, take the value before them, and are joined back.
+    Most keys have a few records, which travel to their facts as one small array. A key with a long
+    history takes a way whose cost does not multiply its facts by its records.
     """
-    questions = facts.select(key, moment).dropna()
-    answers = records.select(key, F.col(effective).alias(moment), value).dropna()
+    history = records.select(key, effective, value).dropna()
+    lengths = history.groupBy(key).count()
+    long_keys = materialize(lengths.where(F.col("count") > _SHORT_HISTORY).select(key))
+
+    def having(rows: DataFrame, long_history: bool) -> DataFrame:
+        return join_on(rows, long_keys, key, "semi" if long_history else "anti")
+
+    packed = having(history, False).groupBy(key).agg(
+        F.collect_list(F.struct(effective, value)).alias("_records")
+    )
+    latest = F.array_max(F.filter("_records", lambda record: record[effective] <= F.col(moment)))
+    answered = join_on(having(facts, False), packed, key, "left").select(
+        *facts.columns, latest.alias("_record")
+    )
+    if not long_keys.isEmpty():
+        answered = answered.unionByName(
+            _along_timeline(having(facts, True), having(history, True), moment)
+        )
+    return answered.select(*facts.columns, "_record.*")
+
+
+def _along_timeline(facts: DataFrame, history: DataFrame, moment: str) -> DataFrame:
+    """Merge the distinct moments asked about into the history, carry it forward, and join back."""
+    key, effective, value = history.columns
     timeline = (
-        questions.unionByName(answers, allowMissingColumns=True)
+        facts.select(key, moment)
+        .dropna()
+        .unionByName(history.withColumnRenamed(effective, moment), allowMissingColumns=True)
         .groupBy(key, moment)
         .agg(F.max(value).alias(value))
     )
-    record = F.when(F.col(value).isNotNull(), F.struct(value, F.col(moment).alias(effective)))
-    in_force = (
-        with_neighbour(timeline, key, moment, record, "_before")
-        .select(key, moment, F.coalesce(record, "_before").alias("_record"))
-        .select(key, moment, "_record.*")
+    record = F.when(F.col(value).isNotNull(), F.struct(F.col(moment).alias(effective), value))
+    in_force = with_neighbour(materialize(timeline), key, moment, record, "_before").select(
+        key, moment, F.coalesce(record, "_before").alias("_record")
     )
-    return join_on(facts, in_force, [key, moment], "left")
+    return join_on(facts, materialize(in_force), [key, moment], "left")

@@ -52,14 +52,19 @@ def infer_types(text: DataFrame) -> DataFrame:
     Spark's own inference accepts Java number syntax, so a house number ``12D`` would make a
     column of doubles. Here any such value makes it text, as does having no value at all.
     """
-    masks = [F.bit_and(_fitting_types(named_column(name))) for name in text.columns]
+    values = text.select(
+        F.posexplode(F.array(*map(named_column, text.columns))).alias("position", "value")
+    )
+    header = text.sparkSession.range(len(text.columns), numPartitions=1).toDF("position")
     fits = [F.when(F.col("mask").bitwiseAND(_mask(name)) != 0, name) for name in _TYPES]
+    position = F.col("position").cast("int")
     return (
-        text.agg(F.array(*masks).alias("masks"))
-        .select(F.posexplode("masks").alias("position", "mask"))
+        values.unionByName(header, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("mask"))
         .select(
-            (F.col("position") + 1).alias("column_no"),
-            F.get(F.lit(text.columns), "position").alias("column_name"),
+            (position + 1).alias("column_no"),
+            F.get(F.lit(text.columns), position).alias("column_name"),
             F.coalesce(*fits, F.lit("string")).alias("inferred_type"),
         )
     )
@@ -92,6 +97,7 @@ def _fitting_types(text: Column) -> Column:
     whole = strict_value(text, LongType())
     return (
         F.when(text.isNull(), F.lit(None))
+        .when(~F.lit("0123456789+-.tTfF").contains(text.substr(1, 1)), 0)
         .when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
         .when(whole.isNotNull(), _mask("bigint", "double"))
         .when(strict_value(text, DoubleType()).isNotNull(), _mask("double"))

@@ -75,8 +75,10 @@ def heavy_keys(
         merged = F.call_function("approx_top_k_combine", F.col(field), F.lit(tracked))
         return F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias(field)
 
+    # Grouping by a constant gives no row for no input, which the sketches could not merge.
     return (
-        daily.agg(F.sum("rows").alias("rows"), *map(top, fields))
+        daily.groupBy(F.lit("all").alias("period"))
+        .agg(F.sum("rows").alias("rows"), *map(top, fields))
         .unpivot("rows", list(fields), "field_name", "top")
         .select("rows", "field_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * share * 0.75))

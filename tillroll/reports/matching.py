@@ -108,9 +108,13 @@ def near_miss_keys(
         .agg(F.count("*").alias("row_count"))
         .join(listed, ["field_name", "raw_value"], "anti")
     )
-    plain = plain_key(F.col("raw_value")).alias("plain")
-    meant = listed.groupBy("field_name", plain).agg(F.min("raw_value").alias("suggested_value"))
-    return join_on(unknown.select("*", plain), meant, ["field_name", "plain"]).select(
+    plain = plain_key(F.col("raw_value"))
+    meant = listed.groupBy("field_name", plain.alias("plain")).agg(
+        F.min("raw_value").alias("suggested_value")
+    )
+    # Were the key nullable, Spark would push a null check, and so the key, down to every sale.
+    unknown = unknown.withColumn("plain", F.coalesce(plain, F.lit("")))
+    return join_on(unknown, meant, ["field_name", "plain"]).select(
         "field_name", "raw_value", "suggested_value", "row_count"
     )
 

@@ -99,6 +99,13 @@ class Zone:
         """
         return self.format.read(self.spark, [self.folder(day) for day in days], _folder_date(), *extra)
 
+    def read_finished(self, days: Sequence[date]) -> DataFrame:
+        """Like ``read``, but refuse a day that is missing, half written or stale."""
+        for day in days:
+            if not self.is_finished(day):
+                raise FileNotFoundError(f"{self.folder(day)} is missing, unfinished or stale")
+        return self.read(days)
+
     def read_back(self, run_date: date, days_back: Iterable[int] = (0, 1)) -> DataFrame:
         """The rows so many days before a run date, with ``days_back`` and ``zone_name``.
 
@@ -140,16 +147,24 @@ class Zone:
         A new folder appears by a single rename. An existing one is overwritten by Spark.
         """
         with storage.temporary_folder(self.spark, self.parent) as staging:
-            self.format.writer(rows, "arrival_date").save(f"{staging}/days")
+            self.format.writer(rows, "arrival_date").mode("append").save(staging)
+            staged = {
+                date.fromisoformat(name.removeprefix("arrival_date=")): f"{staging}/{name}"
+                for name in storage.child_names(self.spark, staging)
+                if name.startswith("arrival_date=")
+            }
+
+            def mark_written(day: date) -> None:
+                storage.touch(self.spark, f"{staged[day]}/{storage.SUCCESS_MARKER}")
 
             def publish(day: date) -> None:
-                staged = f"{staging}/days/arrival_date={day.isoformat()}"
-                if not storage.exists(self.spark, staged):
+                if day not in staged:
                     self.write_day(self.format.empty(self.spark), day)
-                elif self.has(day):
-                    self.write_day(self.format.read(self.spark, staged), day)
+                elif day in existing:
+                    self.write_day(self.format.read(self.spark, staged[day]), day)
                 else:
-                    storage.touch(self.spark, f"{staged}/{storage.SUCCESS_MARKER}")
-                    storage.move(self.spark, staged, self.folder(day))
+                    storage.move(self.spark, staged[day], self.folder(day))
 
+            existing = set(self.days())
+            for_each_day(staged, mark_written, concurrent=True)
             yield publish

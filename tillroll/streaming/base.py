@@ -9,7 +9,7 @@ output and starts from the same state.
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ from tillroll.sources.snapshots import SnapshotTable
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+# Stands for the last closed day until there is one.
+_NO_DAY = date(1970, 1, 1)
+
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries to end. If one fails, stop the others and raise its error."""
@@ -85,7 +88,7 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class DayBatch:
-    """A batch of whole arrival days.
+    """A batch of whole arrival days. In an empty one, the first day lies after the last.
 
     Attributes:
         earlier: The last arrival day of each earlier batch, by batch number.
@@ -119,15 +122,17 @@ class DayOrderedJob(StreamJob, ABC):
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         earlier = {id_: day for id_, day in self._closed_days().items() if id_ < batch_id}
+        closed = max(earlier.values(), default=_NO_DAY)
         with storage.temporary_folder(self.spark) as folder:
+            # A batch is read several times, and only a stored one can be read column by column.
             rows = storage.materialize(rows, folder)
             first, last = rows.agg(F.min("arrival_date"), F.max("arrival_date")).first()
             if first is None:
-                return
-            if earlier and first <= max(earlier.values()):
-                raise ValueError(f"rows of {first} came after {max(earlier.values())} was closed")
+                first, last = closed + timedelta(days=1), closed
+            elif earlier and first <= closed:
+                raise ValueError(f"rows of {first} came after {closed} was closed")
             self.process(DayBatch(batch_id, rows, first, last, earlier))
-        storage.touch(self.spark, f"{self.folder}/_closed_days/{batch_id}_{last.isoformat()}")
+        storage.touch(self.spark, f"{self.folder}/_closed_days/{batch_id}_{last}")
 
     def _closed_days(self) -> dict[int, date]:
         names = storage.child_names(self.spark, f"{self.folder}/_closed_days")
