@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bag
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, lookup
 
 # Limits scaled down, so that a few thousand rows behave like a table too large to broadcast.
 LARGE = {
@@ -37,3 +37,27 @@ def test_a_join_with_a_summary_is_split_even_when_a_grouping_follows(rows, confi
         assert is_split(ours, capsys)
         assert not is_split(plain, capsys)
         assert bag(ours) == bag(plain)
+
+
+def largest_task_share(result) -> float:
+    sizes = bag(result.select(F.spark_partition_id()))
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_copies_are_spread_over_lanes_without_changing_the_result(spark, configured, how):
+    kind = F.col("id") % 3
+    key = F.when(kind == 0, "hot").when(kind == 1, F.format_string("key %d", "id"))
+    rows = spark.range(60_000, numPartitions=32).select(key.alias("key"))
+    listed = rows.where(F.col("key").endswith("7")).union(spark.sql("VALUES ('hot'), ('hot'), (NULL)"))
+    with configured({**LARGE, "spark.sql.adaptive.enabled": "false"}):
+        ours, plain = lookup(rows, listed, "key", how), rows.join(listed, "key", how)
+        assert bag(ours) == bag(plain)
+        assert largest_task_share(plain) > 0.3
+        assert largest_task_share(ours) < 0.15
+
+
+def test_a_small_table_is_broadcast_instead(rows, capsys):
+    lookup(rows, rows.limit(10).withColumnRenamed("v", "w"), "key").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SPARK_PARTITION_ID" not in plan

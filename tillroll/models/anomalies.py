@@ -15,7 +15,7 @@ from tillroll.functions.dates import arrival_lag
 from tillroll.functions.money import line_amount, to_usd
 from tillroll.models.holds import fit_log_quantity
 from tillroll.operators.enrichment import best_rates
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import greatest_row
 from tillroll.operators.validation import valid_sales
 from tillroll.sources.storage import materialize
@@ -82,10 +82,13 @@ def _with_bands(
     together = valid.groupBy(*pair).agg(F.count("*").alias("together"))
 
     rows = fit_log_quantity(valid).predict(valid, "usual_log_quantity")
-    rows = join_on(rows, prices, "product_id", "left")
-    rows = join_on(rows, listed_vendors, "vendor_id", "left")
-    rows = join_on(rows, together, pair, "left")
-    rows = join_on(rows, best_rates(rates, "sale_currency"), "sale_currency", "left")
+    for context, keys in (
+        (prices, "product_id"),
+        (listed_vendors, "vendor_id"),
+        (best_rates(rates, "sale_currency"), "sale_currency"),
+        (together, pair),
+    ):
+        rows = lookup(rows, context, keys, "left", like=valid)
 
     doublings = F.rint((F.log("quantity_sold") - F.col("usual_log_quantity")) / math.log(2))
     lag = arrival_lag()

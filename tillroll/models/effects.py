@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import lookup
 from tillroll.sources.storage import materialize, scratch_folder
 
 
@@ -23,14 +23,14 @@ class EffectsModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction, which is never null."""
-        rows = rows.withColumn(name, F.lit(self.mean))
+        predicted = rows.withColumn(name, F.lit(self.mean))
         for factor, table in self.effects.items():
-            rows = (
-                join_on(rows, table, factor, "left")
+            predicted = (
+                lookup(predicted, table, factor, "left", like=rows)
                 .withColumn(name, F.col(name) + F.coalesce("effect", F.lit(0.0)))
                 .drop("effect")
             )
-        return rows
+        return predicted
 
 
 def fit_effects(

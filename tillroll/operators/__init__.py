@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They change no session setting and collect no rows."""
+"""DataFrame-to-DataFrame building blocks. They leave the session's settings alone."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.money import line_amount, to_usd
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import lookup
 from tillroll.operators.validation import valid_sales
 
 
@@ -22,15 +22,17 @@ def price_sales(valid: DataFrame, products: DataFrame) -> DataFrame:
     return _in_order(_with_product(valid, products), schemas.PRICED_COLUMNS, valid)
 
 
-def add_vendor_names(sales: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Append ``vendor_name``."""
-    return join_on(sales, vendors.select("vendor_id", "vendor_name"), "vendor_id")
+def add_vendor_names(
+    sales: DataFrame, vendors: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Append ``vendor_name``. For ``like``, see ``joins.lookup``."""
+    return lookup(sales, vendors.select("vendor_id", "vendor_name"), "vendor_id", like=like)
 
 
 def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Append the rate's columns and ``amount_usd``. A rate applies whatever its date."""
     by_sale_currency = rates.withColumn("sale_currency", F.col("currency_code"))
-    return join_on(sales, by_sale_currency, "sale_currency").withColumns(
+    return lookup(sales, by_sale_currency, "sale_currency").withColumns(
         {
             "sale_amount": F.col("sale_amount").cast("double"),
             "amount_usd": to_usd(F.col("sale_amount"), F.col("exchange_rate")),
@@ -54,15 +56,16 @@ def sales_report(
 ) -> DataFrame:
     """The report rows of the sales that are complete as they stand."""
     priced = price_sales(valid_sales(sales), products)
-    return report_columns(enrich_priced(priced, vendors, rates))
+    converted = convert_to_usd(add_vendor_names(priced, vendors, like=sales), rates)
+    return _in_order(report_columns(converted), schemas.REPORT_COLUMNS, sales)
 
 
 def detailed_report(
     sales: DataFrame, products: DataFrame, vendors: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """The rows of ``sales_report`` with every column of the three lists, for analysis."""
-    priced = _with_product(valid_sales(sales), products)
-    return convert_to_usd(join_on(priced, vendors, "vendor_id"), rates)
+    """The rows of ``sales_report`` with the price and the vendor's address, for analysis."""
+    priced = _with_product(valid_sales(sales), products.drop("product_name", "product_updated_date"))
+    return convert_to_usd(lookup(priced, vendors, "vendor_id", like=sales), rates)
 
 
 def best_rates(rates: DataFrame, currency: str) -> DataFrame:
@@ -75,7 +78,7 @@ def best_rates(rates: DataFrame, currency: str) -> DataFrame:
 
 
 def _with_product(valid: DataFrame, products: DataFrame) -> DataFrame:
-    return join_on(valid, products, "product_id").withColumn("sale_amount", line_amount())
+    return lookup(valid, products, "product_id").withColumn("sale_amount", line_amount())
 
 
 def _in_order(rows: DataFrame, columns: list[str], source: DataFrame) -> DataFrame:

@@ -1,21 +1,62 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+No side is ever forced to be broadcast; Spark does so when it measures one as small. Null keys
+match nothing, and the left columns keep their order.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DIGEST = "_key_digest"
+_DIGEST, _LANE = "_key_digest", "_lane"
+
+# Hot keys are looked for in this share of the rows. There are never more than _MAX_HOT_KEYS,
+# and one that is sampled fewer than _MIN_SAMPLED times is too small to matter.
+_SAMPLED_SHARE = 0.01
+_MAX_HOT_KEYS = 1000
+_MIN_SAMPLED = 20
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join raw rows, any number of which may be copies of one another, to a table.
 
+    Unless the table is small enough to broadcast, a sample is searched for keys that would fill
+    more than a partition. Their rows are spread over lanes, and their table rows copied to each.
+    Adaptive execution alone would overlook copies, since it weighs partitions compressed.
 
-def join_on(left: DataFrame, right: DataFrame, keys: str | list[str], how="inner") -> DataFrame:
+    Args:
+        how: ``inner``, ``left``, ``semi`` or ``anti``.
+        like: Rows with about the same keys that are cheaper to sample, such as a join's input.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    if rows.isStreaming or _fits_broadcast(table):
+        return join_on(rows, table, keys, how)
+    hot, lanes = _hot_keys(rows if like is None else like, keys)
+    if not hot:
+        return join_on(rows, table, keys, how)
+    width = F.when(F.xxhash64(*keys).isin(hot), lanes).otherwise(1)
+    # Unlike a random lane, the input partition is the same when a lost task is run again.
+    salted = rows.withColumn(_LANE, F.spark_partition_id() % width)
+    copied = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), width - 1)))
+    return join_on(salted, copied, [*keys, _LANE], how).drop(_LANE)
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot partitions adaptive execution can always split.
 
     Spark splits a skewed partition only when both inputs come straight out of a shuffle and
     nothing afterwards relies on the join's partitioning. A side that was just grouped by the key,
     or a grouping by the key that follows, silently turns that off. Joining on a hash of the key
     as well as the key gives the join a partitioning of its own, and a cheap first sort column.
-
-    No side is forced to be broadcast; Spark does so when it measures one as small. Null keys
-    match nothing. The left columns keep their order.
     """
     keys = [keys] if isinstance(keys, str) else keys
     digest = F.xxhash64(*keys)
@@ -33,3 +74,32 @@ def only_keys_of(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     reused. When ``rows`` is small, Spark applies the filter before it computes the summary.
     """
     return summary.join(rows.select(key).distinct(), key, "semi")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly over the session's shuffle partitions, whatever their values."""
+    return rows.repartition(_sql_settings(rows).numShufflePartitions())
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = _sql_settings(table).autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
+    """The digests of the keys that outweigh a partition, and enough lanes for the heaviest."""
+    partitions = _sql_settings(rows).numShufflePartitions()
+    counts = rows.select(F.xxhash64(*keys).alias(_DIGEST)).sample(_SAMPLED_SHARE, seed=0)
+    counts = counts.groupBy(_DIGEST).count()
+    hot = (
+        counts.where(F.col("count") >= _MIN_SAMPLED)
+        .withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+        .where(F.col("share") > 1 / min(partitions, _MAX_HOT_KEYS))
+        .collect()
+    )
+    heaviest = max((key.share for key in hot), default=0)
+    return [key[_DIGEST] for key in hot], math.ceil(4 * heaviest * partitions)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on, only_keys_of
+from tillroll.operators.joins import lookup, only_keys_of
 from tillroll.operators.validation import (
     REQUIRED_FIELDS,
     held_sales,
@@ -46,7 +46,7 @@ class RefinedDay:
         valid = self.valid.withColumn("status", F.lit("valid"))
         if previous is not None:
             was_held = previous.select("sale_id", F.lit("released").alias("status")).distinct()
-            valid = join_on(self.valid, was_held, "sale_id", "left").fillna({"status": "valid"})
+            valid = lookup(self.valid, was_held, "sale_id", "left").fillna({"status": "valid"})
         return (
             valid.withColumn("hold_reason", F.lit(None).cast("string"))
             .unionByName(self.held.withColumn("status", F.lit("held")))
@@ -75,7 +75,7 @@ def repair(dump: DataFrame, ledger: DataFrame, reasons: HoldReasons = HoldReason
     return RefinedDay(
         valid=valid_sales(dump).unionByName(valid_sales(filled)),
         held=held_sales(filled, reasons),
-        carried=join_on(ledger, _ids_in_both(dump, ledger), "sale_id", "anti"),
+        carried=lookup(ledger, _ids_in_both(dump, ledger), "sale_id", "anti"),
     )
 
 
@@ -86,7 +86,7 @@ def backfill(dump: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     held = ledger.select("sale_id", *(F.col(name).alias(f"held_{name}") for name in REQUIRED_FIELDS))
     return (
-        join_on(dump, held, "sale_id", "left")
+        lookup(dump, held, "sale_id", "left")
         .withColumns({name: F.coalesce(name, f"held_{name}") for name in REQUIRED_FIELDS})
         .select(*dump.columns)
     )
@@ -94,7 +94,7 @@ def backfill(dump: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def released_from_hold(dump: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ``sale_id`` of every held row, once per complete dump row that releases it."""
-    return join_on(valid_sales(dump).select("sale_id"), ledger.select("sale_id"), "sale_id")
+    return lookup(valid_sales(dump).select("sale_id"), ledger.select("sale_id"), "sale_id")
 
 
 def still_on_hold(ledger: DataFrame, released: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def still_on_hold(ledger: DataFrame, released: DataFrame) -> DataFrame:
     As in SQL, rows without an id pass only when nothing is released. Spark would run ``NOT IN``
     itself by broadcasting every released id; this anti join can be shuffled instead.
     """
-    remaining = join_on(ledger, released.select("sale_id"), "sale_id", "anti")
+    remaining = lookup(ledger, released.select("sale_id"), "sale_id", "anti")
     return remaining.where(F.col("sale_id").isNotNull() | ~released.exists())
 
 

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on, only_keys_of
+from tillroll.operators.joins import lookup, only_keys_of, spread
 from tillroll.operators.validation import (
     REQUIRED_FIELDS,
     held_sales,
@@ -96,7 +96,7 @@ def spells_with_repair(
     )
     from_dump = F.col("_day") != _opening_day()
     return (
-        join_on(holds, states, ["sale_id", "_day"], "left")
+        lookup(holds, states, ["sale_id", "_day"], "left")
         .withColumns({name: F.coalesce(name, F.col("_known")[name]) for name in REQUIRED_FIELDS})
         .withColumns(
             {
@@ -113,9 +113,7 @@ def spells_with_repair(
 def accepted_sales(dumps: DataFrame, spells: DataFrame) -> DataFrame:
     """The valid rows of every day: those that came complete and those that were repaired."""
     repaired = spells.where("repaired").withColumnRenamed("held_from", "arrival_date")
-    return valid_sales(dumps).unionByName(
-        repaired.select(*dumps.columns).hint("rebalance", "arrival_date")
-    )
+    return valid_sales(dumps).unionByName(repaired.select(*dumps.columns))
 
 
 def final_ledger(spells: DataFrame) -> DataFrame:
@@ -125,11 +123,14 @@ def final_ledger(spells: DataFrame) -> DataFrame:
 
 
 def daily_ledgers(spells: DataFrame, first: date, last: date) -> DataFrame:
-    """The ledger at the end of each day of a range, the day given as ``arrival_date``."""
+    """The ledger at the end of each day of a range, the day given as ``arrival_date``.
+
+    A spell becomes a row per day, so the spells are dealt out evenly before they multiply.
+    """
     start = F.greatest("held_from", F.lit(first))
     end = F.least(F.date_sub("held_until", 1), F.lit(last))
     return (
-        spells.where(~F.col("repaired") & (start <= end))
+        spread(spells.where(~F.col("repaired") & (start <= end)))
         .withColumn("arrival_date", F.explode(F.sequence(start, end)))
         .drop("held_from", "held_until", "repaired")
     )
@@ -161,7 +162,7 @@ def _complete_days(dumps: DataFrame, holds: DataFrame) -> DataFrame:
 
 def _with_correction_day(holds: DataFrame, dumps: DataFrame, name: str) -> DataFrame:
     return (
-        join_on(holds, _complete_days(dumps, holds), "sale_id", "left")
+        lookup(holds, _complete_days(dumps, holds), "sale_id", "left")
         .withColumn(name, _first_after(F.col("_complete_days"), F.col("_day")))
         .drop("_complete_days")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, spread
 from tillroll.operators.ranking import running_totals
 from tillroll.sources.storage import materialize
 
@@ -47,8 +47,7 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
     is_large = F.col("_copies") > _COPIES_PER_CHUNK
     small = groups.where(~is_large).withColumn("_first", F.lit(1).cast("long"))
     starts = F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    large = groups.where(is_large).withColumn("_first", F.explode(starts)).repartition(tasks)
+    large = spread(groups.where(is_large).withColumn("_first", F.explode(starts)))
     last = F.least("_copies", F.col("_first") + _COPIES_PER_CHUNK - 1)
     return small.unionByName(large).select(
         *rows.columns, F.explode(F.sequence("_first", last)).alias("_copy")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import lookup
 from tillroll.sources.storage import materialize
 
 # The most records of one key that are handed to each of its facts.
@@ -57,20 +57,21 @@ def as_of_join(
     lengths = history.groupBy(key).count()
     long_keys = materialize(lengths.where(F.col("count") > _SHORT_HISTORY).select(key))
 
-    def having(rows: DataFrame, long_history: bool) -> DataFrame:
-        return join_on(rows, long_keys, key, "semi" if long_history else "anti")
-
-    packed = having(history, False).groupBy(key).agg(
-        F.collect_list(F.struct(effective, value)).alias("_records")
+    packed = (
+        lookup(history, long_keys, key, "anti")
+        .groupBy(key)
+        .agg(F.collect_list(F.struct(effective, value)).alias("_records"))
+        .unionByName(long_keys.withColumn("_is_long", F.lit(True)), allowMissingColumns=True)
     )
     latest = F.array_max(F.filter("_records", lambda record: record[effective] <= F.col(moment)))
-    answered = join_on(having(facts, False), packed, key, "left").select(
-        *facts.columns, latest.alias("_record")
+    answered = (
+        lookup(facts, packed, key, "left")
+        .where(F.col("_is_long").isNull())
+        .select(*facts.columns, latest.alias("_record"))
     )
     if not long_keys.isEmpty():
-        answered = answered.unionByName(
-            _along_timeline(having(facts, True), having(history, True), moment)
-        )
+        long_facts, long_history = (lookup(rows, long_keys, key, "semi") for rows in (facts, history))
+        answered = answered.unionByName(_along_timeline(long_facts, long_history, moment))
     return answered.select(*facts.columns, "_record.*")
 
 
@@ -88,4 +89,4 @@ def _along_timeline(facts: DataFrame, history: DataFrame, moment: str) -> DataFr
     in_force = with_neighbour(materialize(timeline), key, moment, record, "_before").select(
         key, moment, F.coalesce(record, "_before").alias("_record")
     )
-    return join_on(facts, materialize(in_force), [key, moment], "left")
+    return lookup(facts, materialize(in_force), [key, moment], "left")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from tillroll import schemas
 from tillroll.functions.dates import arrival_lag
 from tillroll.functions.text import is_padded
-from tillroll.operators.joins import join_on, only_keys_of
+from tillroll.operators.joins import lookup, only_keys_of
 from tillroll.operators.ranking import quantiles
 from tillroll.operators.sampling import stratified_sample
 from tillroll.operators.validation import is_complete, sale_status, valid_sales
@@ -148,7 +148,7 @@ def quantity_outliers(sales: DataFrame, min_rows: int = 20, spreads: int = 3) ->
     ).where(F.col("sales") >= min_rows)
     margin = spreads * F.greatest(F.col("q3").cast("long") - F.col("q1"), F.lit(1))
     return (
-        join_on(valid, materialize(quartiles), "product_id")
+        lookup(valid, materialize(quartiles), "product_id")
         .where(~F.col("quantity_sold").between(F.col("q1") - margin, F.col("q3") + margin))
         .select("sale_id", "product_id", "vendor_id", "arrival_date", "quantity_sold", "q1", "q3")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.dates import sale_day, week_start
 from tillroll.operators.enrichment import best_rates
-from tillroll.operators.joins import join_on, only_keys_of
+from tillroll.operators.joins import join_on, lookup, only_keys_of
 from tillroll.operators.ranking import quantiles
 from tillroll.operators.replay import hold_spells
 from tillroll.operators.validation import incomplete_sales, is_complete, valid_sales
@@ -108,9 +108,10 @@ def value_at_stake(
     corrected = only_keys_of(valid.select("sale_id").distinct(), ledger, "sale_id")
     usual = valid.groupBy("product_id").agg(F.avg("quantity_sold").alias("usual_quantity"))
     prices = products.groupBy("product_id").agg(F.max("product_price").alias("price"))
-    holds = join_on(ledger, corrected, "sale_id", "anti")
-    holds = join_on(holds, prices.join(usual, "product_id", "left"), "product_id", "left")
-    holds = join_on(holds, best_rates(rates, "sale_currency"), "sale_currency", "left")
+    holds = lookup(ledger, corrected, "sale_id", "anti")
+    for per_product in (usual, prices):
+        holds = lookup(holds, per_product, "product_id", "left", like=ledger)
+    holds = lookup(holds, best_rates(rates, "sale_currency"), "sale_currency", "left")
     value = F.coalesce("quantity_sold", "usual_quantity") * F.col("price") / F.col("best_rate")
     return holds.groupBy("vendor_id").agg(
         F.count("*").alias("open_holds"),
@@ -125,7 +126,7 @@ def correction_changes(ledger: DataFrame, sales: DataFrame) -> DataFrame:
     Every pair of a held row and a valid row of one sale counts, but the pairs are never formed:
     both sides are counted per value, and the counts are multiplied.
     """
-    corrections = join_on(valid_sales(sales), ledger.select("sale_id").distinct(), "sale_id", "semi")
+    corrections = lookup(valid_sales(sales), ledger.select("sale_id").distinct(), "sale_id", "semi")
     field = ["sale_id", "field_name"]
     sent = _field_values(corrections).groupBy(*field, "value").agg(F.count("*").alias("same"))
     totals = sent.groupBy(*field).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_amount, sum_usd
 from tillroll.functions.text import plain_key
 from tillroll.operators.enrichment import best_rates, detailed_report
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, lookup
 from tillroll.operators.validation import is_complete, valid_sales
 
 # The name of each list, its key, and the sale field that refers to it.
@@ -87,7 +87,7 @@ def repeated_keys(
         )
 
     lists = zip((products, vendors, rates), _LOOKUPS)
-    return reduce(DataFrame.unionByName, (of_list(listed, *lookup) for listed, lookup in lists))
+    return reduce(DataFrame.unionByName, (of_list(listed, *names) for listed, names in lists))
 
 
 def near_miss_keys(
@@ -144,7 +144,7 @@ def currency_mismatch(
 def amount_disagreements(sales: DataFrame, products: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Valid sales whose own amount is not the list price times quantity that replaces it."""
     return (
-        join_on(valid_sales(sales).where(F.col("sale_amount").isNotNull()), products, "product_id")
+        lookup(valid_sales(sales).where(F.col("sale_amount").isNotNull()), products, "product_id")
         .select(
             "sale_id",
             "product_id",
@@ -160,7 +160,8 @@ def amount_disagreements(sales: DataFrame, products: DataFrame, tolerance: float
 
 def _with_match_counts(sales: DataFrame, *lists: DataFrame) -> DataFrame:
     """Add, under each list's name, how many of its rows a sale matches."""
+    counted = sales
     for listed, (name, key, field) in zip(lists, _LOOKUPS):
         counts = listed.groupBy(F.col(key).alias(field)).agg(F.count("*").alias(name))
-        sales = join_on(sales, counts, field, "left").withColumn(name, F.coalesce(name, F.lit(0)))
-    return sales
+        counted = lookup(counted, counts, field, "left", like=sales).fillna(0, [name])
+    return counted

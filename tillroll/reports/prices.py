@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_amount, to_usd
 from tillroll.functions.text import plain_name
 from tillroll.operators.enrichment import best_rates, price_sales
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import greatest_row
 from tillroll.operators.timeline import as_of_join
 from tillroll.operators.validation import valid_sales
@@ -100,7 +100,7 @@ def cross_currency_gaps(products: DataFrame, rates: DataFrame) -> DataFrame:
     offers = products.where(F.col("product_id").isNotNull() & (F.col("product_price") > 0))
     usd_price = F.col("product_price") / F.col("best_rate")
     return (
-        join_on(offers, best_rates(rates, currency), currency)
+        lookup(offers, best_rates(rates, currency), currency)
         .withColumn("name_key", plain_name(F.col("product_name")))
         .where(F.col("name_key").isNotNull())
         .groupBy("name_key")

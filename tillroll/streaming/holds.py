@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import replay
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import lookup
 from tillroll.operators.validation import held_sales, valid_sales
 from tillroll.settings import HoldReasons
 from tillroll.sources import storage
@@ -80,7 +80,7 @@ class CorrectionMatcher(DayOrderedJob):
             .withColumn("arrival_date", F.explode(window))
             .where(F.col("arrival_date").between(batch.first_day, batch.last_day))
         )
-        pairs = join_on(valid_sales(batch.rows), awaited, ["sale_id", "arrival_date"]).select(
+        pairs = lookup(valid_sales(batch.rows), awaited, ["sale_id", "arrival_date"]).select(
             "sale_id",
             "held_on",
             F.col("arrival_date").alias("corrected_on"),
