@@ -75,13 +75,12 @@ def test_replay_equals_daily_runs_for_every_three_day_history(spark, repair):
     valid, ledgers = ledger_model.run_days(dumps, opening, days, repair)
 
     landed = table(spark, DUMP, dumps)
-    spells = RULES[repair][1](landed, table(spark, HOLD, opening)).cache()
+    spells = RULES[repair][1](landed, table(spark, HOLD, opening))
     assert bag(replay.accepted_sales(landed, spells)) == bag(valid)
     assert bag(replay.daily_ledgers(spells, days[0], days[-1])) == bag(ledgers)
     assert bag(replay.final_ledger(spells).drop("held_from")) == bag(
         row[:-1] for row in ledgers if row[-1] == days[-1]
     )
-    spells.unpersist()
 
 
 def test_a_sale_sent_in_pieces_is_released_when_the_last_piece_comes(spark):

@@ -17,8 +17,8 @@ def to_usd(amount: Column, rate: Column) -> Column:
 def round_to_cents(amount: Column) -> Column:
     """``round(amount, 2)``, halves away from zero, at a fraction of its cost.
 
-    Spark rounds a double by way of its decimal digits, which takes longer than all three lookups
-    of a sale. The digits only matter next to a half cent and for huge amounts.
+    Spark rounds a double by way of its decimal digits, which is some twenty times slower than
+    arithmetic. The digits only matter next to a half cent and for huge amounts.
     """
     cents = amount * 100
     is_clear = (F.abs(cents - F.rint(cents)) < 0.499) & (F.abs(cents) < 1e12)

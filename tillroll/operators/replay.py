@@ -22,6 +22,7 @@ from tillroll.operators.validation import (
     valid_sales,
 )
 from tillroll.settings import HoldReasons
+from tillroll.sources.storage import materialize
 
 
 def hold_spells(
@@ -32,82 +33,53 @@ def hold_spells(
     Nothing is filled in, and holds without an id stay open.
     """
     holds = _holds(dumps, ledger, reasons)
-    return _with_correction_day(holds, dumps, "held_until").drop("_day")
+    return with_first_correction(holds, dumps, "_day", "held_until").drop("_day")
 
 
 def spells_as_sent(
-    dumps: DataFrame, ledger: DataFrame, reasons: HoldReasons = HoldReasons()
+    dumps: DataFrame,
+    ledger: DataFrame,
+    reasons: HoldReasons = HoldReasons(),
+    scratch: str | None = None,
 ) -> DataFrame:
-    """The spells that ``ledger.refine`` produces day after day.
+    """The spells that ``ledger.refine`` produces day after day; none of them is ``repaired``.
 
     These are the ``hold_spells``, except that rows without an id leave the ledger on the next day
-    that releases anything.
+    that releases anything. The result is stored in the ``scratch`` folder.
     """
-    spells = hold_spells(dumps, ledger, reasons)
-    release_days = spells.agg(F.collect_set("held_until")).scalar()
-    next_release = _first_after(F.col("_release_days"), F.coalesce("held_from", _opening_day()))
+    holds = materialize(_holds(dumps, ledger, reasons), scratch)
+    spells = materialize(with_first_correction(holds, dumps, "_day", "held_until"), scratch)
+    next_release = _first_after(F.col("_release_days"), F.col("_day"))
     until = F.when(F.col("sale_id").isNull(), next_release).otherwise(F.col("held_until"))
     return (
-        spells.withColumn("_release_days", release_days)
+        spells.withColumn("_release_days", spells.agg(F.collect_set("held_until")).scalar())
         .withColumns({"held_until": until, "repaired": F.lit(False)})
-        .drop("_release_days")
+        .drop("_day", "_release_days")
     )
 
 
 def spells_with_repair(
-    dumps: DataFrame, ledger: DataFrame, reasons: HoldReasons = HoldReasons()
+    dumps: DataFrame,
+    ledger: DataFrame,
+    reasons: HoldReasons = HoldReasons(),
+    scratch: str | None = None,
 ) -> DataFrame:
     """The spells that ``ledger.repair`` produces day after day, with their gaps filled.
 
     Rows that became complete on arrival are included and marked ``repaired``; they never enter
-    the ledger. The opening ledger may bring its own ``held_from``.
+    the ledger. The opening ledger may bring its own ``held_from``. The result is stored in the
+    ``scratch`` folder.
     """
-    holds = _holds(dumps, ledger, reasons)
-    visits = (
-        holds.where(F.col("sale_id").isNotNull())
-        .groupBy("sale_id", "_day")
-        .agg(
-            F.max("quantity_sold").alias("quantity_sold"),
-            F.max("vendor_id").alias("vendor_id"),
-            F.bool_or(F.col("quantity_sold").isNull() & F.col("vendor_id").isNull()).alias("bare"),
-        )
-    )
-    by_day = Window.partitionBy("sale_id").orderBy("_day")
-    next_visit = F.lead("_day").over(by_day)
-    earlier_visits = F.collect_list(F.struct(*REQUIRED_FIELDS, "bare", "emptied")).over(
-        by_day.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    nothing = F.struct(
-        *(F.lit(None).cast(holds.schema[name].dataType).alias(name) for name in REQUIRED_FIELDS)
-    )
-    states = (
-        visits.join(_complete_days(dumps, holds), "sale_id", "left")
-        .withColumn("corrected_on", _first_after(F.col("_complete_days"), F.col("_day")))
-        .withColumns(
-            {
-                "held_until": F.least("corrected_on", next_visit),
-                "emptied": F.coalesce(F.col("corrected_on") < next_visit, F.lit(False)),
-            }
-        )
-        .withColumn("earlier", earlier_visits)
-        .select(
-            "sale_id", "_day", "held_until", F.aggregate("earlier", nothing, _after).alias("_known")
-        )
-    )
+    holds = materialize(_holds(dumps, ledger, reasons), scratch)
     from_dump = F.col("_day") != _opening_day()
-    return (
-        lookup(holds, states, ["sale_id", "_day"], "left")
+    reason = F.when(from_dump, hold_reason(reasons)).otherwise(F.col("hold_reason"))
+    spells = (
+        lookup(holds, _ledger_before_each_visit(holds, dumps), ["sale_id", "_day"], "left")
         .withColumns({name: F.coalesce(name, F.col("_known")[name]) for name in REQUIRED_FIELDS})
-        .withColumns(
-            {
-                "hold_reason": F.when(from_dump, hold_reason(reasons)).otherwise(
-                    F.col("hold_reason")
-                ),
-                "repaired": from_dump & is_complete(),
-            }
-        )
+        .withColumns({"hold_reason": reason, "repaired": from_dump & is_complete()})
         .drop("_day", "_known")
     )
+    return materialize(spells, scratch)
 
 
 def accepted_sales(dumps: DataFrame, spells: DataFrame) -> DataFrame:
@@ -138,11 +110,15 @@ def daily_ledgers(spells: DataFrame, first: date, last: date) -> DataFrame:
 
 def with_first_correction(holds: DataFrame, dumps: DataFrame, held_on: str, name: str) -> DataFrame:
     """Add the first day after ``held_on`` on which the dumps bring the sale complete."""
-    dated = holds.withColumn("_day", F.col(held_on))
-    return _with_correction_day(dated, dumps, name).drop("_day")
+    return (
+        lookup(holds, _complete_days(dumps, holds), "sale_id", "left")
+        .withColumn(name, _first_after(F.col("_complete_days"), F.col(held_on)))
+        .drop("_complete_days")
+    )
 
 
 def _holds(dumps: DataFrame, ledger: DataFrame | None, reasons: HoldReasons) -> DataFrame:
+    """The incomplete dump rows and the opening ledger, each under the ``_day`` it came in."""
     arrived = (
         held_sales(dumps, reasons)
         .withColumns({"held_from": F.col("arrival_date"), "_day": F.col("arrival_date")})
@@ -154,40 +130,59 @@ def _holds(dumps: DataFrame, ledger: DataFrame | None, reasons: HoldReasons) ->
 
 
 def _complete_days(dumps: DataFrame, holds: DataFrame) -> DataFrame:
-    days = valid_sales(dumps).groupBy("sale_id").agg(
-        F.collect_set("arrival_date").alias("_complete_days")
-    )
-    return only_keys_of(days, holds, "sale_id")
+    """For each sale that is ever held, the days on which it comes complete."""
+    days = F.collect_set("arrival_date").alias("_complete_days")
+    return only_keys_of(valid_sales(dumps).groupBy("sale_id").agg(days), holds, "sale_id")
 
 
-def _with_correction_day(holds: DataFrame, dumps: DataFrame, name: str) -> DataFrame:
+def _ledger_before_each_visit(holds: DataFrame, dumps: DataFrame) -> DataFrame:
+    """For each day on which a held sale is sent: what the ledger knows of it, and its next day."""
+    completions = _complete_days(dumps, holds).select(
+        "sale_id", F.explode("_complete_days").alias("_day")
+    )
+    is_bare = F.col("quantity_sold").isNull() & F.col("vendor_id").isNull()
+    visits = (
+        holds.where(F.col("sale_id").isNotNull())
+        .select("sale_id", "_day", *REQUIRED_FIELDS, is_bare.alias("bare"))
+        .unionByName(completions, allowMissingColumns=True)
+        .groupBy("sale_id", "_day")
+        .agg(*(F.max(name).alias(name) for name in (*REQUIRED_FIELDS, "bare")))
+    )
+    by_day = Window.partitionBy("sale_id").orderBy("_day")
+    earlier = F.collect_list(F.struct(*REQUIRED_FIELDS, "bare")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    nothing = F.struct(
+        *(F.lit(None).cast(holds.schema[name].dataType).alias(name) for name in REQUIRED_FIELDS)
+    )
     return (
-        lookup(holds, _complete_days(dumps, holds), "sale_id", "left")
-        .withColumn(name, _first_after(F.col("_complete_days"), F.col("_day")))
-        .drop("_complete_days")
+        visits.withColumns({"held_until": F.lead("_day").over(by_day), "earlier": earlier})
+        .where(F.col("bare").isNotNull())
+        .withColumn("_known", F.aggregate("earlier", nothing, _after_visit))
+        .select("sale_id", "_day", "held_until", "_known")
     )
 
 
-def _opening_day() -> Column:
-    """The day under which the opening ledger sorts before every dump."""
-    return F.lit("0001-01-01").cast("date")
-
-
-def _first_after(days: Column, day: Column) -> Column:
-    return F.array_min(F.filter(days, lambda candidate: candidate > day))
-
-
-def _after(known: Column, visit: Column) -> Column:
+def _after_visit(known: Column, visit: Column) -> Column:
     """The greatest quantity and vendor that a sale has in the ledger after one more day.
 
-    A row with only a quantity stays held unless the ledger knows a vendor, and the reverse. A
-    bare row, which has neither, inherits what the ledger knows. A complete row that arrives
-    before the next visit empties the ledger of this sale.
+    The day's incomplete rows replace the held ones. A row with only a quantity stays held unless
+    the ledger knows a vendor, and the reverse. A bare row, which has neither, inherits what the
+    ledger knows. A day with only complete rows therefore leaves nothing.
     """
 
     def surviving(field: str, other: str) -> Column:
         inherited = F.when(visit["bare"], known[field])
-        stays = known[other].isNull() & ~visit["emptied"]
-        return F.when(stays, F.greatest(visit[field], inherited)).alias(field)
+        return F.when(known[other].isNull(), F.greatest(visit[field], inherited)).alias(field)
 
-    return F.struct(surviving("quantity_sold", "vendor_id"), surviving("vendor_id", "quantity_sold"))
+    quantity, vendor = REQUIRED_FIELDS
+    return F.struct(surviving(quantity, vendor), surviving(vendor, quantity))
+
+
+def _opening_day() -> Column:
+    """The day under which the opening ledger sorts before every dump."""
+    return F.lit("1600-01-01").cast("date")
+
+
+def _first_after(days: Column, day: Column) -> Column:
+    return F.array_min(F.filter(days, lambda candidate: candidate > day))

@@ -92,6 +92,7 @@ class DayBatch:
 
     Attributes:
         earlier: The last arrival day of each earlier batch, by batch number.
+        scratch: A folder for intermediate tables, which is removed after the batch.
     """
 
     id: int
@@ -99,6 +100,7 @@ class DayBatch:
     first_day: date
     last_day: date
     earlier: Mapping[int, date]
+    scratch: str
 
     def batches_within(self, days: int) -> list[int]:
         """The earlier batches that hold rows from at most so many days before this one."""
@@ -131,7 +133,7 @@ class DayOrderedJob(StreamJob, ABC):
                 first, last = closed + timedelta(days=1), closed
             elif earlier and first <= closed:
                 raise ValueError(f"rows of {first} came after {closed} was closed")
-            self.process(DayBatch(batch_id, rows, first, last, earlier))
+            self.process(DayBatch(batch_id, rows, first, last, earlier, folder))
         storage.touch(self.spark, f"{self.folder}/_closed_days/{batch_id}_{last}")
 
     def _closed_days(self) -> dict[int, date]:

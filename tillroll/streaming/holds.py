@@ -7,7 +7,7 @@ from tillroll.operators import replay
 from tillroll.operators.joins import lookup
 from tillroll.operators.validation import held_sales, valid_sales
 from tillroll.settings import HoldReasons
-from tillroll.sources import storage
+from tillroll.sources.storage import materialize
 from tillroll.streaming.base import DayBatch, DayOrderedJob
 
 
@@ -37,11 +37,10 @@ class LiveLedger(DayOrderedJob):
         return self._opening if stored is None else stored
 
     def process(self, batch: DayBatch) -> None:
-        spells = replay.spells_with_repair(batch.rows, self.ledger(batch.id), self.reasons)
-        with storage.temporary_folder(self.spark) as folder:
-            spells = storage.materialize(spells, folder)
-            self.valid.write(replay.accepted_sales(batch.rows, spells), batch.id)
-            self._ledgers.write(replay.final_ledger(spells), batch.id)
+        previous = self.ledger(batch.id)
+        spells = replay.spells_with_repair(batch.rows, previous, self.reasons, batch.scratch)
+        self.valid.write(replay.accepted_sales(batch.rows, spells), batch.id)
+        self._ledgers.write(replay.final_ledger(spells), batch.id)
 
 
 class CorrectionMatcher(DayOrderedJob):
@@ -126,7 +125,6 @@ class OverdueAlerter(DayOrderedJob):
             .drop("corrected_on")
         )
         is_overdue = F.col("due_on") < batch.last_day
-        with storage.temporary_folder(self.spark) as folder:
-            uncorrected = storage.materialize(uncorrected, folder)
-            self.alerts.write(uncorrected.where(is_overdue), batch.id)
-            self._waiting.write(uncorrected.where(~is_overdue), batch.id)
+        uncorrected = materialize(uncorrected, batch.scratch)
+        self.alerts.write(uncorrected.where(is_overdue), batch.id)
+        self._waiting.write(uncorrected.where(~is_overdue), batch.id)
