@@ -5,7 +5,7 @@ hot, and the text is deliberately hostile to delimited files.
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,7 +51,10 @@ _PRODUCT = [
 _VENDOR = [
     ("vendor_id", pa.string()),
     ("vendor_name", pa.string()),
-    *((f"vendor_add_{part}", pa.string()) for part in ("street", "city", "state", "country", "zip")),
+    *(
+        (f"vendor_add_{part}", pa.string())
+        for part in ("street", "city", "state", "country", "zip")
+    ),
     ("vendor_updated_date", pa.timestamp("us")),
 ]
 _RATE = [
@@ -89,15 +92,18 @@ def write(folder: Path, scale: int = 1, seed: int = 7) -> str:
         return rng.choices([usual, f"{prefix}0", pick(odd)], [80, 8, 12])[0]
 
     def moment(around: date = DAYS[6], back: int = 30) -> datetime | None:
-        day = datetime.combine(around, datetime.min.time()) - timedelta(days=rng.randrange(-2, back))
+        day = datetime.combine(around - timedelta(days=rng.randrange(-2, back)), time())
         clock = pick([timedelta(), timedelta(), timedelta(hours=2, minutes=30, microseconds=1999)])
         return None if rng.random() < 0.05 else day + clock
 
     def currency() -> str | None:
-        return pick(["USD", "USD", "EUR", "EUR", "OCT", "TWO", "ZER", "NUL", "eur ", "XXX", "", None])
+        return pick(
+            ["USD", "USD", "EUR", "EUR", "OCT", "TWO", "ZER", "NUL", "eur ", "XXX", "", None]
+        )
 
     def sale(day: date) -> list:
-        quantity = rng.choices([rng.randint(1, 4), None, pick([0, -3, 900, INT_MAX])], [70, 25, 5])[0]
+        quantities = [rng.randint(1, 4), None, pick([0, -3, 900, INT_MAX])]
+        [quantity] = rng.choices(quantities, [70, 25, 5])
         vendor = key("V", 40) if rng.random() < 0.75 else None
         amount = pick([None, None, 0.0, -0.0, 12.0, 2.5e10, 1e-7])
         when = moment(day, pick([3, 10, 120]))
@@ -132,7 +138,12 @@ def write(folder: Path, scale: int = 1, seed: int = 7) -> str:
     listed_rates = iter(rates * scale)
     reasons = ["Qty_Sold Missing", "Vendor_ID Missing", "no vendor"]
     table("sales_landing", [*_SALE, arrival], lambda: [*sale(day := pick(DAYS)), day], 2000)
-    table("opening_hold", [*_SALE, ("hold_reason", pa.string())], lambda: [*sale(DAYS[0]), pick(reasons)], 200)
+    table(
+        "opening_hold",
+        [*_SALE, ("hold_reason", pa.string())],
+        lambda: [*sale(DAYS[0]), pick(reasons)],
+        200,
+    )
     table("landing_lines", [("line", pa.string()), arrival], lambda: [line(), pick(DAYS)], 600)
     table("product_list", _PRODUCT, lambda: product(24), 36)
     table("product_updates", _PRODUCT, lambda: product(34), 400)

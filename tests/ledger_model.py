@@ -55,7 +55,11 @@ def every_history(days: list[date]) -> tuple[list[tuple], list[tuple]]:
 
     def rows(sale_id: str | None, visit: tuple, base: int) -> list[tuple]:
         return [
-            sale(sale_id, base + n if has_quantity else None, f"V{9 - base - n}" if has_vendor else None)
+            sale(
+                sale_id,
+                base + n if has_quantity else None,
+                f"V{9 - base - n}" if has_vendor else None,
+            )
             for n, (has_quantity, has_vendor) in enumerate(visit)
         ]
 

@@ -1,6 +1,6 @@
 """Building small tables, and reading results as bags of tuples."""
 
-from collections import Counter
+from collections import Counter, namedtuple
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -17,10 +17,14 @@ SALE = (
 )
 DUMP = f"{SALE}, arrival_date date"
 HOLD = f"{SALE}, hold_reason string"
-PRODUCTS, VENDORS, RATES = (ddl.lower() for ddl in (schemas.PRODUCTS, schemas.VENDORS, schemas.RATES))
+PRODUCTS, VENDORS, RATES = (
+    ddl.lower() for ddl in (schemas.PRODUCTS, schemas.VENDORS, schemas.RATES)
+)
 
 SOLD = datetime(2024, 2, 1)
 
+Landed = namedtuple("Landed", schemas.column_names(DUMP))
+
 
 def sale(sale_id, quantity=1, vendor="V1", product="P1", sold=SOLD, amount=None, currency="USD"):
     """A sale row in which only the interesting fields need to be given."""
@@ -44,3 +48,8 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
         chosen = rows.select(*columns) if columns else rows
         return Counter(zip(*(column.to_pylist() for column in chosen.toArrow().columns)))
     return Counter(rows)
+
+
+def landed(sales: DataFrame) -> list[Landed]:
+    """Dump rows as tuples whose fields have names."""
+    return [Landed(*row) for row in bag(sales).elements()]

@@ -19,8 +19,13 @@ def lists(spark):
     products += [("twice", "Old", 1, "USD", SOLD), ("twice", "New", 2, "USD", SOLD)]
     vendors = [("V1", "Corner Shop", None, None, None, None, "007", SOLD)]
     rates = [("Dollar", "USD", 1.0, SOLD), ("Eighth", "OCT", 8.0, SOLD)]
-    rates += [("Zero", "ZER", 0.0, SOLD), ("Unset", "NUL", None, SOLD), ("Nameless", None, 1.0, SOLD)]
-    return table(spark, PRODUCTS, products), table(spark, VENDORS, vendors), table(spark, RATES, rates)
+    rates += [
+        ("Zero", "ZER", 0.0, SOLD),
+        ("Unset", "NUL", None, SOLD),
+        ("Nameless", None, 1.0, SOLD),
+    ]
+    contents = {PRODUCTS: products, VENDORS: vendors, RATES: rates}
+    return [table(spark, ddl, rows) for ddl, rows in contents.items()]
 
 
 def report(spark, lists, *sales):
@@ -41,7 +46,9 @@ def test_unknown_keys_drop_a_sale_and_repeated_keys_double_it(spark, lists):
 
 def test_a_missing_price_or_rate_keeps_the_row(spark, lists):
     sales = [sale("a", product="P2"), sale("b", currency="ZER"), sale("c", currency="NUL")]
-    assert report(spark, lists, *sales) == bag([("a", None, None), ("b", 3e5, None), ("c", 3e5, None)])
+    assert report(spark, lists, *sales) == bag(
+        [("a", None, None), ("b", 3e5, None), ("c", 3e5, None)]
+    )
 
 
 def test_each_stage_has_the_columns_of_its_zone(spark, lists):

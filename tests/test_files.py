@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tests.folders import file_times
 from tests.rows import DUMP, SALE, bag, march, sale, table
 from tillroll.schemas import schema_from_text
 from tillroll.settings import HoldReasons, Settings
@@ -20,7 +21,9 @@ from tillroll.sources.zones import Zone
 
 @pytest.fixture(params=[DelimitedFormat, ParquetFormat])
 def zone(request, spark, tmp_path):
-    return Zone(spark, str(tmp_path / "a zone"), "Sales_Dump", request.param(StructType.fromDDL(SALE)))
+    return Zone(
+        spark, str(tmp_path / "a zone"), "Sales_Dump", request.param(StructType.fromDDL(SALE))
+    )
 
 
 def test_schema_text_gives_nullable_columns():
@@ -45,7 +48,12 @@ def test_settings_come_from_toml(tmp_path):
 
 @pytest.mark.parametrize(
     "values",
-    [{"utc_offset": "IST"}, {"zone_format": "orc"}, {"days_per_pass": 0}, {"landing_schema": "A StringType"}],
+    [
+        {"utc_offset": "IST"},
+        {"zone_format": "orc"},
+        {"days_per_pass": 0},
+        {"landing_schema": "A StringType"},
+    ],
 )
 def test_bad_settings_are_refused(values):
     with pytest.raises(ValueError):
@@ -54,7 +62,11 @@ def test_bad_settings_are_refused(values):
 
 def test_any_text_survives_a_delimited_file(spark, tmp_path):
     alphabet = ["a", " ", '"', "\\", "|", "\n", "\r", "#", "é"]
-    texts = [None, "x" * 10_000, *("".join(t) for n in range(5) for t in product(alphabet, repeat=n))]
+    texts = [
+        None,
+        "x" * 10_000,
+        *("".join(t) for n in range(5) for t in product(alphabet, repeat=n)),
+    ]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     ddl = "first string, number int, last string"
     stored = DelimitedFormat(StructType.fromDDL(ddl))
@@ -64,7 +76,11 @@ def test_any_text_survives_a_delimited_file(spark, tmp_path):
 
 def test_timestamps_keep_their_clock_time_and_precision(spark, tmp_path):
     # The first of these does not exist in the session's time zone.
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 2, 3, 4, 5, 600_000), datetime(999, 1, 1, 0, 0, 0, 1)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 1, 2, 3, 4, 5, 600_000),
+        datetime(999, 1, 1, 0, 0, 0, 1),
+    ]
     stored = DelimitedFormat(StructType.fromDDL("At timestamp_ntz"), utc_offset="+05:30")
     stored.write(table(spark, "at timestamp_ntz", zip(moments)).coalesce(1), str(tmp_path))
     [written] = tmp_path.glob("*.csv")
@@ -82,22 +98,32 @@ def test_a_damaged_dump_line_loses_only_its_bad_field(spark, tmp_path):
     folder = Path(landing.folder(march(1)))
     folder.mkdir(parents=True)
     # Made-up lines, damaged on purpose.
-    lines = ["a|P1|x|V1|2024-02-01||USD", 'b|P1|1|""|soon||USD', "c|P1|1", "d|P1|1|V1|2024-02-01||USD|more"]
+    lines = [
+        "a|P1|x|V1|2024-02-01||USD",
+        'b|P1|1|""|soon||USD',
+        "c|P1|1",
+        "d|P1|1|V1|2024-02-01||USD|more",
+    ]
     (folder / "dump.dat").write_text("\n".join(lines))
     assert bag(landing.read_day(march(1))) == bag(
-        [sale("a", None), sale("b", 1, None, sold=None), sale("c", 1, None, sold=None, currency=None), sale("d")]
+        [
+            sale("a", None),
+            sale("b", 1, None, sold=None),
+            sale("c", 1, None, sold=None, currency=None),
+            sale("d"),
+        ]
     )
 
 
 def test_writing_days_replaces_those_days_and_no_others(spark, zone):
     first = [(*sale(name), march(day)) for name, day in (("a", 1), ("b", 2), ("c", 3))]
     zone.write(table(spark, DUMP, first), [march(1), march(2), march(3)])
-    untouched = {path: path.stat().st_mtime_ns for path in Path(zone.folder(march(1))).iterdir()}
+    untouched = file_times(zone, [march(1)])
 
     second = [(*sale(name), march(day)) for name, day in (("x", 1), ("y", 2), ("z", 4))]
     zone.write(table(spark, DUMP, second), [march(2), march(3), march(4), march(5)])
     assert bag(zone.read_finished(zone.days())) == bag([first[0], *second[1:]])
-    assert {path: path.stat().st_mtime_ns for path in Path(zone.folder(march(1))).iterdir()} == untouched
+    assert file_times(zone, [march(1)]) == untouched
     assert sorted(path.name for path in Path(zone.parent).iterdir()) == [
         f"Sales_Dump_0{day}032024" for day in range(1, 6)
     ]
@@ -139,7 +165,9 @@ def test_a_failed_snapshot_leaves_the_last_one_current(spark, tmp_path):
     assert snapshots.read() is None
     snapshots.write(spark.range(3))
     with pytest.raises(Exception, match="made to fail"):
-        snapshots.write(spark.range(3).select(F.raise_error("made to fail").cast("long").alias("id")))
+        snapshots.write(
+            spark.range(3).select(F.raise_error("made to fail").cast("long").alias("id"))
+        )
     assert snapshots.read().count() == 3
     snapshots.write(spark.range(5))
     assert (snapshots.read().count(), snapshots.read(before=1).count()) == (5, 3)

@@ -7,7 +7,10 @@ from tests.rows import DUMP, HOLD, SALE, bag, march, sale, table
 from tillroll.operators import ledger, replay, validation
 from tillroll.settings import HoldReasons
 
-RULES = {False: (ledger.refine, replay.spells_as_sent), True: (ledger.repair, replay.spells_with_repair)}
+RULES = {
+    False: (ledger.refine, replay.spells_as_sent),
+    True: (ledger.repair, replay.spells_with_repair),
+}
 
 
 def test_only_a_missing_quantity_or_vendor_holds_a_sale(spark):
@@ -41,8 +44,12 @@ def test_half_a_correction_releases_a_sale_only_with_repair(spark):
     )
 
 
-@pytest.mark.parametrize("sent, unidentified_stay", [("held", False), ("other", True), (None, True)])
-def test_rows_without_an_id_vanish_as_sent_when_anything_is_released(spark, sent, unidentified_stay):
+@pytest.mark.parametrize(
+    "sent, unidentified_stay", [("held", False), ("other", True), (None, True)]
+)
+def test_rows_without_an_id_vanish_as_sent_when_anything_is_released(
+    spark, sent, unidentified_stay
+):
     previous = table(spark, HOLD, [(*sale(None, None), "r"), (*sale("held", None), "r")])
     dump = table(spark, SALE, [sale(sent)])
     assert ((None,) in bag(ledger.refine(dump, previous).carried, "sale_id")) == unidentified_stay
@@ -84,7 +91,12 @@ def test_replay_equals_daily_runs_for_every_three_day_history(spark, repair):
 
 
 def test_a_sale_sent_in_pieces_is_released_when_the_last_piece_comes(spark):
-    pieces = [sale("s", None, None), sale("s", 5, None), sale("s", None, None), sale("s", None, "V9")]
+    pieces = [
+        sale("s", None, None),
+        sale("s", 5, None),
+        sale("s", None, None),
+        sale("s", None, "V9"),
+    ]
     dumps = table(spark, DUMP, [(*row, march(day)) for day, row in enumerate(pieces, 1)])
     spells = replay.spells_with_repair(dumps, table(spark, HOLD, []))
     assert bag(replay.accepted_sales(dumps, spells)) == bag([(*sale("s", 5, "V9"), march(4))])

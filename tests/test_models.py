@@ -1,6 +1,6 @@
 """The models: accuracy on held-out days, no use of those days, and answers for odd rows."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -35,12 +35,8 @@ def frame(rows) -> pd.DataFrame:
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
-
-
-def from_date(sales, day: date, column: str, value):
-    """The sales with a column overwritten in the arrivals from a day on."""
-    return sales.withColumn(column, F.when(F.col("arrival_date") >= day, value).otherwise(F.col(column)))
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_release_probabilities_rank_and_match_the_outcomes(tables, valid):
@@ -55,16 +51,22 @@ def test_release_probabilities_rank_and_match_the_outcomes(tables, valid):
 
 
 def test_release_probabilities_ignore_later_arrivals(odd):
-    full = frame(holds.release_probabilities(odd.sales, march(1), march(3)).orderBy("sale_id", "held_on"))
+    full = frame(
+        holds.release_probabilities(odd.sales, march(1), march(3)).orderBy("sale_id", "held_on")
+    )
     known = odd.sales.where(F.col("arrival_date") <= march(3))
-    early = frame(holds.release_probabilities(known, march(1), march(3)).orderBy("sale_id", "held_on"))
+    early = frame(
+        holds.release_probabilities(known, march(1), march(3)).orderBy("sale_id", "held_on")
+    )
     pd.testing.assert_frame_equal(full, early)
     assert len(full) and full.release_probability.between(0, 1).all()
 
 
 def test_likely_quantities_beat_the_median(tables, valid):
     examples = valid[(valid.quantity_sold > 0) & valid.product_id.notna()]
-    later = examples[examples.arrival_date >= CUT].merge(frame(holds.likely_quantities(tables.sales, CUT)))
+    later = examples[examples.arrival_date >= CUT].merge(
+        frame(holds.likely_quantities(tables.sales, CUT))
+    )
     median = examples[examples.arrival_date < CUT].quantity_sold.median()
     assert len(later) == (examples.arrival_date >= CUT).sum()
     error = np.abs(np.log(later.estimated_quantity / later.quantity_sold)).mean()
@@ -73,7 +75,9 @@ def test_likely_quantities_beat_the_median(tables, valid):
 
 def test_likely_quantities_ignore_later_quantities(odd):
     estimated = bag(holds.likely_quantities(odd.sales, CUT))
-    assert bag(holds.likely_quantities(from_date(odd.sales, CUT, "quantity_sold", 50), CUT)) == estimated
+    altered = F.when(F.col("arrival_date") >= CUT, 50).otherwise(F.col("quantity_sold"))
+    other_future = odd.sales.withColumn("quantity_sold", altered)
+    assert bag(holds.likely_quantities(other_future, CUT)) == estimated
     assert estimated and all(1 <= quantity < float("inf") for *_, quantity in estimated)
 
 
@@ -100,7 +104,8 @@ def test_the_forecast_beats_repeating_last_week(tables, valid):
 
     def units(rows, first):
         in_week = rows.sale_date.between(first, first + timedelta(days=7), inclusive="left")
-        return rows[in_week].groupby("product_id").quantity_sold.sum().reindex(forecast.index, fill_value=0)
+        totals = rows[in_week].groupby("product_id").quantity_sold.sum()
+        return totals.reindex(forecast.index, fill_value=0)
 
     forecast = frame(demand.forecast_units(tables.sales, CUT)).set_index("product_id")
     last_week = units(sold[sold.arrival_date < CUT], datetime(2024, 3, 4))
@@ -113,7 +118,10 @@ def test_the_forecast_beats_repeating_last_week(tables, valid):
 def test_steady_sales_forecast_themselves_however_long_the_history(spark, days):
     dates = [CUT - timedelta(days=n) for n in range(1, days + 1)]
     rows = [(*sale("s", 2, sold=datetime.combine(day, datetime.min.time())), day) for day in dates]
-    rows += [(*sale("ahead", 9, product="P2", sold=datetime(2025, 1, 1)), dates[0]), (*sale("late", 9), CUT)]
+    rows += [
+        (*sale("ahead", 9, product="P2", sold=datetime(2025, 1, 1)), dates[0]),
+        (*sale("late", 9), CUT),
+    ]
     found = {row[0]: row[2] for row in bag(demand.forecast_units(table(spark, DUMP, rows), CUT))}
     assert found == pytest.approx({"P1": 14, "P2": 0})
 
@@ -133,24 +141,34 @@ def test_segments_explain_most_of_the_spread(tables):
 
 def test_identical_vendors_share_a_segment(spark):
     vendors = table(spark, VENDORS, [(name, *[None] * 7) for name in ("V1", "V2", "V2", None)])
-    sales = table(spark, DUMP, [(*sale("s", vendor=name), march(1)) for name in ("V1", "V2", "V3", None)])
-    assert bag(segments.segment_vendors(sales, vendors), "vendor_id", "segment") == bag([("V1", 0), ("V2", 0)])
+    sales = table(
+        spark, DUMP, [(*sale("s", vendor=name), march(1)) for name in ("V1", "V2", "V3", None)]
+    )
+    assert bag(segments.segment_vendors(sales, vendors), "vendor_id", "segment") == bag(
+        [("V1", 0), ("V2", 0)]
+    )
 
 
 @pytest.mark.parametrize("source", ["tables", "odd"])
 def test_recommendations_are_new_complete_and_beat_popularity(request, source):
     tables, before = request.getfixturevalue(source), march(4)
     sales = frame(tables.sales).dropna(subset=["product_id", "vendor_id"])
-    listed = sales.product_id.isin(frame(tables.products).product_id) & sales.vendor_id.isin(frame(tables.vendors).vendor_id)
+    listed = sales.product_id.isin(frame(tables.products).product_id)
+    listed &= sales.vendor_id.isin(frame(tables.vendors).vendor_id)
     sales = sales[listed & (sales.quantity_sold > 0)]
     history = sales[sales.arrival_date < before]
-    reach = history.groupby("product_id").vendor_id.nunique().sort_values(ascending=False, kind="stable")
-    later = set(zip(*(sales[sales.arrival_date >= before][key] for key in ("vendor_id", "product_id"))))
-    found = frame(recommendations.recommend_products(tables.sales, tables.products, tables.vendors, before))
+    reach = history.groupby("product_id").vendor_id.nunique()
+    by_popularity = reach.sort_values(ascending=False, kind="stable").index
+    later = set(
+        zip(*(sales[sales.arrival_date >= before][key] for key in ("vendor_id", "product_id")))
+    )
+    found = frame(
+        recommendations.recommend_products(tables.sales, tables.products, tables.vendors, before)
+    )
 
     popular_hits = 0
     for vendor, own in history.groupby("vendor_id").product_id.agg(set).items():
-        eligible = [product for product in reach.index if product not in own]
+        eligible = [product for product in by_popularity if product not in own]
         suggested = found[found.vendor_id == vendor]
         assert sorted(suggested.rank_no) == list(range(1, min(5, len(eligible)) + 1))
         assert suggested.product_id.is_unique and set(suggested.product_id) <= set(eligible)
@@ -163,11 +181,15 @@ def test_a_vendor_without_peers_gets_the_most_popular_products_it_lacks(spark):
     names = [f"P{n}" for n in range(9)]
     pairs = [("loner", name) for name in ("own", "P0", "P2")]
     pairs += [(f"V{v}", name) for n, name in enumerate(names) for v in range(9 - n)]
-    sales = table(spark, DUMP, [(*sale("s", 1, vendor, product), march(1)) for vendor, product in pairs])
+    sales = table(
+        spark, DUMP, [(*sale("s", 1, vendor, product), march(1)) for vendor, product in pairs]
+    )
     products = table(spark, PRODUCTS, [(name, *[None] * 4) for name in [*names, "own"]])
     vendors = table(spark, VENDORS, [(vendor, *[None] * 7) for vendor, _ in pairs])
     found = recommendations.recommend_products(sales, products, vendors, CUT, size=3, signatures=1)
-    assert bag(found.where("vendor_id = 'loner'"), "rank_no", "product_id") == bag([(1, "P1"), (2, "P3"), (3, "P4")])
+    assert bag(found.where("vendor_id = 'loner'"), "rank_no", "product_id") == bag(
+        [(1, "P1"), (2, "P3"), (3, "P4")]
+    )
 
 
 def test_planted_oddities_are_scored_high_for_the_right_reason(tables):
@@ -190,5 +212,7 @@ def test_planted_oddities_are_scored_high_for_the_right_reason(tables):
 
 def test_every_valid_sale_gets_one_finite_score(odd):
     scored = anomalies.score_sales(*odd.sales_and_lists)
-    assert bag(scored, *odd.sales.columns) == bag(odd.sales.dropna(subset=["quantity_sold", "vendor_id"]))
+    assert bag(scored, *odd.sales.columns) == bag(
+        odd.sales.dropna(subset=["quantity_sold", "vendor_id"])
+    )
     assert all(0 <= score < float("inf") for (score,) in bag(scored, "score"))

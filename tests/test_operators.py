@@ -31,7 +31,9 @@ def moment(rng) -> datetime:
 def test_quantiles_are_values_of_the_group(spark, rng):
     rows = [(f"k{rng.randrange(40)}", rng.choice([None, *range(-5, 9)])) for _ in range(500)]
     percents = {"p25": 25, "p90": 90, "p100": 100}
-    found = quantiles(table(spark, "k string, v int", [*rows, ("none", None)]), ["k"], "v", percents)
+    found = quantiles(
+        table(spark, "k string, v int", [*rows, ("none", None)]), ["k"], "v", percents
+    )
     expected = [("none", None, None, None)]
     for key in {k for k, _ in rows}:
         values = sorted(v for k, v in rows if k == key and v is not None)
@@ -47,10 +49,9 @@ def test_the_greatest_row_puts_null_lowest_and_text_by_code_point(spark):
 
 def test_running_totals_carry_across_blocks(spark, rng, configured):
     rows = [(rng.choice("aaab"), position, rng.randrange(100)) for position in range(600)]
+    values = table(spark, "k string, position int, v long", rows)
     with configured(MANY_BLOCKS):
-        found = running_totals(
-            table(spark, "k string, position int, v long", rows), ["k"], [F.desc("position")], {"s": F.col("v")}
-        )
+        found = running_totals(values, ["k"], [F.desc("position")], {"s": F.col("v")})
     expected = []
     for key in "ab":
         group = [row for row in reversed(rows) if row[0] == key]
@@ -61,14 +62,20 @@ def test_running_totals_carry_across_blocks(spark, rng, configured):
 
 @pytest.mark.parametrize("ahead", [False, True])
 def test_the_nearest_value_is_found_within_and_across_days(spark, rng, ahead):
-    values = {(rng.choice("ab"), moment(rng)): rng.choice([None, None, None, rng.random()]) for _ in range(150)}
+    values = {
+        (rng.choice("ab"), moment(rng)): rng.choice([None, None, None, rng.random()])
+        for _ in range(150)
+    }
     rows = [(*key, value) for key, value in values.items()]
-    found = with_neighbour(
-        table(spark, "k string, at timestamp_ntz, v double", rows), "k", "at", F.col("v"), "near", ahead=ahead
-    )
+    history = table(spark, "k string, at timestamp_ntz, v double", rows)
+    found = with_neighbour(history, "k", "at", F.col("v"), "near", ahead=ahead)
 
     def nearest(key, at):
-        side = [(t, v) for k, t, v in rows if k == key and v is not None and t != at and (t > at) == ahead]
+        side = [
+            (t, v)
+            for k, t, v in rows
+            if k == key and v is not None and t != at and (t > at) == ahead
+        ]
         return (min if ahead else max)(side, default=(None, None))[1]
 
     assert bag(found) == bag((*row, nearest(*row[:2])) for row in rows)
@@ -76,8 +83,13 @@ def test_the_nearest_value_is_found_within_and_across_days(spark, rng, ahead):
 
 def test_as_of_join_for_short_and_long_histories(spark, rng):
     keys = ["long"] * 12 + ["short", "brief", None]
-    records = [(rng.choice(keys), rng.choice([None, *[moment(rng)] * 9]), rng.choice([None, 1, 2, 3])) for _ in range(200)]
-    facts = [(rng.choice([*keys, "unknown"]), rng.choice([None, *[moment(rng)] * 9])) for _ in range(500)]
+    records = [
+        (rng.choice(keys), rng.choice([None, *[moment(rng)] * 9]), rng.choice([None, 1, 2, 3]))
+        for _ in range(200)
+    ]
+    facts = [
+        (rng.choice([*keys, "unknown"]), rng.choice([None, *[moment(rng)] * 9])) for _ in range(500)
+    ]
     found = as_of_join(
         table(spark, "k string, at timestamp_ntz", facts),
         table(spark, "k string, since timestamp_ntz, v int", records),
@@ -108,10 +120,16 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, rng):
 
 def test_a_sample_has_exact_sizes_and_ignores_the_layout(spark, rng, configured):
     sizes = {"one": 1, "exact": 200, "over": 201, "large": 6000}
-    rows = [(name, rng.choice([None, rng.randrange(3000)])) for name, n in sizes.items() for _ in range(n)]
+    rows = [
+        (name, rng.choice([None, rng.randrange(3000)]))
+        for name, n in sizes.items()
+        for _ in range(n)
+    ]
     population = table(spark, "stratum string, v int", rows)
     drawn = bag(stratified_sample(population, ["stratum"], 100, seed=1))
-    assert Counter((s, n) for s, _, n in drawn.elements()) == {(s, n): math.ceil(n / 100) for s, n in sizes.items()}
+    assert Counter((s, n) for s, _, n in drawn.elements()) == {
+        (s, n): math.ceil(n / 100) for s, n in sizes.items()
+    }
     assert not Counter(row[:2] for row in drawn.elements()) - bag(rows)
     with configured(MANY_BLOCKS):
         assert bag(stratified_sample(population.repartition(5), ["stratum"], 100, seed=1)) == drawn
@@ -138,4 +156,5 @@ def test_a_bloom_filter_misses_nothing_and_is_small(spark):
 
 def test_an_empty_bloom_filter_holds_nothing(spark):
     ids = table(spark, "key string", [("a",), ("",), (None,)])
-    assert bag(probe_filter(ids, "key", build_filter(ids.limit(0), "key"), "hit"), "hit") == {(False,): 3}
+    probed = probe_filter(ids, "key", build_filter(ids.limit(0), "key"), "hit")
+    assert bag(probed, "hit") == {(False,): 3}

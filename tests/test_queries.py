@@ -11,7 +11,9 @@ from tillroll.queries.catalog import all_queries
 from tillroll.sources.tables import Tables
 
 QUERIES = all_queries()
-STATED = [n for n in QUERIES if (resources.files("tillroll.queries") / "sql" / f"{n}.sql").is_file()]
+STATED = [
+    n for n in QUERIES if (resources.files("tillroll.queries") / "sql" / f"{n}.sql").is_file()
+]
 
 # Operators that compare all rows with all rows, or move rows into Python.
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")

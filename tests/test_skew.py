@@ -19,7 +19,8 @@ LARGE = {
 @pytest.fixture
 def rows(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.format_string("key %d", "id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    numbers = spark.range(60_000, numPartitions=8)
+    return numbers.select(key.alias("key"), F.xxhash64("id").alias("v"))
 
 
 def is_split(result, capsys) -> bool:
@@ -49,7 +50,9 @@ def test_copies_are_spread_over_lanes_without_changing_the_result(spark, configu
     kind = F.col("id") % 3
     key = F.when(kind == 0, "hot").when(kind == 1, F.format_string("key %d", "id"))
     rows = spark.range(60_000, numPartitions=32).select(key.alias("key"))
-    listed = rows.where(F.col("key").endswith("7")).union(spark.sql("VALUES ('hot'), ('hot'), (NULL)"))
+    listed = rows.where(F.col("key").endswith("7")).union(
+        spark.sql("VALUES ('hot'), ('hot'), (NULL)")
+    )
     with configured({**LARGE, "spark.sql.adaptive.enabled": "false"}):
         ours, plain = lookup(rows, listed, "key", how), rows.join(listed, "key", how)
         assert bag(ours) == bag(plain)

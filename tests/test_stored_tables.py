@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import DUMP, PRODUCTS, bag, march, sale, table
 from tillroll.operators.enrichment import sales_report
-from tillroll.plans import merges
+from tillroll.plans import merges, summaries
+from tillroll.reports.estimates import distinct_counts
 from tillroll.sources.database import DatabaseTable, embedded_url
 from tillroll.sources.tables import Tables
 
@@ -17,7 +18,9 @@ def test_merged_sales_do_not_depend_on_the_loads(spark, odd_tables, tmp_path):
     at_once = merges.merge_sales(sales, f"{tmp_path}/once", "all")
     part = F.pmod(F.xxhash64("sale_date", "product_id"), F.lit(2))
     for number in (1, 0, 1):
-        piecewise = merges.merge_sales(sales.where(part == number), f"{tmp_path}/parts", f"part-{number}")
+        piecewise = merges.merge_sales(
+            sales.where(part == number), f"{tmp_path}/parts", f"part-{number}"
+        )
     assert bag(piecewise) == bag(at_once)
     unidentified = sales.where("sale_id IS NULL").dropna(subset=["quantity_sold", "vendor_id"])
     assert bag(spark.read.parquet(f"{tmp_path}/parts/set_aside/*")) == bag(unidentified)
@@ -26,7 +29,9 @@ def test_merged_sales_do_not_depend_on_the_loads(spark, odd_tables, tmp_path):
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     load = table(spark, DUMP, [(*sale("a"), march(1))])
     before = bag(merges.merge_sales(load, str(tmp_path), "first"))
-    failing = load.repartition(2).withColumn("sale_amount", F.raise_error("made to fail").cast("double"))
+    failing = load.repartition(2).withColumn(
+        "sale_amount", F.raise_error("made to fail").cast("double")
+    )
     with pytest.raises(Exception, match="made to fail"):
         merges.merge_sales(failing, str(tmp_path), "second")
     assert bag(merges.merge_sales(load.limit(0), str(tmp_path), "third")) == before
@@ -35,10 +40,16 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 def test_product_updates_win_unless_older_and_can_be_merged_twice(spark, tmp_path):
     old, new = datetime(2024, 1, 1), datetime(2024, 2, 1)
     listed = [("tie", "A", 9, "USD", new), ("kept", "B", 1, "USD", new), (None, "C", 1, "USD", new)]
-    updates = [("tie", None, 2, "USD", new), ("kept", "B", 5, "USD", old), ("new", "D", 3, "USD", None)]
+    updates = [
+        ("tie", None, 2, "USD", new),
+        ("kept", "B", 5, "USD", old),
+        ("new", "D", 3, "USD", None),
+    ]
     listed_table, updates_table = table(spark, PRODUCTS, listed), table(spark, PRODUCTS, updates)
     merged = merges.merge_products(listed_table, updates_table, str(tmp_path), "monday")
-    assert bag(merged) == bag([(*updates[0], "updated"), (*listed[1], "kept"), (*updates[2], "inserted")])
+    assert bag(merged) == bag(
+        [(*updates[0], "updated"), (*listed[1], "kept"), (*updates[2], "inserted")]
+    )
     again = merges.merge_products(listed_table, updates_table, str(tmp_path), "monday")
     assert bag(again.drop("change_type")) == bag(merged.drop("change_type"))
     assert bag(spark.read.parquet(f"{tmp_path}/set_aside/*")) == bag([listed[2]])
@@ -59,6 +70,14 @@ def test_revenue_merged_twice_counts_once(spark, small_tables, tmp_path):
     assert bag(next(totals)) == bag(next(totals))
 
 
+def test_sketches_added_day_by_day_answer_like_those_made_at_once(spark, odd_tables, tmp_path):
+    sales = Tables(spark, odd_tables).sales
+    at_once = summaries.update_daily_sketches(sales, f"{tmp_path}/once")
+    for load in (F.col("arrival_date") <= march(2), F.col("arrival_date") >= march(1)):
+        piecewise = summaries.update_daily_sketches(sales.where(load), f"{tmp_path}/parts")
+    assert bag(distinct_counts(piecewise)) == bag(distinct_counts(at_once))
+
+
 @pytest.fixture
 def database(spark):
     return DatabaseTable(spark, embedded_url(spark), "report", connections=3)
@@ -66,7 +85,11 @@ def database(spark):
 
 def test_appending_keeps_every_load(spark, database):
     ddl = "name string, units int, sold timestamp_ntz, usd double"
-    rows = [("商店 " * 20_000, -7, datetime(2024, 3, 10, 2, 30, 0, 5), 0.13), (None,) * 4, (" ", 2, None, 1e15)]
+    rows = [
+        ("商店 " * 20_000, -7, datetime(2024, 3, 10, 2, 30, 0, 5), 0.13),
+        (None,) * 4,
+        (" ", 2, None, 1e15),
+    ]
     database.append(table(spark, ddl, rows))
     database.append(table(spark, ddl, rows[:1]).select("usd", "sold", "units", "name"))
     assert bag(database.read()) == bag(database.read(split_by="UNITS")) == bag([*rows, rows[0]])
@@ -84,7 +107,9 @@ def test_rows_that_a_retried_task_inserts_twice_never_reach_the_table(spark, dat
     monkeypatch.setattr(DatabaseTable, "_insert", insert_twice_once)
     database.append(spark.range(10))
     assert doubled and bag(database.read()) == bag(spark.range(10))
-    tables = spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    tables = spark.read.jdbc(
+        database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    )
     assert bag(tables) == bag([("REPORT",)])
 
 

@@ -2,15 +2,16 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import filterfalse
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests import ledger_model
 from tests.awkward_tables import DAYS
-from tests.rows import DUMP, bag, march, sale, table
+from tests.ledger_model import is_complete, run_days, with_reason
+from tests.rows import DUMP, Landed, bag, landed, march, sale, table
 from tillroll.operators.enrichment import sales_report
 from tillroll.operators.merging import current_vendors
 from tillroll.plans.raw_dumps import parse_dumps
@@ -25,6 +26,7 @@ from tillroll.streaming.vendors import VendorListKeeper
 
 # Batches of one day, of several days and of none. A week's memory spans up to four of them.
 DELIVERIES = [DAYS[:5], DAYS[5:6], [], DAYS[6:7], DAYS[7:12], DAYS[12:]]
+WEEK = timedelta(days=7)
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def tables(spark, odd_tables):
 
 @pytest.fixture
 def sales(tables):
-    return list(bag(tables.sales).elements())
+    return landed(tables.sales)
 
 
 def deliver(folder: Path, start, deliveries, replay_after: int | None = 3) -> None:
@@ -63,50 +65,56 @@ def by_days(rows):
 
 def corrections(sales, held):
     """The complete rows of a held row's sale that arrive in the week after it."""
+    same_sale = [row for row in sales if row.sale_id is not None and row.sale_id == held.sale_id]
     return [
         row
-        for row in sales
-        if row[0] == held[0] is not None and ledger_model.is_complete(row) and 1 <= (row[-1] - held[-1]).days <= 7
+        for row in filter(is_complete, same_sale)
+        if held.arrival_date < row.arrival_date <= held.arrival_date + WEEK
     ]
 
 
 def test_the_live_ledger_equals_daily_runs(spark, tables, sales, tmp_path):
     job = LiveLedger(spark, f"{tmp_path}/job", tables.opening_hold)
     deliver(tmp_path, job.start, by_days(tables.sales))
-    valid, ledgers = ledger_model.run_days(sales, list(bag(tables.opening_hold).elements()), DAYS, True)
+    valid, ledgers = run_days(sales, list(bag(tables.opening_hold).elements()), DAYS, True)
+    final = [row[:-1] for row in ledgers if row[-1] == DAYS[-1]]
     assert bag(job.valid.read()) == bag(valid)
-    assert bag(job.ledger().drop("held_from")) == bag(row[:-1] for row in ledgers if row[-1] == DAYS[-1])
+    assert bag(job.ledger().drop("held_from")) == bag(final)
 
 
 def test_corrections_are_paired_with_their_holds(spark, tables, sales, tmp_path):
     job = CorrectionMatcher(spark, f"{tmp_path}/job")
     deliver(tmp_path, job.start, by_days(tables.sales))
     assert bag(job.pairs.read()) == bag(
-        (held[0], held[-1], row[-1], ledger_model.with_reason(held)[-1], row[2], row[3], row[1] != held[1])
-        for held in sales
-        if not ledger_model.is_complete(held)
-        for row in corrections(sales, held)
+        (held.sale_id, held.arrival_date, fix.arrival_date, with_reason(held)[-1])
+        + (fix.quantity_sold, fix.vendor_id, fix.product_id != held.product_id)
+        for held in filterfalse(is_complete, sales)
+        for fix in corrections(sales, held)
     )
 
 
 def test_each_overdue_hold_raises_one_alert(spark, tables, sales, tmp_path):
     job = OverdueAlerter(spark, f"{tmp_path}/job")
     deliver(tmp_path, job.start, by_days(tables.sales))
-    week = timedelta(days=7)
     assert bag(job.alerts.read()) == bag(
-        (held[0], held[3], ledger_model.with_reason(held)[-1], held[-1], held[-1] + week)
-        for held in sales
-        if not ledger_model.is_complete(held) and held[-1] + week < DAYS[-1] and not corrections(sales, held)
+        (held.sale_id, held.vendor_id, with_reason(held)[-1], held.arrival_date, due)
+        for held in filterfalse(is_complete, sales)
+        if (due := held.arrival_date + WEEK) < DAYS[-1] and not corrections(sales, held)
     )
 
 
 def test_resends_within_a_week_are_dropped(spark, tables, sales, tmp_path):
     job = ResendFilter(spark, f"{tmp_path}/job")
     deliver(tmp_path, job.start, by_days(tables.sales))
-    valid = [row for row in sales if ledger_model.is_complete(row)]
-    seen = {row for row in valid if row[0] is not None}
-    fresh = [r for r in seen if all((*r[:-1], r[-1] - timedelta(days=n)) not in seen for n in range(1, 8))]
-    assert bag(job.passed()) == bag(fresh + [row for row in valid if row[0] is None])
+    valid = list(filter(is_complete, sales))
+    identified = {row for row in valid if row.sale_id is not None}
+    copies = {
+        row._replace(arrival_date=row.arrival_date + timedelta(days=later))
+        for row in identified
+        for later in range(1, 8)
+    }
+    unidentified = [row for row in valid if row.sale_id is None]
+    assert bag(job.passed()) == bag([*(identified - copies), *unidentified])
 
 
 def test_a_dropped_copy_still_keeps_later_ones_out(spark, tmp_path):
@@ -123,24 +131,25 @@ def test_rows_of_a_closed_day_stop_the_stream(spark, tmp_path):
 
 
 def test_totals_take_late_sales_and_ignore_future_ones(spark, tables, sales, tmp_path):
-    far_ahead = (*sale("s", sold=datetime(2090, 1, 1)), DAYS[0])
+    far_ahead = Landed(*sale("s", sold=datetime(2090, 1, 1)), DAYS[0])
     job = VendorTotals(spark, f"{tmp_path}/job")
     deliver(tmp_path, job.start, by_days(tables.sales.union(table(spark, DUMP, [far_ahead]))))
-    valid = [row for row in [*sales, far_ahead] if ledger_model.is_complete(row)]
-    on_time = [row for row in valid if row[4] and 0 <= (row[-1] - row[4].date()).days <= 7]
+    valid = list(filter(is_complete, [*sales, far_ahead]))
+    dated = [row for row in valid if row.sale_date is not None]
+    on_time = [row for row in dated if 0 <= (row.arrival_date - row.sale_date.date()).days <= 7]
     counts, units = Counter(), Counter()
     for row in on_time:
-        counts[row[3], row[4].date()] += 1
-        units[row[3], row[4].date()] += row[2]
+        counts[row.vendor_id, row.sale_date.date()] += 1
+        units[row.vendor_id, row.sale_date.date()] += row.quantity_sold
     assert bag(job.totals()) == bag((*key, counts[key], units[key]) for key in counts)
     assert bag(job.set_aside()) == bag(valid) - bag(on_time)
 
 
 def test_the_streamed_report_equals_the_batch_one_in_any_order(spark, tables, tmp_path):
-    landed, *lists = tables.sales_and_lists
+    dumps, *lists = tables.sales_and_lists
     job = UsdReporter(spark, f"{tmp_path}/job")
-    deliver(tmp_path, lambda stream: job.start(stream, *lists), by_days(landed)[::-1])
-    assert bag(job.report()) == bag(sales_report(landed, *lists))
+    deliver(tmp_path, lambda stream: job.start(stream, *lists), by_days(dumps)[::-1])
+    assert bag(job.report()) == bag(sales_report(dumps, *lists))
 
 
 def test_vendor_updates_may_come_in_any_order_and_twice(spark, tables, tmp_path):
@@ -159,8 +168,6 @@ def test_landed_files_are_routed_once(spark, tables, tmp_path):
         finish(*job.start(landing.stream()))
     lose_last_commits(tmp_path)
     finish(*job.start(landing.stream()))
-    parsed = list(bag(parse_dumps(spark, f"{tmp_path}/in", DAYS)).elements())
-    assert bag(job.valid.read()) == bag(filter(ledger_model.is_complete, parsed))
-    assert bag(job.held.read()) == bag(
-        ledger_model.with_reason(row) for row in parsed if not ledger_model.is_complete(row)
-    )
+    parsed = landed(parse_dumps(spark, f"{tmp_path}/in", DAYS))
+    assert bag(job.valid.read()) == bag(filter(is_complete, parsed))
+    assert bag(job.held.read()) == bag(map(with_reason, filterfalse(is_complete, parsed)))

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillroll.operators.enrichment import report_columns
+from tillroll.operators.explore import count_rows, limit_partitions
 from tillroll.plans import daily, enrich, profile, raw_dumps, refine, warehouse
 from tillroll.queries.catalog import all_queries
 from tillroll.settings import Settings
@@ -101,9 +102,10 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the feeds into Parquet tables for the queries."""
-    warehouse.export_tables(
+    tables = warehouse.export_tables(
         spark, args.input, args.output, args.tables, args.first, args.last, args.settings
     )
+    count_rows(tables.sales).show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +117,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.name} takes {len(dates)} dates")
     result = query(spark, args.tables, **dates)
     if args.to:
-        result.write.parquet(args.to)
+        (limit_partitions(result, args.files) if args.files else result).write.parquet(args.to)
     else:
         result.show(truncate=40)
 
@@ -168,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
         )
     for run in (_price, _enrich, _quarantine):
         command(run, "input", "output", dated=True)
-    command(_rerun, "input", "output").add_argument("--date", required=True, type=date.fromisoformat)
+    command(_rerun, "input", "output").add_argument(
+        "--date", required=True, type=date.fromisoformat, help="the late dump's run date"
+    )
     command(_publish, "output", dated=True).add_argument(
         "--database", type=Path, help="a TOML file with url, name and [properties]"
     )
@@ -183,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("dates", nargs="*", type=date.fromisoformat, help="its dates, in order")
     query.add_argument("--to", help="a new folder for the result, as Parquet")
+    query.add_argument("--files", type=int, help="store a small result in at most so many files")
 
     stream = command(_stream, "input", "output")
     stream.add_argument("name", choices=_STREAMS)

@@ -74,9 +74,8 @@ def score_sales(
 def _with_bands(
     valid: DataFrame, products: DataFrame, vendors: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    prices = greatest_row(
-        products, ["product_id"], ["product_updated_date", "product_price", "product_price_currency"]
-    ).withColumn("product_listed", F.lit(True))
+    newest = ["product_updated_date", "product_price", "product_price_currency"]
+    prices = greatest_row(products, ["product_id"], newest, F.lit(True).alias("product_listed"))
     listed_vendors = vendors.select("vendor_id", F.lit(True).alias("vendor_listed")).distinct()
     pair = ["vendor_id", "product_id"]
     together = valid.groupBy(*pair).agg(F.count("*").alias("together"))

@@ -72,7 +72,7 @@ def likely_vendors(
     )
     asked = sales.where(F.col("arrival_date") >= since).select("product_id").dropna().distinct()
     own = top_per_group(pairs, ["product_id"], [F.desc("weight"), "vendor_id"], size)
-    fallback = asked.withColumn("busiest", busiest.scalar()).select("product_id", F.inline("busiest"))
+    fallback = asked.withColumn("top", busiest.scalar()).select("product_id", F.inline("top"))
     candidates = (
         own.join(asked, "product_id", "semi")
         .unionByName(fallback, allowMissingColumns=True)

@@ -33,15 +33,16 @@ def recommend_products(
     """
     history = materialize(_history(sales, products, vendors, before))
     reach = history.groupBy("product_id").agg(F.count("*").alias("reach"))
-    order = [F.desc("score"), "product_id"]
-    from_peers = materialize(
-        top_per_group(_peer_scores(history, reach, signatures, range_size), ["vendor_id"], order, size)
-    )
+
+    def best(scores: DataFrame) -> DataFrame:
+        return top_per_group(scores, ["vendor_id"], [F.desc("score"), "product_id"], size)
+
+    from_peers = materialize(best(_peer_scores(history, reach, signatures, range_size)))
     served = from_peers.where(F.col("rank_no") == size).select("vendor_id")
     popular = _most_popular_unsold(join_on(history, served, "vendor_id", "anti"), reach, size)
     candidates = from_peers.drop("rank_no").unionByName(popular)
-    best = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(best, ["vendor_id"], order, size).select("vendor_id", "rank_no", "product_id")
+    scores = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    return best(scores).select("vendor_id", "rank_no", "product_id")
 
 
 def _history(sales: DataFrame, products: DataFrame, vendors: DataFrame, before: date) -> DataFrame:
@@ -54,7 +55,9 @@ def _history(sales: DataFrame, products: DataFrame, vendors: DataFrame, before:
     return join_on(pairs, vendors.select("vendor_id").distinct(), "vendor_id", "semi")
 
 
-def _peer_scores(history: DataFrame, reach: DataFrame, signatures: int, range_size: int) -> DataFrame:
+def _peer_scores(
+    history: DataFrame, reach: DataFrame, signatures: int, range_size: int
+) -> DataFrame:
     """Score the unsold products in a vendor's peer groups by the share of peers who sell them."""
     vendor_count = history.agg(F.count_distinct("vendor_id")).scalar()
     # A signature is sold often by this vendor and by few others.
@@ -67,11 +70,10 @@ def _peer_scores(history: DataFrame, reach: DataFrame, signatures: int, range_si
     sellers = join_on(history, members, "vendor_id").groupBy("signature", "product_id").count()
     ranges = top_per_group(sellers, ["signature"], [F.desc("count"), "product_id"], range_size)
     peers = members.groupBy("signature").agg(F.count("*").alias("peers"))
-    shares = ranges.join(peers, "signature").select(
-        "signature", "product_id", F.ceil(1000 * F.col("count") / (F.col("peers") + 1)).alias("share")
-    )
-    scored = join_on(members, shares, "signature").groupBy(*_PAIR).agg(F.sum("share").alias("score"))
-    return scored.join(history, _PAIR, "anti")
+    per_mille = F.ceil(1000 * F.col("count") / (F.col("peers") + 1)).alias("share")
+    shares = ranges.join(peers, "signature").select("signature", "product_id", per_mille)
+    offered = join_on(members, shares, "signature").groupBy(*_PAIR)
+    return offered.agg(F.sum("share").alias("score")).join(history, _PAIR, "anti")
 
 
 def _most_popular_unsold(history: DataFrame, reach: DataFrame, size: int) -> DataFrame:
@@ -80,11 +82,11 @@ def _most_popular_unsold(history: DataFrame, reach: DataFrame, size: int) -> Dat
     In the popularity ranking, those lie at the very top or within ``size`` places after a product
     that the vendor does sell. Their scores are negative, below any from peers.
     """
-    ranking = running_totals(reach, [], [F.desc("reach"), "product_id"], {"place": F.lit(1)}).select(
-        "product_id", "place"
-    )
+    order = [F.desc("reach"), "product_id"]
+    ranking = running_totals(reach, [], order, {"place": F.lit(1)}).select("product_id", "place")
     taken = join_on(history, ranking, "product_id").select("vendor_id", "place")
     top = history.select("vendor_id", F.lit(0).cast("long").alias("place")).distinct()
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size)).alias("place")
-    free = taken.unionByName(top).select("vendor_id", following).join(taken, ["vendor_id", "place"], "anti")
+    near = taken.unionByName(top).select("vendor_id", following)
+    free = near.join(taken, ["vendor_id", "place"], "anti")
     return join_on(free, ranking, "place").select(*_PAIR, (-F.col("place")).alias("score"))

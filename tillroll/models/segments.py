@@ -38,6 +38,7 @@ def segment_vendors(
     raw = assembler.transform(
         activity.withColumns({"volume": F.log1p("row_count"), "range": F.log1p("product_count")})
     )
-    points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    points = scaler.fit(raw).transform(raw)
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).select("vendor_id", *_MEASURES, "segment")

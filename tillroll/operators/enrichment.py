@@ -64,7 +64,8 @@ def detailed_report(
     sales: DataFrame, products: DataFrame, vendors: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """The rows of ``sales_report`` with the price and the vendor's address, for analysis."""
-    priced = _with_product(valid_sales(sales), products.drop("product_name", "product_updated_date"))
+    prices = products.select("product_id", "product_price", "product_price_currency")
+    priced = _with_product(valid_sales(sales), prices)
     return convert_to_usd(lookup(priced, vendors, "vendor_id", like=sales), rates)
 
 

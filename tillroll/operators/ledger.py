@@ -84,10 +84,10 @@ def backfill(dump: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The dump's own values always win. A dump row appears once per held row that it matches.
     """
-    held = ledger.select("sale_id", *(F.col(name).alias(f"held_{name}") for name in REQUIRED_FIELDS))
+    held = ledger.select("sale_id", F.struct(*REQUIRED_FIELDS).alias("held"))
     return (
         lookup(dump, held, "sale_id", "left")
-        .withColumns({name: F.coalesce(name, f"held_{name}") for name in REQUIRED_FIELDS})
+        .withColumns({name: F.coalesce(name, f"held.{name}") for name in REQUIRED_FIELDS})
         .select(*dump.columns)
     )
 

@@ -70,7 +70,8 @@ def as_of_join(
         .select(*facts.columns, latest.alias("_record"))
     )
     if not long_keys.isEmpty():
-        long_facts, long_history = (lookup(rows, long_keys, key, "semi") for rows in (facts, history))
+        long_facts = lookup(facts, long_keys, key, "semi")
+        long_history = lookup(history, long_keys, key, "semi")
         answered = answered.unionByName(_along_timeline(long_facts, long_history, moment))
     return answered.select(*facts.columns, "_record.*")
 

@@ -79,7 +79,9 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     )
 
 
-def profile_csv(spark: SparkSession, folder: str, group_by: str, **options: str | bool) -> CsvProfile:
+def profile_csv(
+    spark: SparkSession, folder: str, group_by: str, **options: str | bool
+) -> CsvProfile:
     """Count the rows per value of one column, infer the schema and preview the data."""
     text = read_csv_text(spark, folder, **options)
     typed = with_inferred_types(text)

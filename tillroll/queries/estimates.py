@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillroll.models import anomalies, demand, holds, recommendations, segments
 from tillroll.operators.enrichment import detailed_report
+from tillroll.plans import summaries
 from tillroll.queries import SECOND_LOAD
 from tillroll.reports import estimates
-from tillroll.sources.storage import materialize
+from tillroll.sources.storage import scratch_folder
 from tillroll.sources.tables import Tables
 
 LAST_WEEK = date(2024, 3, 11)
@@ -21,7 +22,8 @@ LAST_FORTNIGHT = date(2024, 3, 4)
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate distinct keys per week and overall from those."""
-    stored = materialize(estimates.daily_sketches(Tables(spark, tables_dir).sales))
+    sales = Tables(spark, tables_dir).sales
+    stored = summaries.update_daily_sketches(sales, scratch_folder(spark, "sketches"))
     return estimates.distinct_counts(stored)
 
 
@@ -39,7 +41,7 @@ def approx_seen_sales(spark: SparkSession, tables_dir: str, since: date = SECOND
     """Store a Bloom filter of the ids accepted before a date, and screen later rows with it."""
     sales = Tables(spark, tables_dir).sales
     is_new = F.col("arrival_date") >= since
-    stored = materialize(estimates.accepted_ids_filter(sales.where(~is_new)))
+    stored = summaries.store_accepted_ids(sales.where(~is_new), scratch_folder(spark, "accepted"))
     return estimates.screen_sales(sales.where(is_new), stored)
 
 

@@ -69,4 +69,4 @@ def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _two_loads(rows: DataFrame, second_load: date) -> dict[str, DataFrame]:
     is_early = F.col("arrival_date") < second_load
-    return {f"before-{second_load}": rows.where(is_early), f"from-{second_load}": rows.where(~is_early)}
+    return {"earlier": rows.where(is_early), "later": rows.where(~is_early)}

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
@@ -20,7 +20,7 @@ _LOG_REGISTERS = 14
 def daily_sketches(sales: DataFrame) -> DataFrame:
     """One bounded-size summary per arrival date: its row count and a sketch per key column."""
 
-    def sketch(key: str):
+    def sketch(key: str) -> Column:
         # The sketch would skip empty text, which is a value like any other here.
         return F.hll_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), _LOG_REGISTERS)
 
@@ -31,10 +31,9 @@ def daily_sketches(sales: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Distinct sales, products and vendors per week and for ``all``, from the daily summaries."""
-    measures = [
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(key)).alias(name) for name, key in _COUNTED.items()),
-    ]
+    measures = [F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")]
+    for name, key in _COUNTED.items():
+        measures.append(F.hll_sketch_estimate(F.hll_union_agg(key)).alias(name))
     weekly = sketches.groupBy(week_start(F.col("arrival_date")).cast("string").alias("period"))
     return weekly.agg(*measures).unionByName(sketches.agg(F.lit("all").alias("period"), *measures))
 
@@ -66,15 +65,15 @@ def heavy_keys(
     the share; the cut lies halfway between the two limits.
     """
     tracked, reported = math.ceil(14 / share), math.ceil(2 / share) + 1
-    daily = sales.groupBy("arrival_date").agg(
-        F.count("*").alias("rows"),
-        *(F.call_function("approx_top_k_accumulate", F.col(f), F.lit(tracked)).alias(f) for f in fields),
-    )
 
-    def top(field: str):
+    def sketch(field: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(field), F.lit(tracked)).alias(field)
+
+    def top(field: str) -> Column:
         merged = F.call_function("approx_top_k_combine", F.col(field), F.lit(tracked))
         return F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias(field)
 
+    daily = sales.groupBy("arrival_date").agg(F.count("*").alias("rows"), *map(sketch, fields))
     # Grouping by a constant gives no row for no input, which the sketches could not merge.
     return (
         daily.groupBy(F.lit("all").alias("period"))
@@ -82,7 +81,8 @@ def heavy_keys(
         .unpivot("rows", list(fields), "field_name", "top")
         .select("rows", "field_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * share * 0.75))
-        .select("field_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .drop("rows")
+        .toDF("field_name", "key_value", "estimated_rows")
     )
 
 
@@ -92,6 +92,6 @@ def accepted_ids_filter(sales: DataFrame) -> DataFrame:
 
 
 def screen_sales(sales: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per sale id, its rows and whether it may have been accepted before. No true resend is missed."""
+    """Per sale id, its rows and whether it may have been accepted before. None is missed."""
     ids = sales.where(F.col("sale_id").isNotNull()).groupBy("sale_id")
     return probe_filter(ids.agg(F.count("*").alias("row_count")), "sale_id", accepted, "maybe_seen")

@@ -14,6 +14,7 @@ from tillroll.operators.joins import join_on, lookup, only_keys_of
 from tillroll.operators.ranking import quantiles
 from tillroll.operators.replay import hold_spells
 from tillroll.operators.validation import incomplete_sales, is_complete, valid_sales
+from tillroll.sources.storage import materialize
 
 
 def history(sales: DataFrame, opening: DataFrame) -> DataFrame:
@@ -30,33 +31,29 @@ def history(sales: DataFrame, opening: DataFrame) -> DataFrame:
 
 def daily_balance(sales: DataFrame, opening: DataFrame) -> DataFrame:
     """The backlog per arrival date: ``closing = opening + added - released``."""
-    spans = hold_spells(sales, opening).groupBy("held_from", "held_until").count()
-
-    def entry(day: str, added: Column, released: Column) -> Column:
-        return F.struct(F.col(day).alias("day"), added.alias("added"), released.alias("released"))
-
-    none, count = F.lit(0).cast("long"), F.col("count")
-    left = F.when(F.col("held_until").isNotNull(), count).otherwise(none)
-    moves = spans.select(
-        F.inline(F.array(entry("held_from", count, none), entry("held_until", none, left)))
+    spans = materialize(hold_spells(sales, opening).groupBy("held_from", "held_until").count())
+    added = spans.select(F.col("held_from").alias("arrival_date"), F.col("count").alias("added"))
+    released = spans.dropna(subset="held_until").select(
+        F.col("held_until").alias("arrival_date"), F.col("count").alias("released")
     )
-    quiet = sales.select("arrival_date").distinct().select(F.inline(F.array(entry("arrival_date", none, none))))
     # One row per day. The opening ledger is added on the null day, which sorts first.
-    closing = F.sum(F.col("added") - F.col("released")).over(Window.orderBy("day"))
-    return (
-        moves.unionByName(quiet)
-        .groupBy("day")
+    days = (
+        sales.select("arrival_date")
+        .unionByName(added, allowMissingColumns=True)
+        .unionByName(released, allowMissingColumns=True)
+        .groupBy("arrival_date")
         .agg(F.sum("added").alias("added"), F.sum("released").alias("released"))
-        .withColumn("closing", closing)
-        .where(F.col("day").isNotNull())
-        .select(
-            F.col("day").alias("arrival_date"),
-            (F.col("closing") - F.col("added") + F.col("released")).alias("opening"),
-            "added",
-            "released",
-            "closing",
-        )
+        .fillna(0)
     )
+    change = F.col("added") - F.col("released")
+    closing = F.sum(change).over(Window.orderBy("arrival_date"))
+    return days.select(
+        "arrival_date",
+        (closing - change).alias("opening"),
+        "added",
+        "released",
+        closing.alias("closing"),
+    ).where(F.col("arrival_date").isNotNull())
 
 
 def ageing(sales: DataFrame, opening: DataFrame) -> DataFrame:
@@ -81,19 +78,20 @@ def ageing(sales: DataFrame, opening: DataFrame) -> DataFrame:
 
 def release_times(sales: DataFrame) -> DataFrame:
     """Per reason and week of arrival, how many holds were corrected and how long that took."""
-    waits = hold_spells(sales).select(
-        "hold_reason", week_start(F.col("held_from")).alias("week_start"), _days_held().alias("wait")
+    group = ["hold_reason", "week_start"]
+    waits = hold_spells(sales).withColumns(
+        {"week_start": week_start(F.col("held_from")), "wait": _days_held()}
     )
     released = F.sum(F.when(F.col("wait").isNotNull(), F.col("rows")).otherwise(0))
     return quantiles(
         waits,
-        ["hold_reason", "week_start"],
+        group,
         "wait",
         {"median_days": 50, "p90_days": 90},
         F.sum("rows").alias("holds"),
         released.alias("released"),
         F.try_divide(F.sum(F.col("wait") * F.col("rows")), released).alias("mean_days"),
-    ).select("hold_reason", "week_start", "holds", "released", "mean_days", "median_days", "p90_days")
+    ).select(*group, "holds", "released", "mean_days", "median_days", "p90_days")
 
 
 def value_at_stake(
@@ -137,7 +135,8 @@ def correction_changes(ledger: DataFrame, sales: DataFrame) -> DataFrame:
     compared = join_on(join_on(held, totals, field), sent, [*field, "value"], "left")
 
     def pairs(when_null: Column | int, when_set: Column | int) -> Column:
-        return F.sum(F.col("count") * F.when(F.col("value").isNull(), when_null).otherwise(when_set))
+        partners = F.when(F.col("value").isNull(), when_null).otherwise(when_set)
+        return F.sum(F.col("count") * partners)
 
     same = F.coalesce("same", F.lit(0))
     return compared.groupBy("hold_reason", "field_name").agg(
@@ -183,6 +182,6 @@ def _days_held() -> Column:
 def _field_values(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per sale row and field other than the id, with the value as text."""
     # Adding zero makes -0.0 the same text as 0.0.
-    rows = rows.where(F.col("sale_id").isNotNull()).withColumn("sale_amount", F.col("sale_amount") + 0)
+    rows = rows.dropna(subset="sale_id").withColumn("sale_amount", F.col("sale_amount") + 0)
     fields = [F.col(name).cast("string").alias(name) for name in schemas.SALE_COLUMNS[1:]]
     return rows.unpivot(["sale_id", *keep], fields, "field_name", "value")

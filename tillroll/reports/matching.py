@@ -141,7 +141,9 @@ def currency_mismatch(
     )
 
 
-def amount_disagreements(sales: DataFrame, products: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def amount_disagreements(
+    sales: DataFrame, products: DataFrame, tolerance: float = 0.005
+) -> DataFrame:
     """Valid sales whose own amount is not the list price times quantity that replaces it."""
     return (
         lookup(valid_sales(sales).where(F.col("sale_amount").isNotNull()), products, "product_id")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import week_start
 from tillroll.functions.text import plain_name
 from tillroll.operators.components import smallest_connected
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, lookup
 from tillroll.operators.ranking import greatest_row
 from tillroll.operators.timeline import with_neighbour
 from tillroll.operators.validation import valid_sales
 from tillroll.schemas import VENDOR_ATTRIBUTES
+from tillroll.sources.storage import materialize
 
 
 def address_history(vendors: DataFrame, updates: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def address_history(vendors: DataFrame, updates: DataFrame) -> DataFrame:
     key = ["vendor_id", "valid_from"]
     instants = greatest_row(records.dropna(subset=key), key, VENDOR_ATTRIBUTES)
     details = F.struct(*VENDOR_ATTRIBUTES)
-    changes = (
+    changes = materialize(
         with_neighbour(instants, *key, details, "previous")
         .where(~details.eqNullSafe(F.col("previous")))
         .drop("previous")
@@ -50,8 +51,9 @@ def duplicate_groups(vendors: DataFrame) -> DataFrame:
         .dropna()
     )
     smallest = traits.groupBy(*trait).agg(F.min("vendor_id").alias("b"))
-    roots = smallest_connected(join_on(traits, smallest, trait).withColumnRenamed("vendor_id", "a"))
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    roots = smallest_connected(lookup(traits, smallest, trait).withColumnRenamed("vendor_id", "a"))
+    groups = roots.groupBy(F.col("root").alias("group_id"))
+    sizes = groups.agg((F.count("*") + 1).alias("group_size"))
     members = (
         identified.select("vendor_id")
         .distinct()

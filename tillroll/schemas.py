@@ -44,9 +44,17 @@ PRICED = (
     "Sale_ID string, Product_ID string, Product_Name string, Quantity_Sold int, "
     "Vendor_ID string, Sale_Date timestamp_ntz, Sale_Amount bigint, Sale_Currency string"
 )
-_PRICED_AS_DOUBLE = PRICED.replace("Sale_Amount bigint", "Sale_Amount double")
-USD = f"{_PRICED_AS_DOUBLE}, Vendor_Name string, {RATES}, Amount_USD double"
-REPORT = f"{_PRICED_AS_DOUBLE}, Vendor_Name string, Amount_USD double"
+USD = (
+    "Sale_ID string, Product_ID string, Product_Name string, Quantity_Sold int, "
+    "Vendor_ID string, Sale_Date timestamp_ntz, Sale_Amount double, Sale_Currency string, "
+    "Vendor_Name string, Currency string, Currency_Code string, Exchange_Rate double, "
+    "Currency_Updated_Date timestamp_ntz, Amount_USD double"
+)
+REPORT = (
+    "Sale_ID string, Product_ID string, Product_Name string, Quantity_Sold int, "
+    "Vendor_ID string, Sale_Date timestamp_ntz, Sale_Amount double, Sale_Currency string, "
+    "Vendor_Name string, Amount_USD double"
+)
 
 
 def column_names(ddl: str) -> list[str]:

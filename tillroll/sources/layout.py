@@ -38,6 +38,7 @@ class Inputs:
         root = root.rstrip("/")
         sales = schemas.schema_from_text(settings.landing_schema)
         ddl = StructType.fromDDL
+        # The folder names under which the feeds are delivered.
         self.landing = Zone(spark, f"{root}/Sales_Landing", "SalesDump", text(sales, False))
         self.raw_landing = replace(self.landing, format=LineFormat())
         self.products = Feed(spark, f"{root}/Products", text(ddl(schemas.PRODUCTS), True))
@@ -58,6 +59,7 @@ class Outputs:
         sales = schemas.schema_from_text(settings.landing_schema)
         held = StructType(list(sales.fields)).add("Hold_Reason", StringType())
         ddl = StructType.fromDDL
+        # The folder names under which downstream readers find the zones.
         self.valid = zone("Valid", "ValidData", sales)
         self.hold = zone("Hold", "HoldData", held)
         self.priced = zone(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +37,19 @@ def _folder_date() -> Column:
     return day.cast("date").alias("arrival_date")
 
 
-def for_each_day(days: Iterable[date], action: Callable[[date], None], concurrent: bool) -> None:
-    """Run an action per day, in order or several at a time; stop at the first failure."""
-    if not concurrent:
+def for_each_day(
+    spark: SparkSession,
+    days: Iterable[date],
+    action: Callable[[date], None],
+    in_order: bool = False,
+) -> None:
+    """Run an action per day, several at a time or in order; stop at the first failure."""
+    if in_order:
         for day in days:
             action(day)
         return
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        list(pool.map(action, days))
+        list(pool.map(inheritable_thread_target(spark)(action), days))
 
 
 @dataclass(frozen=True)
@@ -97,7 +103,8 @@ class Zone:
 
         ``extra`` columns may refer to the file's ``_metadata``.
         """
-        return self.format.read(self.spark, [self.folder(day) for day in days], _folder_date(), *extra)
+        folders = [self.folder(day) for day in days]
+        return self.format.read(self.spark, folders, _folder_date(), *extra)
 
     def read_finished(self, days: Sequence[date]) -> DataFrame:
         """Like ``read``, but refuse a day that is missing, half written or stale."""
@@ -138,33 +145,29 @@ class Zone:
             self.write_day(rows.where(F.col("arrival_date") == days[0]), days[0])
         elif days:
             with self.staged(rows.where(F.col("arrival_date").isin(list(days)))) as publish:
-                for_each_day(days, publish, concurrent=not set(days).isdisjoint(self.days()))
+                for_each_day(self.spark, days, publish)
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Callable[[date], None]]:
         """Write all days out of sight, and yield a function that puts one day in place.
 
-        A new folder appears by a single rename. An existing one is overwritten by Spark.
+        A new folder is moved into place. An existing one is overwritten by Spark, with no more
+        files than were staged. Either way the success marker comes last.
         """
         with storage.temporary_folder(self.spark, self.parent) as staging:
             self.format.writer(rows, "arrival_date").mode("append").save(staging)
-            staged = {
-                date.fromisoformat(name.removeprefix("arrival_date=")): f"{staging}/{name}"
-                for name in storage.child_names(self.spark, staging)
-                if name.startswith("arrival_date=")
-            }
-
-            def mark_written(day: date) -> None:
-                storage.touch(self.spark, f"{staged[day]}/{storage.SUCCESS_MARKER}")
+            with_rows = set(storage.child_names(self.spark, staging))
+            existing = set(self.days())
 
             def publish(day: date) -> None:
-                if day not in staged:
+                name = f"arrival_date={day.isoformat()}"
+                if name not in with_rows:
                     self.write_day(self.format.empty(self.spark), day)
                 elif day in existing:
-                    self.write_day(self.format.read(self.spark, staged[day]), day)
+                    staged = self.format.read(self.spark, f"{staging}/{name}")
+                    self.write_day(staged.coalesce(len(staged.inputFiles())), day)
                 else:
-                    storage.move(self.spark, staged[day], self.folder(day))
+                    storage.move(self.spark, f"{staging}/{name}", self.folder(day))
+                    storage.touch(self.spark, f"{self.folder(day)}/{storage.SUCCESS_MARKER}")
 
-            existing = set(self.days())
-            for_each_day(staged, mark_written, concurrent=True)
             yield publish

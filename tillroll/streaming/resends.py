@@ -1,5 +1,7 @@
 """Dropping unchanged resends from the stream of valid sales."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +26,14 @@ class ResendFilter(DayOrderedJob):
         return self._seen.read().where("passed").drop("passed")
 
     def process(self, batch: DayBatch) -> None:
-        """Append each distinct sale and day with its verdict, which is output and memory at once."""
+        """Append each distinct sale and day with its verdict: output and memory in one."""
         valid = valid_sales(batch.rows)
         identified = F.col("sale_id").isNotNull()
         sightings = valid
         if recent := batch.batches_within(self.days):
-            remembered = self._seen.read(recent).drop("passed")
-            sightings = valid.unionByName(
-                remembered.where(F.col("arrival_date") >= F.date_sub(F.lit(batch.first_day), self.days))
-            )
+            since = batch.first_day - timedelta(days=self.days)
+            remembered = self._seen.read(recent).where(F.col("arrival_date") >= since)
+            sightings = valid.unionByName(remembered.drop("passed"))
         # After the distinct, a group of copies has at most one row per day.
         fields = [name for name in valid.columns if name != "arrival_date"]
         last_seen = F.lag("arrival_date").over(Window.partitionBy(*fields).orderBy("arrival_date"))

@@ -8,6 +8,8 @@ from tillroll.functions.dates import arrival_lag, sale_day
 from tillroll.operators.validation import valid_sales
 from tillroll.streaming.base import AVAILABLE_NOW, StreamJob, Trigger
 
+_DAY_SECONDS = 86_400
+
 
 class VendorTotals(StreamJob):
     """Counts valid sales and units per vendor and day, accepting sales that are a few days late.
@@ -27,18 +29,15 @@ class VendorTotals(StreamJob):
         valid = valid_sales(dumps)
         on_time = F.coalesce(arrival_lag().between(0, self.late_days), F.lit(False))
         # A watermark needs an instant. Midnight UTC keeps days 24 hours apart in any session.
+        midnight = F.timestamp_seconds(F.unix_date(sale_day()).cast("long") * _DAY_SECONDS)
+        as_date = F.date_from_unix_date((F.unix_seconds("day") / _DAY_SECONDS).cast("int"))
         totals = (
             valid.where(on_time)
-            .withColumn("day", F.timestamp_seconds(F.unix_date(sale_day()).cast("long") * 86_400))
+            .withColumn("day", midnight)
             .withWatermark("day", f"{self.late_days + 1} days")
             .groupBy("vendor_id", "day")
             .agg(F.count("*").alias("row_count"), F.sum("quantity_sold").alias("units"))
-            .select(
-                "vendor_id",
-                F.date_from_unix_date((F.unix_seconds("day") / 86_400).cast("int")).alias("sale_day"),
-                "row_count",
-                "units",
-            )
+            .select("vendor_id", as_date.alias("sale_day"), "row_count", "units")
         )
         updates = self._writer(totals, "totals", trigger).outputMode("update")
         return [
@@ -48,10 +47,9 @@ class VendorTotals(StreamJob):
 
     def totals(self) -> DataFrame:
         """The current totals. Each batch stores only those it changed, and a count only grows."""
-        return (
-            self._updates.read()
-            .groupBy("vendor_id", "sale_day")
-            .agg(F.max("row_count").alias("row_count"), F.max_by("units", "row_count").alias("units"))
+        latest = self._updates.read().groupBy("vendor_id", "sale_day")
+        return latest.agg(
+            F.max("row_count").alias("row_count"), F.max_by("units", "row_count").alias("units")
         )
 
     def set_aside(self) -> DataFrame:
