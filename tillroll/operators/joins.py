@@ -9,6 +9,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
+
 _DIGEST, _LANE = "_key_digest", "_lane"
 
 # Hot keys are looked for in this share of the rows. There are never more than _MAX_HOT_KEYS,
@@ -36,7 +38,7 @@ def lookup(
         like: Rows with about the same keys that are cheaper to sample, such as a join's input.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    if rows.isStreaming or _fits_broadcast(table):
+    if rows.isStreaming or estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         return join_on(rows, table, keys, how)
     hot, lanes = _hot_keys(rows if like is None else like, keys)
     if not hot:
@@ -76,23 +78,9 @@ def only_keys_of(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return summary.join(rows.select(key).distinct(), key, "semi")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly over the session's shuffle partitions, whatever their values."""
-    return rows.repartition(_sql_settings(rows).numShufflePartitions())
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = _sql_settings(table).autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """The digests of the keys that outweigh a partition, and enough lanes for the heaviest."""
-    partitions = _sql_settings(rows).numShufflePartitions()
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.select(F.xxhash64(*keys).alias(_DIGEST)).sample(_SAMPLED_SHARE, seed=0)
     counts = counts.groupBy(_DIGEST).count()
     hot = (

@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup, only_keys_of, spread
+from tillroll.operators.joins import lookup, only_keys_of
+from tillroll.operators.sizing import spread
 from tillroll.operators.validation import (
     REQUIRED_FIELDS,
     held_sales,
@@ -102,7 +103,7 @@ def daily_ledgers(spells: DataFrame, first: date, last: date) -> DataFrame:
     start = F.greatest("held_from", F.lit(first))
     end = F.least(F.date_sub("held_until", 1), F.lit(last))
     return (
-        spread(spells.where(~F.col("repaired") & (start <= end)))
+        spread(spells.where(~F.col("repaired") & (start <= end)), (last - first).days + 1)
         .withColumn("arrival_date", F.explode(F.sequence(start, end)))
         .drop("held_from", "held_until", "repaired")
     )

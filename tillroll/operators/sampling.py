@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on, spread
+from tillroll.operators.joins import join_on
 from tillroll.operators.ranking import running_totals
+from tillroll.operators.sizing import spread
 from tillroll.sources.storage import materialize
 
 _COPIES_PER_CHUNK = 10_000
