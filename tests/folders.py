@@ -24,6 +24,11 @@ SHOP = {
         "W1|Harbour Stores|1 Quay|Porto|North|Portugal|04000|2024-01-01 08:00:00",
         "W2|Hill Market|2 Rise|Reno|Nevada|US|89501|2024-01-01 08:00:00",
     ],
+    "Product_Updates/march.dat": [
+        "Product_ID|Product_Name|Product_Price|Product_Price_Currency|Product_updated_date",
+        "K2|Baker's Tray|15|USD|2024-02-20",
+    ],
+    "Vendor_Updates/march.dat": ["W2|Hill Market|9 Top|Reno|Nevada|US|89502|2024-02-20 08:00:00"],
     "USD_Rates/rates.dat": ["US Dollar|USD|1|2024-03-20", "Euro|EUR|0.92|2024-03-20"],
 }
 

@@ -10,8 +10,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillroll.operators.enrichment import report_columns
-from tillroll.operators.explore import count_rows, limit_partitions
-from tillroll.plans import daily, enrich, profile, raw_dumps, refine, warehouse
+from tillroll.operators.explore import count_rows, limit_partitions, run_statements
+from tillroll.plans import daily, enrich, merges, profile, raw_dumps, refine, warehouse
 from tillroll.queries.catalog import all_queries
 from tillroll.settings import Settings
 from tillroll.sources.database import DatabaseTable
@@ -22,8 +22,9 @@ from tillroll.streaming.holds import CorrectionMatcher, LiveLedger, OverdueAlert
 from tillroll.streaming.resends import ResendFilter
 from tillroll.streaming.routing import DumpRouter, UsdReporter
 from tillroll.streaming.totals import VendorTotals
+from tillroll.streaming.vendors import VendorListKeeper
 
-_STREAMS = ("route", "report", "ledger", "corrections", "overdue", "resends", "totals")
+STREAMS = ("route", "report", "ledger", "corrections", "overdue", "resends", "totals", "vendors")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,6 +81,21 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         DatabaseTable(spark, **connection).append(report.drop("arrival_date"))
 
 
+def _update_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the product updates into the price list."""
+    inputs = Inputs(spark, args.input, args.settings)
+    merged = merges.update_price_list(inputs, f"{args.output}/Price_List", args.load_id)
+    merged.groupBy("change_type").count().show()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query landing, valid, hold, priced, usd, products, vendors and rates in SQL."""
+    zones = warehouse.named_zones(
+        spark, args.input, args.output, args.first, args.last, args.settings
+    )
+    run_statements(spark, zones, [*args.named, ("result", args.statement)]).show(truncate=40)
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check raw dump lines strictly, and store sound and faulty ones apart."""
     lines = Inputs(spark, args.input, args.settings).raw_landing.read(args.days)
@@ -123,7 +139,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow the landing zone with a streaming job."""
+    """Follow the landing zone, or the vendor updates, with a streaming job."""
     inputs, reasons = Inputs(spark, args.input, args.settings), args.settings.hold_reasons
     trigger = {"processingTime": args.every} if args.every else AVAILABLE_NOW
     folder = f"{args.output}/Streams/{args.name}"
@@ -144,6 +160,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             job = OverdueAlerter(spark, folder, reasons=reasons)
         case "resends":
             job = ResendFilter(spark, folder)
+        case "vendors":
+            job = VendorListKeeper(spark, folder, inputs.vendors.read())
+            source = inputs.vendor_updates
         case _:
             job = VendorTotals(spark, folder)
     finish(*job.start(source.stream(), *lists, trigger=trigger))
@@ -155,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *roots: str, dated: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        sub = commands.add_parser(run.__name__.lstrip("_").replace("_", "-"), help=run.__doc__)
         sub.set_defaults(run=run)
         for root in roots:
             sub.add_argument(f"--{root}", required=True, help=f"the {root} folder")
@@ -179,6 +198,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, "input", "output").add_argument("--max-files", type=int, default=4)
     command(_tables, "input", "output", "tables", dated=True)
 
+    command(_update_prices, "input", "output").add_argument(
+        "--load-id", required=True, help="a name for this delivery of updates"
+    )
+
+    sql = command(_sql, "input", "output", dated=True)
+    sql.add_argument("statement")
+    sql.add_argument(
+        "--named",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "SQL"),
+        help="a result that later statements can use",
+    )
+
     profiler = command(_profile)
     profiler.add_argument("folder")
     profiler.add_argument("--group-by", required=True, help="the column to count rows by")
@@ -190,6 +224,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--files", type=int, help="store a small result in at most so many files")
 
     stream = command(_stream, "input", "output")
-    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     return parser

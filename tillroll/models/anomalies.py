@@ -22,6 +22,9 @@ from tillroll.sources.storage import materialize
 
 ASPECTS = ("vendor", "product", "quantity", "currency", "delay")
 
+# An aspect is named as the reason only when it is this many times rarer than usual.
+_NOTEWORTHY = 10
+
 # Bands that lie outside any scale of doublings.
 _UNKNOWN, _IMPOSSIBLE = -100, -101
 
@@ -66,7 +69,7 @@ def score_sales(
         *sales.columns,
         "list_usd",
         score.alias("score"),
-        F.when(worst > 0, reason).alias("main_reason"),
+        F.when(worst >= math.log(_NOTEWORTHY), reason).alias("main_reason"),
         (score >= math.log(review_rarity)).alias("needs_review"),
     )
 

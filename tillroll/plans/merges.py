@@ -10,6 +10,7 @@ from tillroll.functions.dates import sale_day
 from tillroll.functions.money import dollars, sum_cents
 from tillroll.operators.merging import current_products, current_sales
 from tillroll.operators.validation import valid_sales
+from tillroll.sources.layout import Inputs
 from tillroll.sources.snapshots import SnapshotTable
 
 
@@ -40,6 +41,17 @@ def merge_products(initial: DataFrame, updates: DataFrame, folder: str, load_id:
     return table.write(current_products(listed, updates))
 
 
+def update_price_list(inputs: Inputs, folder: str, load_id: str) -> DataFrame:
+    """Merge the delivered updates into the list that pricing reads, and return the new list.
+
+    From the first merge on, the stored table is the master and the input folder only its copy.
+    A copy that fails half way is therefore mended by running this again.
+    """
+    merged = merge_products(inputs.products.read(), inputs.product_updates.read(), folder, load_id)
+    inputs.products.write(merged)
+    return merged
+
+
 def merge_revenue(report: DataFrame, folder: str, load_id: str) -> None:
     """Add a load of report rows to the stored revenue totals.
 

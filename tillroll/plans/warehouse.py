@@ -1,14 +1,35 @@
-"""Copying the text feeds into the Parquet tables that the reports and models read."""
+"""Opening the feeds and zones to analysis: under names for SQL, or as Parquet tables."""
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.refine import previous_ledger
 from tillroll.settings import Settings
 from tillroll.sources.layout import Inputs, Outputs
 from tillroll.sources.tables import Tables
-from tillroll.sources.zones import calendar
+
+
+def named_zones(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    first: date,
+    last: date,
+    settings: Settings = Settings(),
+) -> dict[str, DataFrame]:
+    """The lists, and the zones' folders within a range, for ``explore.run_statements``."""
+    inputs, outputs = Inputs(spark, input_root, settings), Outputs(spark, output_root, settings)
+    zones = {
+        "landing": inputs.landing,
+        "valid": outputs.valid,
+        "hold": outputs.hold,
+        "priced": outputs.priced,
+        "usd": outputs.usd,
+    }
+    lists = {"products": inputs.products, "vendors": inputs.vendors, "rates": inputs.rates}
+    named = {name: zone.read(zone.days(first, last)) for name, zone in zones.items()}
+    return named | {name: feed.read_if_present() for name, feed in lists.items()}
 
 
 def export_tables(
@@ -20,13 +41,13 @@ def export_tables(
     last: date,
     settings: Settings = Settings(),
 ) -> Tables:
-    """Store a range's dumps, the ledger before it and the three lists as tables.
+    """Store a range's dumps, the ledger before it, and the lists with their updates.
 
     The text is parsed once here. Every analysis then reads only the columns it needs, and skips
     the arrival dates it does not.
     """
     inputs, tables = Inputs(spark, input_root, settings), Tables(spark, tables_dir)
-    days = sorted(set(calendar(first, last)).intersection(inputs.landing.days()))
+    days = inputs.landing.days(first, last)
     by_day = {"sales_landing": inputs.landing, "landing_lines": inputs.raw_landing}
     for name, zone in by_day.items():
         zone.read(days).write.parquet(tables.path(name), "overwrite", partitionBy="arrival_date")
@@ -35,6 +56,9 @@ def export_tables(
         "product_list": inputs.products.read(),
         "vendor_list": inputs.vendors.read(),
         "usd_rates": inputs.rates.read(),
+        "product_updates": inputs.product_updates.read_if_present(),
+        "vendor_updates": inputs.vendor_updates.read_if_present(),
+        "rate_history": inputs.rate_history.read_if_present(),
     }
     for name, rows in whole.items():
         rows.write.parquet(tables.path(name), "overwrite")

@@ -8,21 +8,30 @@ from pyspark.sql.types import StringType, StructType
 from tillroll import schemas
 from tillroll.settings import Settings
 from tillroll.sources.formats import DelimitedFormat, FileFormat, LineFormat, ParquetFormat
+from tillroll.sources.storage import exists
 from tillroll.sources.zones import Zone
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An undated folder that holds the current version of a list."""
+    """An undated folder that holds a list, or updates to one."""
 
     spark: SparkSession
     folder: str
     format: FileFormat
 
     def read(self) -> DataFrame:
-        """The list's rows."""
+        """The folder's rows."""
         return self.format.read(self.spark, self.folder)
 
+    def read_if_present(self) -> DataFrame:
+        """The folder's rows, or none when there is no such folder."""
+        return self.read() if exists(self.spark, self.folder) else self.format.empty(self.spark)
+
+    def stream(self) -> DataFrame:
+        """The rows of each file, as the files appear."""
+        return self.format.stream(self.spark, self.folder)
+
     def write(self, rows: DataFrame) -> None:
         """Replace the list."""
         self.format.write(rows, self.folder)
@@ -44,6 +53,10 @@ class Inputs:
         self.products = Feed(spark, f"{root}/Products", text(ddl(schemas.PRODUCTS), True))
         self.vendors = Feed(spark, f"{root}/Vendors", text(ddl(schemas.VENDORS), False))
         self.rates = Feed(spark, f"{root}/USD_Rates", text(ddl(schemas.RATES), False))
+        # Optional feeds, each in the format of its list.
+        self.product_updates = replace(self.products, folder=f"{root}/Product_Updates")
+        self.vendor_updates = replace(self.vendors, folder=f"{root}/Vendor_Updates")
+        self.rate_history = replace(self.rates, folder=f"{root}/Rate_History")
 
 
 class Outputs:

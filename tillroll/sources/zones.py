@@ -72,11 +72,12 @@ class Zone:
         """The path of a day's folder."""
         return f"{self.parent}/{self.folder_name(day)}"
 
-    def days(self) -> list[date]:
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days that have a folder, in calendar order, which is not the order of the names."""
         pattern = re.compile(re.escape(self.name) + r"_(\d\d)(\d\d)(\d{4})")
         matches = map(pattern.fullmatch, storage.child_names(self.spark, self.parent))
-        return sorted(date(int(m[3]), int(m[2]), int(m[1])) for m in matches if m)
+        found = (date(int(m[3]), int(m[2]), int(m[1])) for m in matches if m)
+        return sorted(day for day in found if first <= day <= last)
 
     def has(self, day: date) -> bool:
         """Whether a day has a folder, finished or not."""
