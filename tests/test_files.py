@@ -1,8 +1,10 @@
 """Settings, file formats, dated zones, snapshots and scratch space."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,7 +92,9 @@ def test_timestamps_keep_their_clock_time_and_precision(spark, tmp_path):
         "2024-01-02T03:04:05.600+05:30",
         "0999-01-01T00:00:00.000001+05:30",
     ]
-    assert bag(stored.read(spark, str(tmp_path))) == bag(zip(moments))
+    for offset in ("+05:30", "-08:00", "Z"):
+        reader = replace(stored, utc_offset=offset)
+        assert bag(reader.read(spark, str(tmp_path))) == bag(zip(moments))
 
 
 def test_a_damaged_dump_line_loses_only_its_bad_field(spark, tmp_path):
@@ -179,3 +183,10 @@ def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert folder.startswith(root) and stored.count() == 4
     assert not storage.exists(spark, folder)
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")

@@ -36,7 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.days = calendar(args.first, args.last)
         if not args.days:
             raise SystemExit("--last is before --first")
-    args.run(SparkSession.builder.appName(f"tillroll {args.command}").getOrCreate(), args)
+    spark = SparkSession.builder.appName(f"tillroll {args.command}").getOrCreate()
+    try:
+        args.run(spark, args)
+    except (FileNotFoundError, refine.MissingLedgerError) as problem:
+        raise SystemExit(f"tillroll {args.command}: {problem}") from problem
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:

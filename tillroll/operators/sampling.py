@@ -10,7 +10,8 @@ from tillroll.operators.ranking import running_totals
 from tillroll.operators.sizing import spread
 from tillroll.sources.storage import materialize
 
-_COPIES_PER_CHUNK = 10_000
+# Groups of identical rows up to this size stay in one task.
+_MIN_CHUNK = 10_000
 
 # The shortlist holds too few rows with a probability below exp(-_SAFETY), about 1e-26.
 _SAFETY = 60
@@ -43,13 +44,19 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The same rows with ``_copy`` numbering identical ones; large groups are spread over tasks."""
+    """The same rows, with ``_copy`` numbering identical ones.
+
+    A large group is cut into chunks for many tasks. With a square root as their size, neither the
+    list of chunks nor a chunk is ever long.
+    """
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    is_large = F.col("_copies") > _COPIES_PER_CHUNK
-    small = groups.where(~is_large).withColumn("_first", F.lit(1).cast("long"))
-    starts = F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
-    large = spread(groups.where(is_large).withColumn("_first", F.explode(starts)))
-    last = F.least("_copies", F.col("_first") + _COPIES_PER_CHUNK - 1)
-    return small.unionByName(large).select(
+    chunk = F.greatest(F.ceil(F.sqrt("_copies")), F.lit(_MIN_CHUNK))
+    one = F.lit(1).cast("long")
+    small = groups.where(F.col("_copies") <= _MIN_CHUNK).withColumn("_first", one)
+    large = groups.where(F.col("_copies") > _MIN_CHUNK).withColumn(
+        "_first", F.explode(F.sequence(one, "_copies", chunk))
+    )
+    last = F.least("_copies", F.col("_first") + chunk - 1)
+    return small.unionByName(spread(large)).select(
         *rows.columns, F.explode(F.sequence("_first", last)).alias("_copy")
     )

@@ -29,19 +29,16 @@ class FileFormat(ABC):
 
     schema: StructType
 
-    @property
-    def columns(self) -> list[str]:
-        """The DataFrame column names, in file order."""
-        return [name.lower() for name in self.schema.names]
-
     def read(self, spark: SparkSession, folders: str | Sequence[str], *extra: Column) -> DataFrame:
         """Read folders. ``extra`` columns may refer to the file's ``_metadata``."""
         paths = [folders] if isinstance(folders, str) else list(folders)
-        return self._configure(spark.read).load(paths).select(*self._decoded(), *extra)
+        stored = self._configure(spark.read).load(paths)
+        return stored.select(*map(self._decoded, self.schema), *extra)
 
     def stream(self, spark: SparkSession, pattern: str, *extra: Column) -> DataFrame:
         """Read the files that appear in the folders matching a pattern, as a stream."""
-        return self._configure(spark.readStream).load(pattern).select(*self._decoded(), *extra)
+        stored = self._configure(spark.readStream).load(pattern)
+        return stored.select(*map(self._decoded, self.schema), *extra)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """A table of this schema without rows."""
@@ -59,8 +56,8 @@ class FileFormat(ABC):
     def _configure(self, reader: DataFrameReader | DataStreamReader):
         """Give a batch or stream reader this format's schema and options."""
 
-    def _decoded(self) -> list[Column]:
-        return [F.col(name).alias(name.lower()) for name in self.schema.names]
+    def _decoded(self, column: StructField) -> Column:
+        return F.col(column.name).alias(column.name.lower())
 
 
 @dataclass(frozen=True)
@@ -120,8 +117,12 @@ class DelimitedFormat(FileFormat):
         exact = {"multiLine": True, "nullValue": _NEVER_A_VALUE} if self.verbatim else {}
         return reader.format("csv").schema(as_stored).options(sep="|", header=self.header, **exact)
 
-    def _decoded(self) -> list[Column]:
-        return [F.col(f.name).try_cast(f.dataType).alias(f.name.lower()) for f in self.schema]
+    def _decoded(self, column: StructField) -> Column:
+        if not _is_timestamp(column):
+            return super()._decoded(column)
+        # The cast ignores any offset, but is twice as fast when it does not have to read one.
+        clock_time = F.substring_index(column.name, self.utc_offset, 1)
+        return clock_time.try_cast(column.dataType).alias(column.name.lower())
 
     def _encoded(self, column: StructField) -> Column:
         value = F.col(column.name.lower()).cast(column.dataType)

@@ -1,12 +1,14 @@
 """Dated zones: one folder per run date, named ``<prefix>_ddMMyyyy``."""
 
+import operator
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,9 @@ from tillroll.sources import storage
 from tillroll.sources.formats import FileFormat
 
 STALE_MARKER = "_STALE"
-_CONCURRENT_WRITES = 8
+_CONCURRENT_STEPS = 8
+
+T = TypeVar("T")
 
 
 def calendar(first: date, last: date) -> list[date]:
@@ -32,24 +36,19 @@ def arrival_dates(rows: DataFrame) -> list[date]:
 def _folder_date() -> Column:
     """The run date named by the folder from which a row was read."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    stamp = F.substring_index(folder, "_", -1)
-    day = F.concat_ws("-", stamp.substr(5, 4), stamp.substr(3, 2), stamp.substr(1, 2))
-    return day.cast("date").alias("arrival_date")
-
-
-def for_each_day(
-    spark: SparkSession,
-    days: Iterable[date],
-    action: Callable[[date], None],
-    in_order: bool = False,
-) -> None:
-    """Run an action per day, several at a time or in order; stop at the first failure."""
-    if in_order:
-        for day in days:
-            action(day)
-        return
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        list(pool.map(inheritable_thread_target(spark)(action), days))
+    stamp = folder.substr(-8, 8).cast("int")
+    day, month = ((stamp / divisor).cast("int") % 100 for divisor in (1_000_000, 10_000))
+    return F.make_date(stamp % 10_000, month, day).alias("arrival_date")
+
+
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps a few at a time. After a failure, no further step is started.
+
+    Each step gets a copy of the caller's job group, and so can be cancelled with it.
+    """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        return list(pool.map(operator.call, inheriting))
 
 
 @dataclass(frozen=True)
@@ -85,10 +84,11 @@ class Zone:
 
     def is_finished(self, day: date) -> bool:
         """Whether a day's folder was written to the end and is still current."""
-        folder = self.folder(day)
-        return storage.exists(
-            self.spark, f"{folder}/{storage.SUCCESS_MARKER}"
-        ) and not storage.exists(self.spark, f"{folder}/{STALE_MARKER}")
+        written, stale = (
+            storage.exists(self.spark, f"{self.folder(day)}/{marker}")
+            for marker in (storage.SUCCESS_MARKER, STALE_MARKER)
+        )
+        return written and not stale
 
     def mark_stale(self, days: Iterable[date]) -> None:
         """Flag the existing folders among these days as out of date until they are rewritten."""
@@ -146,7 +146,7 @@ class Zone:
             self.write_day(rows.where(F.col("arrival_date") == days[0]), days[0])
         elif days:
             with self.staged(rows.where(F.col("arrival_date").isin(list(days)))) as publish:
-                for_each_day(self.spark, days, publish)
+                run_concurrently(self.spark, (partial(publish, day) for day in days))
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Callable[[date], None]]:
