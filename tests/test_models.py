@@ -1,5 +1,8 @@
 """The models: accuracy on held-out days, no use of those days, and answers for odd rows."""
 
+import math
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -177,19 +180,36 @@ def test_recommendations_are_new_complete_and_beat_popularity(request, source):
         assert len(later & set(zip(found.vendor_id, found.product_id))) > 2 * popular_hits
 
 
-def test_a_vendor_without_peers_gets_the_most_popular_products_it_lacks(spark):
-    names = [f"P{n}" for n in range(9)]
-    pairs = [("loner", name) for name in ("own", "P0", "P2")]
-    pairs += [(f"V{v}", name) for n, name in enumerate(names) for v in range(9 - n)]
-    sales = table(
-        spark, DUMP, [(*sale("s", 1, vendor, product), march(1)) for vendor, product in pairs]
-    )
-    products = table(spark, PRODUCTS, [(name, *[None] * 4) for name in [*names, "own"]])
-    vendors = table(spark, VENDORS, [(vendor, *[None] * 7) for vendor, _ in pairs])
-    found = recommendations.recommend_products(sales, products, vendors, CUT, size=3, signatures=1)
-    assert bag(found.where("vendor_id = 'loner'"), "rank_no", "product_id") == bag(
-        [(1, "P1"), (2, "P3"), (3, "P4")]
+def test_recommendations_equal_scoring_every_product_for_every_vendor(spark):
+    rng = random.Random(5)
+    counts = Counter(
+        (f"V{rng.randrange(30)}", f"P{int(rng.expovariate(0.05))}") for _ in range(600)
     )
+    counts.update(("sells most", product) for product in sorted({p for _, p in counts})[2:])
+    sold = {vendor: {p for v, p in counts if v == vendor} for vendor, _ in counts}
+    reach = Counter(product for _, product in counts)
+
+    def weight(vendor, product):
+        return counts[vendor, product] * math.log((len(sold) + 1) / reach[product])
+
+    groups = {v: {"everyone", *sorted(sold[v], key=lambda p: (-weight(v, p), p))[:2]} for v in sold}
+
+    def score(vendor, product):
+        peer_lists = ([v for v in sold if group in groups[v]] for group in groups[vendor])
+        return max(
+            sum(product in sold[v] for v in peers) / (len(peers) + 3) for peers in peer_lists
+        )
+
+    expected = []
+    for vendor, own in sold.items():
+        ranked = sorted(reach.keys() - own, key=lambda product: (-score(vendor, product), product))
+        expected += [(vendor, rank, product) for rank, product in enumerate(ranked[:5], 1)]
+
+    sales = table(spark, DUMP, [(*sale("s", 1, *pair), march(1)) for pair in counts.elements()])
+    products = table(spark, PRODUCTS, [(product, *[None] * 4) for product in reach])
+    vendors = table(spark, VENDORS, [(vendor, *[None] * 7) for vendor in sold])
+    found = recommendations.recommend_products(sales, products, vendors, CUT, signatures=2)
+    assert bag(found) == bag(expected)
 
 
 def test_planted_oddities_are_scored_high_for_the_right_reason(tables):

@@ -14,6 +14,7 @@ from tillroll.operators.bloom import build_filter, probe_filter
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.ranking import greatest_row, quantiles, running_totals
 from tillroll.operators.sampling import stratified_sample
+from tillroll.operators.sizing import repeat_rows
 from tillroll.operators.timeline import as_of_join, with_neighbour
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -118,6 +119,15 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, rng):
     assert bag(smallest_connected(table(spark, "a string, b string", links))) == bag(expected)
 
 
+def test_many_repeats_are_numbered_across_several_tasks(spark):
+    counts = table(spark, "k string, n long", [("once", 1), ("edge", 10_000), ("many", 45_001)])
+    repeated = repeat_rows(counts, F.col("n"), "number").withColumn("task", F.spark_partition_id())
+    assert bag(repeated, "k", "number") == bag(
+        (key, number) for key, n in bag(counts) for number in range(1, n + 1)
+    )
+    assert len(bag(repeated.where("k = 'many'"), "task")) > 1
+
+
 def test_a_sample_has_exact_sizes_and_ignores_the_layout(spark, rng, configured):
     sizes = {"one": 1, "exact": 200, "over": 201, "large": 6000}
     rows = [

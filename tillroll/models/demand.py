@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_day
@@ -31,21 +31,22 @@ def forecast_units(
     typical = F.exp(F.sum(F.log("quantity_sold") * F.col("count")) / F.sum("count"))
     limits = counts.groupBy("product_id").agg((typical * bulk_factor).alias("limit"))
 
-    first_dump = history.agg(F.min("arrival_date")).scalar()
-    covered = F.least(F.datediff(F.lit(week_start), first_dump) / 7, F.lit(weeks))
-    whole_weeks = F.floor(covered)
-    total_weight = (1 - F.pow(decay, whole_weeks)) / (1 - decay) + (covered - whole_weeks) * F.pow(
-        decay, whole_weeks
-    )
     last_week = F.when(F.col("age") == 0, F.col("quantity_sold") * F.col("count")).otherwise(0)
     weighted = F.least("quantity_sold", "limit") * F.col("count") * F.pow(decay, "age")
+    days_known = F.datediff(F.lit(week_start), history.agg(F.min("arrival_date")).scalar())
+    mean = F.coalesce("weighted", F.lit(0.0)) / _total_weight(F.col("days_known"), weeks, decay)
     return (
         join_on(counts, limits, "product_id")
         .groupBy("product_id")
         .agg(F.sum(last_week).alias("last_week_units"), F.sum(weighted).alias("weighted"))
-        .select(
-            "product_id",
-            "last_week_units",
-            (F.coalesce("weighted", F.lit(0.0)) / total_weight).alias("forecast_units"),
-        )
+        .withColumn("days_known", days_known)
+        .select("product_id", "last_week_units", F.round(mean, 4).alias("forecast_units"))
+    )
+
+
+def _total_weight(days_known: Column, weeks: int, decay: float) -> Column:
+    """The sum of the weeks' weights, a week counting only as far as the dumps reach back."""
+    return sum(
+        F.least(F.greatest(days_known / 7 - age, F.lit(0)), F.lit(1)) * decay**age
+        for age in range(weeks)
     )

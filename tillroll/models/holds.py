@@ -25,7 +25,7 @@ def release_probabilities(
     in_time = F.when(F.datediff("corrected_on", "held_on") <= within_days, 1.0).otherwise(0.0)
     model = fit_effects(outcomes, in_time, {"gap": 10, "vendor_id": 5, "product_id": 60}, 0.5)
     cases = _cases(sales.where(F.col("arrival_date").between(first, last)))
-    bounded = F.least(F.greatest("chance", F.lit(0.01)), F.lit(0.99))
+    bounded = F.least(F.greatest(F.round("chance", 6), F.lit(0.01)), F.lit(0.99))
     return model.predict(cases, "chance").select(
         "sale_id", "held_on", bounded.alias("release_probability")
     )

@@ -1,8 +1,9 @@
 """Products that a vendor does not sell yet, but vendors like it do.
 
 Vendors are never compared pair by pair. Each is described by a few signature products, and the
-vendors that share a signature form a peer group with a typical range. The work is therefore a
-fixed multiple of the number of distinct vendor and product pairs.
+vendors that share a signature form a peer group. One more group holds everyone. A product's score
+for a vendor is the highest share of any of its groups that sells it. The best products by that
+score are found exactly, with work that is a fixed multiple of the vendor and product pairs.
 """
 
 from datetime import date
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
 from tillroll.operators.ranking import running_totals, top_per_group
+from tillroll.operators.sizing import repeat_rows
 from tillroll.sources.storage import materialize
 
 _PAIR = ["vendor_id", "product_id"]
 
+# Imagined peers who sell nothing, so that one seller in a group of two is not taken for a trend.
+_SILENT_PEERS = 3
+
 
 def recommend_products(
     sales: DataFrame,
@@ -24,28 +29,35 @@ def recommend_products(
     before: date,
     size: int = 5,
     signatures: int = 4,
-    range_size: int = 60,
 ) -> DataFrame:
     """Rank ``size`` new products for each vendor, from listed sales that arrived before a date.
 
-    A vendor whose peers suggest too few gets the most widely sold products that it lacks, found
-    exactly over the whole catalogue. It gets fewer only when it sells nearly everything.
+    A vendor gets fewer only when it sells nearly everything.
     """
     history = materialize(_history(sales, products, vendors, before))
-    reach = history.groupBy("product_id").agg(F.count("*").alias("reach"))
-
-    def best(scores: DataFrame) -> DataFrame:
-        return top_per_group(scores, ["vendor_id"], [F.desc("score"), "product_id"], size)
-
-    from_peers = materialize(best(_peer_scores(history, reach, signatures, range_size)))
-    served = from_peers.where(F.col("rank_no") == size).select("vendor_id")
-    popular = _most_popular_unsold(join_on(history, served, "vendor_id", "anti"), reach, size)
-    candidates = from_peers.drop("rank_no").unionByName(popular)
-    scores = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return best(scores).select("vendor_id", "rank_no", "product_id")
+    members = materialize(_peer_groups(history, signatures))
+    peers = members.groupBy("group").agg(F.count("*").alias("peers"))
+    sellers = join_on(history, members, "vendor_id").groupBy("group", "product_id").count()
+    by_sellers = [F.desc("count"), "product_id"]
+    ranked = running_totals(sellers, ["group"], by_sellers, {"place": F.lit(1)})
+    rankings = join_on(ranked, peers, "group")
+
+    # Even if all its own products lead a ranking, a vendor finds enough new ones this far down.
+    # Spark's size estimate ignores the repeats, so it must be kept from broadcasting them.
+    places = repeat_rows(members, F.col("own_products") + size, "place").hint("merge")
+    scores = (
+        join_on(places, rankings, ["group", "place"])
+        .groupBy(*_PAIR)
+        .agg(F.max(F.col("count") / (F.col("peers") + _SILENT_PEERS)).alias("score"))
+        .join(history, _PAIR, "anti")
+    )
+    return top_per_group(scores, ["vendor_id"], [F.desc("score"), "product_id"], size).select(
+        "vendor_id", "rank_no", "product_id"
+    )
 
 
 def _history(sales: DataFrame, products: DataFrame, vendors: DataFrame, before: date) -> DataFrame:
+    """How often each listed vendor has sold each listed product."""
     pairs = (
         sales.where((F.col("arrival_date") < before) & (F.col("quantity_sold") > 0))
         .groupBy(*_PAIR)
@@ -55,38 +67,16 @@ def _history(sales: DataFrame, products: DataFrame, vendors: DataFrame, before:
     return join_on(pairs, vendors.select("vendor_id").distinct(), "vendor_id", "semi")
 
 
-def _peer_scores(
-    history: DataFrame, reach: DataFrame, signatures: int, range_size: int
-) -> DataFrame:
-    """Score the unsold products in a vendor's peer groups by the share of peers who sell them."""
-    vendor_count = history.agg(F.count_distinct("vendor_id")).scalar()
+def _peer_groups(history: DataFrame, signatures: int) -> DataFrame:
+    """Each vendor's groups, with its number of ``own_products``."""
+    ranges = history.groupBy("vendor_id").agg(F.count("*").alias("own_products"))
+    reach = history.groupBy("product_id").agg(F.count("*").alias("reach"))
     # A signature is sold often by this vendor and by few others.
-    distinctive = join_on(history, reach, "product_id").withColumn(
-        "weight", F.col("sales") * F.log((vendor_count + 1) / F.col("reach"))
+    rarity = F.log((ranges.agg(F.count("*")).scalar() + 1) / F.col("reach"))
+    weighted = join_on(history, reach, "product_id").withColumn("weight", F.col("sales") * rarity)
+    members = (
+        top_per_group(weighted, ["vendor_id"], [F.desc("weight"), "product_id"], signatures)
+        .select("vendor_id", F.concat(F.lit("sellers of "), "product_id").alias("group"))
+        .unionByName(ranges.select("vendor_id", F.lit("everyone").alias("group")))
     )
-    members = top_per_group(
-        distinctive, ["vendor_id"], [F.desc("weight"), "product_id"], signatures
-    ).select("vendor_id", F.col("product_id").alias("signature"))
-    sellers = join_on(history, members, "vendor_id").groupBy("signature", "product_id").count()
-    ranges = top_per_group(sellers, ["signature"], [F.desc("count"), "product_id"], range_size)
-    peers = members.groupBy("signature").agg(F.count("*").alias("peers"))
-    per_mille = F.ceil(1000 * F.col("count") / (F.col("peers") + 1)).alias("share")
-    shares = ranges.join(peers, "signature").select("signature", "product_id", per_mille)
-    offered = join_on(members, shares, "signature").groupBy(*_PAIR)
-    return offered.agg(F.sum("share").alias("score")).join(history, _PAIR, "anti")
-
-
-def _most_popular_unsold(history: DataFrame, reach: DataFrame, size: int) -> DataFrame:
-    """Candidates that include each vendor's ``size`` most widely sold new products.
-
-    In the popularity ranking, those lie at the very top or within ``size`` places after a product
-    that the vendor does sell. Their scores are negative, below any from peers.
-    """
-    order = [F.desc("reach"), "product_id"]
-    ranking = running_totals(reach, [], order, {"place": F.lit(1)}).select("product_id", "place")
-    taken = join_on(history, ranking, "product_id").select("vendor_id", "place")
-    top = history.select("vendor_id", F.lit(0).cast("long").alias("place")).distinct()
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size)).alias("place")
-    near = taken.unionByName(top).select("vendor_id", following)
-    free = near.join(taken, ["vendor_id", "place"], "anti")
-    return join_on(free, ranking, "place").select(*_PAIR, (-F.col("place")).alias("score"))
+    return members.join(ranges, "vendor_id")

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
 from tillroll.operators.ranking import running_totals
-from tillroll.operators.sizing import spread
+from tillroll.operators.sizing import repeat_rows
 from tillroll.sources.storage import materialize
 
-# Groups of identical rows up to this size stay in one task.
-_MIN_CHUNK = 10_000
-
 # The shortlist holds too few rows with a probability below exp(-_SAFETY), about 1e-26.
 _SAFETY = 60
 
@@ -31,7 +28,10 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     # A hash skips nulls, so the flags keep rows apart that differ only in where their nulls are.
     null_flags = [F.col(name).isNull() for name in rows.columns]
     digest = F.xxhash64(F.lit(seed), *rows.columns, *null_flags, "_copy")
-    lots = _numbered_copies(rows).withColumn("_lot", digest / 2.0**64 + 0.5)
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    lots = repeat_rows(distinct, F.col("_copies"), "_copy").withColumn(
+        "_lot", digest / 2.0**64 + 0.5
+    )
     shortlist = join_on(lots, sizes, list(strata)).where(
         F.col("_lot") * F.col("stratum_rows") <= shortlisted
     )
@@ -41,22 +41,3 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         .where(F.col("_place") <= wanted)
         .select(*rows.columns, "stratum_rows")
     )
-
-
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The same rows, with ``_copy`` numbering identical ones.
-
-    A large group is cut into chunks for many tasks. With a square root as their size, neither the
-    list of chunks nor a chunk is ever long.
-    """
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    chunk = F.greatest(F.ceil(F.sqrt("_copies")), F.lit(_MIN_CHUNK))
-    one = F.lit(1).cast("long")
-    small = groups.where(F.col("_copies") <= _MIN_CHUNK).withColumn("_first", one)
-    large = groups.where(F.col("_copies") > _MIN_CHUNK).withColumn(
-        "_first", F.explode(F.sequence(one, "_copies", chunk))
-    )
-    last = F.least("_copies", F.col("_first") + chunk - 1)
-    return small.unionByName(spread(large)).select(
-        *rows.columns, F.explode(F.sequence("_first", last)).alias("_copy")
-    )

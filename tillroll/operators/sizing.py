@@ -1,10 +1,14 @@
-"""How large Spark thinks a table is, and how many tasks that calls for."""
+"""How large Spark thinks a table is, and spreading work that is about to grow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # About how much a task should handle.
 _TASK_BYTES = 128 * 2**20
 
+# A row that is repeated up to this often stays in its task.
+_MIN_CHUNK = 10_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate: close for stored tables, and far too high after a join."""
@@ -30,3 +34,21 @@ def spread(rows: DataFrame, growth: int = 1) -> DataFrame:
     spark = rows.sparkSession
     by_size = min(estimated_bytes(rows) * growth // _TASK_BYTES, shuffle_partitions(spark))
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism))
+
+
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Repeat each row a positive number of times, and number the repeats from 1.
+
+    Very many repeats are cut into chunks for many tasks. With a square root as their size, neither
+    the list of chunks nor a chunk is ever long.
+    """
+    chunk = F.greatest(F.ceil(F.sqrt(times)), F.lit(_MIN_CHUNK))
+    one = F.lit(1).cast("long")
+    few = rows.where(times <= _MIN_CHUNK).withColumn("_first", one)
+    many = rows.where(times > _MIN_CHUNK).withColumn(
+        "_first", F.explode(F.sequence(one, times, chunk))
+    )
+    last = F.least(times, F.col("_first") + chunk - 1)
+    return few.unionByName(spread(many)).select(
+        *rows.columns, F.explode(F.sequence("_first", last)).alias(name)
+    )

@@ -79,6 +79,8 @@ class CorrectionMatcher(DayOrderedJob):
             .withColumn("arrival_date", F.explode(window))
             .where(F.col("arrival_date").between(batch.first_day, batch.last_day))
         )
+        # Stored, so that Spark decides about a broadcast by the size after the explode.
+        awaited = materialize(awaited, batch.scratch)
         pairs = lookup(valid_sales(batch.rows), awaited, ["sale_id", "arrival_date"]).select(
             "sale_id",
             "held_on",
