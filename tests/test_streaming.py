@@ -145,6 +145,13 @@ def test_totals_take_late_sales_and_ignore_future_ones(spark, tables, sales, tmp
     assert bag(job.set_aside()) == bag(valid) - bag(on_time)
 
 
+def test_a_dump_behind_the_watermark_does_not_go_unnoticed(spark, tmp_path):
+    job = VendorTotals(spark, f"{tmp_path}/job")
+    rows = [(*sale("s", sold=datetime(2024, 3, day)), march(day)) for day in (20, 21, 1)]
+    with pytest.raises(RuntimeError, match="behind the watermark"):
+        deliver(tmp_path, job.start, [table(spark, DUMP, [row]) for row in rows])
+
+
 def test_the_streamed_report_equals_the_batch_one_in_any_order(spark, tables, tmp_path):
     dumps, *lists = tables.sales_and_lists
     job = UsdReporter(spark, f"{tmp_path}/job")

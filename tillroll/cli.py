@@ -75,6 +75,15 @@ def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
     daily.run_daily_chain(spark, args.input, args.output, days[0], days[-1], args.settings, True)
 
 
+def _rebuild_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replay a range of dumps and store only the ledger of its last date."""
+    landing = Inputs(spark, args.input, args.settings).landing
+    outputs = Outputs(spark, args.output, args.settings)
+    dumps = landing.read(landing.days(args.first, args.last))
+    opening = refine.previous_ledger(outputs, args.first)
+    refine.rebuild_ledger(dumps, opening, outputs.hold, args.last, args.settings)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the USD zone's report columns into the report table, or append them to a database."""
     report = report_columns(Outputs(spark, args.output, args.settings).usd.read_finished(args.days))
@@ -191,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "input", "output", dated=True).add_argument(
             "--resume", action="store_true", help="skip the dates that are finished"
         )
-    for run in (_price, _enrich, _quarantine):
+    for run in (_price, _enrich, _rebuild_ledger, _quarantine):
         command(run, "input", "output", dated=True)
     command(_rerun, "input", "output").add_argument(
         "--date", required=True, type=date.fromisoformat, help="the late dump's run date"

@@ -28,13 +28,20 @@ _NO_DAY = date(1970, 1, 1)
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries to end. If one fails, stop the others and raise its error."""
+    """Wait for queries to end. If one fails, stop the others and raise its error.
+
+    No job here means to lose rows to its watermark, so that is raised as an error too.
+    """
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
+    batches = [progress for query in queries for progress in query.recentProgress]
+    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+        raise RuntimeError("rows came behind the watermark and were ignored; was a dump late?")
 
 
 @dataclass(frozen=True)

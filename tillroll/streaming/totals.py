@@ -17,7 +17,7 @@ class VendorTotals(StreamJob):
     Lateness is measured against a row's own arrival date. Later, future-dated and undated sales
     are set aside before the watermark sees them, so a wrong date cannot push it forward and
     drop other rows. Dumps must arrive in date order: the totals of days behind the watermark are
-    closed, and rows for them would be ignored.
+    closed, and ``finish`` raises an error if rows came for them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_days: int = 7):
