@@ -62,14 +62,15 @@ def test_running_totals_carry_across_blocks(spark, rng, configured):
 
 
 @pytest.mark.parametrize("ahead", [False, True])
-def test_the_nearest_value_is_found_within_and_across_days(spark, rng, ahead):
+def test_the_nearest_value_is_found_within_and_across_blocks(spark, rng, configured, ahead):
     values = {
         (rng.choice("ab"), moment(rng)): rng.choice([None, None, None, rng.random()])
         for _ in range(150)
     }
     rows = [(*key, value) for key, value in values.items()]
     history = table(spark, "k string, at timestamp_ntz, v double", rows)
-    found = with_neighbour(history, "k", "at", F.col("v"), "near", ahead=ahead)
+    with configured(MANY_BLOCKS):
+        found = with_neighbour(history, "k", "at", F.col("v"), "near", ahead=ahead)
 
     def nearest(key, at):
         side = [

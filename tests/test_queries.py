@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.rows import bag
-from tillroll.queries import reference_sql
+from tillroll.queries import expected_sql
 from tillroll.queries.catalog import all_queries
 from tillroll.sources.tables import Tables
 
@@ -23,7 +23,7 @@ UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPand
 @pytest.mark.parametrize("name", STATED)
 def test_a_query_returns_what_its_sql_states(spark, request, name, tables):
     tables_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, tables_dir), reference_sql(name), tables_dir)
+    assert_matches_sql(QUERIES[name](spark, tables_dir), expected_sql(name), tables_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)

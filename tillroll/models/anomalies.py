@@ -1,6 +1,6 @@
 """How unusual each valid sale is, and why.
 
-Each aspect of a sale is judged in its context and put into a band: the quantity against what this
+Each aspect of a sale is seen in its context and put into a band: the quantity against what this
 product and vendor usually move, the currency against the price's, and so on. A band's score is
 how much rarer it is than the aspect's commonest band, and the scores add up. This is the
 histogram-based outlier score of Goldstein and Dengel (2012).

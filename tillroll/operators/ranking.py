@@ -67,6 +67,16 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
 
 
+def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows into consecutive ranges of about equal size, numbered in ``_block``.
+
+    The blocks are stored, since their bounds come from a sample and must not change between two
+    readings.
+    """
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,14 +85,11 @@ def running_totals(
 ) -> DataFrame:
     """Add running sums within each group of non-null keys, or over all rows without keys.
 
-    The rows are cut into ordered blocks. Each block is summed on its own and shifted by the
-    blocks before it, so only the block totals ever meet in one task. The blocks are stored, since
-    their bounds come from a sample and must not change between the two readings. The running sum
-    of 1 is a row number. Each sum comes with the whole group's, as ``<name>_total``.
+    Each block of rows is summed on its own and shifted by the blocks before it, so only the block
+    totals ever meet in one task. The running sum of 1 is a row number. Each sum comes with the
+    whole group's, as ``<name>_total``.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    )
+    blocks = ordered_blocks(rows, [*keys, *order])
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

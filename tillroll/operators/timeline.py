@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import ordered_blocks
 from tillroll.sources.storage import materialize
 
 # The most records of one key that are handed to each of its facts.
@@ -15,29 +16,27 @@ def with_neighbour(
 ) -> DataFrame:
     """Add the nearest non-null value before each row, or after it, in its key's history.
 
-    There must be one row per key and moment. A busy key is split by calendar day: rows look
-    within their own day, and then at a table with one closing value per key and day.
+    There must be one row per key and moment, neither of them null. A long history is split into
+    blocks: rows look within their own block, and then at one closing value per key and block.
     """
     direction = F.desc if ahead else F.asc
-    dated = rows.withColumns({"_day": F.col(moment).cast("date"), "_value": value})
+    blocks = ordered_blocks(rows, [key, moment]).withColumn("_value", value)
 
-    def nearest(window: Window) -> Column:
+    def nearest(along: str, *within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(direction(along))
         return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    within_day = dated.withColumn(
-        name, nearest(Window.partitionBy(key, "_day").orderBy(direction(moment)))
-    )
     closing = F.min_by if ahead else F.max_by
     when_known = F.when(F.col("_value").isNotNull(), F.col(moment))
-    from_other_days = (
-        dated.groupBy(key, "_day")
+    from_other_blocks = (
+        blocks.groupBy(key, "_block")
         .agg(closing("_value", when_known).alias("_value"))
-        .select(
-            key, "_day", nearest(Window.partitionBy(key).orderBy(direction("_day"))).alias("_far")
-        )
+        .select(key, "_block", nearest("_block", key).alias("_far"))
     )
-    return within_day.join(from_other_days, [key, "_day"]).select(
-        *rows.columns, F.coalesce(name, "_far").alias(name)
+    return (
+        blocks.withColumn("_near", nearest(moment, key, "_block"))
+        .join(from_other_blocks, [key, "_block"])
+        .select(*rows.columns, F.coalesce("_near", "_far").alias(name))
     )
 
 
@@ -87,7 +86,7 @@ def _along_timeline(facts: DataFrame, history: DataFrame, moment: str) -> DataFr
         .agg(F.max(value).alias(value))
     )
     record = F.when(F.col(value).isNotNull(), F.struct(F.col(moment).alias(effective), value))
-    in_force = with_neighbour(materialize(timeline), key, moment, record, "_before").select(
+    in_force = with_neighbour(timeline, key, moment, record, "_before").select(
         key, moment, F.coalesce(record, "_before").alias("_record")
     )
     return lookup(facts, materialize(in_force), [key, moment], "left")

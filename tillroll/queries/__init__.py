@@ -11,7 +11,7 @@ from importlib import resources
 SECOND_LOAD = date(2024, 3, 1)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL statement of a query's result, over views named like the tables."""
     return with_shared_relations((resources.files(__name__) / "sql" / f"{name}.sql").read_text())
 

@@ -11,7 +11,6 @@ from tillroll.operators.ranking import greatest_row
 from tillroll.operators.timeline import with_neighbour
 from tillroll.operators.validation import valid_sales
 from tillroll.schemas import VENDOR_ATTRIBUTES
-from tillroll.sources.storage import materialize
 
 
 def address_history(vendors: DataFrame, updates: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def address_history(vendors: DataFrame, updates: DataFrame) -> DataFrame:
     key = ["vendor_id", "valid_from"]
     instants = greatest_row(records.dropna(subset=key), key, VENDOR_ATTRIBUTES)
     details = F.struct(*VENDOR_ATTRIBUTES)
-    changes = materialize(
+    changes = (
         with_neighbour(instants, *key, details, "previous")
         .where(~details.eqNullSafe(F.col("previous")))
         .drop("previous")

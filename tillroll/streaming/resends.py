@@ -38,11 +38,11 @@ class ResendFilter(DayOrderedJob):
         fields = [name for name in valid.columns if name != "arrival_date"]
         last_seen = F.lag("arrival_date").over(Window.partitionBy(*fields).orderBy("arrival_date"))
         is_new = F.coalesce(F.datediff("arrival_date", last_seen) > self.days, F.lit(True))
-        judged = (
+        decided = (
             sightings.where(identified)
             .distinct()
             .withColumn("passed", is_new)
             .where(F.col("arrival_date") >= batch.first_day)
         )
         unidentified = valid.where(~identified).withColumn("passed", F.lit(True))
-        self._seen.write(judged.unionByName(unidentified), batch.id)
+        self._seen.write(decided.unionByName(unidentified), batch.id)
