@@ -1,9 +1,13 @@
 """The reports at their boundaries, on rows small enough to work out by hand."""
 
+from collections import Counter
 from datetime import date, datetime, time, timedelta
 
-from tests.rows import DUMP, HOLD, PRODUCTS, RATES, SOLD, VENDORS, bag, march, sale, table
+from tests.awkward_tables import DAYS
+from tests.ledger_model import run_days
+from tests.rows import DUMP, HOLD, PRODUCTS, RATES, SOLD, VENDORS, bag, landed, march, sale, table
 from tillroll.reports import feed, holds, matching, prices, revenue, vendors
+from tillroll.sources.tables import Tables
 
 REPORT = "product_id string, vendor_id string, sale_date timestamp_ntz, amount_usd double"
 
@@ -31,6 +35,20 @@ def test_only_a_later_complete_row_releases_a_hold(spark):
     )
 
 
+def test_the_impact_of_repair_equals_running_the_days_both_ways(spark, odd_tables):
+    tables = Tables(spark, odd_tables)
+    history = landed(tables.sales), list(bag(tables.opening_hold).elements())
+    complete, as_sent, valid, with_repair = (
+        Counter(row[-1] for row in rows)
+        for repair in (False, True)
+        for rows in run_days(*history, DAYS, repair)
+    )
+    assert bag(holds.repair_impact(tables.sales, tables.opening_hold)) == bag(
+        (day, complete[day], valid[day] - complete[day], as_sent[day], with_repair[day])
+        for day in DAYS
+    )
+
+
 def test_age_bands_include_their_upper_limit(spark):
     ages = [-1, 0, 7, 8, 30, 31, 90, 91]
     held = [sale(f"s{age}", None, sold=at(march(1) - timedelta(days=age))) for age in ages]

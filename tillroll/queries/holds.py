@@ -18,6 +18,12 @@ def hold_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holds.daily_balance(tables.sales, tables.opening_hold)
 
 
+def repair_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many more sales pass each day with repair, and how much smaller the ledger stays."""
+    tables = Tables(spark, tables_dir)
+    return holds.repair_impact(tables.sales, tables.opening_hold)
+
+
 def hold_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How old the open holds are, by reason."""
     tables = Tables(spark, tables_dir)

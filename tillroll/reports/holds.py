@@ -1,7 +1,7 @@
 """The hold backlog: how large and old it is, how fast it clears and what it is worth.
 
-Here a hold lasts until a later day brings its sale complete. Nothing is filled in, holds never
-expire, and repeated rows count.
+Unless a function says otherwise, a hold lasts until a later day brings its sale complete. Nothing
+is filled in, holds never expire, and repeated rows count.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from tillroll.functions.dates import sale_day, week_start
 from tillroll.operators.enrichment import best_rates
 from tillroll.operators.joins import join_on, lookup, only_keys_of
 from tillroll.operators.ranking import quantiles
-from tillroll.operators.replay import hold_spells
+from tillroll.operators.replay import hold_spells, spells_as_sent, spells_with_repair
 from tillroll.operators.validation import incomplete_sales, is_complete, valid_sales
 from tillroll.sources.storage import materialize
 
@@ -31,29 +31,31 @@ def history(sales: DataFrame, opening: DataFrame) -> DataFrame:
 
 def daily_balance(sales: DataFrame, opening: DataFrame) -> DataFrame:
     """The backlog per arrival date: ``closing = opening + added - released``."""
-    spans = materialize(hold_spells(sales, opening).groupBy("held_from", "held_until").count())
-    added = spans.select(F.col("held_from").alias("arrival_date"), F.col("count").alias("added"))
-    released = spans.dropna(subset="held_until").select(
-        F.col("held_until").alias("arrival_date"), F.col("count").alias("released")
-    )
-    # One row per day. The opening ledger is added on the null day, which sorts first.
-    days = (
-        sales.select("arrival_date")
-        .unionByName(added, allowMissingColumns=True)
-        .unionByName(released, allowMissingColumns=True)
-        .groupBy("arrival_date")
-        .agg(F.sum("added").alias("added"), F.sum("released").alias("released"))
+    return _balance(hold_spells(sales, opening), sales)
+
+
+def repair_impact(sales: DataFrame, opening: DataFrame) -> DataFrame:
+    """What the ``repair`` setting changes, per arrival date, to help decide whether to use it.
+
+    ``complete`` rows are valid either way, and ``repaired`` rows only with repair. The two ledger
+    columns are the sizes that the daily runs would have stored.
+    """
+    with_repair = spells_with_repair(sales, opening)
+    repaired = with_repair.where("repaired").groupBy(F.col("held_from").alias("arrival_date"))
+    impact = (
+        sales.groupBy("arrival_date")
+        .agg(F.count_if(is_complete()).alias("complete"))
+        .join(repaired.agg(F.count("*").alias("repaired")), "arrival_date", "left")
         .fillna(0)
     )
-    change = F.col("added") - F.col("released")
-    closing = F.sum(change).over(Window.orderBy("arrival_date"))
-    return days.select(
-        "arrival_date",
-        (closing - change).alias("opening"),
-        "added",
-        "released",
-        closing.alias("closing"),
-    ).where(F.col("arrival_date").isNotNull())
+    ledgers = {
+        "ledger_as_sent": spells_as_sent(sales, opening),
+        "ledger_with_repair": with_repair.where(~F.col("repaired")),
+    }
+    for name, spells in ledgers.items():
+        sizes = _balance(spells, sales).select("arrival_date", F.col("closing").alias(name))
+        impact = impact.join(sizes, "arrival_date")
+    return impact
 
 
 def ageing(sales: DataFrame, opening: DataFrame) -> DataFrame:
@@ -175,6 +177,32 @@ def repairable(opening: DataFrame, sales: DataFrame) -> DataFrame:
     return pieced.join(valid_sales(rows).select("sale_id").distinct(), "sale_id", "anti")
 
 
+def _balance(spells: DataFrame, sales: DataFrame) -> DataFrame:
+    spans = materialize(spells.groupBy("held_from", "held_until").count())
+    added = spans.select(F.col("held_from").alias("arrival_date"), F.col("count").alias("added"))
+    released = spans.dropna(subset="held_until").select(
+        F.col("held_until").alias("arrival_date"), F.col("count").alias("released")
+    )
+    # One row per day. The opening ledger is added on the null day, which sorts first.
+    days = (
+        sales.select("arrival_date")
+        .unionByName(added, allowMissingColumns=True)
+        .unionByName(released, allowMissingColumns=True)
+        .groupBy("arrival_date")
+        .agg(F.sum("added").alias("added"), F.sum("released").alias("released"))
+        .fillna(0)
+    )
+    change = F.col("added") - F.col("released")
+    closing = F.sum(change).over(Window.orderBy("arrival_date"))
+    return days.select(
+        "arrival_date",
+        (closing - change).alias("opening"),
+        "added",
+        "released",
+        closing.alias("closing"),
+    ).where(F.col("arrival_date").isNotNull())
+
+
 def _days_held() -> Column:
     return F.datediff("held_until", "held_from")
 
