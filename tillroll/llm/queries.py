@@ -3,19 +3,70 @@
 Every query is a function of ``(spark, tables_dir)``; the folder holds ``<table>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import warc
+from tillroll.llm.content_archive import ContentArchive
+from tillroll.llm.decontamination import find_contamination
+from tillroll.llm.keyed import utf8
+from tillroll.llm.language import identify_languages, train_language_model
+from tillroll.llm.language_model import score_documents, train_ngram_model
+from tillroll.llm.near_duplicates import near_duplicate_groups
+from tillroll.llm.neighbours import build_index, nearest_neighbours
+from tillroll.llm.packing import assign_sequences
+from tillroll.llm.sharding import assign_shards
 from tillroll.llm.substrings import remove_repeated_windows
 from tillroll.llm.suffix_dedup import remove_repeated_bytes
+from tillroll.llm.tokens import token_pieces, tokenizer_path
+from tillroll.sources.storage import temporary_folder
 from tillroll.sources.tables import Tables
 
+SEQUENCE_LENGTH = 2048
+TOKENIZER = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(Tables(spark, tables_dir).path(name))
 
 
+def expected_sql(name: str) -> str:
+    """A query's result stated in DuckDB's SQL, over views named like the tables."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw a third of them."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score", "runner_up", "ambiguous"
+    )
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack documents. A piece's ids are reduced to their checksum."""
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, 0, by_words=True)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return assign_sequences(pieces, SEQUENCE_LENGTH)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, each with the item that it matches best."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).select(
+        "doc_id", "contaminated", "item_id", "score", "match_start", "match_end", "n_items"
+    )
+
+
 def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without its repeated runs of 35 words or more."""
     cut = remove_repeated_windows(read_table(spark, tables_dir, "documents"), window=35)
@@ -24,9 +75,71 @@ def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trigram_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability, by a model that never saw a seventh of them."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
+    with temporary_folder(spark) as folder:
+        model = train_ngram_model(docs.where(~F.col("held_out")), f"{folder}/model")
+        scored = score_documents(docs, model)
+    total = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", total, "base_score", "score", "perplexity"
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector, among all vectors."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return nearest_neighbours(build_index(embeddings), queries, k=10)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.85."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occurred earlier."""
     cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents"), length=100)
     return cut.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def mixed_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of equal row counts and equal mixtures of sources."""
+    text = utf8(F.col("text"))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 8).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        "source",
+    )
+    return assign_shards(docs, 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page as it comes back from WARC files, which are rebuilt from a content archive."""
+    records = warc.page_records(read_table(spark, tables_dir, "pages"), revisit_from=1000)
+    with temporary_folder(spark) as folder:
+        archive = ContentArchive(spark, f"{folder}/archive")
+        archive.write(records)
+        manifest = warc.write_warc(archive.records(), f"{folder}/warc")
+        pages = warc.resolve_revisits(warc.read_warc(manifest))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is held out. One without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

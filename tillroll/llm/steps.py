@@ -1,10 +1,12 @@
 """Storing the steps of an operator in the folder that all executors share."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.storage import scratch_folder, temporary_folder
@@ -28,8 +30,13 @@ _WRITER_OPTIONS = {
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once and continue from the copy. By default it lasts as long as the session."""
+    folder = folder or scratch_folder(rows.sparkSession, "table")
+    return store_as(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def store_as(rows: DataFrame, table: str) -> DataFrame:
+    """Write rows as a new Parquet table, and read them from there."""
     spark = rows.sparkSession
-    table = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
     with _step_settings(spark):
         rows.write.options(**_WRITER_OPTIONS).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
@@ -47,6 +54,16 @@ def task_count(spark: SparkSession, work: int, per_task: int) -> int:
     return max(-(-work // per_task), spark.sparkContext.defaultParallelism)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with the code of its class."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
