@@ -15,7 +15,7 @@ from tillroll.operators.joins import join_on
 
 
 def assign_sequences(
-    pieces: DataFrame, capacity: int, large_share: float = 0.25, groups: int = 100
+    pieces: DataFrame, capacity: int, large_share: float = 1 / 3, groups: int = 100
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, gapless from 0.
 

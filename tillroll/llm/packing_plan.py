@@ -5,9 +5,8 @@ within 1 + epsilon in linear time" (1981). Sequences that are filled alike are h
 so time and memory depend on the capacity and not on the number of pieces.
 """
 
-from bisect import bisect_left, insort
-from collections import deque
-from collections.abc import Mapping
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +36,7 @@ class _Run(NamedTuple):
 
 
 def plan_packing(
-    counts: Mapping[int, int], capacity: int, large_share: float = 0.25, groups: int = 100
+    counts: Mapping[int, int], capacity: int, large_share: float = 1 / 3, groups: int = 100
 ) -> list[Placement]:
     """Place every piece.
 
@@ -53,32 +52,30 @@ def plan_packing(
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    packer = _Packer(counts, capacity)
     large = {n: count for n, count in counts.items() if large_share * capacity < n < capacity}
-    queues = _linear_groups(large, groups)
-    sizes = np.array([queue[0][0] for queue in queues], np.int64)
-    demands = np.array([sum(count for _, count in queue) for queue in queues], np.int64)
-    for configuration, times in _best_configurations(sizes, demands, capacity):
-        packer.substitute([queues[g] for g in np.repeat(range(len(queues)), configuration)], times)
+    sizes, demands = _linear_groups(large, groups)
+    configurations = [
+        (np.repeat(sizes, column)[::-1].tolist(), times)
+        for column, times in _best_configurations(sizes, demands, capacity)
+    ]
+    packer = _Packer(counts, capacity)
+    for slots, times in sorted(configurations, reverse=True):
+        packer.substitute(slots, times)
     for length in sorted(counts, reverse=True):
         packer.best_fit(length)
     return packer.placements
 
 
-def _linear_groups(counts: Mapping[int, int], groups: int) -> list[deque]:
-    """Queues of ``[length, count]``, longest first, that hold equally many pieces but the last."""
-    cardinality = -(-sum(counts.values()) // groups)
-    queues, room = [], 0
-    for length in sorted(counts, reverse=True):
-        left = counts[length]
-        while left:
-            if not room:
-                queues.append(deque())
-                room = cardinality
-            taken = min(left, room)
-            queues[-1].append([length, taken])
-            left, room = left - taken, room - taken
-    return queues
+def _linear_groups(counts: Mapping[int, int], groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Round lengths up within groups of equally many; give the sizes and how many have each."""
+    lengths = np.array(sorted(counts, reverse=True), np.int64)
+    ends = np.cumsum([counts[length] for length in lengths], dtype=np.int64)
+    total = sum(counts.values())
+    firsts = np.arange(0, total, max(-(-total // groups), 1))
+    sizes, group = np.unique(lengths[np.searchsorted(ends, firsts, "right")], return_inverse=True)
+    demands = np.zeros(len(sizes), np.int64)
+    np.add.at(demands, group, np.diff(firsts, append=total))
+    return sizes, demands
 
 
 def _best_configurations(
@@ -142,27 +139,25 @@ class _Packer:
     def __init__(self, counts: Mapping[int, int], capacity: int):
         self.placements: list[Placement] = []
         self._capacity, self._left, self._sequences = capacity, dict(counts), 0
+        self._lengths = sorted(length for length, count in counts.items() if count)
         self._open: list[_Run] = []
         self._ranks, rank = {}, 0
         for length in sorted(counts, reverse=True):
             self._ranks[length], rank = rank, rank + counts[length]
 
-    def substitute(self, slots: list[deque], times: int) -> None:
-        """Fill sequences of one configuration, each slot with the next pieces of its group."""
-        runs = [self._new_run(times)]
-        for queue in slots:
-            waiting, runs = deque(runs), []
-            while waiting:
-                length, available = queue[0]
-                run, rest = _divided(waiting.popleft(), available)
-                runs.append(self._place(run, length, 1))
-                queue[0][1] -= run.count
-                if rest.count:
-                    waiting.appendleft(rest)
-                if not queue[0][1]:
-                    queue.popleft()
-        for run in runs:
-            self._reopen(run)
+    def substitute(self, slots: list[int], times: int) -> None:
+        """Fill sequences of one configuration, each slot with the longest pieces that it admits.
+
+        The last slot also gets the room that rounding up has left over in the others.
+        """
+        while times and (length := self._longest_left(slots[0])):
+            count = min(times, self._left[length])
+            runs, times = [self._place(self._new_run(count), length, 1)], times - count
+            for number, size in enumerate(slots[1:], 2):
+                limit = size if number < len(slots) else self._capacity
+                runs = [part for run in runs for part in self._fill(run, min(limit, run.free))]
+            for run in runs:
+                self._reopen(run)
 
     def best_fit(self, length: int) -> None:
         """Place all remaining pieces of a length. The best fit stays best until it is full."""
@@ -177,6 +172,18 @@ class _Packer:
             self._reopen(self._place(run, length, per_sequence))
             self._reopen(rest)
 
+    def _fill(self, run: _Run, limit: int) -> Iterator[_Run]:
+        """Add one piece within a limit to each sequence of a run, as long as there are any."""
+        while run.count and (length := self._longest_left(limit)):
+            part, run = _divided(run, self._left[length])
+            yield self._place(part, length, 1)
+        if run.count:
+            yield run
+
+    def _longest_left(self, limit: int) -> int:
+        at = bisect_right(self._lengths, limit)
+        return self._lengths[at - 1] if at else 0
+
     def _new_run(self, count: int) -> _Run:
         self._sequences += count
         return _Run(self._capacity, self._sequences - count, count)
@@ -188,6 +195,8 @@ class _Packer:
         )
         self._ranks[length] += pieces
         self._left[length] -= pieces
+        if not self._left[length]:
+            self._lengths.remove(length)
         return run._replace(free=run.free - length * per_sequence)
 
     def _reopen(self, run: _Run) -> None:
