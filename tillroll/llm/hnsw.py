@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillroll.llm.arrays import bounds_of, owners, runs
+from tillroll.llm.arrays import bounds_of, changes, owners, runs
 
 NO_NODE = -1
 
@@ -61,7 +61,7 @@ def build(vectors: np.ndarray, links: int, candidates: int) -> Graph:
 def _link_layer(points: np.ndarray, links: int, candidates: int) -> np.ndarray:
     """Each node links to diverse earlier nodes, and those link back as far as they have room."""
     norms = np.einsum("ij,ij->i", points, points)
-    sources, targets = [], []
+    sources, targets, lengths = [], [], []
     for start in range(0, len(points), _AT_ONCE):
         nodes = np.arange(start, min(start + _AT_ONCE, len(points)))
         earlier = np.arange(nodes[-1] + 1)
@@ -72,14 +72,14 @@ def _link_layer(points: np.ndarray, links: int, candidates: int) -> np.ndarray:
         row, column = np.nonzero(_diverse(points[near], np.take_along_axis(gaps, near, 1), links))
         sources.append(nodes[row])
         targets.append(near[row, column])
-    sources, targets = np.concatenate(sources), np.concatenate(targets)
-    # Every node's nearest earlier node links back first, so that each node can be reached.
-    later_choice = np.append(False, sources[1:] == sources[:-1])[: len(sources)]
-    priority = np.concatenate([np.zeros(len(sources)), 1 + later_choice])
+        lengths.append(gaps[row, targets[-1]])
+    sources, targets, lengths = map(np.concatenate, (sources, targets, lengths))
+    # A node's first choice links back before its others do, so that each node can be reached.
+    priority = np.append(np.zeros(len(sources)), 2 - changes(sources))
     sources, targets = np.append(sources, targets), np.append(targets, sources)
-    order = np.lexsort((targets, priority, sources))
-    starts, lengths = runs(sources[order])
-    place = np.arange(len(order)) - starts[owners(lengths)]
+    order = np.lexsort((np.tile(lengths, 2), priority, sources))
+    starts, degrees = runs(sources[order])
+    place = np.arange(len(order)) - starts[owners(degrees)]
     fits = place < 2 * links
     neighbours = np.full((len(points), 2 * links), NO_NODE)
     neighbours[sources[order][fits], place[fits]] = targets[order][fits]

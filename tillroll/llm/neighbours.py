@@ -28,7 +28,7 @@ _AT_ONCE = 256
 
 
 def build_index(
-    embeddings: DataFrame, shard_size: int = 8192, links: int = 16, candidates: int = 100
+    embeddings: DataFrame, shard_size: int = 8192, links: int = 24, candidates: int = 100
 ) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``.
 
@@ -67,7 +67,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 96, block_size: int = 4096
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_size: int = 4096
 ) -> DataFrame:
     """The ``k`` nearest rows found for each usable query, by Euclidean distance.
 
