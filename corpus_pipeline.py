@@ -26,12 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if model is None:
         return docs
-    return _unwrapped(identify_languages(_wrapped(docs), model).where(~F.col("ambiguous")))
+    return _restored(identify_languages(_shielded(docs), model).where(~F.col("ambiguous")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest document of each group whose five-word shingles agree to 0.8."""
-    return _unwrapped(near_duplicate_groups(_wrapped(docs), threshold=0.8).where("kept"))
+    return _restored(near_duplicate_groups(_shielded(docs), threshold=0.8).where("kept"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,22 +39,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the new text. A document that loses nothing stays exactly as it was.
     """
-    cut = remove_repeated_bytes(_wrapped(docs), length=100)
-    changed = F.col("n_removed") > 0
-    updates = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    given = F.col("given")
-    for field in docs.schema:
-        if field.name in updates:
-            value = F.when(changed, updates[field.name].cast(field.dataType))
-            given = given.withField(field.name, value.otherwise(F.col("given")[field.name]))
-    kept = cut.where(~changed | (F.col("n_removed") < F.col("n_bytes")))
-    return _unwrapped(kept.select(given.alias("given")))
+    cut = remove_repeated_bytes(_shielded(docs), length=100)
+    untouched = F.col("n_removed") == 0
+    updates = {"text": F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))}
+    if "n_chars" in docs.columns:
+        length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        updates["n_chars"] = F.when(untouched, F.col("n_chars")).otherwise(length)
+    kept = cut.where(untouched | (F.col("n_removed") < F.col("n_bytes")))
+    return _restored(kept.withColumns(updates), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of an item of the table ``benchmark``."""
-    judged = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unwrapped(judged.where(~F.col("contaminated")))
+    judged = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
+    return _restored(judged.where(~F.col("contaminated")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,10 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Set the columns aside, so that an operator's results cannot replace any of them."""
-    return docs.select("doc_id", "text", F.struct("*").alias("given"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """Rename the columns that no stage reads, so that no operator's result replaces one."""
+    used = ("doc_id", "text", "n_chars")
+    names = [name if name in used else f"other_{n}" for n, name in enumerate(docs.columns)]
+    return docs.toDF(*names)
 
 
-def _unwrapped(rows: DataFrame) -> DataFrame:
-    return rows.select("given.*")
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(_shielded(docs).columns).toDF(*docs.columns)
