@@ -10,15 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.folders import file_times
+from tests.folders import add_file, file_times
 from tests.rows import DUMP, SALE, bag, march, sale, table
+from tillroll.plans.raw_dumps import parse_dumps
 from tillroll.schemas import schema_from_text
 from tillroll.settings import HoldReasons, Settings
 from tillroll.sources import storage
 from tillroll.sources.formats import DelimitedFormat, ParquetFormat
 from tillroll.sources.layout import Inputs
+from tillroll.sources.records import stored_records
 from tillroll.sources.snapshots import SnapshotTable
-from tillroll.sources.zones import Zone
+from tillroll.sources.zones import REPLACED_FOLDER, Zone
+
+SPLITTABLE = Settings(verbatim_inputs=False)
 
 
 @pytest.fixture(params=[DelimitedFormat, ParquetFormat])
@@ -97,8 +101,9 @@ def test_timestamps_keep_their_clock_time_and_precision(spark, tmp_path):
         assert bag(reader.read(spark, str(tmp_path))) == bag(zip(moments))
 
 
-def test_a_damaged_dump_line_loses_only_its_bad_field(spark, tmp_path):
-    landing = Inputs(spark, str(tmp_path)).landing
+@pytest.mark.parametrize(("settings", "empty"), [(Settings(), ""), (SPLITTABLE, None)])
+def test_a_damaged_dump_line_loses_only_its_bad_field(spark, tmp_path, settings, empty):
+    landing = Inputs(spark, str(tmp_path), settings).landing
     folder = Path(landing.folder(march(1)))
     folder.mkdir(parents=True)
     # Made-up lines, damaged on purpose.
@@ -112,13 +117,40 @@ def test_a_damaged_dump_line_loses_only_its_bad_field(spark, tmp_path):
     assert bag(landing.read_day(march(1))) == bag(
         [
             sale("a", None),
-            sale("b", 1, None, sold=None),
+            sale("b", 1, empty, sold=None),
             sale("c", 1, None, sold=None, currency=None),
             sale("d"),
         ]
     )
 
 
+def test_the_batch_and_the_line_reader_agree_on_spellings(spark, tmp_path):
+    # Made-up lines, most of them damaged on purpose.
+    fields = product(
+        ["7", " 7", "7.0", "+7", "1,000"],
+        ["2024", "2024-2-1", "2024-02-30", "2024-02-01", "2024-02-01 10:00", "2024-02-01 10:00:00"],
+        ["1.5", "12D", "1e3", "1.5 "],
+    )
+    lines = [f"s|P1|{quantity}|V1|{sold}|{amount}|USD" for quantity, sold, amount in fields]
+    add_file(str(tmp_path), "Sales_Landing/SalesDump_01032024/dump.dat", lines)
+    batch = Inputs(spark, str(tmp_path)).landing.read([march(1)])
+    assert bag(batch) == bag(parse_dumps(spark, str(tmp_path), [march(1)]))
+    assert batch.dropna().count() == 2 * 2 * 1
+
+
+def test_stored_records_are_the_bytes_of_bounded_files(spark, tmp_path):
+    texts = ["plain", None, "", 'a"b', "a|b\\", "ends\\", "a\nb", '"\n\n"\r\n', "\nName|N\n"]
+    stored = DelimitedFormat(StructType.fromDDL("Name string, N int"), file_records=2)
+    zone = Zone(spark, str(tmp_path), "Zone", stored)
+    rows = [(text, number, march(1)) for number, text in enumerate(texts)]
+    zone.write(table(spark, "name string, n int, arrival_date date", rows).coalesce(1), [march(1)])
+    records = [line for line, _ in bag(stored_records(zone, [march(1)])).elements()]
+    records.sort(key=lambda record: record[-1])
+    files = [path.read_bytes() for path in sorted(Path(zone.folder(march(1))).glob("part-*"))]
+    pairs = (["Name|N", *records[first : first + 2], ""] for first in range(0, len(texts), 2))
+    assert files == ["\n".join(lines).encode() for lines in pairs]
+
+
 def test_writing_days_replaces_those_days_and_no_others(spark, zone):
     first = [(*sale(name), march(day)) for name, day in (("a", 1), ("b", 2), ("c", 3))]
     zone.write(table(spark, DUMP, first), [march(1), march(2), march(3)])
@@ -129,8 +161,11 @@ def test_writing_days_replaces_those_days_and_no_others(spark, zone):
     assert bag(zone.read_finished(zone.days())) == bag([first[0], *second[1:]])
     assert file_times(zone, [march(1)]) == untouched
     assert sorted(path.name for path in Path(zone.parent).iterdir()) == [
-        f"Sales_Dump_0{day}032024" for day in range(1, 6)
+        *(f"Sales_Dump_0{day}032024" for day in range(1, 6)),
+        REPLACED_FOLDER,
     ]
+    replaced = [str(path) for path in Path(zone.parent, REPLACED_FOLDER).iterdir()]
+    assert bag(zone.format.read(spark, replaced), "sale_id") == bag([("b",), ("c",)])
 
 
 def test_days_are_in_calendar_order_across_years_and_leap_days(spark, zone):
@@ -164,6 +199,34 @@ def test_a_failed_write_of_many_days_changes_nothing(spark, zone):
     assert len(list(Path(zone.parent).iterdir())) == 2
 
 
+def test_a_failed_rewrite_of_one_day_leaves_the_old_day(spark, zone, monkeypatch):
+    rows = table(spark, DUMP, [(*sale("a"), march(1)), (*sale("b"), march(1))])
+    zone.write(rows, [march(1)])
+    midway = F.when(F.col("sale_id") == "b", F.raise_error("made to fail")).otherwise("c")
+    with pytest.raises(Exception, match="made to fail"):
+        zone.write_day(rows.repartition(2).withColumn("sale_id", midway), march(1))
+    assert bag(zone.read_finished([march(1)])) == bag(rows)
+
+    def move_anything_but_new_rows(spark, source, target, move=storage.move):
+        if "_staging" in source:
+            raise OSError("made to fail")
+        move(spark, source, target)
+
+    monkeypatch.setattr(storage, "move", move_anything_but_new_rows)
+    with pytest.raises(OSError, match="made to fail"):
+        zone.write(rows.limit(1), [march(1)])
+    assert bag(zone.read_finished([march(1)])) == bag(rows)
+
+
+def test_a_run_expires_only_the_snapshots_that_it_wrote(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).write(spark.range(1))
+    snapshots = SnapshotTable(spark, str(tmp_path), keep=2)
+    for size in (2, 3, 4):
+        snapshots.write(spark.range(size))
+    assert snapshots.versions() == [0, 2, 3]
+    assert snapshots.expired() == [snapshots.path(0)]
+
+
 def test_a_failed_snapshot_leaves_the_last_one_current(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path))
     assert snapshots.read() is None

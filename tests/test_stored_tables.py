@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.rows import DUMP, PRODUCTS, bag, march, sale, table
 from tillroll.operators.enrichment import sales_report
+from tillroll.operators.merging import current_sales
 from tillroll.plans import merges, summaries
 from tillroll.reports.estimates import distinct_counts
 from tillroll.sources.database import DatabaseTable, embedded_url
+from tillroll.sources.snapshots import SnapshotTable
 from tillroll.sources.tables import Tables
 
 
@@ -26,6 +28,17 @@ def test_merged_sales_do_not_depend_on_the_loads(spark, odd_tables, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/parts/set_aside/*")) == bag(unidentified)
 
 
+def test_a_merge_shuffles_the_load_but_not_the_stored_sales(spark, configured, capsys, tmp_path):
+    load = table(spark, DUMP, [(*sale(name), march(1)) for name in "abc"])
+    merges.merge_sales(load, str(tmp_path), "first", buckets=8)
+    stored = SnapshotTable(spark, f"{tmp_path}/current", bucket_by=("sale_id", 8)).read()
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current_sales(stored, load).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Bucketed: false" not in plan
+    assert not any(name.startswith("snapshot_") for name, *_ in spark.catalog.listTables())
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     load = table(spark, DUMP, [(*sale("a"), march(1))])
     before = bag(merges.merge_sales(load, str(tmp_path), "first"))

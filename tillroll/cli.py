@@ -123,7 +123,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the counts, the inferred schema and a preview of a folder of CSV files."""
-    found = profile.profile_csv(spark, args.folder, args.group_by)
+    found = profile.profile_csv(spark, args.folder, args.group_by, multiLine=not args.split)
     found.counts.orderBy(found.counts["row_count"].desc()).show()
     found.preview.printSchema()
     found.preview.show()
@@ -229,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     profiler = command(_profile)
     profiler.add_argument("folder")
     profiler.add_argument("--group-by", required=True, help="the column to count rows by")
+    profiler.add_argument(
+        "--split", action="store_true", help="share large files among tasks; one record per line"
+    )
 
     query = command(_query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

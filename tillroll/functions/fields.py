@@ -17,6 +17,12 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
+# What this library's own writer adds to those, so that a file it wrote reads back unchanged.
+_WRITTEN_SPELLINGS = {
+    "double": r"-?[0-9]\.[0-9]+E-?[0-9]+|-?Infinity|NaN",
+    "timestamp_ntz": _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3,6}(Z|[+-][0-9]{2}:[0-9]{2})",
+}
+
 _FIELD = r"""(?x)
     \| "?
     (   (?<=\|") [^"]* (?="(?:\||\z))    # the inside of a wholly quoted field
@@ -33,7 +39,20 @@ def split_fields(line: Column) -> Column:
 
 def strict_value(text: Column, data_type: DataType) -> Column:
     """Field text as a value of the given type; null when it is empty or not properly spelled."""
-    type_name = data_type.simpleString()
-    if type_name == "string":
+    if data_type.simpleString() == "string":
         return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A(?:{_SPELLINGS[type_name]})\z"), text.try_cast(data_type))
+    return F.when(is_spelled(text, data_type), text.try_cast(data_type))
+
+
+def is_spelled(text: Column, data_type: DataType, or_as_written: bool = False) -> Column:
+    """Whether field text is a proper spelling of a type, or one that the text zones use."""
+    name = data_type.simpleString()
+    spellings = _SPELLINGS[name]
+    if or_as_written and name in _WRITTEN_SPELLINGS:
+        spellings = f"{spellings}|{_WRITTEN_SPELLINGS[name]}"
+    return text.rlike(rf"\A(?:{spellings})\z")
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, not counting those behind a backslash."""
+    return F.regexp_count(F.regexp_replace(line, r'\\[\\"]', ""), F.lit('"')) % 2 == 1

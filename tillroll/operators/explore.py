@@ -30,7 +30,7 @@ def limit_partitions(rows: DataFrame, partitions: int = 4) -> DataFrame:
     """The same rows in at most so many partitions, without a shuffle.
 
     This also limits the work before it to that many tasks, so it suits small results only. To
-    get few files out of a large zone, use ``plans.compaction``.
+    get few files out of a large zone, use ``plans.raw_dumps.compact_landing``.
     """
     return rows.coalesce(partitions)
 

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import sale_day
 from tillroll.functions.money import dollars, sum_cents
 from tillroll.operators.merging import current_products, current_sales
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.operators.validation import valid_sales
 from tillroll.sources.layout import Inputs
 from tillroll.sources.snapshots import SnapshotTable
 
 
-def merge_sales(load: DataFrame, folder: str, load_id: str) -> DataFrame:
+def merge_sales(
+    load: DataFrame, folder: str, load_id: str, buckets: int | None = None
+) -> DataFrame:
     """Merge a load's valid sales into the table of one current row per sale, and return it.
 
-    Valid rows without a sale id cannot be merged. They go to ``set_aside/<load_id>``.
+    The table is stored in buckets by id, by default one for each shuffle partition, so only the
+    load is shuffled. Valid rows without a sale id go to ``set_aside/<load_id>``.
     """
-    table = SnapshotTable(load.sparkSession, f"{folder}/current")
+    by_id = ("sale_id", buckets or shuffle_partitions(load.sparkSession))
+    table = SnapshotTable(load.sparkSession, f"{folder}/current", bucket_by=by_id)
     valid = valid_sales(load)
     _set_aside(valid.where(F.col("sale_id").isNull()), folder, load_id)
     return table.write(current_sales(table.read(), valid))

@@ -28,7 +28,8 @@ class Settings:
         utc_offset: The offset appended to timestamps in text zones, such as ``+05:30``.
         zone_format: ``text`` for pipe-delimited output zones, or ``parquet``.
         verbatim_inputs: Let quoted input fields hold line breaks, and read ``""`` as empty text
-            rather than null. Each input file is then read by a single task.
+            rather than null. Turn it off to let several tasks share one very large input file.
+        file_records: The most records in one file of a text zone.
         allow_missing_dumps: Treat a run date without a dump folder as a day without sales.
         days_per_pass: How many run dates a range job computes together.
     """
@@ -38,7 +39,8 @@ class Settings:
     hold_reasons: HoldReasons = HoldReasons()
     utc_offset: str = "Z"
     zone_format: str = "text"
-    verbatim_inputs: bool = False
+    verbatim_inputs: bool = True
+    file_records: int = 1_000_000
     allow_missing_dumps: bool = False
     days_per_pass: int = 62
 
@@ -50,8 +52,8 @@ class Settings:
             raise ValueError(f"utc_offset must be 'Z' or like '+05:30', not {self.utc_offset!r}")
         if self.zone_format not in ("text", "parquet"):
             raise ValueError(f"zone_format must be 'text' or 'parquet', not {self.zone_format!r}")
-        if self.days_per_pass < 1:
-            raise ValueError("days_per_pass must be at least 1")
+        if min(self.days_per_pass, self.file_records) < 1:
+            raise ValueError("days_per_pass and file_records must be at least 1")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tillroll.functions.dates import timestamp_text
+from tillroll.functions.fields import is_spelled
 
 # Handed to the CSV reader as the spelling of null, so that a quoted empty field is not one.
 _NEVER_A_VALUE = "\0null\0"
@@ -74,15 +75,21 @@ class ParquetFormat(FileFormat):
 
 @dataclass(frozen=True)
 class LineFormat(FileFormat):
-    """Text files taken line by line, unparsed, in a column ``line``."""
+    """Text files taken line by line, unparsed, in a column ``line``.
+
+    Attributes:
+        exact: End lines at line feeds only, so that carriage returns stay in them.
+    """
 
     schema: StructType = field(default_factory=lambda: StructType().add("line", StringType()))
+    exact: bool = False
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
         return rows.select("line", *partition_by).write.format("text").partitionBy(*partition_by)
 
     def _configure(self, reader):
-        return reader.format("text").schema(self.schema)
+        line_ends = {"lineSep": "\n"} if self.exact else {}
+        return reader.format("text").schema(self.schema).options(**line_ends)
 
 
 @dataclass(frozen=True)
@@ -95,34 +102,42 @@ class DelimitedFormat(FileFormat):
             the clock time kept.
         verbatim: Read back any text exactly as written, line breaks and empty text included.
             Without it ``""`` is null and every line is a record, so large files can be split.
+        strict: Take only the spellings of ``functions.fields``, as is right for outside files.
+        file_records: The most records written to a file, since one task must read it whole.
     """
 
     header: bool = True
     utc_offset: str = "Z"
     verbatim: bool = True
+    strict: bool = False
+    file_records: int = 1_000_000
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
         fields = rows.select(*map(self._encoded, self.schema), *partition_by)
         writer = fields.write.format("csv").options(header=self.header, **_WRITE_OPTIONS)
-        return writer.partitionBy(*partition_by)
-
-    def record(self) -> Column:
-        """A row's text exactly as it is written, without the line end."""
-        return F.to_csv(F.struct(*map(self._encoded, self.schema)), _WRITE_OPTIONS)
+        return writer.option("maxRecordsPerFile", self.file_records).partitionBy(*partition_by)
 
     def _configure(self, reader):
         as_stored = StructType(
-            [StructField(f.name, StringType()) if _is_timestamp(f) else f for f in self.schema]
+            [StructField(f.name, StringType()) if self._is_cast(f) else f for f in self.schema]
         )
         exact = {"multiLine": True, "nullValue": _NEVER_A_VALUE} if self.verbatim else {}
         return reader.format("csv").schema(as_stored).options(sep="|", header=self.header, **exact)
 
     def _decoded(self, column: StructField) -> Column:
-        if not _is_timestamp(column):
+        if not self._is_cast(column):
             return super()._decoded(column)
-        # The cast ignores any offset, but is twice as fast when it does not have to read one.
-        clock_time = F.substring_index(column.name, self.utc_offset, 1)
-        return clock_time.try_cast(column.dataType).alias(column.name.lower())
+        text = F.col(column.name)
+        if self.strict:
+            text = F.when(is_spelled(text, column.dataType, or_as_written=True), text)
+        if _is_timestamp(column):
+            # The cast ignores any offset, but is twice as fast when it does not have to read one.
+            text = F.substring_index(text, self.utc_offset, 1)
+        return text.try_cast(column.dataType).alias(column.name.lower())
+
+    def _is_cast(self, column: StructField) -> bool:
+        """Whether a field is read as text and converted here, rather than by the CSV reader."""
+        return _is_timestamp(column) or self.strict and not isinstance(column.dataType, StringType)
 
     def _encoded(self, column: StructField) -> Column:
         value = F.col(column.name.lower()).cast(column.dataType)

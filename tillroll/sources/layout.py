@@ -42,7 +42,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()):
         def text(schema: StructType, header: bool) -> DelimitedFormat:
-            return DelimitedFormat(schema, header, settings.utc_offset, settings.verbatim_inputs)
+            offset, verbatim = settings.utc_offset, settings.verbatim_inputs
+            return DelimitedFormat(schema, header, offset, verbatim, strict=True)
 
         root = root.rstrip("/")
         sales = schemas.schema_from_text(settings.landing_schema)
@@ -64,7 +65,9 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()):
         def zone(parent: str, name: str, schema: StructType) -> Zone:
-            as_text = DelimitedFormat(schema, utc_offset=settings.utc_offset)
+            as_text = DelimitedFormat(
+                schema, utc_offset=settings.utc_offset, file_records=settings.file_records
+            )
             stored = as_text if settings.zone_format == "text" else ParquetFormat(schema)
             return Zone(spark, f"{root}/{parent}", name, stored)
 

@@ -1,24 +1,39 @@
 """A Parquet table that changes by writing its next numbered version beside the last."""
 
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import storage
 
 _PREFIX = "version-"
+_BUCKETS_MARKER = "_buckets-"
 
 
-@dataclass(frozen=True)
 class SnapshotTable:
     """The folders ``<folder>/version-N``, for one writer at a time.
 
     Only a version with Spark's success marker counts, so a write that fails leaves the table as
-    it was. Old versions are kept; expiring them is left to the store's retention rules.
+    it was.
+
+    Args:
+        keep: How many complete versions are needed. Older ones are removed if this object wrote
+            them; those of earlier runs are listed by ``expired``. By default all are kept.
+        bucket_by: A column and a number of buckets. A join on that column then leaves the stored
+            rows where they are and shuffles only its other side.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keep: int | None = None,
+        bucket_by: tuple[str, int] | None = None,
+    ):
+        if keep is not None and keep < 1:
+            raise ValueError("keep must be at least 1")
+        self.spark, self.folder, self.keep, self.bucket_by = spark, folder, keep, bucket_by
+        self._own = storage.OwnFolders(spark)
 
     def versions(self) -> list[int]:
         """The completely written versions, oldest first."""
@@ -28,20 +43,57 @@ class SnapshotTable:
         """The newest version, or the newest below a number; None when there is none."""
         for version in reversed(self._started()):
             if (before is None or version < before) and self._is_complete(version):
-                return self.spark.read.parquet(self.path(version))
+                return self._read(version)
         return None
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the next version, or as a given one, and return them as stored."""
         if version is None:
             version = max(self._started(), default=-1) + 1
-        rows.write.mode("overwrite").parquet(self.path(version))
-        return self.spark.read.schema(rows.schema).parquet(self.path(version))
+        path = self.path(version)
+        self._own.claim(path)
+        if self.bucket_by:
+            self._write_buckets(rows, path, *self.bucket_by)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+        for old in self.expired():
+            self._own.release(old)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def expired(self) -> list[str]:
+        """The folders of the versions that are older than all those to keep."""
+        kept = self.versions()[-self.keep :] if self.keep else []
+        return [self.path(version) for version in self._started() if kept and version < kept[0]]
 
     def path(self, version: int) -> str:
         """The folder of a version."""
         return f"{self.folder}/{_PREFIX}{version:08}"
 
+    def _write_buckets(self, rows: DataFrame, path: str, column: str, buckets: int) -> None:
+        """Spark only knows buckets through its catalog, so the folder is a table for a moment."""
+        name = f"snapshot_{uuid.uuid4().hex}"
+        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+        writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+        self.spark.sql(f"DROP TABLE {name}")
+        storage.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")
+
+    def _read(self, version: int) -> DataFrame:
+        path = self.path(version)
+        rows = self.spark.read.parquet(path)
+        names = storage.child_names(self.spark, path) if self.bucket_by else []
+        marker = next((name for name in names if name.startswith(_BUCKETS_MARKER)), None)
+        if marker is None:
+            return rows
+        name, location = f"snapshot_{uuid.uuid4().hex}", path.replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({self.bucket_by[0]}) INTO {marker.removeprefix(_BUCKETS_MARKER)} "
+            f"BUCKETS LOCATION '{location}'"
+        )
+        rows = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return rows
+
     def _started(self) -> list[int]:
         names = storage.child_names(self.spark, self.folder)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

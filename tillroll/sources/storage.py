@@ -34,6 +34,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a name that is not taken yet."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
@@ -58,8 +59,26 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+class OwnFolders:
+    """Folders that this run has made, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, folder: str) -> None:
+        """Note a folder that is about to be written, unless somebody else has made it."""
+        if not exists(self._spark, folder):
+            self._made.add(folder)
+
+    def release(self, folder: str) -> None:
+        """Remove a folder if this run has made it."""
+        if folder in self._made:
+            _remove(self._spark, folder)
+            self._made.remove(folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -91,6 +110,11 @@ def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,7 @@
 
 import operator
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,14 +12,16 @@ from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import storage
 from tillroll.sources.formats import FileFormat
 
 STALE_MARKER = "_STALE"
+REPLACED_FOLDER = "_replaced"
 _CONCURRENT_STEPS = 8
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 T = TypeVar("T")
 
@@ -56,6 +59,8 @@ class Zone:
     """The folders ``<parent>/<name>_ddMMyyyy``. The files do not hold the date.
 
     A day is finished once its folder has Spark's success marker, until it is marked stale.
+    Days are written out of sight and then moved into place, so a failed write changes nothing.
+    A folder that is replaced moves to ``<parent>/_replaced``, for the store's retention rules.
     """
 
     spark: SparkSession
@@ -135,40 +140,48 @@ class Zone:
 
     def write_day(self, rows: DataFrame, day: date) -> None:
         """Replace one day's folder, even with no rows."""
-        self.format.write(rows, self.folder(day))
+        with self._staging(self.format.writer(rows)) as staged:
+            self._swap_in(staged, day)
 
     def write(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Replace these days' folders with the rows of that ``arrival_date``, in one pass.
 
         A listed day without rows gets an empty folder. Other days are left alone.
         """
-        if len(days) == 1:
-            self.write_day(rows.where(F.col("arrival_date") == days[0]), days[0])
-        elif days:
-            with self.staged(rows.where(F.col("arrival_date").isin(list(days)))) as publish:
-                run_concurrently(self.spark, (partial(publish, day) for day in days))
+        with self.staged(rows.where(F.col("arrival_date").isin(list(days)))) as publish:
+            run_concurrently(self.spark, (partial(publish, day) for day in days))
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Callable[[date], None]]:
-        """Write all days out of sight, and yield a function that puts one day in place.
-
-        A new folder is moved into place. An existing one is overwritten by Spark, with no more
-        files than were staged. Either way the success marker comes last.
-        """
-        with storage.temporary_folder(self.spark, self.parent) as staging:
-            self.format.writer(rows, "arrival_date").mode("append").save(staging)
-            with_rows = set(storage.child_names(self.spark, staging))
-            existing = set(self.days())
+        """Write all days out of sight, and yield a function that puts one day in place."""
+        with self._staging(self.format.writer(rows, "arrival_date")) as staged:
+            with_rows = set(storage.child_names(self.spark, staged))
 
             def publish(day: date) -> None:
                 name = f"arrival_date={day.isoformat()}"
-                if name not in with_rows:
-                    self.write_day(self.format.empty(self.spark), day)
-                elif day in existing:
-                    staged = self.format.read(self.spark, f"{staging}/{name}")
-                    self.write_day(staged.coalesce(len(staged.inputFiles())), day)
+                if name in with_rows:
+                    self._swap_in(f"{staged}/{name}", day)
                 else:
-                    storage.move(self.spark, f"{staging}/{name}", self.folder(day))
-                    storage.touch(self.spark, f"{self.folder(day)}/{storage.SUCCESS_MARKER}")
+                    self.write_day(self.format.empty(self.spark), day)
 
             yield publish
+
+    @contextmanager
+    def _staging(self, writer: DataFrameWriter) -> Iterator[str]:
+        with storage.temporary_folder(self.spark, self.parent) as staging:
+            writer.option(_MARK_SUCCESS, "false").save(f"{staging}/rows")
+            yield f"{staging}/rows"
+
+    def _swap_in(self, staged: str, day: date) -> None:
+        """The success marker comes last, since some stores move a folder file by file."""
+        folder = self.folder(day)
+        replaced = f"{self.parent}/{REPLACED_FOLDER}/{self.folder_name(day)}-{uuid.uuid4().hex}"
+        if existed := self.has(day):
+            storage.move(self.spark, folder, replaced)
+        try:
+            storage.move(self.spark, staged, folder)
+        except Exception:
+            if existed and not self.has(day):
+                storage.move(self.spark, replaced, folder)
+            raise
+        storage.touch(self.spark, f"{folder}/{storage.SUCCESS_MARKER}")
