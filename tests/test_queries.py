@@ -19,19 +19,39 @@ STATED = [
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch):
+    """The tables that a query stores on its way, whose plans its result no longer shows."""
+    steps, frame = [], type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: steps.append(rows) or write(rows)))
+    return steps
+
+
+def unwanted_operators(frames, capsys) -> list[str]:
+    for frame in frames:
+        frame.explain()
+    plans = capsys.readouterr().out
+    return [operator for operator in UNWANTED if operator in plans]
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_a_query_returns_what_its_sql_states(spark, request, name, tables):
+def test_a_query_returns_what_its_sql_states_by_scalable_steps(
+    spark, request, stored_steps, capsys, name, tables
+):
     tables_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, tables_dir), expected_sql(name), tables_dir)
+    result = QUERIES[name](spark, tables_dir)
+    assert unwanted_operators([*stored_steps, result], capsys) == []
+    assert_matches_sql(result, expected_sql(name), tables_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_a_query_runs_on_empty_tables_with_a_scalable_plan(spark, empty_tables, capsys, name):
+def test_a_query_runs_on_empty_tables_with_a_scalable_plan(
+    spark, empty_tables, stored_steps, capsys, name
+):
     result = QUERIES[name](spark, empty_tables)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNWANTED if operator in plan] == []
+    assert unwanted_operators([*stored_steps, result], capsys) == []
     # Only a grand total can come out of nothing.
     assert len(result.collect()) <= 1
 

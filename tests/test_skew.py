@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bag
-from tillroll.operators.joins import join_on, lookup
+from tillroll.operators.joins import KeyCensus, join_on, lookup
 
 # Limits scaled down, so that a few thousand rows behave like a table too large to broadcast.
 LARGE = {
@@ -60,6 +60,22 @@ def test_copies_are_spread_over_lanes_without_changing_the_result(spark, configu
         assert largest_task_share(ours) < 0.15
 
 
+def test_hot_keys_within_one_partition_are_spread_after_one_sample(spark, configured):
+    def skewed(remainder):
+        return F.when(F.col("id") % 3 == remainder, -1).otherwise(F.col("id"))
+
+    rows = spark.range(60_000, numPartitions=1).withColumns({"a": skewed(0), "b": skewed(1)})
+    listed = spark.range(-1, 60_000)
+    with configured({**LARGE, "spark.sql.adaptive.enabled": "false"}):
+        census = KeyCensus(rows, "a", "b")
+        first = lookup(rows, listed.toDF("a"), "a", like=census)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup()
+        second = lookup(first, listed.toDF("b"), "b", like=census)
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs
+        assert max(largest_task_share(first), largest_task_share(second)) < 0.15
+        assert bag(second) == bag(rows)
+
+
 def test_a_small_table_is_broadcast_instead(rows, capsys):
     lookup(rows, rows.limit(10).withColumnRenamed("v", "w"), "key").explain()
     plan = capsys.readouterr().out

@@ -10,29 +10,29 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.money import line_amount, to_usd
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import KeyCensus, lookup
 from tillroll.operators.validation import valid_sales
 
 
-def price_sales(valid: DataFrame, products: DataFrame) -> DataFrame:
+def price_sales(valid: DataFrame, products: DataFrame, like: KeyCensus | None = None) -> DataFrame:
     """Add the product's name, and replace the amount by list price times quantity.
 
-    The price is taken to be in the sale's currency.
+    The price is taken to be in the sale's currency. For ``like``, see ``joins.lookup``.
     """
-    return _in_order(_with_product(valid, products), schemas.PRICED_COLUMNS, valid)
+    return _in_order(_with_product(valid, products, like), schemas.PRICED_COLUMNS, valid)
 
 
 def add_vendor_names(
-    sales: DataFrame, vendors: DataFrame, like: DataFrame | None = None
+    sales: DataFrame, vendors: DataFrame, like: KeyCensus | None = None
 ) -> DataFrame:
     """Append ``vendor_name``. For ``like``, see ``joins.lookup``."""
     return lookup(sales, vendors.select("vendor_id", "vendor_name"), "vendor_id", like=like)
 
 
-def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
+def convert_to_usd(sales: DataFrame, rates: DataFrame, like: KeyCensus | None = None) -> DataFrame:
     """Append the rate's columns and ``amount_usd``. A rate applies whatever its date."""
     by_sale_currency = rates.withColumn("sale_currency", F.col("currency_code"))
-    return lookup(sales, by_sale_currency, "sale_currency").withColumns(
+    return lookup(sales, by_sale_currency, "sale_currency", like=like).withColumns(
         {
             "sale_amount": F.col("sale_amount").cast("double"),
             "amount_usd": to_usd(F.col("sale_amount"), F.col("exchange_rate")),
@@ -42,7 +42,8 @@ def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
 
 def enrich_priced(priced: DataFrame, vendors: DataFrame, rates: DataFrame) -> DataFrame:
     """Priced sales as the fourteen columns of the USD zone."""
-    converted = convert_to_usd(add_vendor_names(priced, vendors), rates)
+    census = KeyCensus(priced, "vendor_id", "sale_currency")
+    converted = convert_to_usd(add_vendor_names(priced, vendors, census), rates, census)
     return _in_order(converted, schemas.USD_COLUMNS, priced)
 
 
@@ -55,8 +56,9 @@ def sales_report(
     sales: DataFrame, products: DataFrame, vendors: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """The report rows of the sales that are complete as they stand."""
-    priced = price_sales(valid_sales(sales), products)
-    converted = convert_to_usd(add_vendor_names(priced, vendors, like=sales), rates)
+    census = KeyCensus(sales, "product_id", "vendor_id", "sale_currency")
+    priced = price_sales(valid_sales(sales), products, census)
+    converted = convert_to_usd(add_vendor_names(priced, vendors, census), rates, census)
     return _in_order(report_columns(converted), schemas.REPORT_COLUMNS, sales)
 
 
@@ -65,8 +67,9 @@ def detailed_report(
 ) -> DataFrame:
     """The rows of ``sales_report`` with the price and the vendor's address, for analysis."""
     prices = products.select("product_id", "product_price", "product_price_currency")
-    priced = _with_product(valid_sales(sales), prices)
-    return convert_to_usd(lookup(priced, vendors, "vendor_id", like=sales), rates)
+    census = KeyCensus(sales, "product_id", "vendor_id", "sale_currency")
+    priced = _with_product(valid_sales(sales), prices, census)
+    return convert_to_usd(lookup(priced, vendors, "vendor_id", like=census), rates, census)
 
 
 def best_rates(rates: DataFrame, currency: str) -> DataFrame:
@@ -78,8 +81,8 @@ def best_rates(rates: DataFrame, currency: str) -> DataFrame:
     )
 
 
-def _with_product(valid: DataFrame, products: DataFrame) -> DataFrame:
-    return lookup(valid, products, "product_id").withColumn("sale_amount", line_amount())
+def _with_product(valid: DataFrame, products: DataFrame, like: KeyCensus | None) -> DataFrame:
+    return lookup(valid, products, "product_id", like=like).withColumn("sale_amount", line_amount())
 
 
 def _in_order(rows: DataFrame, columns: list[str], source: DataFrame) -> DataFrame:

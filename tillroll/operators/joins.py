@@ -5,8 +5,9 @@ match nothing, and the left columns keep their order.
 """
 
 import math
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
@@ -20,12 +21,41 @@ _MAX_HOT_KEYS = 1000
 _MIN_SAMPLED = 20
 
 
+class KeyCensus:
+    """The hot values of several keys of a table, from one sample drawn when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str | list[str]):
+        self._rows = rows
+        self._keys = [_as_list(key) for key in keys]
+
+    def hot(self, keys: list[str]) -> tuple[list[int], int]:
+        """The digests of the values that outweigh a partition, and lanes for the heaviest."""
+        found = [row for row in self._hot_values if row.pos == self._keys.index(keys)]
+        heaviest = max((row.share for row in found), default=0)
+        lanes = math.ceil(4 * heaviest * shuffle_partitions(self._rows.sparkSession))
+        return [row.col for row in found], lanes
+
+    @cached_property
+    def _hot_values(self) -> list[Row]:
+        least_share = 1 / min(shuffle_partitions(self._rows.sparkSession), _MAX_HOT_KEYS)
+        digests = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("all"))
+        sample = digests.sample(_SAMPLED_SHARE, seed=0).select(F.posexplode("all"))
+        counts = sample.groupBy("pos", "col").count()
+        sampled_rows = counts.agg(F.sum("count")).scalar() / len(self._keys)
+        return (
+            counts.where(F.col("count") >= _MIN_SAMPLED)
+            .withColumn("share", F.col("count") / sampled_rows)
+            .where(F.col("share") > least_share)
+            .collect()
+        )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: str | list[str],
     how: str = "inner",
-    like: DataFrame | None = None,
+    like: DataFrame | KeyCensus | None = None,
 ) -> DataFrame:
     """Join raw rows, any number of which may be copies of one another, to a table.
 
@@ -35,17 +65,22 @@ def lookup(
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
-        like: Rows with about the same keys that are cheaper to sample, such as a join's input.
+        like: Rows with about the same keys that are cheaper to sample, such as a join's input,
+            or a census of them that several lookups share.
     """
-    keys = [keys] if isinstance(keys, str) else keys
-    if rows.isStreaming or estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+    keys = _as_list(keys)
+    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         return join_on(rows, table, keys, how)
-    hot, lanes = _hot_keys(rows if like is None else like, keys)
+    like = rows if like is None else like
+    hot, lanes = (like if isinstance(like, KeyCensus) else KeyCensus(like, keys)).hot(keys)
     if not hot:
         return join_on(rows, table, keys, how)
     width = F.when(F.xxhash64(*keys).isin(hot), lanes).otherwise(1)
-    # Unlike a random lane, the input partition is the same when a lost task is run again.
-    salted = rows.withColumn(_LANE, F.spark_partition_id() % width)
+    # Unlike a random lane, this one is the same when a lost task is run again. The partition
+    # spreads copies of a row, and another column the rows that lie in one partition.
+    others = [f"`{name}`" for name in rows.columns if name not in keys]
+    lane = F.spark_partition_id().cast("long") + F.hash(*others[:1], F.lit(0))
+    salted = rows.withColumn(_LANE, F.pmod(lane, width).cast("int"))
     copied = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), width - 1)))
     return join_on(salted, copied, [*keys, _LANE], how).drop(_LANE)
 
@@ -60,7 +95,7 @@ def join_on(
     or a grouping by the key that follows, silently turns that off. Joining on a hash of the key
     as well as the key gives the join a partitioning of its own, and a cheap first sort column.
     """
-    keys = [keys] if isinstance(keys, str) else keys
+    keys = _as_list(keys)
     digest = F.xxhash64(*keys)
     joined = left.withColumn(_DIGEST, digest).join(
         right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how
@@ -78,16 +113,5 @@ def only_keys_of(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return summary.join(rows.select(key).distinct(), key, "semi")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
-    """The digests of the keys that outweigh a partition, and enough lanes for the heaviest."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(F.xxhash64(*keys).alias(_DIGEST)).sample(_SAMPLED_SHARE, seed=0)
-    counts = counts.groupBy(_DIGEST).count()
-    hot = (
-        counts.where(F.col("count") >= _MIN_SAMPLED)
-        .withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
-        .where(F.col("share") > 1 / min(partitions, _MAX_HOT_KEYS))
-        .collect()
-    )
-    heaviest = max((key.share for key in hot), default=0)
-    return [key[_DIGEST] for key in hot], math.ceil(4 * heaviest * partitions)
+def _as_list(keys: str | list[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else keys
