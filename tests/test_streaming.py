@@ -6,7 +6,6 @@ from itertools import filterfalse
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import DAYS
@@ -124,10 +123,31 @@ def test_a_dropped_copy_still_keeps_later_ones_out(spark, tmp_path):
     assert bag(job.passed(), "arrival_date") == bag([(march(1),), (march(23),)])
 
 
-def test_rows_of_a_closed_day_stop_the_stream(spark, tmp_path):
-    job = OverdueAlerter(spark, f"{tmp_path}/job")
-    with pytest.raises(StreamingQueryException, match="was closed"):
-        deliver(tmp_path, job.start, [table(spark, DUMP, [(*sale("s"), march(2))])] * 2)
+def test_a_day_may_come_in_parts(spark, tables, sales, tmp_path):
+    job = LiveLedger(spark, f"{tmp_path}/job", tables.opening_hold)
+    half = F.pmod(F.xxhash64("sale_date", "product_id"), F.lit(2)) == 0
+    part = F.datediff("arrival_date", F.lit(DAYS[0])) * 2 + half.cast("int")
+    deliveries = [tables.sales.where(part.between(*ends)) for ends in ((0, 7), (8, 12), (13, 999))]
+    deliver(tmp_path, job.start, deliveries, replay_after=2)
+    valid, ledgers = run_days(sales, list(bag(tables.opening_hold).elements()), DAYS, True)
+    assert bag(job.valid.read()) == bag(valid)
+    assert bag(job.ledger().drop("held_from")) == bag(r[:-1] for r in ledgers if r[-1] == DAYS[-1])
+
+
+def test_a_running_stream_sets_rows_of_closed_days_aside_and_goes_on(spark, tmp_path):
+    job = ResendFilter(spark, f"{tmp_path}/job")
+    rows = [(*sale(name), march(day)) for name, day in zip("abbcd", (1, 2, 2, 1, 3))]
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema(DUMP).parquet(f"{tmp_path}/in")
+    [query] = job.start(stream, {"processingTime": "100 milliseconds"})
+    try:
+        for row in rows:
+            table(spark, DUMP, [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.passed(), "sale_id") == bag([("a",), ("b",), ("d",)])
+    assert bag(job.late.read()) == bag([rows[3]])
 
 
 def test_totals_take_late_sales_and_ignore_future_ones(spark, tables, sales, tmp_path):
@@ -145,11 +165,11 @@ def test_totals_take_late_sales_and_ignore_future_ones(spark, tables, sales, tmp
     assert bag(job.set_aside()) == bag(valid) - bag(on_time)
 
 
-def test_a_dump_behind_the_watermark_does_not_go_unnoticed(spark, tmp_path):
+def test_a_dump_that_comes_weeks_late_still_counts(spark, tmp_path):
     job = VendorTotals(spark, f"{tmp_path}/job")
-    rows = [(*sale("s", sold=datetime(2024, 3, day)), march(day)) for day in (20, 21, 1)]
-    with pytest.raises(RuntimeError, match="behind the watermark"):
-        deliver(tmp_path, job.start, [table(spark, DUMP, [row]) for row in rows])
+    rows = [(*sale("s", sold=datetime(2024, 3, day)), march(day)) for day in (1, 21, 1)]
+    deliver(tmp_path, job.start, [table(spark, DUMP, [row]) for row in rows])
+    assert bag(job.totals()) == bag([("V1", march(1), 2, 2), ("V1", march(21), 1, 1)])
 
 
 def test_the_streamed_report_equals_the_batch_one_in_any_order(spark, tables, tmp_path):

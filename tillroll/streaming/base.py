@@ -6,6 +6,7 @@ write is keyed by the batch number, so a batch that is replayed after a failure
 output and starts from the same state.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -23,15 +24,14 @@ from tillroll.sources.snapshots import SnapshotTable
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
-# Stands for the last closed day until there is one.
+# The last day of a first batch that is empty.
 _NO_DAY = date(1970, 1, 1)
 
+_log = logging.getLogger(__name__)
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries to end. If one fails, stop the others and raise its error.
 
-    No job here means to lose rows to its watermark, so that is raised as an error too.
-    """
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for queries to end. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)
         while running:
@@ -39,9 +39,6 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-    batches = [progress for query in queries for progress in query.recentProgress]
-    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-        raise RuntimeError("rows came behind the watermark and were ignored; was a dump late?")
 
 
 @dataclass(frozen=True)
@@ -79,19 +76,13 @@ class StreamJob:
         return BatchOutput(self.spark, f"{self.folder}/{name}")
 
     def _state(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/{name}")
+        """State that is written anew by each batch. A replay needs only the version before."""
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", keep=2)
 
     def _writer(self, rows: DataFrame, name: str, trigger: Trigger) -> DataStreamWriter:
         checkpoint = f"{self.folder}/_checkpoints/{name}"
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
-    def _append(self, rows: DataFrame, name: str, trigger: Trigger) -> StreamingQuery:
-        """Append to Parquet through Spark's file sink, whose log makes each row appear once."""
-        return self._writer(rows, name, trigger).format("parquet").start(f"{self.folder}/{name}")
-
-    def _appended(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
-
 
 @dataclass(frozen=True)
 class DayBatch:
@@ -115,12 +106,22 @@ class DayBatch:
 
 
 class DayOrderedJob(StreamJob, ABC):
-    """A job whose rules depend on the order of days, so days must arrive whole and in order.
+    """A job whose rules depend on the order of days.
 
-    A batch may hold any number of days. Rows of a day that is already closed stop the stream,
-    since no answer for them could be right; such a day is a case for ``plans.refine.rerun_from``.
+    A batch may hold any number of days. The newest batch stays open: if more rows come for its
+    days, as when a dump's files straddle two triggers, it is processed again with them. Rows for
+    the days before it cannot get a right answer any more. They are set aside with a warning, as a
+    case for ``plans.refine.rerun_from``, and the stream goes on.
+
+    Attributes:
+        late: The rows that were set aside.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.late = self._output("late")
+        self._open_rows = self._state("_open_days")
+
     def start(self, dumps: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming a stream of sales with their ``arrival_date``."""
         return [self._writer(dumps, "dumps", trigger).foreachBatch(self._on_batch).start()]
@@ -129,21 +130,37 @@ class DayOrderedJob(StreamJob, ABC):
     def process(self, batch: DayBatch) -> None:
         """Write the batch's outputs and state, all under its number."""
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = {id_: day for id_, day in self._closed_days().items() if id_ < batch_id}
-        closed = max(earlier.values(), default=_NO_DAY)
+    def _on_batch(self, rows: DataFrame, trigger_no: int) -> None:
+        earlier = self._last_days(before=trigger_no)
+        open_id = max(earlier, default=None)
+        closed = max((day for id_, day in earlier.items() if id_ != open_id), default=None)
+        day = F.col("arrival_date")
+        timely = day > closed if closed else F.lit(True)
         with storage.temporary_folder(self.spark) as folder:
             # A batch is read several times, and only a stored one can be read column by column.
             rows = storage.materialize(rows, folder)
-            first, last = rows.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+            first, late = rows.agg(F.min(F.when(timely, day)), F.count_if(~timely)).first()
+            if late:
+                self.late.write(rows.where(~timely), trigger_no)
+                _log.warning("%d rows came too late and were put in %s", late, self.late.folder)
+            if first is None and earlier:
+                return
+            batch_id, rows = trigger_no, rows.where(timely)
+            if earlier and first <= earlier[open_id]:
+                batch_id, rows = open_id, rows.unionByName(self._open_rows.read(trigger_no))
+                del earlier[open_id]
+            rows = self._open_rows.write(rows, trigger_no)
+            first, last = rows.agg(F.min(day), F.max(day)).first()
             if first is None:
-                first, last = closed + timedelta(days=1), closed
-            elif earlier and first <= closed:
-                raise ValueError(f"rows of {first} came after {closed} was closed")
+                first, last = _NO_DAY + timedelta(days=1), _NO_DAY
             self.process(DayBatch(batch_id, rows, first, last, earlier, folder))
-        storage.touch(self.spark, f"{self.folder}/_closed_days/{batch_id}_{last}")
-
-    def _closed_days(self) -> dict[int, date]:
-        names = storage.child_names(self.spark, f"{self.folder}/_closed_days")
-        entries = (name.split("_") for name in names)
-        return {int(batch_id): date.fromisoformat(day) for batch_id, day in entries}
+        storage.touch(self.spark, f"{self.folder}/_days/{trigger_no:08}_{batch_id}_{last}")
+
+    def _last_days(self, before: int) -> dict[int, date]:
+        """The last day of each batch, as it stood before a trigger."""
+        names = storage.child_names(self.spark, f"{self.folder}/_days")
+        return {
+            int(batch_id): date.fromisoformat(day)
+            for trigger_no, batch_id, day in (name.split("_") for name in names)
+            if int(trigger_no) < before
+        }

@@ -44,6 +44,10 @@ class DumpRouter(StreamJob):
 class UsdReporter(StreamJob):
     """Validates, prices and converts sales as they arrive, and appends them to the report."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._report = self._output("report")
+
     def start(
         self,
         dumps: DataFrame,
@@ -52,9 +56,16 @@ class UsdReporter(StreamJob):
         rates: DataFrame,
         trigger: Trigger = AVAILABLE_NOW,
     ) -> list[StreamingQuery]:
-        """Start joining a stream of sales with three lists that are fixed for the run."""
-        return [self._append(sales_report(dumps, products, vendors, rates), "report", trigger)]
+        """Start joining a stream of sales with three lists that are fixed for the run.
+
+        Each batch is joined as a table, so its hot keys are found and spread like any other's.
+        """
+
+        def append(sales: DataFrame, batch_id: int) -> None:
+            self._report.write(sales_report(sales, products, vendors, rates), batch_id)
+
+        return [self._writer(dumps, "report", trigger).foreachBatch(append).start()]
 
     def report(self) -> DataFrame:
         """The report so far."""
-        return self._appended("report")
+        return self._report.read()

@@ -8,51 +8,41 @@ from tillroll.functions.dates import arrival_lag, sale_day
 from tillroll.operators.validation import valid_sales
 from tillroll.streaming.base import AVAILABLE_NOW, StreamJob, Trigger
 
-_DAY_SECONDS = 86_400
-
 
 class VendorTotals(StreamJob):
     """Counts valid sales and units per vendor and day, accepting sales that are a few days late.
 
-    Lateness is measured against a row's own arrival date. Later, future-dated and undated sales
-    are set aside before the watermark sees them, so a wrong date cannot push it forward and
-    drop other rows. Dumps must arrive in date order: the totals of days behind the watermark are
-    closed, and ``finish`` raises an error if rows came for them.
+    Lateness is measured against a row's own arrival date; later, future-dated and undated sales
+    are set aside. Each batch stores what it adds to the totals. No watermark ever closes a day, so
+    dumps may come in any order, or long after their time, and none of their rows is lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_days: int = 7):
         super().__init__(spark, folder)
         self.late_days = late_days
-        self._updates = self._output("totals")
+        self._additions = self._output("totals")
+        self._set_aside = self._output("set_aside")
 
     def start(self, dumps: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming a stream of sales with their ``arrival_date``."""
-        valid = valid_sales(dumps)
-        on_time = F.coalesce(arrival_lag().between(0, self.late_days), F.lit(False))
-        # A watermark needs an instant. Midnight UTC keeps days 24 hours apart in any session.
-        midnight = F.timestamp_seconds(F.unix_date(sale_day()).cast("long") * _DAY_SECONDS)
-        as_date = F.date_from_unix_date((F.unix_seconds("day") / _DAY_SECONDS).cast("int"))
-        totals = (
-            valid.where(on_time)
-            .withColumn("day", midnight)
-            .withWatermark("day", f"{self.late_days + 1} days")
-            .groupBy("vendor_id", "day")
-            .agg(F.count("*").alias("row_count"), F.sum("quantity_sold").alias("units"))
-            .select("vendor_id", as_date.alias("sale_day"), "row_count", "units")
-        )
-        updates = self._writer(totals, "totals", trigger).outputMode("update")
-        return [
-            updates.foreachBatch(self._updates.write).start(),
-            self._append(valid.where(~on_time), "set_aside", trigger),
-        ]
+        return [self._writer(valid_sales(dumps), "totals", trigger).foreachBatch(self._add).start()]
 
     def totals(self) -> DataFrame:
-        """The current totals. Each batch stores only those it changed, and a count only grows."""
-        latest = self._updates.read().groupBy("vendor_id", "sale_day")
-        return latest.agg(
-            F.max("row_count").alias("row_count"), F.max_by("units", "row_count").alias("units")
-        )
+        """The current totals."""
+        added = self._additions.read().groupBy("vendor_id", "sale_day")
+        return added.agg(F.sum("row_count").alias("row_count"), F.sum("units").alias("units"))
 
     def set_aside(self) -> DataFrame:
         """The valid sales that changed no total."""
-        return self._appended("set_aside")
+        return self._set_aside.read()
+
+    def _add(self, valid: DataFrame, batch_id: int) -> None:
+        on_time = F.coalesce(arrival_lag().between(0, self.late_days), F.lit(False))
+        valid.persist()
+        try:
+            self._set_aside.write(valid.where(~on_time), batch_id)
+            days = valid.where(on_time).groupBy("vendor_id", sale_day().alias("sale_day"))
+            added = days.agg(F.count("*").alias("row_count"), F.sum("quantity_sold").alias("units"))
+            self._additions.write(added, batch_id)
+        finally:
+            valid.unpersist()
