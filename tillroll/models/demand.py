@@ -11,14 +11,16 @@ from tillroll.operators.validation import valid_sales
 
 
 def forecast_units(
-    sales: DataFrame, week_start: date, weeks: int = 5, decay: float = 0.8, bulk_factor: float = 6
+    sales: DataFrame, week_start: date, decay: float = 0.8, bulk_factor: float = 6
 ) -> DataFrame:
     """Forecast the seven days from ``week_start`` from the sales that arrived before it.
 
-    The forecast is a mean of the last weeks, each counting ``decay`` times the one after it. A
+    The forecast is a mean of all earlier weeks, each counting ``decay`` times the one after it. A
     bulk order says little about next week, so a sale counts for at most ``bulk_factor`` times its
     product's typical quantity. Weeks before the first dump are left out, not taken as empty.
     """
+    if not 0 < decay < 1:
+        raise ValueError("decay must lie between 0 and 1")
     history = (
         valid_sales(sales)
         .where((F.col("arrival_date") < week_start) & (F.col("quantity_sold") > 0))
@@ -26,7 +28,7 @@ def forecast_units(
     )
     age = F.floor((F.datediff(F.lit(week_start), sale_day()) - 1) / 7)
     counts = history.groupBy(
-        "product_id", "quantity_sold", F.when(age.between(0, weeks - 1), age).alias("age")
+        "product_id", "quantity_sold", F.when(age >= 0, age).alias("age")
     ).count()
     typical = F.exp(F.sum(F.log("quantity_sold") * F.col("count")) / F.sum("count"))
     limits = counts.groupBy("product_id").agg((typical * bulk_factor).alias("limit"))
@@ -34,7 +36,7 @@ def forecast_units(
     last_week = F.when(F.col("age") == 0, F.col("quantity_sold") * F.col("count")).otherwise(0)
     weighted = F.least("quantity_sold", "limit") * F.col("count") * F.pow(decay, "age")
     days_known = F.datediff(F.lit(week_start), history.agg(F.min("arrival_date")).scalar())
-    mean = F.coalesce("weighted", F.lit(0.0)) / _total_weight(F.col("days_known"), weeks, decay)
+    mean = F.coalesce("weighted", F.lit(0.0)) / _total_weight(F.col("days_known"), decay)
     return (
         join_on(counts, limits, "product_id")
         .groupBy("product_id")
@@ -44,9 +46,7 @@ def forecast_units(
     )
 
 
-def _total_weight(days_known: Column, weeks: int, decay: float) -> Column:
-    """The sum of the weeks' weights, a week counting only as far as the dumps reach back."""
-    return sum(
-        F.least(F.greatest(days_known / 7 - age, F.lit(0)), F.lit(1)) * decay**age
-        for age in range(weeks)
-    )
+def _total_weight(days_known: Column, decay: float) -> Column:
+    """The sum of the weeks' weights, the oldest counting only as far as the dumps reach back."""
+    oldest = F.pow(decay, F.floor(days_known / 7))
+    return (1 - oldest) / (1 - decay) + oldest * (days_known % 7) / 7
