@@ -74,7 +74,8 @@ def assert_scores(scored, expected):
     columns = ("doc_id", "n_tokens", "n_known", "base_score", "score")
     actual = sorted(bag(scored, *columns).elements(), key=lambda row: str(row[:3]))
     for got, wanted in zip(actual, sorted(expected, key=lambda row: str(row[:3])), strict=True):
-        assert got[:4] == pytest.approx(wanted[:4], rel=1e-9)
+        assert got[:3] == wanted[:3]
+        assert got[3] == pytest.approx(wanted[3], rel=1e-9)
         # Quantising errs by a little for each token, in either direction.
         assert got[4] == pytest.approx(wanted[4], abs=0.04 + 0.012 * got[1])
 

@@ -88,11 +88,12 @@ def nearest_neighbours(
                 yield from _search_shard(batch.slice(number, 1), k, max(beam, k + 1))
 
     blocks = store(_in_parts(_usable(queries), block_size))
-    shards = index.groupBy("dimension").agg(F.collect_list("shard").alias("shards"))
-    visits = blocks.join(shards, "dimension").withColumn("shard", F.explode("shards"))
+    shards = index.groupBy("dimension").agg(F.max("shard").alias("last"))
+    every_shard = F.explode(F.sequence(F.lit(0), "last"))
+    visits = join_on(blocks, shards, "dimension").withColumn("shard", every_shard)
     tasks = task_count(index.sparkSession, index.count() * blocks.count(), 8)
     found = (
-        join_on(visits.drop("shards"), index, ["dimension", "shard"])
+        join_on(visits.drop("last"), index, ["dimension", "shard"])
         .repartition(tasks, "dimension", "shard", "part")
         .mapInArrow(search, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id")
