@@ -17,7 +17,8 @@ Rows = list[tuple[int | None, str | None]]
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:
     """Invented words that are unlikely to repeat as a sequence."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

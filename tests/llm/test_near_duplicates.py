@@ -42,7 +42,8 @@ def families(seed):
         texts += [base.upper(), f"{base} more", base.rpartition(" ")[0]]
     chain = corpora.prose(rng, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 7)]
-    texts += ["a b c", "A  b\nC", "a b c d", "É", "é", "a b c d e f g h i j", "a b c d e f g h i j k"]
+    texts += ["a b c", "A  b\nC", "a b c d", "É", "é"]
+    texts += ["a b c d e f g h i j", "a b c d e f g h i j k"]
     rng.shuffle(texts)
     return list(enumerate(texts))
 
@@ -89,7 +90,8 @@ def random_pairs(size, shared, pairs):
 @pytest.mark.parametrize(("size", "shared"), [(13, 12), (37, 34), (370, 340), (3700, 3400)])
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(size, shared):
     left, right = random_pairs(size, shared, 1000)
-    bands = [hyperminhash.band_hashes(s.registers, *hyperminhash.banding(0.85)) for s in (left, right)]
+    layout = hyperminhash.banding(0.85)
+    bands = [hyperminhash.band_hashes(side.registers, *layout) for side in (left, right)]
     assert (bands[0] == bands[1]).any(axis=1).all()
     assert hyperminhash.may_reach(left, right, 0.85).all()
     similarity, _ = hyperminhash.estimate(left, right)

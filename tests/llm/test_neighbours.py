@@ -15,7 +15,8 @@ VECTORS = "vec_id long, embedding array<double>"
 def drawn(kind, count, seed=0):
     rng = np.random.default_rng(seed)
     noise = rng.normal(size=(count, 64))
-    return noise if kind == "uniform" else noise + 20 * rng.normal(size=(40, 64))[np.arange(count) % 40]
+    centres = rng.normal(size=(40, 64))[np.arange(count) % 40]
+    return noise if kind == "uniform" else noise + 20 * centres
 
 
 @pytest.mark.parametrize("kind", ["uniform", "clustered"])
@@ -57,7 +58,8 @@ def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (None, [1.0, 1.0]), (3, [7.0])]
     rows = spark.createDataFrame([*rows, *enumerate(unusable, 10)], VECTORS)
     rows = rows.selectExpr("*", "1 AS id", "2 AS score", "3 AS dimension")
-    assert bag(nearest_neighbours(build_index(rows), rows)) == {(1, 1, 2, 5.0): 1, (2, 1, 1, 5.0): 1}
+    found = nearest_neighbours(build_index(rows), rows)
+    assert bag(found) == {(1, 1, 2, 5.0): 1, (2, 1, 1, 5.0): 1}
 
 
 def test_an_empty_table_gives_no_rows(spark):

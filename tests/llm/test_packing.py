@@ -46,7 +46,8 @@ def planned(lengths, capacity, **options):
         for n in range(p.pieces):
             assert by_rank[p.first_rank + n] == p.length and p.first_rank + n not in placed
             step, turn = divmod(n, p.per_sequence)
-            placed[p.first_rank + n] = (p.first_sequence + step, p.offset + turn * p.length, p.length)
+            offset = p.offset + turn * p.length
+            placed[p.first_rank + n] = (p.first_sequence + step, offset, p.length)
     assert len(placed) == len(lengths)
     return sequences_of(placed.values(), capacity)
 
@@ -90,7 +91,8 @@ def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer, texts):
 
 @pytest.mark.parametrize("by_words", [True, False])
 def test_sequences_hold_every_document_whole(spark, tokenizer, by_words):
-    rows = [*corpora.repetitive_rows(3), *corpora.unruly_rows(), *enumerate(TRICKY), (7, "a " * 255)]
+    rows = [*corpora.repetitive_rows(3), *corpora.unruly_rows()]
+    rows += [*enumerate(TRICKY), (7, "a " * 255)]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows), "length")
     pieces = token_pieces(docs, tokenizer_path(TOKENIZER), 256, 0, by_words)
     placed = assign_sequences(corpora.with_clashing_columns(pieces.drop("start"), "offset"), 256)
@@ -99,9 +101,8 @@ def test_sequences_hold_every_document_whole(spark, tokenizer, by_words):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, n // 256, *ids[n : n + 256]) for n in range(0, len(ids), 256))
 
-    sequences = {
-        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()
-    }
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     placed = placed.collect()
     found = Counter(
         (p.doc_id, p.piece, *sequences[p.sequence_id][p.offset : p.offset + p.length].tolist())

@@ -18,8 +18,8 @@ def test_a_query_returns_what_its_sql_states(spark, small_tables, name):
 
 def test_held_out_languages_are_predicted(spark, medium_tables):
     labels = queries.read_table(spark, medium_tables, "documents").select("doc_id", "lang")
-    held_out = queries.predicted_languages(spark, medium_tables).where("held_out").join(labels, "doc_id")
-    right = bag(held_out.select(F.col("lang") == F.col("lang_pred")))
+    held_out = queries.predicted_languages(spark, medium_tables).where("held_out")
+    right = bag(held_out.join(labels, "doc_id").select(F.col("lang") == F.col("lang_pred")))
     assert right[True,] >= 0.97 * right.total() > 0
 
 
