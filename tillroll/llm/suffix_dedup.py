@@ -79,19 +79,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 500)
         spans = F.collect_list(F.struct("start", "strings")).alias("spans")
         repeats = store(_repeats(corpus, length, crowd, keep).groupBy("key").agg(spans))
 
-    @F.arrow_udf("n_removed long, n_spans long, kept binary, broken array<long>")
+    @F.arrow_udf("n_removed long, n_spans long, kept binary, mended binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _without_spans(texts, spans, length)
 
-    mend = F.arrow_udf(_without_places, "binary")
-    rows = corpus.rows.join(repeats, "key", "left").withColumn("cut", cut(corpus.text, "spans"))
+    # Spark would otherwise run it again, in a further Python worker, for a filter on its result.
+    once = cut.asNondeterministic()
+    rows = corpus.rows.join(repeats, "key", "left").withColumn("cut", once(corpus.text, "spans"))
     return corpus.output(
         rows,
         n_bytes=F.octet_length(corpus.text).cast("long"),
         n_removed=F.col("cut.n_removed"),
         n_spans=F.col("cut.n_spans"),
         kept_bytes=F.col("cut.kept"),
-        kept_text=mend("cut.kept", "cut.broken").cast("string"),
+        kept_text=F.coalesce("cut.mended", "cut.kept").cast("string"),
     )
 
 
@@ -254,7 +255,7 @@ def _merge_units(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array, length: int) -> pa.Array:
-    """Cut texts, and say where bytes of characters that were cut in two remain."""
+    """Cut texts. Where that leaves part of a character, ``mended`` is the text without it."""
     results = []
     for rows in slices_of(batch_of(text=texts, spans=spans), 2**21):
         data, bounds = flat_bytes(rows["text"])
@@ -265,14 +266,15 @@ def _without_spans(texts: pa.Array, spans: pa.Array, length: int) -> pa.Array:
         opens[bounds[:-1][np.diff(bounds) > 0]] = True
         removed = part_sums(gone, bounds, np.int64)
         kept_bounds = bounds_of(np.diff(bounds) - removed)
+        kept = data[~gone]
         broken = np.flatnonzero(_in_cut_characters(data, gone, np.flatnonzero(opens))[~gone])
-        cuts = np.searchsorted(broken, kept_bounds)
-        places = broken - np.repeat(kept_bounds[:-1], np.diff(cuts))
+        before = np.searchsorted(broken, kept_bounds)
+        mended = binary_array(np.delete(kept, broken), kept_bounds - before)
         result = batch_of(
             n_removed=removed,
             n_spans=part_sums(gone & opens, bounds, np.int64),
-            kept=binary_array(data[~gone], kept_bounds),
-            broken=pa.ListArray.from_arrays(cuts.astype(np.int32), places),
+            kept=binary_array(kept, kept_bounds),
+            mended=mended.take(pa.array(np.arange(len(mended)), mask=np.diff(before) == 0)),
         )
         results.append(result.to_struct_array())
     return pa.concat_arrays(results)
@@ -286,10 +288,3 @@ def _in_cut_characters(data: np.ndarray, gone: np.ndarray, cuts: np.ndarray) ->
         starts = starts - continues[starts]
         ends = ends + continues[ends]
     return covered(starts, ends, len(gone))
-
-
-def _without_places(texts: pa.Array, places: pa.Array) -> pa.Array:
-    data, bounds = flat_bytes(texts)
-    row, place = flat_list(places)
-    gone = bounds[row] + place.to_numpy()
-    return binary_array(np.delete(data, gone), bounds - np.searchsorted(gone, bounds))
