@@ -73,9 +73,15 @@ class SnapshotTable:
         """Spark only knows buckets through its catalog, so the folder is a table for a moment."""
         name = f"snapshot_{uuid.uuid4().hex}"
         writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+        writer = writer.option(storage.MARK_SUCCESS, "false")
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
         self.spark.sql(f"DROP TABLE {name}")
-        storage.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")
+        if any(file.startswith("part-") for file in storage.child_names(self.spark, path)):
+            for marker in (f"{_BUCKETS_MARKER}{buckets}", storage.SUCCESS_MARKER):
+                storage.touch(self.spark, f"{path}/{marker}")
+        else:
+            # Empty buckets leave no file, and so nothing that holds the schema.
+            rows.limit(0).write.mode("append").parquet(path)
 
     def _read(self, version: int) -> DataFrame:
         path = self.path(version)

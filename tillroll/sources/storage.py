@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The writer option that says whether Spark leaves that marker.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""

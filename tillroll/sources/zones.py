@@ -21,7 +21,6 @@ from tillroll.sources.formats import FileFormat
 STALE_MARKER = "_STALE"
 REPLACED_FOLDER = "_replaced"
 _CONCURRENT_STEPS = 8
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 T = TypeVar("T")
 
@@ -169,7 +168,7 @@ class Zone:
     @contextmanager
     def _staging(self, writer: DataFrameWriter) -> Iterator[str]:
         with storage.temporary_folder(self.spark, self.parent) as staging:
-            writer.option(_MARK_SUCCESS, "false").save(f"{staging}/rows")
+            writer.option(storage.MARK_SUCCESS, "false").save(f"{staging}/rows")
             yield f"{staging}/rows"
 
     def _swap_in(self, staged: str, day: date) -> None:
