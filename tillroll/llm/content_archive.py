@@ -14,6 +14,9 @@ from tillroll.llm.steps import passing_steps, store_as
 from tillroll.operators.joins import join_on
 from tillroll.sources.storage import SUCCESS_MARKER, exists, touch
 
+# Payloads are written once and kept for long, so they are worth compressing hard.
+_PAYLOAD_LEVEL = 7
+
 
 @dataclass(frozen=True)
 class ContentArchive:
@@ -38,7 +41,7 @@ class ContentArchive:
             )
             store_as(records.select("head", "digest"), f"{self.folder}/heads")
             distinct = records.select("digest", "payload").distinct()
-            payloads = store_as(distinct, f"{self.folder}/payloads")
+            payloads = store_as(distinct, f"{self.folder}/payloads", _PAYLOAD_LEVEL)
         if not payloads.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
             raise ValueError("different payloads have the same digest")
         touch(self.spark, f"{self.folder}/{SUCCESS_MARKER}")

@@ -21,7 +21,6 @@ _STEP_SETTINGS = {
 
 _WRITER_OPTIONS = {
     "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
     # A row can hold megabytes, so pages are measured from their first row on.
     "parquet.page.size.row.check.min": "1",
@@ -34,11 +33,12 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return store_as(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def store_as(rows: DataFrame, table: str) -> DataFrame:
-    """Write rows as a new Parquet table, and read them from there."""
+def store_as(rows: DataFrame, table: str, level: int = 1) -> DataFrame:
+    """Write rows as a new Parquet table at a Zstandard level, and read them from there."""
     spark = rows.sparkSession
+    options = _WRITER_OPTIONS | {"parquet.compression.codec.zstd.level": str(level)}
     with _step_settings(spark):
-        rows.write.options(**_WRITER_OPTIONS).parquet(table)
+        rows.write.options(**options).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
