@@ -181,13 +181,13 @@ def _hub_requests(members: DataFrame, candidates: DataFrame, rule: Similarity) -
 
 
 def _candidate(*more: str) -> Column:
-    return F.struct("key", "size", "registers", "block", *more)
+    return F.struct("size", "registers", "block", *more)
 
 
 def _outsider_requests(
     members: DataFrame, roots: DataFrame, candidates: DataFrame, rule: Similarity, keep: Store
 ) -> DataFrame:
-    """Ask for all members that may be linked to a member of their bucket in another group."""
+    """Ask for two whole blocks if a member of one may be linked to another group in the other."""
     others = members.where((F.col("members") > 2) & (F.col("key") != F.col("hub.key")))
     others = others.select("bucket", "key", F.col("hub.key").alias("hub"))
     others = others.join(roots.toDF("key", "root"), "key", "left")
@@ -220,25 +220,26 @@ def _outsider_requests(
         .agg(F.collect_list(_candidate("root", "chunk")).alias("members"))
     )
     screen = partial(_screen_tiles, threshold=float(rule.threshold))
-    return tiles.select("members").mapInArrow(screen, "key long, low long, high long")
+    blocks = tiles.select("members").mapInArrow(screen, "low long, high long").distinct()
+    sides = blocks.withColumn("block", F.explode(F.array("low", "high")))
+    return join_on(sides, candidates.select("key", "block"), "block").drop("block")
 
 
 def _screen_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The pairs of blocks to confirm. Once a pair is chosen, its members need no more estimates."""
     for rows in batches:
         members = rows["members"].flatten()
         sketches = _sketches(members)
-        key, block, root, chunk = (
-            members.field(name).to_numpy() for name in ("key", "block", "root", "chunk")
-        )
-        requests = set()
+        root, chunk = (members.field(name).to_numpy() for name in ("root", "chunk"))
+        blocks, block = np.unique(members.field("block").to_numpy(), return_inverse=True)
+        chosen = np.empty(0, np.int64)
         for one, other in _pairs_across(rows["members"], root, chunk):
-            near = hyperminhash.may_reach(sketches[one], sketches[other], threshold)
-            one, other = one[near], other[near]
             low, high = np.minimum(block[one], block[other]), np.maximum(block[one], block[other])
-            for side in (one, other):
-                requests.update(zip(key[side].tolist(), low.tolist(), high.tolist()))
-        columns = np.array(list(requests), np.int64).reshape(-1, 3).T
-        yield batch_of(**dict(zip(("key", "low", "high"), columns)))
+            pair = low * len(blocks) + high
+            new = ~np.isin(pair, chosen)
+            near = hyperminhash.may_reach(sketches[one[new]], sketches[other[new]], threshold)
+            chosen = np.union1d(chosen, pair[new][near])
+        yield batch_of(low=blocks[chosen // len(blocks)], high=blocks[chosen % len(blocks)])
 
 
 def _pairs_across(
@@ -266,7 +267,7 @@ def _confirmed(requests: DataFrame, candidates: DataFrame, rule: Similarity) ->
     tiles = (
         join_on(requests.distinct(), candidates.select("key", "text"), "key")
         .groupBy("low", "high")
-        .agg(F.collect_list(F.struct("key", "text")).alias("texts"))
+        .agg(F.sort_array(F.collect_list(F.struct("key", "text"))).alias("texts"))
     )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
