@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 from tillroll.operators.enrichment import report_columns
 from tillroll.operators.explore import count_rows, limit_partitions, run_statements
 from tillroll.plans import daily, enrich, merges, profile, raw_dumps, refine, warehouse
+from tillroll.plans.restatement import restate_days
+from tillroll.plans.retention import UnconfirmedArchiveError, archive_old_days
 from tillroll.queries.catalog import all_queries
 from tillroll.settings import Settings
+from tillroll.sources.archive import MonthlyArchive
 from tillroll.sources.database import DatabaseTable
 from tillroll.sources.layout import Inputs, Outputs
 from tillroll.sources.zones import calendar
@@ -39,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tillroll {args.command}").getOrCreate()
     try:
         args.run(spark, args)
-    except (FileNotFoundError, refine.MissingLedgerError) as problem:
+    except (FileNotFoundError, refine.MissingLedgerError, UnconfirmedArchiveError) as problem:
         raise SystemExit(f"tillroll {args.command}: {problem}") from problem
 
 
@@ -94,6 +97,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         DatabaseTable(spark, **connection).append(report.drop("arrival_date"))
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the report table up to date with the lists' updates, and store what changed."""
+    changes = restate_days(spark, args.input, args.output, args.days, args.settings)
+    changes.groupBy("copies_change").count().show()
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the dumps that are past their retention into an archive by month of sale."""
+    landing = Inputs(spark, args.input, args.settings).landing
+    archive = MonthlyArchive(spark, args.archive.rstrip("/"), landing.format.schema)
+    archive_old_days(landing, archive, args.date, args.retention_days)
+
+
 def _update_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the product updates into the price list."""
     inputs = Inputs(spark, args.input, args.settings)
@@ -200,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "input", "output", dated=True).add_argument(
             "--resume", action="store_true", help="skip the dates that are finished"
         )
-    for run in (_price, _enrich, _rebuild_ledger, _quarantine):
+    for run in (_price, _enrich, _rebuild_ledger, _quarantine, _restate):
         command(run, "input", "output", dated=True)
     command(_rerun, "input", "output").add_argument(
         "--date", required=True, type=date.fromisoformat, help="the late dump's run date"
@@ -211,6 +227,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, "input", "output").add_argument("--max-files", type=int, default=4)
     command(_tables, "input", "output", "tables", dated=True)
 
+    archive = command(_archive, "input", "archive")
+    archive.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
+    archive.add_argument("--retention-days", type=int, default=14)
+
     command(_update_prices, "input", "output").add_argument(
         "--load-id", required=True, help="a name for this delivery of updates"
     )

@@ -12,6 +12,12 @@ def hold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holds.history(tables.sales, tables.opening_hold)
 
 
+def hold_history_with_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hold under the repair rules, and whether it was released, repaired or replaced."""
+    tables = Tables(spark, tables_dir)
+    return holds.history_with_repair(tables.sales, tables.opening_hold)
+
+
 def hold_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backlog's opening, added, released and closing rows per day."""
     tables = Tables(spark, tables_dir)

@@ -29,6 +29,45 @@ def history(sales: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
+def history_with_repair(sales: DataFrame, opening: DataFrame) -> DataFrame:
+    """One row per hold under the repair rules, as filled, with its start, end and ``outcome``.
+
+    A hold ends when its sale is sent again. It is ``released`` if a row came complete that day,
+    else ``repaired`` if one was complete after filling, else ``replaced``. The rest are ``open``.
+    """
+    spells = spells_with_repair(sales, opening)
+    holds = spells.where(~F.col("repaired"))
+
+    def passed(rows: DataFrame, day: str, as_sent: bool) -> DataFrame:
+        until = F.col(day).alias("held_until")
+        return rows.select("sale_id", until, F.lit(as_sent).alias("as_sent"))
+
+    endings = (
+        passed(valid_sales(sales), "arrival_date", True)
+        .unionByName(passed(spells.where("repaired"), "held_from", False))
+        .groupBy("sale_id", "held_until")
+        .agg(F.bool_or("as_sent").alias("as_sent"))
+    )
+    outcome = (
+        F.when(F.col("held_until").isNull(), "open")
+        .when(F.col("as_sent"), "released")
+        .when(~F.col("as_sent"), "repaired")
+        .otherwise("replaced")
+    )
+    endings = only_keys_of(endings, holds, "sale_id")
+    return lookup(holds, endings, ["sale_id", "held_until"], "left").select(
+        "sale_id",
+        "product_id",
+        "quantity_sold",
+        "vendor_id",
+        "hold_reason",
+        "held_from",
+        F.col("held_until").alias("ended_on"),
+        outcome.alias("outcome"),
+        _days_held().alias("days_held"),
+    )
+
+
 def daily_balance(sales: DataFrame, opening: DataFrame) -> DataFrame:
     """The backlog per arrival date: ``closing = opening + added - released``."""
     return _balance(hold_spells(sales, opening), sales)

@@ -20,10 +20,14 @@ from tillroll.sources.formats import FileFormat
 
 STALE_MARKER = "_STALE"
 REPLACED_FOLDER = "_replaced"
+RETIRED_FOLDER = "_retired"
 _CONCURRENT_STEPS = 8
 
 T = TypeVar("T")
 
+# Told about every folder that a range job has stored. Asking for that stores the days in order.
+Progress = Callable[["Zone", date], None]
+
 
 def calendar(first: date, last: date) -> list[date]:
     """Every date from the first to the last, both included."""
@@ -142,13 +146,24 @@ class Zone:
         with self._staging(self.format.writer(rows)) as staged:
             self._swap_in(staged, day)
 
-    def write(self, rows: DataFrame, days: Sequence[date]) -> None:
+    def write(
+        self, rows: DataFrame, days: Sequence[date], progress: Progress | None = None
+    ) -> None:
         """Replace these days' folders with the rows of that ``arrival_date``, in one pass.
 
         A listed day without rows gets an empty folder. Other days are left alone.
         """
         with self.staged(rows.where(F.col("arrival_date").isin(list(days)))) as publish:
-            run_concurrently(self.spark, (partial(publish, day) for day in days))
+            if progress:
+                for day in days:
+                    publish(day)
+                    progress(self, day)
+            else:
+                run_concurrently(self.spark, (partial(publish, day) for day in days))
+
+    def retire(self, day: date) -> None:
+        """Take a day's folder out of the zone. Its files are kept under ``<parent>/_retired``."""
+        storage.move(self.spark, self.folder(day), self._aside(RETIRED_FOLDER, day))
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Callable[[date], None]]:
@@ -173,8 +188,7 @@ class Zone:
 
     def _swap_in(self, staged: str, day: date) -> None:
         """The success marker comes last, since some stores move a folder file by file."""
-        folder = self.folder(day)
-        replaced = f"{self.parent}/{REPLACED_FOLDER}/{self.folder_name(day)}-{uuid.uuid4().hex}"
+        folder, replaced = self.folder(day), self._aside(REPLACED_FOLDER, day)
         if existed := self.has(day):
             storage.move(self.spark, folder, replaced)
         try:
@@ -184,3 +198,6 @@ class Zone:
                 storage.move(self.spark, replaced, folder)
             raise
         storage.touch(self.spark, f"{folder}/{storage.SUCCESS_MARKER}")
+
+    def _aside(self, under: str, day: date) -> str:
+        return f"{self.parent}/{under}/{self.folder_name(day)}-{uuid.uuid4().hex}"
