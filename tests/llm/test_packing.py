@@ -1,8 +1,11 @@
 """Pieces against the tokenizer itself, and packings against best-fit decreasing."""
 
 import random
+import subprocess
+import sys
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +75,17 @@ def test_document_lengths_pack_to_within_a_thousandth_of_the_bound():
     assert planned(lengths, 2048) <= 1.001 * sum(lengths) / 2048
 
 
+def test_a_hundred_sizes_are_planned_in_a_process_that_has_forked():
+    program = """
+import subprocess, sys
+from tillroll.llm.packing_plan import plan_packing
+subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+plan_packing(dict.fromkeys(range(700, 1700), 10), 2048)
+"""
+    root = Path(__file__).resolve().parents[2]
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, timeout=60)
+
+
 def test_configurations_beat_best_fit_where_it_is_weak():
     lengths = [510] * 600 + [270] * 600 + [260] * 600 + [230] * 1200
     assert best_fit_decreasing(lengths, 1000) == 1100

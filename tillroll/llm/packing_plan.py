@@ -81,11 +81,15 @@ def _linear_groups(counts: Mapping[int, int], groups: int) -> tuple[np.ndarray,
 def _best_configurations(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> list[tuple[np.ndarray, int]]:
-    """Cover the demands with fewest sequences, by simplex with generated columns; rounded down."""
+    """Cover the demands with fewest sequences, by simplex with generated columns; rounded down.
+
+    The basis is never factorised, only its inverse updated: OpenBLAS's threaded factorisation can
+    hang in a process that has forked, as one does to launch Spark.
+    """
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / basis.diagonal())
     # Equal demands would let the simplex method cycle, so they are set slightly apart.
     target = demands + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
@@ -99,8 +103,11 @@ def _best_configurations(
         pivot = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot)
         inverse[leaving] = pivot
+    # Solving again for the residual removes the rounding errors that the updates have gathered.
+    solution = inverse @ demands
+    solution += inverse @ (demands - basis @ solution)
     chosen, left = [], demands.copy()
-    for column, times in zip(basis.T, np.linalg.solve(basis, demands)):
+    for column, times in zip(basis.T, solution):
         times = min(int(times + _TOLERANCE), int((left[column > 0] // column[column > 0]).min()))
         if times > 0:
             chosen.append((column, times))
