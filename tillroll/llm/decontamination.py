@@ -6,48 +6,69 @@ dropped and inserted words instead of breaking off at them.
 
 Rarity is judged by the corpus frequencies of a seed's words, not by how often the seed itself
 occurs, since an item that has leaked thousands of times must still be found.
+
+Nor does it matter how many items share a seed. The items that do are its family. A passage is cut
+out once for a family and sent to its items, so documents and items are paired only inside a task.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import batch_of, flat_bytes, flat_list, owners, text_slices
+from tillroll.llm.arrays import (
+    batch_of,
+    bounds_of,
+    byte_slices,
+    flat_bytes,
+    flat_list,
+    owners,
+    runs,
+    text_slices,
+)
 from tillroll.llm.keyed import keyed, utf8
 from tillroll.llm.packets import bucket_of
 from tillroll.llm.steps import Store, passing_steps, store
 from tillroll.llm.words import Words, window_hashes, words_in
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _SEED_LENGTHS = (2, 3, 4, 6)
 
-# A seed in more items than this is their template, and only serves items with nothing rarer.
-_MAX_SHARING_ITEMS = 16
+# A larger family takes several rows of about this many items, and a passage meets all of them.
+_BLOCK_ITEMS = 256
+
+# Passages leave a task in batches of about this many words.
+_BATCH_WORDS = 2**18
 
 # The two tables that every task gets have a fixed size, whatever the corpus and the benchmark.
 # When they fill up they let more candidates through; the join and the alignment decide.
 _WORD_SLOTS = 2**20
 _SEED_SLOTS = 2**24
 
-_ALIGNED = "key long, item long, points long, perfect long, start long, end long"
+_COPY_COLUMNS = ("key", "item", "points", "perfect", "start", "end")
 
 
 @dataclass(frozen=True)
 class Alignment:
-    """The best local alignment: its points, and the words of the passage that it covers."""
+    """The best local alignment: its points, and the words of the passage that it covers.
+
+    Attributes:
+        row: The cells after the item's last word, from which a longer item can carry on.
+    """
 
     points: int
     start: int
     end: int
+    row: np.ndarray = field(compare=False, repr=False)
 
 
 def find_contamination(
@@ -63,6 +84,7 @@ def find_contamination(
     Words are compared without case and punctuation. An alignment earns 2 points for an equal word
     and loses 1 for any other. A copy needs one seed intact, and the lesser of ``threshold`` of the
     item's possible points and the points of ``enough_words`` words, so parts of long items count.
+    A part that several items share counts for each of them.
 
     Args:
         min_item_words: Shorter items, and null ones, prove nothing and are passed over.
@@ -82,11 +104,14 @@ def find_contamination(
         )
         items = keep(items.withColumn("item", F.monotonically_increasing_id()))
         odds = _word_odds(corpus.texts)
-        seeds = _seeds(items, odds, min_item_words, seed_odds, keep)
-        passages = keep(_passages(_hits(corpus.texts, seeds, keep), items))
-        aligned = corpus.texts.join(passages, "key").mapInArrow(_align_passages, _ALIGNED)
-        needed = F.least(F.col("perfect") * threshold, F.lit(MATCH * enough_words))
-        copies = join_on(aligned.where(F.col("points") >= needed), items.drop("text"), "item")
+        seeds = keep(_seeds(items, odds, min_item_words, seed_odds))
+        families = keep(_families(seeds))
+        passages = keep(_passages(_hits(corpus.texts, families, keep), corpus.texts))
+        aligned = lookup(passages, keep(_blocks(families, seeds, items)), "family").mapInArrow(
+            partial(_copies, threshold=threshold, enough_words=enough_words),
+            ", ".join(f"{name} long" for name in _COPY_COLUMNS),
+        )
+        copies = join_on(aligned, items.drop("text"), "item")
         score = F.col("points") / F.col("perfect")
         best = F.min(F.struct((-score).alias("loss"), "item_id", "start", "end")).alias("best")
         found = store(copies.groupBy("key").agg(best, F.count_distinct("item").alias("n_items")))
@@ -101,15 +126,21 @@ def find_contamination(
     )
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
+def smith_waterman(
+    item: np.ndarray, passage: np.ndarray, head: Alignment | None = None
+) -> Alignment:
     """Align two sequences, one item word at a time. Of equal alignments the first is taken.
 
     A cell holds its points above the place where its alignment starts, so one maximum keeps both.
+
+    Args:
+        head: The alignment with this passage of the words that come before ``item``.
     """
     unit = len(passage) + 1
     places = np.arange(unit)
     gaps = places * GAP * unit
-    row, best, end = places, 0, 0
+    head = head or Alignment(0, 0, 0, places)
+    row, best, end = head.row, head.points * unit + head.start, head.end
     for word in item:
         step = np.where(passage == word, MATCH * unit, MISMATCH * unit)
         cells = np.maximum(row + GAP * unit, places)
@@ -118,7 +149,41 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
         if row.max() // unit > best // unit:
             end = int((row // unit).argmax())
             best = int(row[end])
-    return Alignment(best // unit, best % unit, end)
+    return Alignment(best // unit, best % unit, end, row)
+
+
+def align_items(
+    words: np.ndarray, bounds: np.ndarray, needed: np.ndarray, passage: np.ndarray
+) -> dict[int, Alignment]:
+    """The alignments that earn the points needed, by item. The items lie in ``words`` in turn.
+
+    The result is that of aligning each item by itself. But words that the passage lacks are all
+    alike to it, so items that differ only in those are aligned once, and so is a common beginning.
+    """
+    vocabulary, passage = np.unique(passage, return_inverse=True)
+    place = np.searchsorted(vocabulary, words)
+    known = vocabulary.take(place, mode="clip") == words
+    codes, passage = np.where(known, place + 1, 0), passage + 1
+    items = {
+        n: tuple(np.trim_zeros(codes[bounds[n] : bounds[n + 1]]).tolist())
+        for n in np.flatnonzero(_most_points(known, bounds) >= needed).tolist()
+    }
+    if not items:
+        return {}
+    distinct = list(set(items.values()))
+    common = commonprefix(distinct)
+    head = smith_waterman(common, passage)
+    found = {item: smith_waterman(item[len(common) :], passage, head) for item in distinct}
+    return {n: found[item] for n, item in items.items() if found[item].points >= needed[n]}
+
+
+def _most_points(known: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What each item would earn if the passage had its known words in the best possible order."""
+    sums = bounds_of(np.where(known, MATCH, max(MISMATCH, GAP)))
+    # Each item lies lower than all before it, so the running minimum starts anew.
+    drop = owners(np.diff(bounds)) * MATCH * len(known)
+    lowest = np.minimum.accumulate(sums[:-1] - drop) + drop
+    return np.maximum.reduceat(sums[1:] - lowest, bounds[:-1])
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -151,9 +216,7 @@ def _word_odds(texts: DataFrame) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(odds)
 
 
-def _seeds(
-    items: DataFrame, odds: Broadcast, min_item_words: int, seed_odds: float, keep: Store
-) -> DataFrame:
+def _seeds(items: DataFrame, odds: Broadcast, min_item_words: int, seed_odds: float) -> DataFrame:
     """For each place in each item, the shortest rare n-gram that starts there."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,18 +239,41 @@ def _seeds(
                     size=size[at],
                 )
 
-    seeds = keep(items.mapInArrow(choose, "seed long, item long, before long, size long"))
-    sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
-    least = F.greatest(F.min("items").over(Window.partitionBy("item")), F.lit(_MAX_SHARING_ITEMS))
-    rare = join_on(seeds, sharing, "seed").withColumn("rare", F.col("items") <= least)
+    seeds = items.mapInArrow(choose, "seed long, item long, before long, size long")
     # A seed that repeats within an item is one row, with the first and the last of its places.
-    return keep(
-        rare.where("rare")
-        .groupBy("seed", "item", "size")
-        .agg(F.min("before").alias("earliest"), F.max("before").alias("latest"))
+    return seeds.groupBy("seed", "item", "size").agg(
+        F.min("before").alias("earliest"), F.max("before").alias("latest")
     )
 
 
+def _families(seeds: DataFrame) -> DataFrame:
+    """Each seed once, with a fingerprint of the set of its items and its outermost places."""
+    return seeds.groupBy("seed").agg(
+        F.bit_xor(F.xxhash64("item")).alias("family"),
+        F.count("*").alias("n_items"),
+        F.max("size").alias("size"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    )
+
+
+def _blocks(families: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """The items of each family, with the fingerprints of their words."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            words = plain_words(rows["text"])
+            packed = _packed(words.hashes(), words.bounds[:-1], words.bounds[1:])
+            yield batch_of(item=rows["item"], words=packed)
+
+    one_seed = families.groupBy("family", "n_items").agg(F.min("seed").alias("seed"))
+    members = join_on(seeds.select("seed", "item"), one_seed, "seed")
+    members = join_on(members, items.mapInArrow(fingerprint, "item long, words binary"), "item")
+    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("n_items") / _BLOCK_ITEMS))
+    blocks = members.groupBy("family", block.alias("block"))
+    return blocks.agg(F.collect_list(F.struct("item", "words")).alias("members")).drop("block")
+
+
 def _hits(texts: DataFrame, seeds: DataFrame, keep: Store) -> DataFrame:
     """Each place where a document holds a seed. A filter keeps most n-grams out of the join."""
     slot = F.pmod("seed", F.lit(_SEED_SLOTS))
@@ -215,37 +301,74 @@ def _probes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             yield batch_of(key=keys, at=at - words.bounds[row], seed=grams[at])
 
 
-def _passages(hits: DataFrame, items: DataFrame) -> DataFrame:
-    """For each document, the stretches in which an item could lie, with room for insertions."""
+def _passages(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stretches of documents in which a family's items could lie, with room for insertions."""
     at, size = F.col("at"), F.col("size")
-    stretches = hits.groupBy("key", "item", F.floor((at - F.col("earliest")) / size)).agg(
-        F.min(at - 2 * F.col("latest") - 4).alias("start"),
-        F.max(at + 2 * (size - F.col("earliest")) + 4).alias("end"),
+    # An equal word pays for so many inserted ones, so no alignment through a seed reaches further.
+    reach = 1 + MATCH // -GAP
+    stretches = hits.groupBy("key", "family", F.floor((at - F.col("earliest")) / size)).agg(
+        F.min(at - reach * F.col("latest") - 4).alias("start"),
+        F.max(at + reach * (size - F.col("earliest")) + 4).alias("end"),
+    )
+    stretch = F.struct("family", "start", "end")
+    listed = stretches.groupBy("key").agg(F.collect_list(stretch).alias("stretches"))
+    return texts.join(listed, "key").mapInArrow(
+        _cut_passages, "key long, family long, start long, words binary"
     )
-    passage = F.struct("item", "start", "end", "text")
-    with_text = join_on(stretches.select("key", "item", "start", "end"), items, "item")
-    return with_text.groupBy("key").agg(F.collect_list(passage).alias("passages"))
 
 
-def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        row, passages = flat_list(rows["passages"])
-        words, item_words = plain_words(rows["text"]), plain_words(passages.field("text"))
-        hashes = words.hashes()
+        row, stretches = flat_list(rows["stretches"])
+        words = plain_words(rows["text"])
+        hashes, first = words.hashes(), words.bounds[row]
         starts, ends = (
-            np.clip(passages.field(name).to_numpy(), 0, words.counts[row])
+            np.clip(stretches.field(name).to_numpy(), 0, words.counts[row])
             for name in ("start", "end")
         )
-        items = np.split(item_words.hashes(), item_words.bounds[1:-1])
-        found = [
-            smith_waterman(item, hashes[first + start : first + end])
-            for item, first, start, end in zip(items, words.bounds[row], starts, ends)
-        ]
-        yield batch_of(
-            key=rows["key"].take(row),
-            item=passages.field("item"),
-            points=[alignment.points for alignment in found],
-            perfect=MATCH * item_words.counts,
-            start=starts + [alignment.start for alignment in found],
-            end=starts + [alignment.end for alignment in found],
-        )
+        for at, count in zip(*runs(bounds_of(ends - starts)[:-1] // _BATCH_WORDS)):
+            part = slice(at, at + count)
+            yield batch_of(
+                key=rows["key"].take(row[part]),
+                family=stretches.field("family")[part],
+                start=starts[part],
+                words=_packed(hashes, first[part] + starts[part], first[part] + ends[part]),
+            )
+
+
+def _copies(
+    batches: Iterator[pa.RecordBatch], threshold: float, enough_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Align each passage with a block of items, and pass on the alignments that make a copy."""
+    for rows in batches:
+        row, members = flat_list(rows["members"])
+        passages, edges = _unpacked(rows["words"])
+        words, bounds = _unpacked(members.field("words"))
+        items, perfect = members.field("item").to_numpy(), MATCH * np.diff(bounds)
+        needed = np.minimum(perfect * threshold, MATCH * enough_words)
+        keys, starts, copies = rows["key"].to_numpy(), rows["start"].to_numpy(), []
+        for first, count in zip(*runs(row)):
+            at, last = row[first], first + count
+            alignments = align_items(
+                words[bounds[first] : bounds[last]],
+                bounds[first : last + 1] - bounds[first],
+                needed[first:last],
+                passages[edges[at] : edges[at + 1]],
+            )
+            for n, found in alignments.items():
+                span = starts[at] + found.start, starts[at] + found.end
+                copies.append((keys[at], items[first + n], found.points, perfect[first + n], *span))
+        if copies:
+            yield batch_of(**dict(zip(_COPY_COLUMNS, np.array(copies, np.int64).T)))
+
+
+def _packed(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Slices of word fingerprints as binary values."""
+    return byte_slices(hashes.view(np.uint8), starts * hashes.itemsize, ends * hashes.itemsize)
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word fingerprints of binary values in one array, and the values' bounds in it."""
+    data, bounds = flat_bytes(packed)
+    hashes = data.view(np.uint64)
+    return hashes, bounds // hashes.itemsize
