@@ -11,6 +11,7 @@ Nor does it matter how many items share a seed. The items that do are its family
 out once for a family and sent to its items, so documents and items are paired only inside a task.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -30,6 +31,7 @@ from tillroll.llm.arrays import (
     flat_bytes,
     flat_list,
     owners,
+    ranges,
     runs,
     text_slices,
 )
@@ -54,6 +56,27 @@ _BATCH_WORDS = 2**18
 _WORD_SLOTS = 2**20
 _SEED_SLOTS = 2**24
 
+# Scripts that put no spaces between words, and their punctuation, as half-open code point ranges.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai Le, New Tai Lue, Buginese, Tai Tham
+    (0x1B00, 0x1B80),  # Balinese
+    (0x3000, 0x3130),  # CJK punctuation, kana, Bopomofo
+    (0x3190, 0xA4D0),  # Han, Yi
+    (0xA980, 0xAA00),  # Javanese, more Myanmar
+    (0xAA60, 0xAAE0),  # more Myanmar, Tai Viet
+    (0xF900, 0xFB00),  # compatibility Han
+    (0xFE10, 0xFE20),  # vertical punctuation
+    (0xFE30, 0xFE70),  # compatibility and small punctuation
+    (0xFF01, 0xFF10),  # full-width punctuation, around the digits and letters
+    (0xFF1A, 0xFF21),
+    (0xFF3B, 0xFF41),
+    (0xFF5B, 0xFFA0),  # the rest of it, half-width kana
+    (0x1AFF0, 0x1B300),  # historic kana, Nushu
+    (0x20000, 0x40000),  # rare Han
+)
+
 _COPY_COLUMNS = ("key", "item", "points", "perfect", "start", "end")
 
 
@@ -84,7 +107,8 @@ def find_contamination(
     Words are compared without case and punctuation. An alignment earns 2 points for an equal word
     and loses 1 for any other. A copy needs one seed intact, and the lesser of ``threshold`` of the
     item's possible points and the points of ``enough_words`` words, so parts of long items count.
-    A part that several items share counts for each of them.
+    A part that several items share counts for each of them. In scripts without spaces, such as
+    Chinese, Japanese and Thai, each character is a word, in the arguments and in the results.
 
     Args:
         min_item_words: Shorter items, and null ones, prove nothing and are passed over.
@@ -187,7 +211,10 @@ def _most_points(known: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Words in lower case, with ASCII, Latin-1 and general punctuation taken for spaces."""
+    """Words in lower case, with ASCII, Latin-1 and general punctuation taken for spaces.
+
+    In scripts without spaces each character is a word, together with its combining marks.
+    """
     data, bounds = flat_bytes(pc.utf8_lower(texts.cast(pa.string())))
     table = np.arange(256, dtype=np.uint8)
     table[:128] = [ord(c) if c.isalnum() else ord(" ") for c in map(chr, range(128))]
@@ -196,7 +223,31 @@ def plain_words(texts: pa.Array) -> Words:
     general = np.flatnonzero(data == 0xE2)
     general = general[data[general + 1] == 0x80]
     data[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = ord(" ")
-    return words_in(data, bounds)
+    return words_in(*_spaced_out(data, bounds))
+
+
+def _spaced_out(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 texts with spaces around the characters of unspaced scripts, and for their signs."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, *rest = (data.take(at + n, mode="clip").astype(np.int32) & 0x3F for n in range(4))
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    code = (lead & 0x0F) << 12 | rest[0] << 6 | rest[1]
+    code = np.where(size == 4, code << 6 | rest[2], code)
+    unspaced = np.searchsorted(np.ravel(_UNSPACED), code, "right") % 2 == 1
+    if not unspaced.any():
+        return data, bounds
+    at, size, code = at[unspaced], size[unspaced], code[unspaced]
+    distinct = np.flatnonzero(np.bincount(code))
+    kinds = np.zeros(distinct[-1] + 1, "U1")
+    kinds[distinct] = [unicodedata.category(chr(each))[0] for each in distinct]
+    mark, sign = (kinds == "M")[code], np.isin(kinds, list("PSZ"))[code]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at + size] = True
+    cut[at] = ~mark
+    cuts = np.flatnonzero(cut)
+    data = data.copy()
+    data[ranges(at[sign], size[sign])] = ord(" ")
+    return np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds)
 
 
 def _word_odds(texts: DataFrame) -> Broadcast:
