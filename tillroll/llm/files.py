@@ -34,6 +34,13 @@ def opened(uri: str, compression: str | None = None) -> pa.NativeFile:
     return file_system.open_input_stream(path, compression=compression)
 
 
+def read_range(uri: str, offset: int, size: int) -> bytes:
+    """Some bytes from the middle of a file; fewer if it ends before them."""
+    file_system, path = _locate(uri)
+    with file_system.open_input_file(path) as file:
+        return file.read_at(size, offset)
+
+
 def mapped(uri: str) -> pa.Buffer:
     """A file's bytes: memory-mapped on a mounted file system, and read from any other."""
     file_system, path = _locate(uri)

@@ -5,6 +5,7 @@ Every query is a function of ``(spark, tables_dir)``; the folder holds ``<table>
 
 from importlib import resources
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +18,20 @@ from tillroll.llm.language_model import score_documents, train_ngram_model
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.neighbours import build_index, nearest_neighbours
 from tillroll.llm.packing import assign_sequences
+from tillroll.llm.prefix_trie import build_prefix_trie, ending_digests
 from tillroll.llm.sharding import assign_shards
+from tillroll.llm.steps import passing_steps, store
 from tillroll.llm.substrings import remove_repeated_windows
 from tillroll.llm.suffix_dedup import remove_repeated_bytes
+from tillroll.llm.token_archive import TokenArchive
 from tillroll.llm.tokens import token_pieces, tokenizer_path
+from tillroll.llm.whitening import commonest_length, covariance, fit_whitening, whiten
 from tillroll.sources.storage import temporary_folder
 from tillroll.sources.tables import Tables
 
 SEQUENCE_LENGTH = 2048
 TOKENIZER = "word_bpe_49k.json"
+LOSSLESS_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -140,6 +146,74 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of those that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    return trie.nodes.join(ending_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as it comes back from range-coded token files, with its ids' checksum."""
+    docs = read_table(spark, tables_dir, "documents")
+    with temporary_folder(spark) as folder:
+        archive = TokenArchive(spark, f"{folder}/tokens")
+        archive.write(docs, tokenizer_path(LOSSLESS_TOKENIZER), end_id=0)
+        return store(archive.read().withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's first four whitened coordinates, and how white they have come out.
+
+    Entries are taken in whole steps of 1/256, and vectors that are then equal count once in the
+    fit. ``deviation`` is the exact squared distance from the mean, times ``n`` squared; it is null
+    where that exceeds 64 bits. Unusable vectors and directions without variance have no rows.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    finite = F.forall(entries, lambda entry: F.abs(entry) < float("inf"))
+    steps = F.transform(entries, lambda entry: F.floor(256 * entry)).alias("x")
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", steps)
+    with passing_steps(spark) as keep:
+        vectors = keep(vectors)
+        dimensions = commonest_length(vectors, "x")
+        vectors = vectors.where(F.size("x") == dimensions)
+        fitted = keep(vectors.select("x").distinct())
+        model = fit_whitening(fitted, "x", dimensions)
+        count = min(4, len(model.components))
+        measured = covariance(whiten(fitted, model, count, "x"), "whitened", count)
+        error = np.abs(measured - np.eye(count)).max(initial=0)
+        deviation = _exact_deviation(fitted, model.count).alias("deviation")
+        whitened = store(whiten(vectors, model, count, "x").select("vec_id", deviation, "whitened"))
+    explained = F.lit(model.explained[:count].tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(float(error)).alias("identity_error"),
+    )
+
+
+def _exact_deviation(fitted: DataFrame, count: int) -> Column:
+    """The sum of ``(n * x - S) ** 2`` in whole numbers, where ``S`` sums the fitted vectors."""
+    by_position = fitted.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_position.collect())]).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(count)), s))
+    return F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is held out. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -83,17 +83,22 @@ class Encoder:
         self._tokenizer = None
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each text as a whole."""
+    @property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, set to leave texts at their length."""
         if self._tokenizer is None:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+        return self._tokenizer
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode each text as a whole."""
         texts = texts.cast(pa.string()).to_pylist()
         encodings = (
-            self._tokenizer.encode_batch_fast(texts[start : start + 500], add_special_tokens=False)
+            self.tokenizer.encode_batch_fast(texts[start : start + 500], add_special_tokens=False)
             for start in range(0, len(texts), 500)
         )
         ids = [encoding.ids for encoding in chain.from_iterable(encodings)]
