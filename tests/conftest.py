@@ -50,6 +50,15 @@ def configured(spark):
     return apply
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch):
+    """The tables that a job stores on its way, whose plans its result no longer shows."""
+    steps, frame = [], type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: steps.append(rows) or write(rows)))
+    return steps
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

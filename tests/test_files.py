@@ -18,7 +18,6 @@ from tillroll.settings import HoldReasons, Settings
 from tillroll.sources import storage
 from tillroll.sources.formats import DelimitedFormat, ParquetFormat
 from tillroll.sources.layout import Inputs
-from tillroll.sources.records import stored_records
 from tillroll.sources.snapshots import SnapshotTable
 from tillroll.sources.zones import REPLACED_FOLDER, Zone
 
@@ -144,7 +143,7 @@ def test_stored_records_are_the_bytes_of_bounded_files(spark, tmp_path):
     zone = Zone(spark, str(tmp_path), "Zone", stored)
     rows = [(text, number, march(1)) for number, text in enumerate(texts)]
     zone.write(table(spark, "name string, n int, arrival_date date", rows).coalesce(1), [march(1)])
-    records = [line for line, _ in bag(stored_records(zone, [march(1)])).elements()]
+    records = [line for line, _ in bag(zone.stored_records([march(1)])).elements()]
     records.sort(key=lambda record: record[-1])
     files = [path.read_bytes() for path in sorted(Path(zone.folder(march(1))).glob("part-*"))]
     pairs = (["Name|N", *records[first : first + 2], ""] for first in range(0, len(texts), 2))

@@ -19,15 +19,6 @@ STATED = [
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
-@pytest.fixture
-def stored_steps(spark, monkeypatch):
-    """The tables that a query stores on its way, whose plans its result no longer shows."""
-    steps, frame = [], type(spark.range(0))
-    write = frame.write.fget
-    monkeypatch.setattr(frame, "write", property(lambda rows: steps.append(rows) or write(rows)))
-    return steps
-
-
 def unwanted_operators(frames, capsys) -> list[str]:
     for frame in frames:
         frame.explain()

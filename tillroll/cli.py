@@ -11,14 +11,21 @@ from pyspark.sql import SparkSession
 
 from tillroll.operators.enrichment import report_columns
 from tillroll.operators.explore import count_rows, limit_partitions, run_statements
-from tillroll.plans import daily, enrich, merges, profile, raw_dumps, refine, warehouse
+from tillroll.plans import daily, enrich, intake, lists, merges, profile, raw_dumps, refine
+from tillroll.plans.compaction import compact_landing
+from tillroll.plans.exports import load_export
 from tillroll.plans.restatement import restate_days
 from tillroll.plans.retention import UnconfirmedArchiveError, archive_old_days
+from tillroll.plans.run import Run
+from tillroll.plans.star import load_star
+from tillroll.plans.warehouse import export_tables, named_zones
 from tillroll.queries.catalog import all_queries
 from tillroll.settings import Settings
 from tillroll.sources.archive import MonthlyArchive
 from tillroll.sources.database import DatabaseTable
-from tillroll.sources.layout import Inputs, Outputs
+from tillroll.sources.deliveries import UnaccountedError
+from tillroll.sources.feeds import DamagedListError
+from tillroll.sources.layout import LIST_NAMES, VENDOR_LIST, Inputs, Outputs
 from tillroll.sources.zones import calendar
 from tillroll.streaming.base import AVAILABLE_NOW, finish
 from tillroll.streaming.holds import CorrectionMatcher, LiveLedger, OverdueAlerter
@@ -29,6 +36,15 @@ from tillroll.streaming.vendors import VendorListKeeper
 
 STREAMS = ("route", "report", "ledger", "corrections", "overdue", "resends", "totals", "vendors")
 
+# What ends a command with a plain message instead of a traceback.
+_REFUSALS = (
+    FileNotFoundError,
+    refine.MissingLedgerError,
+    UnconfirmedArchiveError,
+    UnaccountedError,
+    DamagedListError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -42,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tillroll {args.command}").getOrCreate()
     try:
         args.run(spark, args)
-    except (FileNotFoundError, refine.MissingLedgerError, UnconfirmedArchiveError) as problem:
+    except _REFUSALS as problem:
         raise SystemExit(f"tillroll {args.command}: {problem}") from problem
 
 
@@ -53,6 +69,39 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the folders whose dumps or lists have changed, and say which and why."""
+    if args.dry_run:
+        run = Run(spark, args.input, args.output, args.settings)
+        for (zone, day), reason in daily.due_folders(run, args.first, args.last).reasons.items():
+            print(f"{day} {zone}: {reason}")
+    else:
+        report = daily.refresh(spark, args.input, args.output, args.first, args.last, args.settings)
+        report.where("rewritten").drop("rewritten").show(4 * len(args.days), truncate=False)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split dumps into valid, held and rejected records, and account for all their lines."""
+    for account in intake.screen_dumps(spark, args.input, args.output, args.days, args.settings):
+        print(account.day, *(f"{name}={count}" for name, count in account.figures().items()))
+
+
+def _accept_lists(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the delivered lists, and store those that pass as the lists in use."""
+    for outcome in lists.accept_lists(spark, args.input, args.output, args.settings):
+        print(f"{outcome.name} {outcome.status}: {outcome.reason or outcome.tally}")
+
+
+def _load_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a CSV export, whose records may span lines, as a table with their line numbers."""
+    print(load_export(spark, args.path, args.table, args.max_record_lines).tally)
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a range of the valid zone, with the lists and their updates, into the reporting star."""
+    print("loaded:", *load_star(spark, args.input, args.output, args.days, args.settings))
+
+
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split dumps into valid and held sales, and update the hold ledger."""
     if len(args.days) == 1 and not args.resume:
@@ -119,9 +168,7 @@ def _update_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query landing, valid, hold, priced, usd, products, vendors and rates in SQL."""
-    zones = warehouse.named_zones(
-        spark, args.input, args.output, args.first, args.last, args.settings
-    )
+    zones = named_zones(spark, args.input, args.output, args.first, args.last, args.settings)
     run_statements(spark, zones, [*args.named, ("result", args.statement)]).show(truncate=40)
 
 
@@ -134,12 +181,13 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the landing zone to another root with only a few files per day."""
-    raw_dumps.compact_landing(spark, args.input, args.output, args.max_files, args.settings)
+    compact_landing(spark, args.input, args.output, args.max_files, args.settings)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the counts, the inferred schema and a preview of a folder of CSV files."""
-    found = profile.profile_csv(spark, args.folder, args.group_by, multiLine=not args.split)
+    options = {"multiLine": False} if args.split else {}
+    found = profile.profile_csv(spark, args.folder, args.group_by, **options)
     found.counts.orderBy(found.counts["row_count"].desc()).show()
     found.preview.printSchema()
     found.preview.show()
@@ -147,7 +195,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the feeds into Parquet tables for the queries."""
-    tables = warehouse.export_tables(
+    tables = export_tables(
         spark, args.input, args.output, args.tables, args.first, args.last, args.settings
     )
     count_rows(tables.sales).show()
@@ -169,19 +217,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the landing zone, or the vendor updates, with a streaming job."""
-    inputs, reasons = Inputs(spark, args.input, args.settings), args.settings.hold_reasons
+    run = Run(spark, args.input, args.output, args.settings)
+    inputs, reasons = run.inputs, args.settings.hold_reasons
     trigger = {"processingTime": args.every} if args.every else AVAILABLE_NOW
     folder = f"{args.output}/Streams/{args.name}"
-    source, lists = inputs.landing, ()
+    source, joined = inputs.landing, ()
     match args.name:
         case "route":
             job, source = DumpRouter(spark, folder, args.settings), inputs.raw_landing
         case "report":
             job = UsdReporter(spark, folder)
-            lists = (inputs.products.read(), inputs.vendors.read(), inputs.rates.read())
+            joined = run.lists(*LIST_NAMES)
         case "ledger":
             first = min(inputs.landing.days(), default=date.max)
-            opening = refine.previous_ledger(Outputs(spark, args.output, args.settings), first)
+            opening = refine.previous_ledger(run.outputs, first)
             job = LiveLedger(spark, folder, opening, reasons)
         case "corrections":
             job = CorrectionMatcher(spark, folder, reasons=reasons)
@@ -190,11 +239,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "resends":
             job = ResendFilter(spark, folder)
         case "vendors":
-            job = VendorListKeeper(spark, folder, inputs.vendors.read())
+            job = VendorListKeeper(spark, folder, *run.lists(VENDOR_LIST))
             source = inputs.vendor_updates
         case _:
             job = VendorTotals(spark, folder)
-    finish(*job.start(source.stream(), *lists, trigger=trigger))
+    finish(*job.start(source.stream(), *joined, trigger=trigger))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -214,10 +263,14 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (_daily, _refine):
         command(run, "input", "output", dated=True).add_argument(
-            "--resume", action="store_true", help="skip the dates that are finished"
+            "--resume", action="store_true", help="skip the folders that are finished and current"
         )
-    for run in (_price, _enrich, _rebuild_ledger, _quarantine, _restate):
+    for run in (_price, _enrich, _rebuild_ledger, _quarantine, _restate, _screen, _star):
         command(run, "input", "output", dated=True)
+    command(_refresh, "input", "output", dated=True).add_argument(
+        "--dry-run", action="store_true", help="only list the folders that are due"
+    )
+    command(_accept_lists, "input", "output")
     command(_rerun, "input", "output").add_argument(
         "--date", required=True, type=date.fromisoformat, help="the late dump's run date"
     )
@@ -250,9 +303,13 @@ def _parser() -> argparse.ArgumentParser:
     profiler.add_argument("folder")
     profiler.add_argument("--group-by", required=True, help="the column to count rows by")
     profiler.add_argument(
-        "--split", action="store_true", help="share large files among tasks; one record per line"
+        "--split", action="store_true", help="trust that every line is a record, and save a pass"
     )
 
+    loader = command(_load_export, "table")
+    loader.add_argument("path", help="the file, or a folder of files with the same columns")
+    loader.add_argument("--max-record-lines", type=int, default=100_000)
+
     query = command(_query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("dates", nargs="*", type=date.fromisoformat, help="its dates, in order")

@@ -17,10 +17,10 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
-# What this library's own writer adds to those, so that a file it wrote reads back unchanged.
+# What writers of exact values add to those, this library's own among them.
 _WRITTEN_SPELLINGS = {
     "double": r"-?[0-9]\.[0-9]+E-?[0-9]+|-?Infinity|NaN",
-    "timestamp_ntz": _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3,6}(Z|[+-][0-9]{2}:[0-9]{2})",
+    "timestamp_ntz": _DATE + r"[T ]([0-9]{2}:){2}[0-9]{2}\.[0-9]{1,6}(Z|[+-][0-9]{2}:[0-9]{2})?",
 }
 
 _FIELD = r"""(?x)
@@ -51,8 +51,3 @@ def is_spelled(text: Column, data_type: DataType, or_as_written: bool = False) -
     if or_as_written and name in _WRITTEN_SPELLINGS:
         spellings = f"{spellings}|{_WRITTEN_SPELLINGS[name]}"
     return text.rlike(rf"\A(?:{spellings})\z")
-
-
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, not counting those behind a backslash."""
-    return F.regexp_count(F.regexp_replace(line, r'\\[\\"]', ""), F.lit('"')) % 2 == 1

@@ -1,9 +1,11 @@
 """Quick looks at a table: previews, counts and SQL over named tables."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named_column(name: str) -> Column:
@@ -11,6 +13,14 @@ def named_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A job's own figures as a table. Unlike ``createDataFrame``, this needs no Python worker."""
+    names = StructType.fromDDL(ddl).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(text), f"array<struct<{ddl}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def preview(rows: DataFrame, size: int = 20) -> DataFrame:
     """Any few rows, without reading the whole table."""
     return rows.limit(size)
@@ -29,8 +39,8 @@ def count_by(rows: DataFrame, column: str) -> DataFrame:
 def limit_partitions(rows: DataFrame, partitions: int = 4) -> DataFrame:
     """The same rows in at most so many partitions, without a shuffle.
 
-    This also limits the work before it to that many tasks, so it suits small results only. To
-    get few files out of a large zone, use ``plans.raw_dumps.compact_landing``.
+    This also limits the work before it to that many tasks, so it suits small results and plain
+    copies, such as those of ``plans.compaction``.
     """
     return rows.coalesce(partitions)
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 from tillroll.functions.fields import strict_value
 from tillroll.operators.explore import count_by, named_column, preview
+from tillroll.plans.exports import read_export
 
 # The types that can be inferred, most specific first. Each has one bit in a mask of fitting types.
 _TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
@@ -38,12 +39,14 @@ class CsvProfile:
 def read_csv_text(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
     """Read RFC 4180 files as text columns named by the header; an empty field is null.
 
-    Quoted fields may hold line breaks, so each file is read by one task. Pass ``multiLine=False``
-    to let Spark split very large files.
+    Quoted fields may hold line breaks, and large files are still read in parallel parts. Any
+    ``options`` go to Spark's CSV reader instead; ``multiLine=False`` alone spares the survey of the
+    files, for those that are known to have one record per line.
     """
-    return spark.read.options(**{"header": True, "escape": '"', "multiLine": True, **options}).csv(
-        folder
-    )
+    if not options:
+        return read_export(spark, folder)
+    options = {"header": True, "escape": '"', "multiLine": True, **options}
+    return spark.read.options(**options).csv(folder)
 
 
 def infer_types(text: DataFrame) -> DataFrame:

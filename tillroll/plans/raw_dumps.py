@@ -1,4 +1,4 @@
-"""Jobs on the landing zone's raw lines: strict parsing, quarantine and compaction."""
+"""Jobs on the landing zone's raw lines: strict parsing and quarantine."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,7 +12,6 @@ from tillroll.schemas import schema_from_text
 from tillroll.settings import Settings
 from tillroll.sources.formats import ParquetFormat
 from tillroll.sources.layout import Inputs
-from tillroll.sources.records import lines_by_record
 from tillroll.sources.zones import Zone
 
 
@@ -43,31 +42,3 @@ def quarantine_lines(
     finally:
         checked.unpersist()
     return sound.read(run_dates), faulty.read(run_dates).select("line", "arrival_date", "fault")
-
-
-def compact_landing(
-    spark: SparkSession,
-    source_root: str,
-    target_root: str,
-    max_files: int = 4,
-    settings: Settings = Settings(),
-) -> DataFrame:
-    """Copy the landing zone with at most so many files per day; return it with ``file_name``.
-
-    Lines are copied unparsed, so even damaged ones stay as they are, and the lines of a record
-    stay together. Records are dealt evenly over the files, also those of a single large source.
-    """
-    if max_files < 1:
-        raise ValueError("max_files must be at least 1")
-    if source_root.rstrip("/") == target_root.rstrip("/"):
-        raise ValueError("the compacted zone needs a root of its own")
-    source, target = (Inputs(spark, root, settings) for root in (source_root, target_root))
-    days = source.landing.days()
-    slot = F.pmod(F.xxhash64("file", "record"), F.lit(max_files))
-    # Files with different line ends meet here, so all records get the same one.
-    trimmed = F.regexp_replace("line", r"\r\z", "")
-    line = F.when(F.col("ends_record"), trimmed).otherwise(F.col("line"))
-    lines = lines_by_record(source.landing, days).withColumns({"slot": slot, "line": line})
-    in_files = lines.repartition("arrival_date", "slot")
-    target.raw_landing.write(in_files.sortWithinPartitions("arrival_date", "file", "place"), days)
-    return target.landing.read(days, F.col("_metadata.file_name").alias("file_name"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.archive import MonthlyArchive
+from tillroll.sources.storage import temporary_folder
 from tillroll.sources.zones import Zone
 
 
@@ -18,7 +19,8 @@ def archive_old_days(
 ) -> list[date]:
     """Archive the folders dated more than so many days before a run date, and return their dates.
 
-    A folder leaves the zone only after the archive has been read back and has the same rows. Run
+    A folder leaves the zone only after the archive has been read back and has the same rows, and
+    those and the damaged lines, which are archived too, account for every line of its files. Run
     it again after any stop: what is archived already is not written twice. A folder that was
     delivered anew after its date was archived stays, and is reported once the others have left.
     """
@@ -27,10 +29,18 @@ def archive_old_days(
     expired = zone.days(last=run_date - timedelta(days=retention_days + 1))
     if not expired:
         return []
-    rows = zone.read(expired)
-    archive.add(zone.read(sorted(set(expired).difference(archive.days()))), expired)
-    archived = archive.read().where(F.col("arrival_date").isin(expired)).select(*rows.columns)
-    differing = _differing_days(rows, archived)
+    with temporary_folder(zone.spark) as scratch:
+        delivery = zone.receive(expired, scratch)
+        tallies = {day: delivery.tally(zone.folder_name(day)) for day in expired}
+        differing = {day for day in expired if not tallies[day].reconciles}
+        damaged = {day for day in expired if tallies[day].rejected} - differing
+        archive.rejected.write(delivery.rejected, sorted(damaged.difference(archive.days())))
+        archive.add(delivery.rows, [day for day in expired if day not in differing])
+        archived = archive.read().where(F.col("arrival_date").isin(expired))
+        differing |= _differing_days(delivery.rows, archived.select(delivery.rows.columns))
+        if damaged:
+            kept = archive.rejected.read(sorted(damaged.intersection(archive.rejected.days())))
+            differing |= _differing_days(delivery.rejected, kept)
     for day in expired:
         if day not in differing:
             zone.retire(day)

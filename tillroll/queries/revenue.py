@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.enrichment import detailed_report
 from tillroll.plans import merges
+from tillroll.plans.star import SalesStar
 from tillroll.queries import SECOND_LOAD
 from tillroll.reports import revenue
 from tillroll.sources.storage import scratch_folder
@@ -63,6 +64,17 @@ def upsert_current_sales(
     return current
 
 
+def load_sales_star(
+    spark: SparkSession, tables_dir: str, second_load: date = SECOND_LOAD
+) -> DataFrame:
+    """Load a star twice, first with the lists and then with their updates, and read it back."""
+    tables, star = Tables(spark, tables_dir), SalesStar(spark, scratch_folder(spark, "star"))
+    earlier, later = _two_loads(tables.sales, second_load).items()
+    star.load(*earlier, tables.products, tables.vendors)
+    star.load(*later, tables.product_updates, tables.vendor_updates)
+    return star.described_facts()
+
+
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detailed_report(*Tables(spark, tables_dir).sales_and_lists)
 

@@ -56,6 +56,9 @@ REPORT = (
     "Vendor_Name string, Amount_USD double"
 )
 
+# The columns of the damaged lines that are set aside from a dump or a list.
+REJECTED = "File_Name string, Line_No bigint, Raw_Line string"
+
 
 def column_names(ddl: str) -> list[str]:
     """The DataFrame column names of one of the column lists above."""

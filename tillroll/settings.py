@@ -28,7 +28,13 @@ class Settings:
         utc_offset: The offset appended to timestamps in text zones, such as ``+05:30``.
         zone_format: ``text`` for pipe-delimited output zones, or ``parquet``.
         verbatim_inputs: Let quoted input fields hold line breaks, and read ``""`` as empty text
-            rather than null. Turn it off to let several tasks share one very large input file.
+            rather than null. Without it every line is a record of its own.
+        max_record_lines: A quote that stays open for more lines than this is taken for damage.
+        max_damaged_share: The share of a list's records that may be damaged before it is refused.
+        use_accepted_lists: Join the lists that ``plans.lists.accept_lists`` has stored, rather than
+            the delivered files.
+        checksum_inputs: Also read the inputs to tell whether they have changed, for senders that
+            keep a file's name, size and modification time.
         file_records: The most records in one file of a text zone.
         allow_missing_dumps: Treat a run date without a dump folder as a day without sales.
         days_per_pass: How many run dates a range job computes together.
@@ -40,6 +46,10 @@ class Settings:
     utc_offset: str = "Z"
     zone_format: str = "text"
     verbatim_inputs: bool = True
+    max_record_lines: int = 1000
+    max_damaged_share: float = 0.05
+    use_accepted_lists: bool = False
+    checksum_inputs: bool = False
     file_records: int = 1_000_000
     allow_missing_dumps: bool = False
     days_per_pass: int = 62
@@ -52,8 +62,10 @@ class Settings:
             raise ValueError(f"utc_offset must be 'Z' or like '+05:30', not {self.utc_offset!r}")
         if self.zone_format not in ("text", "parquet"):
             raise ValueError(f"zone_format must be 'text' or 'parquet', not {self.zone_format!r}")
-        if min(self.days_per_pass, self.file_records) < 1:
-            raise ValueError("days_per_pass and file_records must be at least 1")
+        if min(self.days_per_pass, self.file_records, self.max_record_lines) < 1:
+            raise ValueError("days_per_pass, file_records and max_record_lines must be at least 1")
+        if not 0 <= self.max_damaged_share <= 1:
+            raise ValueError("max_damaged_share must lie between 0 and 1")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":

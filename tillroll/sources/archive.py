@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillroll.schemas import REJECTED
 from tillroll.sources import storage
-from tillroll.sources.zones import REPLACED_FOLDER
+from tillroll.sources.formats import ParquetFormat
+from tillroll.sources.zones import REPLACED_FOLDER, Zone
 
 UNKNOWN_MONTH = "unknown"
 _MONTH, _DAY = "sale_month=", "arrival_date="
@@ -29,6 +31,12 @@ class MonthlyArchive:
     folder: str
     schema: StructType
 
+    @property
+    def rejected(self) -> Zone:
+        """The damaged lines of the archived dates that had any. They have no month of sale."""
+        stored = ParquetFormat(StructType.fromDDL(REJECTED))
+        return Zone(self.spark, f"{self.folder}/_rejected", "RejectedLines", stored)
+
     def days(self) -> list[date]:
         """The run dates that are archived completely."""
         names = storage.child_names(self.spark, f"{self.folder}/{_MARKERS}")

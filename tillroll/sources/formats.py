@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tillroll.functions.dates import timestamp_text
-from tillroll.functions.fields import is_spelled
+from tillroll.schemas import REJECTED
+from tillroll.sources.deliveries import Delivery
 
 # Handed to the CSV reader as the spelling of null, so that a quoted empty field is not one.
 _NEVER_A_VALUE = "\0null\0"
@@ -36,6 +37,14 @@ class FileFormat(ABC):
         stored = self._configure(spark.read).load(paths)
         return stored.select(*map(self._decoded, self.schema), *extra)
 
+    def receive(
+        self, spark: SparkSession, folders: Sequence[str], scratch: str | None, *extra: Column
+    ) -> Delivery:
+        """The rows, the damaged lines and the counts. This library's own files have only rows."""
+        rows = self.read(spark, folders, *extra)
+        rejected = ParquetFormat(StructType.fromDDL(REJECTED)).read(spark, [], *extra)
+        return Delivery(rows, rejected, {})
+
     def stream(self, spark: SparkSession, pattern: str, *extra: Column) -> DataFrame:
         """Read the files that appear in the folders matching a pattern, as a stream."""
         stored = self._configure(spark.readStream).load(pattern)
@@ -75,41 +84,32 @@ class ParquetFormat(FileFormat):
 
 @dataclass(frozen=True)
 class LineFormat(FileFormat):
-    """Text files taken line by line, unparsed, in a column ``line``.
-
-    Attributes:
-        exact: End lines at line feeds only, so that carriage returns stay in them.
-    """
+    """Text files taken line by line, unparsed, in a column ``line``."""
 
     schema: StructType = field(default_factory=lambda: StructType().add("line", StringType()))
-    exact: bool = False
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
         return rows.select("line", *partition_by).write.format("text").partitionBy(*partition_by)
 
     def _configure(self, reader):
-        line_ends = {"lineSep": "\n"} if self.exact else {}
-        return reader.format("text").schema(self.schema).options(**line_ends)
+        return reader.format("text").schema(self.schema)
 
 
 @dataclass(frozen=True)
 class DelimitedFormat(FileFormat):
-    """Pipe-delimited UTF-8 text. Fields bind by position; a bad value nulls only its field.
+    """Pipe-delimited UTF-8 text, which reads back exactly as it was written.
+
+    The reader trusts the quoting. Files from outside are read by ``feeds.FeedFormat``.
 
     Attributes:
         header: Whether every file starts with the column names.
         utc_offset: The offset written after timestamps. On reading, any offset is ignored and
             the clock time kept.
-        verbatim: Read back any text exactly as written, line breaks and empty text included.
-            Without it ``""`` is null and every line is a record, so large files can be split.
-        strict: Take only the spellings of ``functions.fields``, as is right for outside files.
         file_records: The most records written to a file, since one task must read it whole.
     """
 
     header: bool = True
     utc_offset: str = "Z"
-    verbatim: bool = True
-    strict: bool = False
     file_records: int = 1_000_000
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -119,25 +119,19 @@ class DelimitedFormat(FileFormat):
 
     def _configure(self, reader):
         as_stored = StructType(
-            [StructField(f.name, StringType()) if self._is_cast(f) else f for f in self.schema]
+            [StructField(f.name, StringType()) if _is_timestamp(f) else f for f in self.schema]
         )
-        exact = {"multiLine": True, "nullValue": _NEVER_A_VALUE} if self.verbatim else {}
+        exact = {"multiLine": True, "nullValue": _NEVER_A_VALUE}
         return reader.format("csv").schema(as_stored).options(sep="|", header=self.header, **exact)
 
     def _decoded(self, column: StructField) -> Column:
-        if not self._is_cast(column):
-            return super()._decoded(column)
-        text = F.col(column.name)
-        if self.strict:
-            text = F.when(is_spelled(text, column.dataType, or_as_written=True), text)
+        return self._converted(F.col(column.name), column).alias(column.name.lower())
+
+    def _converted(self, stored: Column, column: StructField) -> Column:
         if _is_timestamp(column):
             # The cast ignores any offset, but is twice as fast when it does not have to read one.
-            text = F.substring_index(text, self.utc_offset, 1)
-        return text.try_cast(column.dataType).alias(column.name.lower())
-
-    def _is_cast(self, column: StructField) -> bool:
-        """Whether a field is read as text and converted here, rather than by the CSV reader."""
-        return _is_timestamp(column) or self.strict and not isinstance(column.dataType, StringType)
+            stored = F.substring_index(stored, self.utc_offset, 1)
+        return stored.try_cast(column.dataType)
 
     def _encoded(self, column: StructField) -> Column:
         value = F.col(column.name.lower()).cast(column.dataType)

@@ -1,59 +1,46 @@
 """Where the feeds and zones lie under the input and output roots, and in which format."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tillroll import schemas
 from tillroll.settings import Settings
-from tillroll.sources.formats import DelimitedFormat, FileFormat, LineFormat, ParquetFormat
-from tillroll.sources.storage import exists
+from tillroll.sources.feeds import Feed, FeedFormat
+from tillroll.sources.formats import DelimitedFormat, LineFormat, ParquetFormat
+from tillroll.sources.snapshots import SnapshotTable
 from tillroll.sources.zones import Zone
 
-
-@dataclass(frozen=True)
-class Feed:
-    """An undated folder that holds a list, or updates to one."""
-
-    spark: SparkSession
-    folder: str
-    format: FileFormat
-
-    def read(self) -> DataFrame:
-        """The folder's rows."""
-        return self.format.read(self.spark, self.folder)
-
-    def read_if_present(self) -> DataFrame:
-        """The folder's rows, or none when there is no such folder."""
-        return self.read() if exists(self.spark, self.folder) else self.format.empty(self.spark)
-
-    def stream(self) -> DataFrame:
-        """The rows of each file, as the files appear."""
-        return self.format.stream(self.spark, self.folder)
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the list."""
-        self.format.write(rows, self.folder)
+LIST_NAMES = PRODUCT_LIST, VENDOR_LIST, USD_RATES = "product_list", "vendor_list", "usd_rates"
 
 
 class Inputs:
     """What arrives from outside: daily sales dumps, and the product, vendor and rate lists."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()):
-        def text(schema: StructType, header: bool) -> DelimitedFormat:
-            offset, verbatim = settings.utc_offset, settings.verbatim_inputs
-            return DelimitedFormat(schema, header, offset, verbatim, strict=True)
+        def text(schema: StructType, header: bool) -> FeedFormat:
+            return FeedFormat(
+                schema,
+                header,
+                settings.utc_offset,
+                verbatim=settings.verbatim_inputs,
+                max_record_lines=settings.max_record_lines,
+            )
+
+        def feed(name: str, columns: str, header: bool) -> Feed:
+            stored = text(StructType.fromDDL(columns), header)
+            return Feed(spark, f"{root}/{name}", stored, settings.max_damaged_share)
 
         root = root.rstrip("/")
         sales = schemas.schema_from_text(settings.landing_schema)
-        ddl = StructType.fromDDL
         # The folder names under which the feeds are delivered.
         self.landing = Zone(spark, f"{root}/Sales_Landing", "SalesDump", text(sales, False))
         self.raw_landing = replace(self.landing, format=LineFormat())
-        self.products = Feed(spark, f"{root}/Products", text(ddl(schemas.PRODUCTS), True))
-        self.vendors = Feed(spark, f"{root}/Vendors", text(ddl(schemas.VENDORS), False))
-        self.rates = Feed(spark, f"{root}/USD_Rates", text(ddl(schemas.RATES), False))
+        self.products = feed("Products", schemas.PRODUCTS, True)
+        self.vendors = feed("Vendors", schemas.VENDORS, False)
+        self.rates = feed("USD_Rates", schemas.RATES, False)
+        self.lists = dict(zip(LIST_NAMES, (self.products, self.vendors, self.rates)))
         # Optional feeds, each in the format of its list.
         self.product_updates = replace(self.products, folder=f"{root}/Product_Updates")
         self.vendor_updates = replace(self.vendors, folder=f"{root}/Vendor_Updates")
@@ -61,7 +48,7 @@ class Inputs:
 
 
 class Outputs:
-    """What the daily jobs write: the valid, hold, priced and USD zones, and the report table."""
+    """What the daily jobs write: the four zones, the report, and what is kept of deliveries."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()):
         def zone(parent: str, name: str, schema: StructType) -> Zone:
@@ -83,3 +70,14 @@ class Outputs:
         )
         self.usd = zone("Enriched/Vendor_USD_Enriched", "Vendor_USD_Enriched", ddl(schemas.USD))
         self.report = Zone(spark, f"{root}/Report", "Report", ParquetFormat(ddl(schemas.REPORT)))
+        self.rejected = zone("Rejected", "RejectedLines", ddl(schemas.REJECTED))
+        # What a screening of dumps stores, which knows no ledger.
+        self.screened = {
+            "valid": zone("Screened/Valid", "ValidData", sales),
+            "held": zone("Screened/Held", "HeldData", held),
+            "rejected": zone("Screened/Rejected", "RejectedLines", ddl(schemas.REJECTED)),
+        }
+        self.accepted_lists, self.rejected_list_lines = (
+            {name: SnapshotTable(spark, f"{root}/Lists/{name}/{part}") for name in LIST_NAMES}
+            for part in ("accepted", "rejected")
+        )

@@ -1,56 +1,244 @@
-"""The records of a text zone as they are stored. A quoted field may spread one over lines."""
+"""Finding the records of delimited files that are read in parallel parts.
 
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date
+A quoted field may hold line breaks, so a line does not tell by itself whether it starts a record.
+Spark's CSV reader answers that by giving each file to one task, and a quote that never closes then
+swallows the rest of the file. Here files are read as lines, in splits of any size:
 
-from pyspark.sql import DataFrame, Window
+1. A survey counts each file's lines. If all of them stand alone, each is a record, and the file is
+   neither copied nor shuffled.
+2. The lines of the other files are stored and numbered, by a prefix sum over the splits.
+3. A line that ends in quotes is linked to the next line that leaves them, if the two make a sound
+   record. Only a few numbers for each line with a quote are shuffled for that.
+4. A line can both close one link and open the next. Along such a chain every other link is a
+   record, and that parity is carried from block to block by another prefix sum.
+
+The result is that of reading each file from its start, and going on at the next line whenever a
+line begins no sound record. Only that line is damaged.
+"""
+
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.fields import leaves_quote_open
-from tillroll.operators.joins import join_on
-from tillroll.sources.formats import LineFormat
+from tillroll.functions.quoting import Dialect
 from tillroll.sources.storage import materialize
-from tillroll.sources.zones import Zone
+
+SOUND, HEADER, BLANK, DAMAGED = "sound", "header", "blank", "damaged"
+
+# Quotes are followed through blocks of at least this many lines.
+_BLOCK_LINES = 2**18
+
+_log = logging.getLogger(__name__)
 
 
-def lines_by_record(zone: Zone, days: Sequence[date]) -> DataFrame:
-    """Each ``line`` with its ``file``, its ``place`` there, and the place where its record starts.
+@dataclass(frozen=True)
+class Framing:
+    """What it takes for several lines to be one record, besides being quoted by the rules.
 
-    ``ends_record`` marks a record's last line. Only files in which a quote stays open at a line's
-    end have to be followed from start to end; all others are read in splits.
+    Attributes:
+        header: Whether each file's first record names the columns.
+        fields: If given, such a record has just so many fields. Its first and last line must not
+            both have that many on their own, since those are two records with a stray quote each.
+        max_lines: The most lines of a record. It bounds what two stray quotes can enclose.
     """
-    lines = replace(zone, format=LineFormat(exact=True)).read(
-        days,
+
+    dialect: Dialect
+    header: bool = False
+    fields: int | None = None
+    max_lines: int = 100_000
+
+
+@dataclass(frozen=True)
+class FileSurvey:
+    """A file's number of lines, and how many of them are no whole record."""
+
+    lines: int
+    irregular: int
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | Iterable[str]) -> DataFrame:
+    """Each ``line`` with its ``file`` and ``split``. Only a line feed ends a line."""
+    files = reader.format("text").schema("line string").option("lineSep", "\n")
+    return files.load(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-    # Stored, since the places must be the same wherever they are used.
-    lines = materialize(lines)
-    opens = leaves_quote_open(F.col("line"))
-    spanning = lines.where(opens).select("file").distinct()
-    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    starts_record = F.col("ends_record") != opens
-    followed = (
-        join_on(lines, spanning, "file", "semi")
-        .withColumn("ends_record", F.count_if(opens).over(so_far) % 2 == 0)
-        .withColumn("record", F.max(F.when(starts_record, F.col("place"))).over(so_far))
-    )
-    plain = join_on(lines, spanning, "file", "anti")
-    return followed.unionByName(
-        plain.withColumns({"ends_record": F.lit(True), "record": F.col("place")})
-    )
-
-
-def stored_records(zone: Zone, days: Sequence[date]) -> DataFrame:
-    """Each record's stored text as ``line``, with its ``arrival_date``. Headers are left out."""
-    lines = lines_by_record(zone, days)
-    if zone.format.header:
-        # No record equals the header, which has names where a record has numbers or nothing.
-        header = F.col("line") == "|".join(zone.format.schema.names)
-        lines = lines.where(~(header & (F.col("place") == F.col("record"))))
-    whole = F.col("ends_record") & (F.col("place") == F.col("record"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    joined = lines.where(~whole).groupBy("file", "record", "arrival_date").agg(text.alias("line"))
-    columns = ["line", "arrival_date"]
-    return lines.where(whole).select(columns).union(joined.select(columns))
+        F.col("_metadata.file_block_start").alias("split"),
+        "line",
+    )
+
+
+def survey_files(lines: DataFrame, dialect: Dialect) -> dict[str, FileSurvey]:
+    """One pass over the lines. The result is no longer than the list of files that Spark holds."""
+    irregular = F.count_if(~dialect.stands_alone(F.col("line")))
+    counts = lines.groupBy("file").agg(F.count("*"), irregular).collect()
+    return {file: FileSurvey(*numbers) for file, *numbers in counts}
+
+
+def find_records(
+    lines: DataFrame,
+    framing: Framing,
+    files: Mapping[str, FileSurvey],
+    scratch: str | None = None,
+) -> DataFrame:
+    """Join surveyed lines into records. Every line is in exactly one.
+
+    Returns:
+        Each record's ``file``, ``first_line`` from 1, ``line_count``, ``text`` and ``kind``: sound,
+        header, blank or damaged. In a headerless file whose lines all stand alone, ``first_line``
+        is null.
+    """
+    irregular = [file for file, found in files.items() if found.irregular]
+    if files and (framing.header or len(irregular) == len(files)):
+        return _followed(lines, framing, bool(irregular), scratch)
+    unnumbered = {name: F.lit(None).cast("long") for name in ("line_no", "header_no")}
+    plain = lines.where(~F.col("file").isin(irregular)).withColumns(unnumbered)
+    records = _classified(_alone(plain, F.lit(True)))
+    if not irregular:
+        return records
+    return records.union(_followed(lines.where(lines.file.isin(irregular)), framing, True, scratch))
+
+
+def warn_of_damage(records: DataFrame) -> None:
+    """Log a warning for each file with damaged lines, for readers that leave those out."""
+    damaged = records.where(F.col("kind") == DAMAGED).groupBy("file")
+    for found in damaged.agg(F.count("*"), F.min("first_line")).collect():
+        _log.warning("%s: %d damaged lines are left out, the first being line %d", *found)
+
+
+def _followed(
+    lines: DataFrame, framing: Framing, irregular: bool, scratch: str | None
+) -> DataFrame:
+    numbered = _numbered(lines, framing.header, scratch)
+    sound = framing.dialect.stands_alone(F.col("line")) if irregular else F.lit(True)
+    if not irregular or framing.max_lines == 1:
+        return _classified(_alone(numbered, sound))
+    members = _spans(numbered, framing).select(
+        "file_no", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no")
+    )
+    # Stored for its true size: while it is small, Spark leaves the lines where they are.
+    members, place = materialize(members, scratch), ["file_no", "line_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        numbered.join(members, place)
+        .groupBy("file", "header_no", "first_line")
+        .agg(F.count("*").cast("int"), F.array_join(in_order, "\n"), F.lit(True))
+    )
+    return _classified(_alone(numbered.join(members, place, "anti"), sound).union(joined))
+
+
+def _alone(lines: DataFrame, sound: Column) -> DataFrame:
+    records = lines.select("file", "header_no", "line_no", F.lit(1), "line", sound)
+    return records.toDF("file", "header_no", "first_line", "line_count", "text", "sound")
+
+
+def _classified(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    kind = (
+        F.when(F.col("first_line") == F.col("header_no"), HEADER)
+        .when(_is_blank(text), BLANK)
+        .when(F.col("sound"), SOUND)
+        .otherwise(DAMAGED)
+    )
+    without_return = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1))
+    text = without_return.otherwise(text).alias("text")
+    return records.select("file", "first_line", "line_count", text, kind.alias("kind"))
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line).isin("", "\r")
+
+
+def _numbered(lines: DataFrame, header: bool, scratch: str | None) -> DataFrame:
+    """Add each line's ``line_no``, the ``header_no`` of its file, and a short ``file_no``."""
+    # Stored, since another scan might deal the splits to its tasks in another way.
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), scratch)
+    file = Window.partitionBy("file")
+    shift = F.sum("lines").over(file.orderBy("split")) - F.col("last")
+    splits = (
+        placed.groupBy("file", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("place").alias("last"),
+            F.min(F.when(F.lit(header) & ~_is_blank(F.col("line")), F.col("place"))).alias("top"),
+        )
+        .withColumn("shift", shift)
+        .select(
+            "file",
+            "split",
+            "shift",
+            F.min("last").over(file).alias("file_no"),
+            F.min(F.col("top") + F.col("shift")).over(file).alias("header_no"),
+        )
+    )
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    numbered = placed.join(materialize(splits, scratch), ["file", "split"])
+    return numbered.select("file", "file_no", "header_no", line_no, "line")
+
+
+def _spans(numbered: DataFrame, framing: Framing) -> DataFrame:
+    """The records of several lines, each from its ``first_line`` to ``line_no``."""
+    block = Window.partitionBy("file_no", "block").orderBy("line_no")
+    last_break = F.max(F.when(F.col("first_line").isNull(), F.col("stop_no"))).over(block)
+    chains = (
+        _links(numbered, framing)
+        .withColumn("stop_no", F.row_number().over(block))
+        .withColumn("last_break", last_break)
+        .withColumn("links", F.col("stop_no") - F.coalesce("last_break", F.lit(0)))
+    )
+    blocks = Window.partitionBy("file_no").orderBy("block")
+    since_break = Window.partitionBy("file_no", "chain").orderBy("block")
+    carried = (
+        chains.groupBy("file_no", "block")
+        .agg(F.max_by("links", "line_no").alias("links"), F.max("last_break").alias("last_break"))
+        .withColumn("chain", F.count("last_break").over(blocks))
+        .withColumn("links", F.sum("links").over(since_break))
+        .select("file_no", "block", F.lag("links", 1, 0).over(blocks).alias("carried"))
+    )
+    earlier = F.when(F.col("last_break").isNull(), F.col("carried")).otherwise(0)
+    return (
+        chains.where(F.col("first_line").isNotNull())
+        .join(carried, ["file_no", "block"])
+        .where((F.col("links") + earlier) % 2 == 1)
+        .select("file_no", "first_line", "line_no")
+    )
+
+
+def _links(numbered: DataFrame, framing: Framing) -> DataFrame:
+    """The lines at which quoted text would stop, with the ``first_line`` that they could close."""
+    dialect, line = framing.dialect, F.col("line")
+    resumed = F.concat(F.lit('"'), line)
+    size = max(_BLOCK_LINES, 2 * framing.max_lines)
+    # A block also gets the lines just before it, in which one of its records may begin.
+    own, reached = (F.expr(f"(line_no + {ahead}) div {size}") for ahead in (0, framing.max_lines))
+    marks = (
+        numbered.where(line.contains('"'))
+        .withColumn("opens", dialect.ends_in_quotes(line))
+        .withColumn("stays", dialect.ends_in_quotes(resumed))
+        .withColumn("closes", dialect.ends_outside_quotes(resumed))
+        .select(
+            *("file_no", "line_no", "opens", "stays", "closes"),
+            F.when(F.col("opens"), dialect.count_separators(line)).alias("opened"),
+            F.when(F.expr("stays OR closes"), dialect.count_separators(resumed)).alias("added"),
+            dialect.count_separators(line, quoted_too=True).alias("separators"),
+            F.explode(F.sequence(own, reached)).alias("block"),
+        )
+    )
+    block = Window.partitionBy("file_no", "block").orderBy("line_no")
+    start = F.lag(F.struct("line_no", "opens", "opened", "added", "separators")).over(block)
+    near = F.col("line_no") - F.col("start.line_no") < framing.max_lines
+    linked = F.col("start.opens") & F.col("closes") & near
+    if framing.fields:
+        wanted = framing.fields - 1
+        linked &= F.col("start.opened") + F.col("added") - F.col("start.added") == wanted
+        linked &= (F.col("start.separators") != wanted) | (F.col("separators") != wanted)
+    return (
+        marks.withColumn("added", F.sum(F.coalesce("added", F.lit(0))).over(block))
+        .where(~F.col("stays"))
+        .withColumn("start", start)
+        .where(own == F.col("block"))
+        .withColumn("first_line", F.when(linked, F.col("start.line_no")))
+        .select("file_no", "block", "line_no", "first_line")
+    )

@@ -1,10 +1,13 @@
 """A Parquet table that changes by writing its next numbered version beside the last."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import storage
+from tillroll.sources.manifests import Manifest
 
 _PREFIX = "version-"
 _BUCKETS_MARKER = "_buckets-"
@@ -46,19 +49,33 @@ class SnapshotTable:
                 return self._read(version)
         return None
 
+    def manifest(self, version: int | None = None) -> Manifest | None:
+        """The manifest of a version, by default the newest; None if it was stored without one."""
+        version = max(self.versions(), default=None) if version is None else version
+        return None if version is None else Manifest.read(self.spark, self.path(version))
+
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the next version, or as a given one, and return them as stored."""
-        if version is None:
-            version = max(self._started(), default=-1) + 1
-        path = self.path(version)
-        self._own.claim(path)
+        path = self._claim(version)
         if self.bucket_by:
             self._write_buckets(rows, path, *self.bucket_by)
         else:
             rows.write.mode("overwrite").parquet(path)
-        for old in self.expired():
-            self._own.release(old)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._written(rows, path)
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[Callable[[Manifest], DataFrame]]:
+        """Write rows out of sight, and yield a function that makes them the next version."""
+        with storage.temporary_folder(self.spark, self.folder) as staging:
+            rows.write.option(storage.MARK_SUCCESS, "false").parquet(f"{staging}/rows")
+
+            def publish(manifest: Manifest) -> DataFrame:
+                manifest.write(self.spark, f"{staging}/rows")
+                storage.move(self.spark, f"{staging}/rows", path := self._claim(None))
+                storage.touch(self.spark, f"{path}/{storage.SUCCESS_MARKER}")
+                return self._written(rows, path)
+
+            yield publish
 
     def expired(self) -> list[str]:
         """The folders of the versions that are older than all those to keep."""
@@ -69,6 +86,16 @@ class SnapshotTable:
         """The folder of a version."""
         return f"{self.folder}/{_PREFIX}{version:08}"
 
+    def _claim(self, version: int | None) -> str:
+        path = self.path(max(self._started(), default=-1) + 1 if version is None else version)
+        self._own.claim(path)
+        return path
+
+    def _written(self, rows: DataFrame, path: str) -> DataFrame:
+        for old in self.expired():
+            self._own.release(old)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _write_buckets(self, rows: DataFrame, path: str, column: str, buckets: int) -> None:
         """Spark only knows buckets through its catalog, so the folder is a table for a moment."""
         name = f"snapshot_{uuid.uuid4().hex}"

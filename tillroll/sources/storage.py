@@ -1,9 +1,11 @@
 """Folder operations on any store that Spark can reach, and scratch space for jobs."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,14 @@ SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class DataFile(NamedTuple):
+    """A file's name, its size in bytes, and when it was last changed, in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -27,6 +37,38 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[DataFile]:
+    """The files that Spark would read from a folder, by name."""
+    file_system, location = _locate(spark, folder)
+    named = ((status.getPath().getName(), status) for status in file_system.listStatus(location))
+    return sorted(
+        DataFile(name, status.getLen(), status.getModificationTime())
+        for name, status in named
+        if not name.startswith(("_", ".")) and status.isFile()
+    )
+
+
+def literal(name: str) -> str:
+    """A file's name, written so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 import operator
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,15 +12,20 @@ from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import storage
+from tillroll.functions.quoting import PIPES
+from tillroll.sources import records, storage
+from tillroll.sources.deliveries import Delivery
+from tillroll.sources.feeds import FeedStream
 from tillroll.sources.formats import FileFormat
+from tillroll.sources.manifests import Manifest, Sources, listed_version, version_of
 
 STALE_MARKER = "_STALE"
 REPLACED_FOLDER = "_replaced"
 RETIRED_FOLDER = "_retired"
+_RETIRED_MARKERS = "_retired_days"
 _CONCURRENT_STEPS = 8
 
 T = TypeVar("T")
@@ -39,9 +44,9 @@ def arrival_dates(rows: DataFrame) -> list[date]:
     return sorted(row.arrival_date for row in rows.select("arrival_date").distinct().collect())
 
 
-def _folder_date() -> Column:
+def _folder_date(path: str = "_metadata.file_path") -> Column:
     """The run date named by the folder from which a row was read."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     stamp = folder.substr(-8, 8).cast("int")
     day, month = ((stamp / divisor).cast("int") % 100 for divisor in (1_000_000, 10_000))
     return F.make_date(stamp % 10_000, month, day).alias("arrival_date")
@@ -57,6 +62,43 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> l
         return list(pool.map(operator.call, inheriting))
 
 
+class DayCounts:
+    """Counts rows per run date while they are written, so that nothing is read again for it.
+
+    Attributes:
+        rows: The same rows. The counts are known once these have been written.
+    """
+
+    def __init__(self, rows: DataFrame, days: Sequence[date], day: Column):
+        self._observation = Observation()
+        counts = [F.count_if(day == each).alias(each.isoformat()) for each in set(days)]
+        self.rows = rows.observe(self._observation, *counts) if counts else rows
+
+    def result(self) -> dict[date, int]:
+        """The counts. This waits for the write."""
+        return {date.fromisoformat(day): count for day, count in self._observation.get.items()}
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Days of a zone that are written and counted, but still out of sight."""
+
+    zone: "Zone"
+    counts: Mapping[date, int]
+    folders: Mapping[date, str]
+
+    def publish(
+        self, day: date, made_from: Sources | None = None, account: Mapping[str, int] | None = None
+    ) -> None:
+        """Put one day in place, with its manifest."""
+        zone, folder = self.zone, self.folders[day]
+        if not storage.exists(zone.spark, folder):
+            nothing = zone.format.writer(zone.format.empty(zone.spark))
+            nothing.option(storage.MARK_SUCCESS, "false").save(folder)
+        Manifest(self.counts[day], made_from or {}, account or {}).write(zone.spark, folder)
+        zone.swap_in(folder, day)
+
+
 @dataclass(frozen=True)
 class Zone:
     """The folders ``<parent>/<name>_ddMMyyyy``. The files do not hold the date.
@@ -98,6 +140,21 @@ class Zone:
         )
         return written and not stale
 
+    def was_retired(self, day: date) -> bool:
+        """Whether a folder of that day has ever been taken out of the zone."""
+        return storage.exists(self.spark, self._retired_marker(day))
+
+    def manifest(self, day: date) -> Manifest | None:
+        """What a day's folder says about itself; None unless this library has written it."""
+        return Manifest.read(self.spark, self.folder(day))
+
+    def version(self, day: date) -> str:
+        """A name for a day's content: from what it was made of, or else from its files."""
+        manifest = self.manifest(day)
+        if manifest and manifest.made_from:
+            return version_of(manifest.made_from)
+        return listed_version(self.spark, self.folder(day))
+
     def mark_stale(self, days: Iterable[date]) -> None:
         """Flag the existing folders among these days as out of date until they are rewritten."""
         for day in sorted(set(days).intersection(self.days())):
@@ -115,6 +172,19 @@ class Zone:
         folders = [self.folder(day) for day in days]
         return self.format.read(self.spark, folders, _folder_date(), *extra)
 
+    def receive(self, days: Sequence[date], scratch: str | None = None) -> Delivery:
+        """Like ``read``, but with the damaged lines and the counts that account for all lines."""
+        folders = [self.folder(day) for day in days]
+        return self.format.receive(self.spark, folders, scratch, _folder_date())
+
+    def stored_records(self, days: Sequence[date]) -> DataFrame:
+        """Each record of a text zone as it is stored, in ``line``, with its ``arrival_date``."""
+        lines = records.scan_lines(self.spark.read, [self.folder(day) for day in days])
+        framing = records.Framing(PIPES, self.format.header)
+        found = records.find_records(lines, framing, records.survey_files(lines, PIPES))
+        sound = found.where(F.col("kind") == records.SOUND)
+        return sound.select(F.col("text").alias("line"), _folder_date("file"))
+
     def read_finished(self, days: Sequence[date]) -> DataFrame:
         """Like ``read``, but refuse a day that is missing, half written or stale."""
         for day in days:
@@ -137,57 +207,61 @@ class Zone:
 
         return reduce(DataFrame.unionByName, map(labelled, days_back))
 
-    def stream(self) -> DataFrame:
+    def stream(self) -> DataFrame | FeedStream:
         """The rows of every folder, as the folders appear, with their ``arrival_date``."""
         return self.format.stream(self.spark, f"{self.parent}/{self.name}_*", _folder_date())
 
     def write_day(self, rows: DataFrame, day: date) -> None:
         """Replace one day's folder, even with no rows."""
-        with self._staging(self.format.writer(rows)) as staged:
-            self._swap_in(staged, day)
+        with self.staged_day(rows, day) as staged:
+            staged.publish(day)
 
     def write(
-        self, rows: DataFrame, days: Sequence[date], progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        days: Sequence[date],
+        progress: Progress | None = None,
+        made_from: Mapping[date, Sources] | None = None,
     ) -> None:
         """Replace these days' folders with the rows of that ``arrival_date``, in one pass.
 
         A listed day without rows gets an empty folder. Other days are left alone.
         """
-        with self.staged(rows.where(F.col("arrival_date").isin(list(days)))) as publish:
+        with self.staged(rows, days) as staged:
+            steps = [partial(staged.publish, day, made_from and made_from[day]) for day in days]
             if progress:
-                for day in days:
-                    publish(day)
+                for day, publish in zip(days, steps):
+                    publish()
                     progress(self, day)
             else:
-                run_concurrently(self.spark, (partial(publish, day) for day in days))
+                run_concurrently(self.spark, steps)
 
     def retire(self, day: date) -> None:
         """Take a day's folder out of the zone. Its files are kept under ``<parent>/_retired``."""
+        storage.touch(self.spark, self._retired_marker(day))
         storage.move(self.spark, self.folder(day), self._aside(RETIRED_FOLDER, day))
 
     @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[Callable[[date], None]]:
-        """Write all days out of sight, and yield a function that puts one day in place."""
-        with self._staging(self.format.writer(rows, "arrival_date")) as staged:
-            with_rows = set(storage.child_names(self.spark, staged))
-
-            def publish(day: date) -> None:
-                name = f"arrival_date={day.isoformat()}"
-                if name in with_rows:
-                    self._swap_in(f"{staged}/{name}", day)
-                else:
-                    self.write_day(self.format.empty(self.spark), day)
-
-            yield publish
+    def staged(self, rows: DataFrame, days: Sequence[date]) -> Iterator[Staged]:
+        """Write these days out of sight. What the block does not publish is discarded."""
+        if not days:
+            yield Staged(self, {}, {})
+            return
+        day = F.col("arrival_date")
+        counts = DayCounts(rows.where(day.isin(list(days))), days, day)
+        with self._staging(self.format.writer(counts.rows, "arrival_date")) as staged:
+            folders = {each: f"{staged}/arrival_date={each.isoformat()}" for each in days}
+            yield Staged(self, counts.result(), folders)
 
     @contextmanager
-    def _staging(self, writer: DataFrameWriter) -> Iterator[str]:
-        with storage.temporary_folder(self.spark, self.parent) as staging:
-            writer.option(storage.MARK_SUCCESS, "false").save(f"{staging}/rows")
-            yield f"{staging}/rows"
-
-    def _swap_in(self, staged: str, day: date) -> None:
-        """The success marker comes last, since some stores move a folder file by file."""
+    def staged_day(self, rows: DataFrame, day: date) -> Iterator[Staged]:
+        """Like ``staged``, for rows that all belong to one day."""
+        counts = DayCounts(rows, [day], F.lit(day))
+        with self._staging(self.format.writer(counts.rows)) as staged:
+            yield Staged(self, counts.result(), {day: staged})
+
+    def swap_in(self, staged: str, day: date) -> None:
+        """Make a folder the day's. Its success marker comes last, as a move may go file by file."""
         folder, replaced = self.folder(day), self._aside(REPLACED_FOLDER, day)
         if existed := self.has(day):
             storage.move(self.spark, folder, replaced)
@@ -199,5 +273,14 @@ class Zone:
             raise
         storage.touch(self.spark, f"{folder}/{storage.SUCCESS_MARKER}")
 
+    @contextmanager
+    def _staging(self, writer: DataFrameWriter) -> Iterator[str]:
+        with storage.temporary_folder(self.spark, self.parent) as staging:
+            writer.option(storage.MARK_SUCCESS, "false").save(f"{staging}/rows")
+            yield f"{staging}/rows"
+
+    def _retired_marker(self, day: date) -> str:
+        return f"{self.parent}/{_RETIRED_MARKERS}/{self.folder_name(day)}"
+
     def _aside(self, under: str, day: date) -> str:
         return f"{self.parent}/{under}/{self.folder_name(day)}-{uuid.uuid4().hex}"

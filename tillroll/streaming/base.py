@@ -8,22 +8,27 @@ output and starts from the same state.
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources import storage
+from tillroll.sources.deliveries import UnaccountedError
+from tillroll.sources.feeds import FeedStream
 from tillroll.sources.snapshots import SnapshotTable
 
 # Arguments for DataStreamWriter.trigger. This one takes what has arrived and then stops.
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+# Typed rows, or files from outside whose records have yet to be found.
+Source = DataFrame | FeedStream
+
 # The last day of a first batch that is empty.
 _NO_DAY = date(1970, 1, 1)
 
@@ -66,11 +71,16 @@ class BatchOutput:
 
 
 class StreamJob:
-    """A streaming job and the folder that it owns."""
+    """A streaming job and the folder that it owns.
+
+    Attributes:
+        rejected: The damaged lines of the files that it has followed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.rejected = self._output("rejected")
 
     def _output(self, name: str) -> BatchOutput:
         return BatchOutput(self.spark, f"{self.folder}/{name}")
@@ -79,9 +89,26 @@ class StreamJob:
         """State that is written anew by each batch. A replay needs only the version before."""
         return SnapshotTable(self.spark, f"{self.folder}/{name}", keep=2)
 
-    def _writer(self, rows: DataFrame, name: str, trigger: Trigger) -> DataStreamWriter:
+    def _follow(
+        self, source: Source, name: str, trigger: Trigger, handle: Callable[[DataFrame, int], None]
+    ) -> list[StreamingQuery]:
+        """Start handing each batch's typed rows and its number to a function."""
+
+        def parse_and_handle(lines: DataFrame, batch_id: int) -> None:
+            with storage.temporary_folder(self.spark) as scratch:
+                delivery = source.receive(lines, scratch)
+                if not (tally := delivery.tally()).reconciles:
+                    raise UnaccountedError(f"the lines of batch {batch_id} do not add up: {tally}")
+                if tally.rejected:
+                    self.rejected.write(delivery.rejected, batch_id)
+                    _log.warning("%d lines were put in %s", tally.rejected, self.rejected.folder)
+                handle(delivery.rows, batch_id)
+
+        is_typed = isinstance(source, DataFrame)
+        stream, on_batch = (source, handle) if is_typed else (source.lines, parse_and_handle)
         checkpoint = f"{self.folder}/_checkpoints/{name}"
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+        return [writer.foreachBatch(on_batch).start()]
 
 
 @dataclass(frozen=True)
@@ -122,9 +149,9 @@ class DayOrderedJob(StreamJob, ABC):
         self.late = self._output("late")
         self._open_rows = self._state("_open_days")
 
-    def start(self, dumps: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+    def start(self, dumps: Source, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming a stream of sales with their ``arrival_date``."""
-        return [self._writer(dumps, "dumps", trigger).foreachBatch(self._on_batch).start()]
+        return self._follow(dumps, "dumps", trigger, self._on_batch)
 
     @abstractmethod
     def process(self, batch: DayBatch) -> None:

@@ -9,7 +9,7 @@ from tillroll.operators.parsing import parse_lines
 from tillroll.operators.validation import held_sales, valid_sales
 from tillroll.schemas import schema_from_text
 from tillroll.settings import Settings
-from tillroll.streaming.base import AVAILABLE_NOW, StreamJob, Trigger
+from tillroll.streaming.base import AVAILABLE_NOW, Source, StreamJob, Trigger
 
 
 class DumpRouter(StreamJob):
@@ -24,7 +24,7 @@ class DumpRouter(StreamJob):
     def start(self, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming a stream with the columns ``line`` and ``arrival_date``."""
         sales = parse_lines(lines, schema_from_text(self.settings.landing_schema))
-        return [self._writer(sales, "lines", trigger).foreachBatch(self._route).start()]
+        return self._follow(sales, "lines", trigger, self._route)
 
     def routed(self) -> DataFrame:
         """Both outputs in one table, with ``status`` and ``hold_reason``."""
@@ -50,7 +50,7 @@ class UsdReporter(StreamJob):
 
     def start(
         self,
-        dumps: DataFrame,
+        dumps: Source,
         products: DataFrame,
         vendors: DataFrame,
         rates: DataFrame,
@@ -64,7 +64,7 @@ class UsdReporter(StreamJob):
         def append(sales: DataFrame, batch_id: int) -> None:
             self._report.write(sales_report(sales, products, vendors, rates), batch_id)
 
-        return [self._writer(dumps, "report", trigger).foreachBatch(append).start()]
+        return self._follow(dumps, "report", trigger, append)
 
     def report(self) -> DataFrame:
         """The report so far."""

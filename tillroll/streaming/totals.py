@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import arrival_lag, sale_day
 from tillroll.operators.validation import valid_sales
-from tillroll.streaming.base import AVAILABLE_NOW, StreamJob, Trigger
+from tillroll.streaming.base import AVAILABLE_NOW, Source, StreamJob, Trigger
 
 
 class VendorTotals(StreamJob):
@@ -23,9 +23,9 @@ class VendorTotals(StreamJob):
         self._additions = self._output("totals")
         self._set_aside = self._output("set_aside")
 
-    def start(self, dumps: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+    def start(self, dumps: Source, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming a stream of sales with their ``arrival_date``."""
-        return [self._writer(valid_sales(dumps), "totals", trigger).foreachBatch(self._add).start()]
+        return self._follow(dumps, "totals", trigger, self._add)
 
     def totals(self) -> DataFrame:
         """The current totals."""
@@ -36,7 +36,8 @@ class VendorTotals(StreamJob):
         """The valid sales that changed no total."""
         return self._set_aside.read()
 
-    def _add(self, valid: DataFrame, batch_id: int) -> None:
+    def _add(self, sales: DataFrame, batch_id: int) -> None:
+        valid = valid_sales(sales)
         on_time = F.coalesce(arrival_lag().between(0, self.late_days), F.lit(False))
         valid.persist()
         try:

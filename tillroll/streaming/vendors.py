@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.merging import current_vendors
-from tillroll.streaming.base import AVAILABLE_NOW, StreamJob, Trigger
+from tillroll.streaming.base import AVAILABLE_NOW, Source, StreamJob, Trigger
 
 
 class VendorListKeeper(StreamJob):
@@ -15,9 +15,9 @@ class VendorListKeeper(StreamJob):
         self._initial = initial
         self._versions = self._state("vendors")
 
-    def start(self, updates: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+    def start(self, updates: Source, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming whole vendor records, in any order."""
-        return [self._writer(updates, "updates", trigger).foreachBatch(self.merge).start()]
+        return self._follow(updates, "updates", trigger, self.merge)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Store the list as it stands after one batch. Doing so twice changes nothing."""
