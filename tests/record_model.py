@@ -34,7 +34,7 @@ def record_lengths(lines: list[str], framing: Framing) -> dict[int, int]:
                 break
             last += 1
         alone = {lines[at].count(framing.dialect.separator) + 1 for at in (first, last)}
-        if not fields or framing.fields and (fields != framing.fields or alone == {fields}):
+        if not fields or framing.fields not in (None, fields) or framing.wary and alone == {fields}:
             last = first
         lengths[first + 1] = last - first + 1
         first = last + 1

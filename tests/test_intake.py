@@ -118,6 +118,20 @@ def test_refining_publishes_nothing_if_a_line_or_a_row_is_lost(spark, shop, monk
     assert not list(Path(shop[1]).glob("*/_staging*"))
 
 
+def test_a_damaged_or_altered_ledger_is_not_carried_on(spark, shop):
+    held = ["header", 'T8|"K1||W1|2024-02-01||EUR|old', "T9|K1||W1|2024-02-01||EUR|old"]
+    add_file(shop[1], "Hold/HoldData_29022024/by_hand.csv", held)
+    add_file(shop[1], "Hold/HoldData_29022024/_SUCCESS", [])
+    with pytest.raises(UnaccountedError, match="HoldData_29022024"):
+        refine.refine_day(spark, *shop, march(1))
+    add_file(shop[1], "Hold/HoldData_29022024/by_hand.csv", held[::2])
+    assert refine.refine_day(spark, *shop, march(1)).carried.count() == 1
+
+    add_file(shop[1], "Hold/HoldData_01032024/stray.csv", held[::2])
+    with pytest.raises(UnaccountedError, match="has 5 rows, but 4"):
+        refine.refine_days(spark, *shop, march(2), march(2))
+
+
 def test_a_damaged_list_loses_only_that_line_or_stops_pricing(spark, shop, caplog):
     add_file(shop[0], FIRST_DUMP, [f"S{n}|K{n}|1|W1|2024-02-27||EUR" for n in range(100)])
     refine.refine_day(spark, *shop, march(1))
@@ -157,13 +171,11 @@ def test_each_delivered_list_is_accepted_or_refused_on_its_own(spark, shop):
     assert daily.resume_chain(*chain) == daily.DueFolders([], [], [march(1)], [march(1)])
 
 
-def test_a_list_whose_lines_do_not_add_up_is_refused(spark, shop, monkeypatch):
+def test_a_list_with_lost_lines_or_another_separator_is_refused(spark, shop, monkeypatch):
     losing(monkeypatch, feeds, "find_records", "text LIKE 'W2%'")
-    assert [outcome.status for outcome in lists.accept_lists(spark, *shop)] == [
-        "loaded",
-        "kept",
-        "loaded",
-    ]
+    add_file(shop[0], "USD_Rates/rates.dat", ["Euro;EUR;0.92;2024-03-20"])
+    statuses = [outcome.status for outcome in lists.accept_lists(spark, *shop)]
+    assert statuses == ["loaded", "kept", "kept"]
     with pytest.raises(UnaccountedError):
         Inputs(spark, shop[0]).vendors.read()
     assert {outcome.status for outcome in lists.accept_lists(spark, shop[1], shop[1])} == {"kept"}

@@ -51,7 +51,7 @@ def test_which_lines_are_records_and_what_their_fields_are(spark):
 @pytest.mark.parametrize(
     ("framing", "split_bytes"),
     [
-        (Framing(PIPES, fields=2, max_lines=4), 997),
+        (Framing(PIPES, fields=2, max_lines=4, wary=True), 997),
         (Framing(PIPES, fields=3, max_lines=50), 10**6),
         (Framing(COMMAS, max_lines=2), 1500),
     ],
@@ -129,13 +129,13 @@ def test_an_export_loads_as_the_csv_module_reads_it(spark, tmp_path, configured,
 
 
 def test_an_export_sets_aside_what_does_not_fit(spark, tmp_path, monkeypatch):
-    lines = ["", "a,A,,first_line", '1,"cut', '2,"",3', "1,2,3,4,5", '4,"two', 'lines"']
+    lines = ["", "a,A,,first_line", '1,"cut', '2,"",3', "1,2,3,4,5", '4,"', 'lines",,']
     (tmp_path / "export.csv").write_text("\n".join(lines))
     job = (spark, f"{tmp_path}/export.csv", f"{tmp_path}/table")
     loaded = exports.load_export(*job)
     assert loaded.rows.columns[:5] == ["a0", "A1", "_c2", "first_line3", "first_line"]
     assert bag(loaded.rows.drop("file_name")) == bag(
-        [("2", "", "3", None, 4, 1), ("4", "two\nlines", None, None, 6, 2)]
+        [("2", "", "3", None, 4, 1), ("4", "\nlines", None, None, 6, 2)]
     )
     assert bag(loaded.rejected, "first_line", "raw_text") == bag([(3, lines[2]), (5, lines[4])])
 

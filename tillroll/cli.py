@@ -167,9 +167,11 @@ def _update_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Query landing, valid, hold, priced, usd, products, vendors and rates in SQL."""
-    zones = named_zones(spark, args.input, args.output, args.first, args.last, args.settings)
-    run_statements(spark, zones, [*args.named, ("result", args.statement)]).show(truncate=40)
+    """Query landing, valid, hold, rejected, priced, usd, products, vendors and rates in SQL."""
+    statements = [*args.named, ("result", args.statement)]
+    text = " ".join(statement for _, statement in statements)
+    zones = named_zones(spark, args.input, args.output, args.first, args.last, args.settings, text)
+    run_statements(spark, zones, statements).show(truncate=40)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,8 +5,7 @@ their names from its header.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +19,9 @@ from tillroll.sources.snapshots import SnapshotTable
 
 PLACE_COLUMNS = ("first_line", "line_count", "file_name")
 
+# A header whose quote never closes is refused after so many characters.
+_LONGEST_NAME = 2**16
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,17 +43,21 @@ def read_export(spark: SparkSession, path: str, max_record_lines: int = 100_000)
     """The records of a file or folder; an empty field is null, quoted or not.
 
     If no record spans lines, Spark's own reader splits the files and reads only the columns in
-    use. Damaged lines are left out and named in a warning.
+    use. Otherwise they are parsed once into scratch space, and damaged lines are left out and
+    named in a warning.
     """
     lines = records.scan_lines(spark.read, path)
     files = records.survey_files(lines, COMMAS)
     if not any(found.irregular for found in files.values()):
         return spark.read.csv(path, header=True, escape='"')
-    found, names = _records_and_names(lines, files, max_record_lines, None)
-    records.warn_of_damage(found)
-    sound = found.where(F.col("kind") == records.SOUND)
+    names = _column_names(spark, path)
     fields = (F.get("fields", position) for position in range(len(names)))
-    return sound.select([F.when(field != "", field) for field in fields]).toDF(*names)
+    values = {f"field_{at}": F.when(field != "", field) for at, field in enumerate(fields)}
+    with storage.temporary_folder(spark) as scratch:
+        found = _split_records(lines, files, len(names), max_record_lines, scratch)
+        found = storage.materialize(found.withColumns(values).drop("text", "fields"))
+    records.warn_of_damage(found)
+    return found.where(F.col("kind") == records.SOUND).select(*values).toDF(*names)
 
 
 def load_export(
@@ -60,13 +66,16 @@ def load_export(
     """Store an export as the next version of the table ``<folder>/rows``.
 
     Nothing is trimmed. An empty field is null, ``""`` is empty text, and missing fields are null.
-    A column without a name, or with one that is taken, gets its position added to the name. The
-    version counts only once every line of the export is accounted for.
+    A column without a name, or with one that is taken, gets its position added to the name. A
+    record that spans lines needs all its fields, since a quote that was cut off could otherwise be
+    closed by some later one. The version counts only once every line is accounted for.
     """
     lines = records.scan_lines(spark.read, path)
     files = records.survey_files(lines, COMMAS)
+    header = enumerate(_column_names(spark, path))
+    names = [f"{name}{at}" if name.lower() in PLACE_COLUMNS else name for at, name in header]
     with storage.temporary_folder(spark) as scratch:
-        found, names = _records_and_names(lines, files, max_record_lines, scratch)
+        found = _split_records(lines, files, len(names), max_record_lines, scratch)
         found = found.withColumn("file_name", F.substring_index("file", "/", -1))
         skipped = F.col("kind").isin(records.HEADER, records.BLANK)
         fits = (F.col("kind") == records.SOUND) & (F.size("fields") <= len(names))
@@ -91,25 +100,19 @@ def load_export(
     return LoadedExport(rows, rejected, tally)
 
 
-def _records_and_names(
-    lines: DataFrame, files: Mapping[str, records.FileSurvey], max_lines: int, scratch: str | None
-) -> tuple[DataFrame, list[str]]:
-    """The records with their ``fields``, and the column names that the first file gives."""
-    framing = records.Framing(COMMAS, header=True, max_lines=max_lines)
-    found = storage.materialize(records.find_records(lines, framing, files, scratch), scratch)
-    found = found.withColumn("fields", COMMAS.split(F.col("text")))
-    header = found.where(F.col("kind") == records.HEADER).orderBy("file").first()
-    return found, _distinct_names(header.fields if header else [])
-
-
-def _distinct_names(header: Sequence[str | None]) -> list[str]:
-    uses = Counter(name.lower() for name in (*header, *PLACE_COLUMNS) if name)
-    names = []
-    for position, name in enumerate(header):
-        if not name or uses[name.lower()] > 1:
-            name = f"{name or '_c'}{position}"
-            while uses[name.lower()]:
-                name += "_"
-            uses[name.lower()] = 1
-        names.append(name)
-    return names
+def _column_names(spark: SparkSession, path: str) -> list[str]:
+    """The names that Spark's reader makes of the header. It reads no further than that."""
+    options = {"escape": '"', "multiLine": True, "maxCharsPerColumn": _LONGEST_NAME}
+    return spark.read.csv(path, header=True, **options).columns
+
+
+def _split_records(
+    lines: DataFrame,
+    files: Mapping[str, records.FileSurvey],
+    columns: int,
+    max_lines: int,
+    scratch: str,
+) -> DataFrame:
+    framing = records.Framing(COMMAS, header=True, fields=columns, max_lines=max_lines)
+    found = records.find_records(lines, framing, files, scratch)
+    return found.withColumn("fields", COMMAS.split(F.col("text")))

@@ -1,6 +1,7 @@
 """Opening the feeds and zones to analysis: under names for SQL, or as Parquet tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,13 @@ def named_zones(
     first: date,
     last: date,
     settings: Settings = Settings(),
+    used_in: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The lists, and the zones' folders within a range, for ``explore.run_statements``."""
+    """The lists, and the zones' folders within a range, for ``explore.run_statements``.
+
+    Opening files from outside takes a pass over them. Given the SQL that they are ``used_in``,
+    those are left out whose name it does not contain.
+    """
     inputs, outputs = Inputs(spark, input_root, settings), Outputs(spark, output_root, settings)
     zones = {
         "landing": inputs.landing,
@@ -26,10 +32,12 @@ def named_zones(
         "hold": outputs.hold,
         "priced": outputs.priced,
         "usd": outputs.usd,
+        "rejected": outputs.rejected,
     }
     lists = {"products": inputs.products, "vendors": inputs.vendors, "rates": inputs.rates}
-    named = {name: zone.read(zone.days(first, last)) for name, zone in zones.items()}
-    return named | {name: feed.read_if_present() for name, feed in lists.items()}
+    readers = {name: partial(zone.read, zone.days(first, last)) for name, zone in zones.items()}
+    readers |= {name: feed.read_if_present for name, feed in lists.items()}
+    return {name: read() for name, read in readers.items() if name in (used_in or name).lower()}
 
 
 def export_tables(

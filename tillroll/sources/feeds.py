@@ -41,10 +41,13 @@ class FeedFormat(DelimitedFormat):
     Attributes:
         verbatim: Keep line breaks in quoted fields, and read ``""`` as empty text rather than null.
         max_record_lines: The most lines that one record may take.
+        exact_fields: Also take a record with too few or too many fields for damaged. Otherwise
+            missing fields are null and surplus ones are dropped.
     """
 
     verbatim: bool = True
     max_record_lines: int = 1000
+    exact_fields: bool = False
 
     def read(self, spark: SparkSession, folders: str | Sequence[str], *extra: Column) -> DataFrame:
         """The sound records. Damaged lines are named in a warning; ``receive`` returns them."""
@@ -84,11 +87,15 @@ class FeedFormat(DelimitedFormat):
     @property
     def _framing(self) -> Framing:
         max_lines = self.max_record_lines if self.verbatim else 1
-        return Framing(PIPES, self.header, len(self.schema), max_lines)
+        return Framing(PIPES, self.header, len(self.schema), max_lines, wary=True)
 
     def _typed(self, records: DataFrame) -> DataFrame:
         """The schema's columns, beside what is known of each record under names with a ``_``."""
-        return records.withColumn("fields", PIPES.split(F.col("text"))).select(
+        records = records.withColumn("fields", PIPES.split(F.col("text")))
+        if self.exact_fields:
+            misfit = (F.col("kind") == SOUND) & (F.size("fields") != len(self.schema))
+            records = records.withColumn("kind", F.when(misfit, DAMAGED).otherwise(F.col("kind")))
+        return records.select(
             *(self._value(position, column) for position, column in enumerate(self.schema)),
             *(F.col(name).alias(f"_{name}") for name in ("file", "kind", "line_count")),
             F.when(F.col("kind") == DAMAGED, F.col("first_line")).alias("_line_no"),
@@ -136,10 +143,6 @@ class Feed:
     format: FeedFormat
     max_damaged_share: float = 0.05
 
-    def receive(self, scratch: str | None = None) -> Delivery:
-        """The folder's sound rows, damaged lines and counts, without any judgement."""
-        return self.format.receive(self.spark, [self.folder], scratch)
-
     def check(self, tally: Tally) -> None:
         """Raise unless all lines are accounted for and few enough are damaged."""
         if not tally.reconciles:
@@ -148,9 +151,9 @@ class Feed:
         if tally.rejected > Fraction(str(self.max_damaged_share)) * records:
             raise DamagedListError(f"{self.folder}: {tally.rejected} of {records} are damaged")
 
-    def read(self, scratch: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The sound rows, once the folder has passed ``check``."""
-        delivery = self.receive(scratch)
+        delivery = self.format.receive(self.spark, [self.folder], None)
         self.check(delivery.tally())
         if rejected := delivery.tally().rejected:
             _log.warning("%s: %d damaged lines are left out", self.folder, rejected)

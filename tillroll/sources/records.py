@@ -41,15 +41,17 @@ class Framing:
 
     Attributes:
         header: Whether each file's first record names the columns.
-        fields: If given, such a record has just so many fields. Its first and last line must not
-            both have that many on their own, since those are two records with a stray quote each.
+        fields: If given, such a record has just so many fields.
         max_lines: The most lines of a record. It bounds what two stray quotes can enclose.
+        wary: Its first and last line must not both have that many fields on their own. Where text
+            rarely holds a separator, those are two records with a stray quote each.
     """
 
     dialect: Dialect
     header: bool = False
     fields: int | None = None
     max_lines: int = 100_000
+    wary: bool = False
 
 
 @dataclass(frozen=True)
@@ -233,7 +235,8 @@ def _links(numbered: DataFrame, framing: Framing) -> DataFrame:
     if framing.fields:
         wanted = framing.fields - 1
         linked &= F.col("start.opened") + F.col("added") - F.col("start.added") == wanted
-        linked &= (F.col("start.separators") != wanted) | (F.col("separators") != wanted)
+        if framing.wary and wanted:
+            linked &= (F.col("start.separators") != wanted) | (F.col("separators") != wanted)
     return (
         marks.withColumn("added", F.sum(F.coalesce("added", F.lit(0))).over(block))
         .where(~F.col("stays"))
