@@ -39,6 +39,19 @@ def test_a_merge_shuffles_the_load_but_not_the_stored_sales(spark, configured, c
     assert not any(name.startswith("snapshot_") for name, *_ in spark.catalog.listTables())
 
 
+def test_a_small_load_rewrites_only_its_own_bucket(spark, tmp_path):
+    rows = [(*sale(f"S{number}"), march(1)) for number in range(200)]
+    merges.merge_sales(table(spark, DUMP, rows), str(tmp_path), "all", buckets=8)
+    for version, number in enumerate((3, 4, 3), 1):
+        rows[number] = (*sale(f"S{number}", quantity=1 + version), march(2))
+        load = table(spark, DUMP, [rows[number]])
+        merged = merges.merge_sales(load, str(tmp_path), f"small-{version}", buckets=8)
+        assert bag(merged.drop("first_arrival")) == bag(rows)
+        assert len(list(tmp_path.glob(f"current/version-*{version}/*.parquet"))) == 1
+    latest = SnapshotTable(spark, f"{tmp_path}/current", keep=1)
+    assert latest.read().count() == 200 and latest.expired() == [latest.path(1)]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     load = table(spark, DUMP, [(*sale("a"), march(1))])
     before = bag(merges.merge_sales(load, str(tmp_path), "first"))

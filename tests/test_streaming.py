@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import DAYS
 from tests.ledger_model import is_complete, run_days, with_reason
-from tests.rows import DUMP, Landed, bag, landed, march, sale, table
+from tests.rows import DUMP, HOLD, Landed, bag, landed, march, sale, table
 from tillroll.operators.enrichment import sales_report
 from tillroll.operators.merging import current_vendors
 from tillroll.plans.raw_dumps import parse_dumps
@@ -170,6 +170,17 @@ def test_a_dump_that_comes_weeks_late_still_counts(spark, tmp_path):
     rows = [(*sale("s", sold=datetime(2024, 3, day)), march(day)) for day in (1, 21, 1)]
     deliver(tmp_path, job.start, [table(spark, DUMP, [row]) for row in rows])
     assert bag(job.totals()) == bag([("V1", march(1), 2, 2), ("V1", march(21), 1, 1)])
+    rewritten = spark.read.parquet(f"{job.folder}/daily_totals/version-00000002")
+    assert bag(rewritten) == bag([("V1", march(1), 2, 2)])
+
+
+def test_a_small_batch_leaves_most_of_the_ledger_where_it_is(spark, tmp_path):
+    opening = table(spark, HOLD, [(*sale(f"S{number}", None), "old") for number in range(100)])
+    job = LiveLedger(spark, f"{tmp_path}/job", opening, buckets=8)
+    batches = [table(spark, DUMP, [(*sale(f"S{day}"), march(day))]) for day in (1, 2, 3)]
+    deliver(tmp_path, job.start, batches, replay_after=1)
+    assert bag(job.ledger(), "sale_id") == bag((f"S{n}",) for n in (0, *range(4, 100)))
+    assert len(list(tmp_path.glob("job/ledger/version-*2/*.parquet"))) == 1
 
 
 def test_the_streamed_report_equals_the_batch_one_in_any_order(spark, tables, tmp_path):

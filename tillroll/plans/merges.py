@@ -20,14 +20,15 @@ def merge_sales(
 ) -> DataFrame:
     """Merge a load's valid sales into the table of one current row per sale, and return it.
 
-    The table is stored in buckets by id, by default one for each shuffle partition, so only the
-    load is shuffled. Valid rows without a sale id go to ``set_aside/<load_id>``.
+    The table is stored in buckets by id, by default one for each shuffle partition. A small load
+    reads and rewrites only its own buckets. Between loads that reach them all, only the load is
+    shuffled. Valid rows without a sale id go to ``set_aside/<load_id>``.
     """
     by_id = ("sale_id", buckets or shuffle_partitions(load.sparkSession))
     table = SnapshotTable(load.sparkSession, f"{folder}/current", bucket_by=by_id)
     valid = valid_sales(load)
     _set_aside(valid.where(F.col("sale_id").isNull()), folder, load_id)
-    return table.write(current_sales(table.read(), valid))
+    return table.update(valid, lambda stored: current_sales(stored, valid))
 
 
 def merge_products(initial: DataFrame, updates: DataFrame, folder: str, load_id: str) -> DataFrame:

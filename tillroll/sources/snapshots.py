@@ -1,17 +1,24 @@
 """A Parquet table that changes by writing its next numbered version beside the last."""
 
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import storage
 from tillroll.sources.manifests import Manifest
 
 _PREFIX = "version-"
+
+# Followed by the number of buckets. It lists the files that a version shares with earlier ones.
 _BUCKETS_MARKER = "_buckets-"
 
+# Where Spark puts the bucket's number into a file's name.
+_BUCKET_IN_NAME = re.compile(r"_(\d+)\.[^/]*$")
+
 
 class SnapshotTable:
     """The folders ``<folder>/version-N``, for one writer at a time.
@@ -23,7 +30,8 @@ class SnapshotTable:
         keep: How many complete versions are needed. Older ones are removed if this object wrote
             them; those of earlier runs are listed by ``expired``. By default all are kept.
         bucket_by: A column and a number of buckets. A join on that column then leaves the stored
-            rows where they are and shuffles only its other side.
+            rows where they are and shuffles only its other side, and ``update`` rewrites only
+            the buckets that it has to.
     """
 
     def __init__(
@@ -44,25 +52,47 @@ class SnapshotTable:
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest version, or the newest below a number; None when there is none."""
-        for version in reversed(self._started()):
-            if (before is None or version < before) and self._is_complete(version):
-                return self._read(version)
-        return None
+        version = self._newest(before)
+        return None if version is None else self._read(version)
 
     def manifest(self, version: int | None = None) -> Manifest | None:
         """The manifest of a version, by default the newest; None if it was stored without one."""
-        version = max(self.versions(), default=None) if version is None else version
+        version = self._newest() if version is None else version
         return None if version is None else Manifest.read(self.spark, self.path(version))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the next version, or as a given one, and return them as stored."""
         path = self._claim(version)
         if self.bucket_by:
-            self._write_buckets(rows, path, *self.bucket_by)
-        else:
-            rows.write.mode("overwrite").parquet(path)
+            return self._write_buckets(rows, path, [])
+        rows.write.mode("overwrite").parquet(path)
         return self._written(rows, path)
 
+    def update(
+        self,
+        keys: DataFrame,
+        merge: Callable[[DataFrame | None], DataFrame],
+        version: int | None = None,
+    ) -> DataFrame:
+        """Store a version that differs from the one before only in the buckets of some keys.
+
+        ``merge`` gets the rows of those buckets, or None if there is no version yet, and returns
+        their new rows. The files of all other buckets are neither read nor copied.
+        """
+        (column, buckets), base = self.bucket_by, self._newest(version)
+        if base is None or self._stored_buckets(base) != buckets:
+            return self.write(merge(self.read(version)), version)
+        numbers = keys.select(F.pmod(F.hash(column), F.lit(buckets))).distinct()
+        touched = {number for (number,) in numbers.collect()}
+        own = (f"{_name(base)}/{f.name}" for f in storage.data_files(self.spark, self.path(base)))
+        files = [*own, *self._shared_files(base)]
+        shared = [file for file in files if int(_BUCKET_IN_NAME.search(file)[1]) not in touched]
+        stored = self._read(base)
+        if shared:
+            changed = [f"{self.folder}/{file}" for file in set(files).difference(shared)]
+            stored = self.spark.read.schema(stored.schema).parquet(*changed)
+        return self._write_buckets(merge(stored), self._claim(version), shared)
+
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Callable[[Manifest], DataFrame]]:
         """Write rows out of sight, and yield a function that makes them the next version."""
@@ -78,58 +108,76 @@ class SnapshotTable:
             yield publish
 
     def expired(self) -> list[str]:
-        """The folders of the versions that are older than all those to keep."""
+        """The folders of the versions that none of those to keep needs any more."""
         kept = self.versions()[-self.keep :] if self.keep else []
-        return [self.path(version) for version in self._started() if kept and version < kept[0]]
+        needed = {file.split("/")[0] for version in kept for file in self._shared_files(version)}
+        older = (version for version in self._started() if kept and version < kept[0])
+        return [self.path(version) for version in older if _name(version) not in needed]
 
     def path(self, version: int) -> str:
         """The folder of a version."""
-        return f"{self.folder}/{_PREFIX}{version:08}"
+        return f"{self.folder}/{_name(version)}"
 
     def _claim(self, version: int | None) -> str:
         path = self.path(max(self._started(), default=-1) + 1 if version is None else version)
         self._own.claim(path)
         return path
 
-    def _written(self, rows: DataFrame, path: str) -> DataFrame:
+    def _written(self, rows: DataFrame, *paths: str) -> DataFrame:
         for old in self.expired():
             self._own.release(old)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(*paths)
 
-    def _write_buckets(self, rows: DataFrame, path: str, column: str, buckets: int) -> None:
+    def _write_buckets(self, rows: DataFrame, path: str, shared: Sequence[str]) -> DataFrame:
         """Spark only knows buckets through its catalog, so the folder is a table for a moment."""
-        name = f"snapshot_{uuid.uuid4().hex}"
-        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
-        writer = writer.option(storage.MARK_SUCCESS, "false")
+        (column, buckets), name = self.bucket_by, f"snapshot_{uuid.uuid4().hex}"
+        # Unlike a repartition, this lets several tasks write the bucket of a hot key.
+        writer = rows.hint("rebalance", buckets, column).write.bucketBy(buckets, column)
+        writer = writer.sortBy(column).option(storage.MARK_SUCCESS, "false")
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
         self.spark.sql(f"DROP TABLE {name}")
-        if any(file.startswith("part-") for file in storage.child_names(self.spark, path)):
-            for marker in (f"{_BUCKETS_MARKER}{buckets}", storage.SUCCESS_MARKER):
-                storage.touch(self.spark, f"{path}/{marker}")
+        if shared or storage.data_files(self.spark, path):
+            storage.write_text(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}", "\n".join(shared))
+            storage.touch(self.spark, f"{path}/{storage.SUCCESS_MARKER}")
         else:
             # Empty buckets leave no file, and so nothing that holds the schema.
             rows.limit(0).write.mode("append").parquet(path)
+        return self._written(rows, path, *(f"{self.folder}/{file}" for file in shared))
 
     def _read(self, version: int) -> DataFrame:
-        path = self.path(version)
-        rows = self.spark.read.parquet(path)
-        names = storage.child_names(self.spark, path) if self.bucket_by else []
-        marker = next((name for name in names if name.startswith(_BUCKETS_MARKER)), None)
-        if marker is None:
+        path, shared = self.path(version), self._shared_files(version)
+        rows = self.spark.read.parquet(path, *(f"{self.folder}/{file}" for file in shared))
+        if shared or not self.bucket_by or not (buckets := self._stored_buckets(version)):
             return rows
         name, location = f"snapshot_{uuid.uuid4().hex}", path.replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({self.bucket_by[0]}) INTO {marker.removeprefix(_BUCKETS_MARKER)} "
-            f"BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({self.bucket_by[0]}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         rows = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")
         return rows
 
+    def _stored_buckets(self, version: int) -> int | None:
+        names = storage.child_names(self.spark, self.path(version))
+        markers = (name for name in names if name.startswith(_BUCKETS_MARKER))
+        return next((int(marker.removeprefix(_BUCKETS_MARKER)) for marker in markers), None)
+
+    def _shared_files(self, version: int) -> list[str]:
+        marker = f"{self.path(version)}/{_BUCKETS_MARKER}{self._stored_buckets(version)}"
+        return (storage.read_text(self.spark, marker) or "").split()
+
+    def _newest(self, before: int | None = None) -> int | None:
+        earlier = (v for v in reversed(self._started()) if before is None or v < before)
+        return next(filter(self._is_complete, earlier), None)
+
     def _started(self) -> list[int]:
         names = storage.child_names(self.spark, self.folder)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def _is_complete(self, version: int) -> bool:
         return storage.exists(self.spark, f"{self.path(version)}/{storage.SUCCESS_MARKER}")
+
+
+def _name(version: int) -> str:
+    return f"{_PREFIX}{version:08}"

@@ -85,9 +85,9 @@ class StreamJob:
     def _output(self, name: str) -> BatchOutput:
         return BatchOutput(self.spark, f"{self.folder}/{name}")
 
-    def _state(self, name: str) -> SnapshotTable:
-        """State that is written anew by each batch. A replay needs only the version before."""
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", keep=2)
+    def _state(self, name: str, bucket_by: tuple[str, int] | None = None) -> SnapshotTable:
+        """State of which each batch writes a version. A replay needs only the version before."""
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", keep=2, bucket_by=bucket_by)
 
     def _follow(
         self, source: Source, name: str, trigger: Trigger, handle: Callable[[DataFrame, int], None]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import replay
 from tillroll.operators.joins import lookup
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.operators.validation import held_sales, valid_sales
 from tillroll.settings import HoldReasons
 from tillroll.sources.storage import materialize
@@ -14,6 +15,9 @@ from tillroll.streaming.base import DayBatch, DayOrderedJob
 class LiveLedger(DayOrderedJob):
     """Keeps the hold ledger current, repairing and releasing sales as corrections arrive.
 
+    The ledger is stored in ``buckets`` by sale id, by default one for each shuffle partition. A
+    batch reads and rewrites only those of its own sales.
+
     Attributes:
         valid: The valid rows so far, repaired ones included.
     """
@@ -24,11 +28,12 @@ class LiveLedger(DayOrderedJob):
         folder: str,
         opening: DataFrame,
         reasons: HoldReasons = HoldReasons(),
+        buckets: int | None = None,
     ):
         super().__init__(spark, folder)
         self.reasons = reasons
         self.valid = self._output("valid")
-        self._ledgers = self._state("ledger")
+        self._ledgers = self._state("ledger", ("sale_id", buckets or shuffle_partitions(spark)))
         self._opening = opening.withColumn("held_from", F.lit(None).cast("date"))
 
     def ledger(self, before_batch: int | None = None) -> DataFrame:
@@ -37,10 +42,13 @@ class LiveLedger(DayOrderedJob):
         return self._opening if stored is None else stored
 
     def process(self, batch: DayBatch) -> None:
-        previous = self.ledger(batch.id)
-        spells = replay.spells_with_repair(batch.rows, previous, self.reasons, batch.scratch)
-        self.valid.write(replay.accepted_sales(batch.rows, spells), batch.id)
-        self._ledgers.write(replay.final_ledger(spells), batch.id)
+        def follow(held: DataFrame | None) -> DataFrame:
+            held = self._opening if held is None else held
+            spells = replay.spells_with_repair(batch.rows, held, self.reasons, batch.scratch)
+            self.valid.write(replay.accepted_sales(batch.rows, spells), batch.id)
+            return replay.final_ledger(spells)
+
+        self._ledgers.update(batch.rows, follow, batch.id)
 
 
 class CorrectionMatcher(DayOrderedJob):

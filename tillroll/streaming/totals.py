@@ -8,19 +8,23 @@ from tillroll.functions.dates import arrival_lag, sale_day
 from tillroll.operators.validation import valid_sales
 from tillroll.streaming.base import AVAILABLE_NOW, Source, StreamJob, Trigger
 
+# With so many buckets, few of the days in some years share one.
+_DAY_BUCKETS = 2048
+
 
 class VendorTotals(StreamJob):
     """Counts valid sales and units per vendor and day, accepting sales that are a few days late.
 
     Lateness is measured against a row's own arrival date; later, future-dated and undated sales
-    are set aside. Each batch stores what it adds to the totals. No watermark ever closes a day, so
-    dumps may come in any order, or long after their time, and none of their rows is lost.
+    are set aside. The totals are stored by day of sale, and a batch rewrites only the days that it
+    adds to. No watermark ever closes a day, so dumps may come in any order, or long after their
+    time, and none of their rows is lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_days: int = 7):
         super().__init__(spark, folder)
         self.late_days = late_days
-        self._additions = self._output("totals")
+        self._totals = self._state("daily_totals", ("sale_day", _DAY_BUCKETS))
         self._set_aside = self._output("set_aside")
 
     def start(self, dumps: Source, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
@@ -29,8 +33,9 @@ class VendorTotals(StreamJob):
 
     def totals(self) -> DataFrame:
         """The current totals."""
-        added = self._additions.read().groupBy("vendor_id", "sale_day")
-        return added.agg(F.sum("row_count").alias("row_count"), F.sum("units").alias("units"))
+        if (stored := self._totals.read()) is None:
+            raise FileNotFoundError(f"no batch has been added to {self._totals.folder}")
+        return stored
 
     def set_aside(self) -> DataFrame:
         """The valid sales that changed no total."""
@@ -44,6 +49,13 @@ class VendorTotals(StreamJob):
             self._set_aside.write(valid.where(~on_time), batch_id)
             days = valid.where(on_time).groupBy("vendor_id", sale_day().alias("sale_day"))
             added = days.agg(F.count("*").alias("row_count"), F.sum("quantity_sold").alias("units"))
-            self._additions.write(added, batch_id)
+            self._totals.update(added, lambda stored: _summed(added, stored), batch_id)
         finally:
             valid.unpersist()
+
+
+def _summed(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+    if stored is None:
+        return added
+    both = added.unionByName(stored).groupBy("vendor_id", "sale_day")
+    return both.agg(F.sum("row_count").alias("row_count"), F.sum("units").alias("units"))
