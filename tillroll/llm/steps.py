@@ -36,12 +36,23 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def store_as(rows: DataFrame, table: str, level: int = 1) -> DataFrame:
     """Write rows as a new Parquet table at a Zstandard level, and read them from there."""
     spark = rows.sparkSession
-    options = _WRITER_OPTIONS | {"parquet.compression.codec.zstd.level": str(level)}
     with _step_settings(spark):
-        rows.write.options(**options).parquet(table)
+        rows.write.options(**_options(level)).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def store_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store rows so that no join on the key moves them again. They last as long as the session."""
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).options(**_options(1))
+    with _step_settings(spark):
+        writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'table')}/{name}")
+    # Spark only knows buckets through its catalog, so the folder is a table for a moment.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def passing_steps(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` for steps that are removed again when the block ends."""
@@ -64,6 +75,10 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def _options(level: int) -> dict[str, str]:
+    return _WRITER_OPTIONS | {"parquet.compression.codec.zstd.level": str(level)}
+
+
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}

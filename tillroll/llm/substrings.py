@@ -7,9 +7,12 @@ at twice the length. Most text drops out at the first level.
 A candidate is not tested by all its shorter windows but by one, the one with the smallest
 fingerprint. Equal candidates choose the same one, so no repeat is lost, and neighbours mostly
 share theirs, so the first level shuffles one record for about every fifteen words.
+
+The texts are shuffled once, into buckets. A run is only its place in a text, and goes to the
+text's bucket whenever its words are needed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +24,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import (
     batch_of,
     bounds_of,
-    byte_slices,
     changes,
     covered,
     flat_list,
@@ -32,7 +34,7 @@ from tillroll.llm.arrays import (
 )
 from tillroll.llm.keyed import keyed
 from tillroll.llm.packets import Columns, compare_prints
-from tillroll.llm.steps import passing_steps, store
+from tillroll.llm.steps import passing_steps, store, store_in_buckets, task_count
 from tillroll.llm.words import (
     Words,
     mix,
@@ -42,8 +44,10 @@ from tillroll.llm.words import (
     window_starts,
 )
 
-_RUNS = "key long, start long, words long, text binary"
+_RUNS = "key long, start long, words long, offset long, size long"
 _BYTES_PER_WORD = 6
+_BUCKET_BYTES = 32 * 2**20
+_WHOLE_TEXT = {"start": 0, "words": 0, "offset": 0, "size": 2**31 - 1}
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 35, first_level: int = 8) -> DataFrame:
@@ -51,7 +55,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_level: int
 
     Words are runs of bytes other than ASCII white space and compare exactly. All occurrences go,
     the first one too, and a repeat within one document counts. Windows are judged on the input.
-    A text shorter than the window loses nothing; repeated rows are copies of each other.
+    A text shorter than the window loses nothing; repeated rows are copies of each other. A text is
+    never divided, so a task needs up to fifty times the size of its longest one.
 
     Args:
         window: The number of words from which a repeat is removed.
@@ -64,18 +69,30 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_level: int
     if min(window, first_level) < 1:
         raise ValueError("window and first_level must be positive")
     corpus = keyed(docs)
-    candidates = corpus.texts.withColumn("start", F.lit(0).cast("long"))
+    buckets = task_count(docs.sparkSession, corpus.size, _BUCKET_BYTES)
+    stored = store_in_buckets(corpus.rows, "key", buckets)
+
+    def by_document(runs: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct(*runs.drop("key").columns)).alias("spans")
+        return runs.repartition(buckets, "key").groupBy("key").agg(listed).hint("shuffle_hash")
+
+    def with_text(runs: DataFrame) -> DataFrame:
+        texts = stored.select("key", corpus.text.alias("text")).join(by_document(runs), "key")
+        run_text = F.substring("text", F.col("offset").cast("int") + 1, F.col("size").cast("int"))
+        return texts.select("key", "text", F.inline("spans")).withColumn("text", run_text)
+
+    whole = (F.lit(value).cast("long").alias(name) for name, value in _WHOLE_TEXT.items())
+    candidates = stored.select("key", *whole)
     words = corpus.size // _BYTES_PER_WORD
     with passing_steps(docs.sparkSession) as keep:
         for length in levels(window, first_level):
-            candidates = keep(_survivors(candidates, words, window, length))
+            candidates = keep(_survivors(candidates, with_text, words, window, length))
             words = candidates.agg(F.sum("words")).first()[0]
             if not words:
                 break
-        spans = F.collect_list(F.struct("start", "words")).alias("spans")
-        repeats = store(candidates.groupBy("key").agg(spans))
+        repeats = by_document(store(candidates.select("key", "start", "words")))
     cut = F.arrow_udf(_without_spans, "n_words long, n_removed long, kept binary")
-    rows = corpus.rows.join(repeats, "key", "left").withColumn("cut", cut(corpus.text, "spans"))
+    rows = stored.join(repeats, "key", "left").withColumn("cut", cut(corpus.text, "spans"))
     return corpus.output(
         rows,
         n_words=F.col("cut.n_words"),
@@ -92,17 +109,23 @@ def levels(window: int, first_level: int) -> list[int]:
     return lengths
 
 
-def _survivors(candidates: DataFrame, words: int, window: int, length: int) -> DataFrame:
+def _survivors(
+    candidates: DataFrame,
+    with_text: Callable[[DataFrame], DataFrame],
+    words: int,
+    window: int,
+    length: int,
+) -> DataFrame:
     """The runs of candidate windows whose chosen window of a length is repeated."""
     unique = compare_prints(
-        candidates,
+        with_text(candidates),
         partial(_chosen_records, window=window, length=length),
         ["print", "key", "start", "place"],
         expected=2 * words // (window - length + 2),
         repeated=False,
     )
     places = unique.groupBy("key", "start").agg(F.collect_list("place").alias("unique"))
-    return candidates.join(places, ["key", "start"], "left").mapInArrow(
+    return with_text(candidates.join(places, ["key", "start"], "left")).mapInArrow(
         partial(_surviving_runs, window=window, length=length), _RUNS
     )
 
@@ -139,11 +162,14 @@ def _surviving_runs(
         first, count = stretches(alive + row)
         row = row[bounds_of(count)[:-1]]
         first, count = first - row, count + window - 1
+        # In the words' data, a space lies before each row's text.
+        before = bounds_of(pc.binary_length(rows["text"]).to_numpy())[row] + row + 1
         yield batch_of(
             key=rows["key"].to_numpy()[row],
             start=rows["start"].to_numpy()[row] + first - words.bounds[row],
             words=count,
-            text=byte_slices(words.data, words.starts[first], words.ends[first + count - 1]),
+            offset=rows["offset"].to_numpy()[row] + words.starts[first] - before,
+            size=words.ends[first + count - 1] - words.starts[first],
         )
 
 
