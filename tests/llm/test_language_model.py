@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from tests.llm import corpora
 from tests.rows import bag
 from tillroll.llm import language_model
-from tillroll.llm.language_model import NgramModel, score_documents, train_ngram_model
+from tillroll.llm.language_model import (
+    NgramModel,
+    score_documents,
+    train_and_score,
+    train_ngram_model,
+)
 from tillroll.llm.trie import ABSENT, EliasFano, Trie
 
 NUMBERS = st.one_of(st.integers(0, 40), st.integers(0, 2**62))
@@ -90,6 +95,13 @@ def test_scores_equal_those_from_plain_counts(spark, monkeypatch, discounts):
     assert_scores(scored, by_counting(training, rows, discounts))
 
 
+def test_training_and_scoring_at_once_learns_nothing_from_held_out_rows(spark):
+    rows = corpora.repetitive_rows(6)
+    docs = corpora.documents(spark, rows).selectExpr("*", "nullif(doc_id % 3, 1) = 0 AS apart")
+    _, scored = train_and_score(docs, "apart")
+    assert_scores(scored, by_counting([row for row in rows if row[0] % 3], rows, (0.9, 1.0)))
+
+
 def test_a_stored_model_is_reopened_and_never_overwritten(spark, tmp_path):
     rng = random.Random(0)
     docs = corpora.documents(spark, [(n, corpora.prose(rng, 30)) for n in range(5)])

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import files
@@ -39,6 +39,8 @@ from tillroll.llm.trie import ABSENT, Trie
 from tillroll.llm.words import row_hashes, split_words
 from tillroll.sources.storage import exists, scratch_folder
 
+DISCOUNTS = (0.9, 1.0)
+
 _BLOCK_BYTES = 3 * 2**20
 _SCORES = "key long, n_tokens long, n_known long, base_score double, score double"
 
@@ -97,7 +99,7 @@ class _Block:
 
 
 def train_ngram_model(
-    docs: DataFrame, folder: str | None = None, discounts: Sequence[float] = (0.9, 1.0)
+    docs: DataFrame, folder: str | None = None, discounts: Sequence[float] = DISCOUNTS
 ) -> NgramModel:
     """Count all n-grams of all whole texts, and store the smoothed model.
 
@@ -109,30 +111,13 @@ def train_ngram_model(
         discounts: For each order from 2, what an n-gram gives up of its count, at most 1. With 1,
             an n-gram seen once adds to its context's spare mass and needs no node of its own.
     """
-    spark = docs.sparkSession
-    if not all(0 < discount <= 1 for discount in discounts):
-        raise ValueError("discounts must lie in (0, 1]")
-    if folder and exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already")
-    folder = files.qualified(spark, folder or scratch_folder(spark, "ngrams"))
-    with passing_steps(spark) as keep:
-        with passing_steps(spark) as keep_briefly:
-            unnumbered = _tokenized(keyed(docs), keep_briefly)
-            tokens, words = unnumbered.agg(F.sum("n_tokens"), F.sum("n_words")).first()
-            shards = [task_count(spark, size or 0, TASK_RECORDS) for size in (words, tokens)]
-            shards = shards[:1] + shards[1:] * len(discounts)
-            vocabulary = _write_vocabulary(unnumbered, folder, shards[0], keep)
-            model = NgramModel(folder, shards, tokens or 0, vocabulary)
-            blocks = keep(_numbered(unnumbered, model, keep_briefly))
-        for order, discount in reversed(list(enumerate(discounts, 2))):
-            keep(_write_order(blocks, model, order, discount))
-    with files.created(f"{folder}/model.json") as file:
-        file.write(json.dumps(asdict(model)).encode())
-    return model
+    folder = _new_folder(docs.sparkSession, folder, discounts)
+    with passing_steps(docs.sparkSession) as keep:
+        return _trained(keyed(docs), True, folder, discounts, keep)[0]
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Score each whole text.
+    """Score each whole text. None is divided, so a task needs fifty times its longest one.
 
     Returns:
         The documents with ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the
@@ -142,14 +127,64 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     corpus = keyed(docs)
     with passing_steps(docs.sparkSession) as keep:
         with passing_steps(docs.sparkSession) as keep_briefly:
-            blocks = answered = keep(
-                _numbered(_tokenized(corpus, keep_briefly), model, keep_briefly)
-            )
-        for order in range(len(model.shards), 1, -1):
-            questions = partial(_ngram_questions, order=order)
-            replies = _ask(blocks, model, order, questions, _ngram_answers, keep)
-            answered = answered.join(replies.toDF("block", f"order_{order}"), "block")
-        scores = store(answered.mapInArrow(partial(_score_blocks, model=model), _SCORES))
+            blocks = keep(_numbered(_tokenized(corpus, True, keep_briefly), model, keep_briefly))
+        return _scored(corpus, blocks, model, keep)
+
+
+def train_and_score(
+    docs: DataFrame,
+    held_out: str,
+    folder: str | None = None,
+    discounts: Sequence[float] = DISCOUNTS,
+) -> tuple[NgramModel, DataFrame]:
+    """Train on some documents and score them all, with each text tokenized only once.
+
+    The model learns from the rows in which the column ``held_out`` is false or null. All else is
+    as for ``train_ngram_model`` and ``score_documents``.
+    """
+    folder, corpus = _new_folder(docs.sparkSession, folder, discounts), keyed(docs)
+    with passing_steps(docs.sparkSession) as keep:
+        training = ~corpus[held_out].eqNullSafe(True)
+        model, blocks = _trained(corpus, training, folder, discounts, keep)
+        return model, _scored(corpus, blocks, model, keep)
+
+
+def _new_folder(spark: SparkSession, folder: str | None, discounts: Sequence[float]) -> str:
+    if not all(0 < discount <= 1 for discount in discounts):
+        raise ValueError("discounts must lie in (0, 1]")
+    if folder and exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    return files.qualified(spark, folder or scratch_folder(spark, "ngrams"))
+
+
+def _trained(
+    corpus: Keyed, training: Column | bool, folder: str, discounts: Sequence[float], keep: Store
+) -> tuple[NgramModel, DataFrame]:
+    """The stored model of the training rows, and the numbered blocks of all rows."""
+    spark = corpus.rows.sparkSession
+    with passing_steps(spark) as keep_briefly:
+        unnumbered = _tokenized(corpus, training, keep_briefly)
+        seen = unnumbered.where("training")
+        tokens, words = seen.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+        shards = [task_count(spark, size or 0, TASK_RECORDS) for size in (words, tokens)]
+        shards = shards[:1] + shards[1:] * len(discounts)
+        vocabulary = _write_vocabulary(seen, folder, shards[0], keep)
+        model = NgramModel(folder, shards, tokens or 0, vocabulary)
+        blocks = keep(_numbered(unnumbered, model, keep_briefly))
+    for order, discount in reversed(list(enumerate(discounts, 2))):
+        keep(_write_order(blocks.where("training"), model, order, discount))
+    with files.created(f"{folder}/model.json") as file:
+        file.write(json.dumps(asdict(model)).encode())
+    return model, blocks
+
+
+def _scored(corpus: Keyed, blocks: DataFrame, model: NgramModel, keep: Store) -> DataFrame:
+    answered = blocks
+    for order in range(len(model.shards), 1, -1):
+        questions = partial(_ngram_questions, order=order)
+        replies = _ask(blocks, model, order, questions, _ngram_answers, keep)
+        answered = answered.join(replies.toDF("block", f"order_{order}"), "block")
+    scores = store(answered.mapInArrow(partial(_score_blocks, model=model), _SCORES))
     return corpus.output(
         corpus.rows.join(scores, "key"),
         **{name: F.col(name) for name in scores.columns[1:]},
@@ -157,7 +192,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     )
 
 
-def _tokenized(corpus: Keyed, keep: Store) -> DataFrame:
+def _tokenized(corpus: Keyed, training: Column | bool, keep: Store) -> DataFrame:
     """Stored blocks of ``texts`` (keys, lengths and tokens) and ``words`` (prints and counts)."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,9 +212,14 @@ def _tokenized(corpus: Keyed, keep: Store) -> DataFrame:
                 words=[pack([prints[order], counts[order]])],
             )
 
-    blocks = corpus.texts.mapInArrow(
-        tokenize, "n_tokens long, n_words long, texts binary, words binary"
-    )
+    def blocks_of(is_training: bool) -> DataFrame:
+        rows = corpus.rows.where(F.lit(training) == is_training)
+        blocks = rows.select("key", corpus.text.alias("text")).mapInArrow(
+            tokenize, "n_tokens long, n_words long, texts binary, words binary"
+        )
+        return blocks.withColumn("training", F.lit(is_training))
+
+    blocks = blocks_of(True).union(blocks_of(False))
     return keep(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -323,11 +363,13 @@ def _ask(
         shard, trie = None, None
         for rows in batches:
             packets = []
-            for bucket, packet in zip(rows["bucket"].to_pylist(), rows["packet"]):
+            for bucket, asked in _in_bulk(rows):
                 if bucket != shard:
                     shard = bucket
                     trie = Trie(files.mapped(_shard_path(model.folder, order, shard)))
-                packets.append(pack(answers(trie, unpack(packet.as_py()))))
+                cuts = bounds_of([len(gram[0]) for gram in asked])[1:-1]
+                columns = (np.split(column, cuts) for column in answers(trie, joined(asked)))
+                packets += map(pack, zip(*columns))
             yield batch_of(bucket=rows["bucket"], packet=packets, block=rows["block"])
 
     schema = f"{PACKETS}, block long"
@@ -337,6 +379,18 @@ def _ask(
     return replies.groupBy("block").agg(in_order.alias("replies"))
 
 
+def _in_bulk(rows: pa.RecordBatch) -> Iterator[tuple[int, list[Columns]]]:
+    """Many blocks' questions for a shard at a time, so that those they share are answered once."""
+    for first, count in zip(*runs(rows["bucket"].to_numpy())):
+        asked, size = [], 0
+        for number in range(first, first + count):
+            asked.append(unpack(rows["packet"][number].as_py()))
+            size += len(asked[-1][0])
+            if size >= TASK_RECORDS // 4 or number == first + count - 1:
+                yield rows["bucket"][first].as_py(), asked
+                asked, size = [], 0
+
+
 def _as_asked(gram: Columns, shards: int, replies: list[bytes]) -> Columns:
     """Put the replies to a block's questions back in the order of the questions."""
     places = _inverse(np.argsort(_shard_of(gram, shards), kind="stable"))
@@ -374,12 +428,13 @@ def _numbered(blocks: DataFrame, model: NgramModel, keep: Store) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             known = _as_asked(_word_questions(row), model.shards[0], row["replies"])
-            yield batch_of(block=[row["block"]], texts=[row["texts"]], known=[pack(known)])
+            kept = {name: [row[name]] for name in ("block", "training", "texts")}
+            yield batch_of(**kept, known=[pack(known)])
 
     words = blocks.select("block", "words")
     replies = _ask(words, model, 1, _word_questions, _word_answers, keep)
     return blocks.join(replies, "block").mapInArrow(
-        number, "block long, texts binary, known binary"
+        number, "block long, training boolean, texts binary, known binary"
     )
 
 

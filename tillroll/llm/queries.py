@@ -14,7 +14,7 @@ from tillroll.llm.content_archive import ContentArchive
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.keyed import utf8
 from tillroll.llm.language import identify_languages, train_language_model
-from tillroll.llm.language_model import score_documents, train_ngram_model
+from tillroll.llm.language_model import train_and_score
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.neighbours import build_index, nearest_neighbours
 from tillroll.llm.packing import assign_sequences
@@ -69,7 +69,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, each with the item that it matches best."""
     docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).select(
-        "doc_id", "contaminated", "item_id", "score", "match_start", "match_end", "n_items"
+        *("doc_id", "contaminated", "item_id", "score"),
+        *("match_start", "match_end", "n_items"),
     )
 
 
@@ -85,8 +86,7 @@ def trigram_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log probability, by a model that never saw a seventh of them."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
     with temporary_folder(spark) as folder:
-        model = train_ngram_model(docs.where(~F.col("held_out")), f"{folder}/model")
-        scored = score_documents(docs, model)
+        model, scored = train_and_score(docs, "held_out", f"{folder}/model")
     total = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", total, "base_score", "score", "perplexity"

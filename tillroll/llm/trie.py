@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillroll.llm.arrays import bounds_of, changes
+from tillroll.llm.arrays import bounds_of, changes, runs
 
 ABSENT = -1
 
@@ -100,19 +100,36 @@ class Trie:
         return b"".join([head, *(part + bytes(-len(part) % 8) for part in sections)])
 
     def walk(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """For each level, the node that each row reaches there, or ``ABSENT``."""
-        rows = np.arange(len(columns[0]))
+        """For each level, the node that each row reaches there, or ``ABSENT``.
+
+        Rows are brought together by their words' low bits, and each prefix is searched only once.
+        """
+        bits, keys = 63 // len(columns), 0
+        for column in columns:
+            keys = keys << bits | column & (2**bits - 1)
+        rows = np.argsort(keys)
         nodes = np.zeros(len(rows), np.int64)
         reached = []
-        for (pointers, words), column in zip(self._levels, columns):
+        for level, column in zip(self._levels, columns):
+            words = column.take(rows)
+            firsts, repeats = runs(nodes, words)
+            nodes = np.repeat(_children(*level, nodes[firsts], words[firsts]), repeats)
+            rows, nodes = rows[nodes != ABSENT], nodes[nodes != ABSENT]
             reached.append(np.full(len(column), ABSENT))
-            if not words.count:
-                continue
-            first, end = pointers[nodes], pointers[nodes + 1]
-            wanted = column[rows] + np.where(first > 0, words[np.maximum(first - 1, 0)], 0)
-            nodes = words.successor(wanted)
-            found = (first <= nodes) & (nodes < end)
-            found[found] = words[nodes[found]] == wanted[found]
-            rows, nodes = rows[found], nodes[found]
             reached[-1][rows] = nodes
         return reached
+
+
+def _children(
+    pointers: EliasFano, shifted: EliasFano, parents: np.ndarray, words: np.ndarray
+) -> np.ndarray:
+    """The child that each parent has for a word, by a successor search relative to its siblings."""
+    if not shifted.count:
+        return np.full(len(parents), ABSENT)
+    firsts, repeats = runs(parents)
+    first, end = pointers[parents[firsts]], pointers[parents[firsts] + 1]
+    wanted = words + np.repeat(np.where(first > 0, shifted[np.maximum(first - 1, 0)], 0), repeats)
+    nodes = shifted.successor(wanted)
+    found = (np.repeat(first, repeats) <= nodes) & (nodes < np.repeat(end, repeats))
+    found[found] = shifted[nodes[found]] == wanted[found]
+    return np.where(found, nodes, ABSENT)
