@@ -43,7 +43,11 @@ from tillroll.operators.joins import join_on, lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_SEED_LENGTHS = (2, 3, 4, 6)
+# A single word is a seed only if it is a whole item.
+_SEED_LENGTHS = (1, 2, 3, 4, 6)
+
+# An item of fewer words than this is not recognisable once it has been edited.
+_EDITABLE_WORDS = 5
 
 # A larger family takes several rows of about this many items, and a passage meets all of them.
 _BLOCK_ITEMS = 256
@@ -99,27 +103,33 @@ def find_contamination(
     benchmark: DataFrame,
     threshold: float = 0.5,
     enough_words: int = 13,
-    min_item_words: int = 5,
+    min_item_words: int = 3,
     seed_odds: float = 1e-8,
+    min_share: float = 0.2,
 ) -> DataFrame:
     """Mark the documents that hold a copy of an item of ``benchmark`` (``item_id``, ``text``).
 
     Words are compared without case and punctuation. An alignment earns 2 points for an equal word
-    and loses 1 for any other. A copy needs one seed intact, and the lesser of ``threshold`` of the
+    and loses 1 for any other. A match needs one seed intact, and the lesser of ``threshold`` of the
     item's possible points and the points of ``enough_words`` words, so parts of long items count.
-    A part that several items share counts for each of them. In scripts without spaces, such as
-    Chinese, Japanese and Thai, each character is a word, in the arguments and in the results.
+    An item of up to four words has to match exactly, and one without words matches nothing. A part
+    that several items share counts for each of them. In scripts without spaces, such as Chinese,
+    Japanese and Thai, each character is a word, in the arguments and in the results. A text is
+    never divided, so a task needs up to fifty times the size of its longest one.
+
+    Every match is reported, either as a copy or, if it proves too little, as a mere overlap.
 
     Args:
-        min_item_words: Shorter items, and null ones, prove nothing and are passed over.
+        min_item_words: A match of a shorter item, such as the answer "yes", is an overlap.
+        min_share: So is one with less of the item's points, such as its instruction alone.
         seed_odds: An n-gram is rare if chance would put its words together at most this often.
             Six words always are, and so is a whole shorter item.
 
     Returns:
-        The documents with ``contaminated`` and, for the best match, ``item_id``, ``score`` (its
+        The documents with ``contaminated`` and, for the best copy, ``item_id``, ``score`` (its
         share of the item's points), and ``match_start`` and ``match_end`` in words. ``n_items``
-        counts the different items matched. Ties go to the smaller item id. A clean document has
-        score 0 and no item.
+        counts the different items copied, and ``n_overlaps`` those that only overlap. Ties go to
+        the smaller item id. A clean document has score 0 and no item.
     """
     corpus = keyed(docs)
     with passing_steps(docs.sparkSession) as keep:
@@ -128,7 +138,7 @@ def find_contamination(
         )
         items = keep(items.withColumn("item", F.monotonically_increasing_id()))
         odds = _word_odds(corpus.texts)
-        seeds = keep(_seeds(items, odds, min_item_words, seed_odds))
+        seeds = keep(_seeds(items, odds, seed_odds))
         families = keep(_families(seeds))
         passages = keep(_passages(_hits(corpus.texts, families, keep), corpus.texts))
         aligned = lookup(passages, keep(_blocks(families, seeds, items)), "family").mapInArrow(
@@ -137,8 +147,12 @@ def find_contamination(
         )
         copies = join_on(aligned, items.drop("text"), "item")
         score = F.col("points") / F.col("perfect")
-        best = F.min(F.struct((-score).alias("loss"), "item_id", "start", "end")).alias("best")
-        found = store(copies.groupBy("key").agg(best, F.count_distinct("item").alias("n_items")))
+        is_copy = score >= min(min_share, threshold)
+        is_copy &= F.col("perfect") >= MATCH * min_item_words
+        match = F.when(is_copy, F.struct((-score).alias("loss"), "item_id", "start", "end"))
+        by_item = copies.groupBy("key", "item").agg(F.min(match).alias("best"))
+        counts = F.count("best").alias("n_items"), F.count_if(F.isnull("best")).alias("n_overlaps")
+        found = store(by_item.groupBy("key").agg(F.min("best").alias("best"), *counts))
     return corpus.output(
         corpus.rows.join(found, "key", "left"),
         contaminated=F.col("best").isNotNull(),
@@ -147,6 +161,7 @@ def find_contamination(
         match_start=F.col("best.start"),
         match_end=F.col("best.end"),
         n_items=F.coalesce("n_items", F.lit(0)),
+        n_overlaps=F.coalesce("n_overlaps", F.lit(0)),
     )
 
 
@@ -267,7 +282,7 @@ def _word_odds(texts: DataFrame) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(odds)
 
 
-def _seeds(items: DataFrame, odds: Broadcast, min_item_words: int, seed_odds: float) -> DataFrame:
+def _seeds(items: DataFrame, odds: Broadcast, seed_odds: float) -> DataFrame:
     """For each place in each item, the shortest rare n-gram that starts there."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,11 +292,11 @@ def _seeds(items: DataFrame, odds: Broadcast, min_item_words: int, seed_odds: fl
             word_odds = odds.value[bucket_of(hashes, _WORD_SLOTS)]
             summed = np.append(0, np.cumsum(word_odds, dtype=float))
             size, place = words.counts[row], np.arange(len(row)) - words.bounds[row]
-            unseeded = size >= max(min_item_words, _SEED_LENGTHS[0])
+            unseeded = np.ones(len(row), bool)
             for length, longer in zip(_SEED_LENGTHS, (*_SEED_LENGTHS[1:], np.inf)):
                 at = np.flatnonzero(unseeded & (place + length <= size))
                 rare = summed[at + length] - summed[at] <= np.log(seed_odds)
-                at = at[rare | (size[at] < longer)]
+                at = at[rare & (length > 1) | (size[at] < longer)]
                 unseeded[at] = False
                 yield batch_of(
                     seed=window_hashes(hashes, length)[at].view(np.int64),
@@ -397,6 +412,7 @@ def _copies(
         words, bounds = _unpacked(members.field("words"))
         items, perfect = members.field("item").to_numpy(), MATCH * np.diff(bounds)
         needed = np.minimum(perfect * threshold, MATCH * enough_words)
+        needed = np.where(perfect < MATCH * _EDITABLE_WORDS, perfect, needed)
         keys, starts, copies = rows["key"].to_numpy(), rows["start"].to_numpy(), []
         for first, count in zip(*runs(row)):
             at, last = row[first], first + count

@@ -60,17 +60,21 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize and pack documents. A piece's ids are reduced to their checksum."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, 0, by_words=True)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = document_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return assign_sequences(pieces, SEQUENCE_LENGTH)
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, each ended by id 0, in pieces that fit a sequence."""
+    return token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, 0, by_words=True)
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, each with the item that it matches best."""
     docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).select(
         *("doc_id", "contaminated", "item_id", "score"),
-        *("match_start", "match_end", "n_items"),
+        *("match_start", "match_end", "n_items", "n_overlaps"),
     )
 
 
