@@ -3,17 +3,24 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
 tables. It works on all that the stage before kept, and all but the last return the columns that
 they were given. A null text is an empty one, rows with null or repeated ids are documents like any
-other, and an empty table passes through every stage.
+other, and an empty table passes through every stage. No stage divides a text, so a task needs up
+to fifty times the size of its longest one.
+
+``run`` says where each piece of each document ends up. ``prepare`` stores the cleaned texts and
+the token sequences themselves.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.language import identify_languages, train_language_model
 from tillroll.llm.near_duplicates import near_duplicate_groups
-from tillroll.llm.queries import pack_documents, read_table
-from tillroll.llm.steps import store
+from tillroll.llm.packing import assemble_sequences, assign_sequences
+from tillroll.llm.queries import SEQUENCE_LENGTH, document_pieces, pack_documents, read_table
+from tillroll.llm.steps import passing_steps, store, store_as
 from tillroll.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -77,6 +84,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare(
+    spark: SparkSession, sf_dir: str, folder: str, languages: Collection[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Store a training corpus as the new tables ``documents`` and ``sequences``; return both.
+
+    The documents are the cleaned texts, with ``lang_pred`` beside their columns. Each sequence has
+    its token ``ids``, as little-endian unsigned 32-bit numbers, and its pieces' ``offsets``.
+
+    Args:
+        languages: The predicted languages to keep; by default all. Without any labelled document
+            there is no model, and every prediction is ``und``.
+    """
+    docs = read_table(spark, sf_dir, "documents").drop("lang_pred")
+    model = train_language_model(docs)
+    judged = identify_languages(_shielded(docs), model)
+    if model is not None:
+        judged = judged.where(~F.col("ambiguous"))
+    if languages is not None:
+        judged = judged.where(F.col("lang_pred").isin(list(languages)))
+    docs = _restored(judged, docs, "lang_pred")
+    with passing_steps(spark) as keep:
+        for _, stage in STAGES[1:-1]:
+            docs = stage(spark, keep(docs), sf_dir)
+        docs = store_as(docs, f"{folder}/documents")
+    placed = assign_sequences(document_pieces(docs), SEQUENCE_LENGTH)
+    return docs, store_as(assemble_sequences(placed), f"{folder}/sequences")
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Rename the columns that no stage reads, so that no operator's result replaces one."""
     used = ("doc_id", "text", "n_chars")
@@ -84,5 +119,5 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.toDF(*names)
 
 
-def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(_shielded(docs).columns).toDF(*docs.columns)
+def _restored(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    return rows.select(*_shielded(docs).columns, *added).toDF(*docs.columns, *added)

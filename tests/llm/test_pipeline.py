@@ -3,12 +3,17 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import corpora
 from tests.rows import bag
+from tillroll.llm import queries
 from tillroll.llm.steps import store
+from tillroll.llm.tokens import tokenizer_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -60,6 +65,21 @@ def test_each_stage_takes_effect_and_changes_nothing_else(spark, tables):
     assert bag(packed, "doc_id") == bag(docs, "doc_id")
 
 
+def test_prepared_sequences_read_back_as_the_cleaned_texts(spark, tables, tmp_path):
+    corpus_pipeline.prepare(spark, tables, str(tmp_path), languages=["en", "fr"])
+    docs = pq.read_table(tmp_path / "documents").to_pylist()
+    assert Counter(doc["lang_pred"] for doc in docs) == {"en": 12, "fr": 10}
+    assert f"{OPENING}\t" in {doc["text"] for doc in docs}
+    pieces = []
+    for sequence in pq.read_table(tmp_path / "sequences").to_pylist():
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        assert len(ids) <= queries.SEQUENCE_LENGTH
+        pieces += [piece.tolist() for piece in np.split(ids, sequence["offsets"][1:])]
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER))
+    encodings = tokenizer.encode_batch([doc["text"] for doc in docs], add_special_tokens=False)
+    assert sorted(pieces) == sorted([*encoding.ids, 0] for encoding in encodings)
+
+
 def test_null_ids_repeated_rows_and_long_texts_pass_through(spark, tables):
     docs = spark.createDataFrame([row(*doc) for doc in corpora.unruly_rows()], DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES:
