@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillroll.llm.steps import Store, store
+from tillroll.llm.steps import Store, in_fixed_order, store
 from tillroll.operators.joins import join_on
 
 # monotonically_increasing_id() keeps the row's number in this many bits, below the partition's.
@@ -65,9 +65,13 @@ class Keyed:
 
 
 def keyed(rows: DataFrame, id_name: str = "doc_id", text_name: str | None = "text") -> Keyed:
-    """Key rows by their ids, or by their rank if ids are null, repeated or not whole numbers."""
+    """Key rows by their ids, or by their rank if ids are null, repeated or not whole numbers.
+
+    Operators deal some records out by their position. Rows that come from a shuffle are therefore
+    stored first, or a task that is run again could lose or double such records.
+    """
     names = rows.columns
-    given = rows.toDF(*(f"given_{position}" for position in range(len(names))))
+    given = in_fixed_order(rows.toDF(*(f"given_{position}" for position in range(len(names)))))
     ids = _position_name(names, id_name)
     text = F.col(_position_name(names, text_name)) if text_name else F.lit("")
     count, distinct, size = (

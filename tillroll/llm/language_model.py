@@ -28,6 +28,7 @@ from tillroll.llm.packets import (
     TASK_RECORDS,
     Columns,
     bucket_of,
+    dispatch,
     gather,
     joined,
     pack,
@@ -272,10 +273,7 @@ def _write_shards(
             file.write(trie)
         return batch_of(entries=[entries])
 
-    nothing = F.lit(pack([np.empty(0)] * (order + 1)))
-    every_shard = packets.sparkSession.range(shards, numPartitions=1)
-    packets = packets.union(every_shard.select(F.col("id").cast("int"), nothing))
-    return gather(packets, shards, write, "entries long")
+    return gather(packets, shards, write, "entries long", [np.empty(0)] * (order + 1))
 
 
 def _write_vocabulary(blocks: DataFrame, folder: str, shards: int, keep: Store) -> int:
@@ -284,7 +282,7 @@ def _write_vocabulary(blocks: DataFrame, folder: str, shards: int, keep: Store)
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             records = unpack(row["words"])
-            yield scatter(_shard_of(records[:1], shards), records)
+            yield dispatch(_shard_of(records[:1], shards), records, shards)
 
     def encode(shard: int, records: Columns) -> tuple[bytes, int]:
         prints, counts = _summed(records[:1], records[1])
@@ -306,13 +304,13 @@ def _write_order(blocks: DataFrame, model: NgramModel, order: int, discount: flo
         for row in _rows(batches):
             gram = _block(row).ngrams(order)
             records = _summed(gram, np.ones(len(gram[0]), np.int64))
-            yield scatter(bucket_of(row_hashes(*records[:-1]), shards), records)
+            yield dispatch(bucket_of(row_hashes(*records[:-1]), shards), records, shards)
 
     def combine(_: int, records: Columns) -> pa.RecordBatch:
         *context, word, counts = _summed(records[:-1], records[-1])
         # What the discount takes whole is only counted, under word 0.
         records = _summed([*context, word * (counts > discount)], counts)
-        return scatter(_shard_of(records[:-1], shards), records)
+        return dispatch(_shard_of(records[:-1], shards), records, shards)
 
     packets = gather(blocks.mapInArrow(count, PACKETS), shards, combine, PACKETS)
     return _write_shards(

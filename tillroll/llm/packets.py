@@ -2,14 +2,20 @@
 
 A record for each word or window would spend more bytes on Spark's row format than on its content.
 So a task sorts its records by destination and hands Spark one compressed packet for each.
+With many destinations the packets would become tiny in turn. Then they go to groups of
+destinations first, and are pooled and divided again there, so the cost of a record stays level.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import batch_of, runs, text_slices
 from tillroll.llm.steps import task_count
@@ -22,6 +28,9 @@ PACKETS = "bucket int, packet binary"
 # About how many records a task holds at a time.
 TASK_RECORDS = 1_000_000
 
+# The most packets into which `dispatch` divides records.
+FAN_OUT = 512
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress columns of whole numbers byte plane by byte plane, without their empty planes."""
@@ -78,13 +87,22 @@ def scatter(bucket: np.ndarray, columns: Columns) -> pa.RecordBatch:
     )
 
 
+def dispatch(bucket: np.ndarray, columns: Columns, buckets: int) -> pa.RecordBatch:
+    """Packets from which ``gather`` gets each record to its bucket, however many those are."""
+    return _towards(bucket, columns, _group_sizes(buckets)[0])
+
+
 def gather(
     packets: DataFrame,
     buckets: int,
     reduce: Callable[[int, Columns], pa.RecordBatch],
     schema: str,
+    no_records: Columns | None = None,
 ) -> DataFrame:
-    """Give each bucket a task that turns its number and all its records into rows."""
+    """Give each bucket a task that turns its number and all its dispatched records into rows.
+
+    A bucket that gets nothing is passed over, unless there are ``no_records`` to hand it.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, parts = None, []
@@ -96,6 +114,15 @@ def gather(
             parts.clear()
             yield reduce(bucket, records)
 
+    for size in _group_sizes(buckets)[1:]:
+        # Dealt out and ordered by content, so a task that is run again makes the same packets.
+        lot = F.xxhash64("packet")
+        pooled = packets.repartition(buckets, "bucket", F.pmod(lot, F.lit(size * FAN_OUT)))
+        pooled = pooled.sortWithinPartitions("bucket", lot)
+        packets = pooled.mapInArrow(partial(_relay, size=size), PACKETS)
+    if no_records is not None:
+        every_bucket = packets.sparkSession.range(buckets, numPartitions=1)
+        packets = packets.union(every_bucket.select(F.expr("int(id)"), F.lit(pack(no_records))))
     return packets.repartitionById(buckets, "bucket").mapInArrow(task, schema)
 
 
@@ -122,9 +149,9 @@ def compare_prints(
             bucket = bucket_of(records[0], buckets)
             if repeated:
                 bucket[~first] = np.arange(np.count_nonzero(~first)) % buckets
-                yield scatter(bucket, [*records, again])
+                yield dispatch(bucket, [*records, again], buckets)
             else:
-                yield scatter(bucket[first], [column[first] for column in (*records, again)])
+                yield dispatch(bucket[first], [each[first] for each in (*records, again)], buckets)
 
     def judge(_: int, records: Columns) -> pa.RecordBatch:
         wanted = (_repeats(records[0])[0] | records[-1].astype(bool)) == repeated
@@ -134,6 +161,25 @@ def compare_prints(
     return gather(texts.mapInArrow(send, PACKETS), buckets, judge, schema)
 
 
+def _group_sizes(buckets: int) -> list[int]:
+    """How many buckets share a packet at each step of the way, down to one."""
+    sizes = [1]
+    while sizes[0] * FAN_OUT < buckets:
+        sizes.insert(0, sizes[0] * FAN_OUT)
+    return sizes
+
+
+def _towards(bucket: np.ndarray, columns: Columns, size: int) -> pa.RecordBatch:
+    return scatter(bucket // size, [*columns, bucket]) if size > 1 else scatter(bucket, columns)
+
+
+def _relay(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, group in groupby(rows, itemgetter("bucket")):
+        for *columns, bucket in _in_bulk(unpack(row["packet"]) for row in group):
+            yield _towards(bucket, columns, size)
+
+
 def _repeats(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which fingerprints occur more than once, and one occurrence of each."""
     order = np.argsort(prints)

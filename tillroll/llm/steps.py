@@ -1,6 +1,7 @@
 """Storing the steps of an operator in the folder that all executors share."""
 
 import pickle
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -33,6 +34,12 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return store_as(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Rows that a task meets in the same order when it is run again, which no shuffle promises."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return store(rows) if re.search(r"\bExchange ", plan) else rows
+
+
 def store_as(rows: DataFrame, table: str, level: int = 1) -> DataFrame:
     """Write rows as a new Parquet table at a Zstandard level, and read them from there."""
     spark = rows.sparkSession
