@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpora
-from tillroll.llm import bwt
+from tillroll.llm import bwt, suffix_dedup
 from tillroll.llm.arrays import flat_bytes
 from tillroll.llm.suffix_dedup import remove_repeated_bytes
 
@@ -66,6 +66,15 @@ def test_it_removes_what_remembering_all_strings_removes(spark, length, crowd):
     assert results(cut) == Counter(by_remembering(rows, length))
 
 
+def test_ordinary_repeats_are_found_by_the_merge_alone(spark, monkeypatch):
+    def without_merge(passages, length):
+        return passages.select("key", "start", "strings").limit(0)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats_among", without_merge)
+    cut = remove_repeated_bytes(corpora.documents(spark, corpora.repetitive_rows(600)))
+    assert cut.where("n_removed > 0").isEmpty()
+
+
 def test_a_periodic_text_keeps_only_its_first_period(spark):
     cut = remove_repeated_bytes(corpora.documents(spark, [(1, "abc" * 100)]))
     assert results(cut) == {(1, 300, 297, 1, b"abc", "abc"): 1}

@@ -48,35 +48,82 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     """Interleave the shards' transforms until suffixes are in order by their first bytes.
 
     The interleave starts as one shard after the other. Each pass reads the symbols in that order
-    and moves each suffix's predecessor, stably, to its symbol's range, which orders them by one
-    more byte. Neighbours stay in one block for as many passes as they have bytes in common.
+    and moves each suffix's predecessor, stably, to its symbols' range, which orders them by some
+    more bytes. Neighbours stay in one block for as long as they have all those bytes in common.
     """
     symbols = np.concatenate(shards)
     firsts = bounds_of([len(shard) for shard in shards])[:-1]
     longer = np.concatenate([first + _last_to_first(s) for first, s in zip(firsts, shards)])
     ends = ranges(firsts, np.array([np.count_nonzero(shard == 0) for shard in shards]))
-    first_symbols = np.sort(symbols, kind="stable")
-    same_symbol = ~changes(first_symbols) & (first_symbols != 0)
+    width = min((63 - len(symbols).bit_length()) // 8, depth)
+    passes = [_Pass(symbols, longer, width)] * (depth // width)
+    if depth % width:
+        passes.append(_Pass(symbols, longer, depth % width))
 
     interleave = np.arange(len(symbols))
     block = np.zeros(len(symbols), np.int32)
-    common = np.zeros(len(symbols), np.min_scalar_type(depth))
-    for _ in range(depth):
-        moves = symbols.take(interleave).argsort(kind="stable")
-        interleave = longer.take(interleave).take(moves)
-        interleave[: len(ends)] = ends
-        together = same_symbol & ~changes(block.take(moves))
+    common = np.zeros(len(symbols), np.min_scalar_type(depth + width))
+    for step in passes:
+        interleave, together = step.refine(interleave, block)
         if not together.any():
             break
-        common += together
+        common += together.view(np.uint8) * np.uint8(step.width)
         block = np.cumsum(~together, dtype=np.int32)
     passage, offset = _locate(symbols, longer, ends)
+    places = bounds_of(offset[ends] + 1)[passage] + offset
+    parted = np.flatnonzero(common[1:] < depth) + 1
+    pairs = (places[interleave[parted - back]] + common[parted] for back in (0, 1))
+    common[parted] += passes[0].shared_bytes(places, *pairs)
     return Merged(symbols[interleave], passage[interleave], offset[interleave], common)
 
 
+class _Pass:
+    """A pass of the merge. It reads as many symbols at once as fit a number beside a row's."""
+
+    def __init__(self, symbols: np.ndarray, longer: np.ndarray, width: int):
+        self.width = width
+        self._rows = np.arange(len(symbols))
+        self._bits = len(symbols).bit_length()
+        read, self._longer = np.zeros(len(symbols), np.int64), self._rows
+        for count in range(width):
+            symbol = symbols.take(self._longer)
+            # What follows an end belongs to another passage.
+            read = read * (symbol != 0) | symbol.astype(np.int64) << 8 * count
+            self._longer = longer.take(self._longer)
+        self._read = read << self._bits
+        heads, rows = np.divmod(np.sort(self._read | self._longer), 2**self._bits)
+        # A suffix that ends within those symbols has its final place at once.
+        self._short = np.flatnonzero(heads & 0xFF == 0)
+        self._short_rows = rows[self._short]
+        self._same_head = ~changes(heads)
+        self._same_head[self._short] = False
+
+    def refine(self, interleave: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next interleave, and which of its rows are still in one block with the row before."""
+        moves = self._read.take(interleave)
+        moves |= self._rows
+        moves.sort()
+        moves &= 2**self._bits - 1
+        refined = self._longer.take(interleave).take(moves)
+        refined[self._short] = self._short_rows
+        return refined, self._same_head & ~changes(block.take(moves))
+
+    def shared_bytes(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How far the suffixes at two of the rows' places agree, if less far than a pass reads."""
+        heads = np.empty(len(places), np.int64)
+        heads[places[self._longer]] = self._read >> self._bits
+        left, right = (heads[side].astype("<i8").view(np.uint8) for side in (left, right))
+        shared, agree = np.zeros(len(left) // 8, np.uint8), True
+        for byte in reversed(range(self.width)):
+            agree &= (left[byte::8] == right[byte::8]) & (left[byte::8] != 0)
+            shared += agree
+        return shared
+
+
 def _suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Sort suffixes by eight symbols, then those still tied by twice as many, and so on."""
+    """Sort suffixes by eight symbols, then those still tied by the ranks of what follows."""
     size, width = len(text), 8
+    parts = 63 // size.bit_length()
     padded = np.concatenate([text, np.zeros(7, np.uint8)])
     keys = eight_bytes_at(padded, ">u8") & _HIGH_BYTES[np.minimum(left, 8)]
     order, rank = np.empty(size, np.int64), np.empty(size, np.int64)
@@ -85,12 +132,14 @@ def _suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
         by_key = keys.argsort()
         order[slots] = suffixes = suffixes[by_key]
         first = changes(keys[by_key])
-        rank[suffixes] = np.maximum.accumulate(np.where(first, slots, 0))
+        rank[suffixes] = np.maximum.accumulate(slots * first)
         tied = ~(first & np.append(first[1:], True))
         slots, suffixes = slots[tied], suffixes[tied]
-        following = rank.take(suffixes + width, mode="clip")
-        keys = rank[suffixes] * size + np.where(left[suffixes] < width, suffixes, following)
-        width *= 2
+        keys, remaining = rank[suffixes], left[suffixes]
+        for ahead in range(width, min(parts * width, size + width), width):
+            following = rank.take(suffixes + ahead, mode="clip")
+            keys = keys * size + np.where(remaining < ahead, suffixes, following)
+        width *= parts
     return order
 
 
@@ -104,12 +153,12 @@ def _last_to_first(symbols: np.ndarray) -> np.ndarray:
 def _locate(
     symbols: np.ndarray, longer: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and offset of each row, by walking all passages backwards from their ends."""
-    passage, behind = np.empty(len(symbols), np.int64), np.empty(len(symbols), np.int64)
-    lengths = np.zeros(len(ends), np.int64)
-    rows, walking, steps = ends, np.arange(len(ends)), 0
-    while len(rows):
-        passage[rows], behind[rows], lengths[walking] = walking, steps, steps
-        goes_on = symbols[rows] != 0
-        rows, walking, steps = longer[rows[goes_on]], walking[goes_on], steps + 1
-    return passage, lengths[passage] - behind
+    """The passage and offset of each row, by jumps towards its passage's start that double."""
+    offset = (symbols != 0).astype(np.int64)
+    start = np.where(offset, longer, np.arange(len(symbols)))
+    while symbols[start[ends]].any():
+        offset += offset.take(start)
+        start = start.take(start)
+    passage = np.empty(len(symbols), np.int64)
+    passage[start[ends]] = np.arange(len(ends))
+    return passage[start], offset

@@ -6,10 +6,13 @@ So the corpus is first divided in a way that cannot separate equal strings:
 1. Each string of the minimum length has an anchor, its short substring with the smallest
    fingerprint. Neighbouring strings with the same anchor form a passage. Equal strings have equal
    anchors, so passages are only compared within their anchor's group.
-2. A passage whose anchor occurs nowhere else repeats nothing. Of equal passages only the earliest
-   goes on, which keeps thousands of copies out of any one task. A group that is still crowded is
-   split by more of the bytes around its anchor.
-3. The groups are dealt into units and their passages into shards. One set of tasks sorts each
+2. A passage whose anchor occurs nowhere else repeats nothing. Every other group is sent to a home,
+   one of the stretches of text in which its anchor lies. The passages of a copied text mostly get
+   the same home, and travel there joined up again.
+3. Only a crowded group is thinned out, to keep thousands of copies out of any one task. Of its
+   equal passages the earliest goes on, and the others are removed by their fingerprint. If it is
+   still crowded, it is split by more of the bytes around its anchor.
+4. The homes are dealt into units and their passages into shards. One set of tasks sorts each
    shard's suffixes and passes on only its transform. Another merges each unit's transforms, and
    reads the intervals of equal strings off the common prefixes that the merge leaves behind.
 """
@@ -52,6 +55,9 @@ _UNIT_BYTES = 64_000
 _UNITS_PER_TASK = 64
 _SHARDS_PER_UNIT = 4
 
+# A home is a stretch of 2**10 bytes.
+_HOME_BITS = 10
+
 # Crowded groups are split so that a passage holds at most this many strings, then that many.
 _SPLITS = (8, 1)
 
@@ -61,11 +67,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 500)
 
     Earlier means in a document with a smaller id, or further left in the same one; overlaps
     count. Strings are judged on the input and never cross documents. The first occurrence stays,
-    and so does all of a text that is shorter than ``length``.
+    and so does all of a text that is shorter than ``length``. A text is never divided, so a task
+    needs up to fifty times the size of its longest one.
 
     Args:
-        crowd: How many different passages a group may have before it is split. It changes the
-            cost, never the result.
+        crowd: How many passages a group may have before it is thinned out and split. It changes
+            the cost, never the result.
 
     Returns:
         The documents with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
@@ -106,9 +113,10 @@ def _repeats(corpus: Keyed, length: int, crowd: int, keep: Store) -> DataFrame:
         expected=3 * corpus.size // (length - anchor + 2),
         repeated=True,
     )
-    copies, passages = _without_copies(keep(shared), keep)
+    ordinary, crowded = _with_homes(keep(shared), crowd, keep)
+    copies, passages = _without_copies(crowded, keep)
     found, ready = [copies], []
-    passages = keep(_with_text(passages, corpus, length))
+    passages = keep(_with_text(passages.unionByName(ordinary), corpus, length))
     for strings in _SPLITS:
         ready.append(passages.where(F.col("variants") <= crowd))
         crowded = passages.where(F.col("variants") > crowd)
@@ -139,6 +147,30 @@ def _passage_records(rows: pa.RecordBatch, length: int, anchor: int) -> Columns:
     return [mix(anchors[chosen]), content, keys, starts - bounds[row], strings, chosen - starts]
 
 
+def _with_homes(passages: DataFrame, crowd: int, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """The passages of ordinary groups, joined up under their homes, and those of crowded ones."""
+    stretch = F.xxhash64("key", F.shiftright(F.col("start") + F.col("anchor"), _HOME_BITS))
+    home = F.when(F.count("*") <= crowd, F.min(stretch)).alias("home")
+    homes = passages.groupBy("group").agg(home)
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.filter(rows["home"].is_null())
+            rows = rows.drop_null()
+            key, start, strings = (rows[name].to_numpy() for name in _PLACE)
+            first, _ = runs(key, rows["home"].to_numpy(), start - bounds_of(strings)[:-1])
+            joined = pa.array(part_sums(strings, np.append(first, len(rows))))
+            yield rows.take(first).set_column(rows.column_names.index("strings"), "strings", joined)
+
+    in_order = join_on(passages, homes, "group").repartition("key").sortWithinPartitions(*_PLACE)
+    homed = keep(in_order.mapInArrow(join_up, in_order.schema))
+    # Copies are dealt to shards by their place, so that it is the merge which brings them together.
+    renamed = {"group": F.xxhash64("home"), "content": F.xxhash64(*_PLACE), "variants": F.lit(1)}
+    crowded = F.col("home").isNull()
+    ordinary = homed.where(~crowded).withColumns(renamed)
+    return ordinary.drop("home"), homed.where(crowded).drop("home")
+
+
 def _without_copies(passages: DataFrame, keep: Store) -> tuple[DataFrame, DataFrame]:
     """The places of later copies, and the earliest passages of groups with several variants."""
     same = ["group", "content"]
