@@ -1,6 +1,9 @@
 """Language identification, judged on texts that it has not learned from."""
 
+import math
 import random
+import re
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -36,6 +39,32 @@ def test_held_out_texts_are_recognised(spark, model):
     assert judged.where("lang = lang_pred AND NOT ambiguous AND score <= 1").count() >= 297
 
 
+def plain_verdict(model, text):
+    """The best language and its share, from one n-gram and one bit at a time."""
+    data = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.encode().lower()) + b" "
+    evidence = np.zeros(len(model.scales))
+    for order in (2, 4):
+        for gram in (data[at : at + order] for at in range(len(data) - order + 1)):
+            if gram.strip(b" "):
+                scrambled = (int.from_bytes(gram, "little") + order) * 0x9E3779B1 % 2**32
+                evidence += model.weights[scrambled >> 16]
+    odds = evidence * model.scales / math.sqrt(len(data) - 1)
+    likelihoods = [
+        math.exp(-2 * sum(w * math.log1p(math.exp(-bit * x)) for bit, w, x in zip(*own, odds)))
+        for own in zip(model.codes, model.trust)
+    ]
+    return model.languages[np.argmax(likelihoods)], max(likelihoods) / sum(likelihoods)
+
+
+def test_predictions_equal_those_of_a_plain_decoder_and_ties_go_by_name(spark, model):
+    docs = spark.createDataFrame([*labelled(3, 60, 2), (0, "É, OÙ? x7", None)], LABELLED)
+    for text, lang, score in bag(identify_languages(docs, model), "text", "lang_pred", "score"):
+        assert (lang, pytest.approx(score, rel=1e-4)) == plain_verdict(model, text)
+    undecided = replace(model, weights=0 * model.weights, trust=0 * model.trust)
+    tied = identify_languages(docs.limit(1), undecided)
+    assert bag(tied, "lang_pred", "runner_up", "score") == {("de", "en", 0.25): 1}
+
+
 def test_the_whole_text_decides(spark, model):
     rng = random.Random(2)
     text = f"{corpora.prose(rng, 20_000, 'en')} {corpora.prose(rng, 150_000, 'es')}"

@@ -69,6 +69,23 @@ def test_every_plan_places_each_piece_once(lengths, groups, large_share):
     planned(lengths, 50, groups=groups, large_share=large_share)
 
 
+def fewest_sequences(lengths, capacity, free=()):
+    """The optimum, by trying each piece in every sequence with room and in a new one."""
+    if not lengths:
+        return len(free)
+    length, *rest = lengths
+    rooms = [at for at, room in enumerate(free) if room >= length and room not in free[:at]]
+    choices = [(*free[:at], free[at] - length, *free[at + 1 :]) for at in rooms]
+    return min(fewest_sequences(rest, capacity, c) for c in [*choices, (*free, capacity - length)])
+
+
+def test_small_cases_are_packed_about_as_well_as_by_trying_everything():
+    rng = random.Random(3)
+    cases = [[rng.randint(8, 30) for _ in range(rng.randint(1, 9))] for _ in range(200)]
+    excess = Counter(planned(case, 50) - fewest_sequences(case, 50) for case in cases)
+    assert set(excess) <= {0, 1} and excess[0] >= 190
+
+
 def test_document_lengths_pack_to_within_a_thousandth_of_the_bound():
     rng = random.Random(0)
     lengths = [int(rng.lognormvariate(6.3, 1)) % 2048 + 1 for _ in range(30_000)]

@@ -1,13 +1,82 @@
 """The ready-made queries on the sample tables: against their SQL, or by held-out quality."""
 
+import hashlib
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.comparison import assert_matches_sql
-from tests.rows import bag
+from tests.llm import corpora
+from tests.llm.test_language_model import assert_scores, by_counting
+from tests.llm.test_packing import sequences_of
+from tests.llm.test_suffix_dedup import by_remembering
+from tests.rows import bag, table
 from tillroll.llm import queries
+from tillroll.llm.language_model import DISCOUNTS
+from tillroll.llm.tokens import tokenizer_path
+
+ROWS = [*corpora.repetitive_rows(3), (-99, " ".join(f"w{number}" for number in range(1500)))]
+
+
+@pytest.fixture(scope="module")
+def own_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("corpus")
+    docs = table(spark, "doc_id long, text string", ROWS).coalesce(2)
+    docs = docs.selectExpr("*", "'en' AS lang", "'web' AS source")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    items = table(spark, "item_id long, text string", [(7, "w20 w21 w22 w23 w24 w25")])
+    items.write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+def fold(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
+def test_packed_pieces_are_the_documents_ids_in_gapless_sequences(spark, own_tables):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)), []
+    for doc_id, text in ROWS:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, part in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected.append((doc_id, piece, 2048 * piece, len(part), zlib.crc32(part)))
+    packed = queries.packed_pieces(spark, own_tables)
+    assert bag(packed, "doc_id", "piece", "start", "length", "ids_crc32") == bag(expected)
+    assert len(expected) > len(ROWS)
+    sequences_of(bag(packed, "sequence_id", "offset", "length"), 2048)
+
+
+def test_repeated_bytes_and_benchmark_leaks_report_their_findings(spark, own_tables):
+    expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in by_remembering(ROWS, 100)]
+    assert bag(queries.repeated_bytes(spark, own_tables)) == bag(expected)
+    leaks = queries.benchmark_leaks(spark, own_tables)
+    assert bag(leaks.where("contaminated")) == bag([(-99, True, 7, 1.0, 20, 26, 1, 0)])
+    assert leaks.count() == len(ROWS)
+
+
+def test_mixed_shards_keep_their_law_and_describe_each_text(spark, own_tables):
+    shards = queries.mixed_shards(spark, own_tables)
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in ROWS]
+    assert bag(shards, "doc_id", "size", "text_crc32", "law", "grown_shard") == bag(
+        (doc_id, len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in texts
+    )
+    assert bag(shards, "slot", "shard") == Counter(divmod(n, 24) for n in range(len(ROWS)))
+
+
+def test_the_folds_decide_what_the_models_learn_from(spark, own_tables):
+    languages = queries.predicted_languages(spark, own_tables)
+    assert bag(languages, "doc_id", "held_out") == bag((n, fold(n, 3) == 1) for n, _ in ROWS)
+    training = [row for row in ROWS if fold(row[0], 7) != 2]
+    tokens = sum(len(corpora.words_of(text)) + 1 for _, text in training)
+    scores = queries.trigram_scores(spark, own_tables)
+    assert_scores(scores, by_counting(training, ROWS, DISCOUNTS))
+    assert bag(scores, "doc_id", "held_out", "train_tokens") == bag(
+        (doc_id, fold(doc_id, 7) == 2, tokens) for doc_id, _ in ROWS
+    )
 
 
 @pytest.mark.parametrize("name", ["repeated_windows", "near_duplicates", "archived_pages"])
@@ -30,8 +99,8 @@ def test_context_makes_held_out_texts_more_probable(spark, medium_tables):
 
 
 def test_nearest_vectors_recall_the_true_ones(spark, small_tables):
-    table = pq.read_table(f"{small_tables}/embeddings.parquet")
-    ids, vectors = table["vec_id"].to_numpy(), np.stack(table["embedding"].to_numpy())
+    stored = pq.read_table(f"{small_tables}/embeddings.parquet")
+    ids, vectors = stored["vec_id"].to_numpy(), np.stack(stored["embedding"].to_numpy())
     true = {
         (query, found)
         for query, vector in zip(ids, vectors)

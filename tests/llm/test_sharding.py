@@ -1,6 +1,7 @@
 """Shards are even, gapless, mixed like the corpus, and reproducible."""
 
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,6 +30,17 @@ def test_every_shard_has_its_share_of_rows_and_of_each_source(docs, configured):
     assert all(abs(mixture[s, name] - n / 24) < 2 for s in range(24) for name, n in SOURCES.items())
 
 
+def test_the_order_is_by_fraction_and_then_by_the_seeded_draw(docs):
+    draws = sorted(bag(docs.selectExpr("xxhash64(0, doc_id)", "doc_id", "source")))
+    ranks, places = Counter(), []
+    for draw, doc_id, source in draws:
+        places.append((Fraction(2 * ranks[source] + 1, 2 * SOURCES[source]), draw, doc_id))
+        ranks[source] += 1
+    assert len({fraction for fraction, _, _ in places}) < len(places)
+    in_order = sorted(bag(assign_shards(docs, 7), "shard", "slot", "doc_id"))
+    assert [row[-1] for row in in_order] == [place[-1] for place in sorted(places)]
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(docs):
     first = bag(assign_shards(docs, 5))
     assert first == bag(assign_shards(docs.repartition(3), 5))

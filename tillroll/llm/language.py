@@ -109,6 +109,8 @@ def identify_languages(
 ) -> DataFrame:
     """Predict the language of each whole ``text``, from the text alone.
 
+    A long text is read in stretches, so a task needs only a few times the size of its longest one.
+
     Returns:
         The documents with ``lang_pred``, its ``score`` from 0 to 1, the ``runner_up`` and
         ``ambiguous``, which says that the two scores are less than ``ambiguity`` apart. Ties go to

@@ -57,7 +57,8 @@ def near_duplicate_groups(
     A document's set is its distinct shingles of words, with A to Z lower-cased. With fewer words
     than a shingle it is the whole sequence; without words it is empty and linked to nothing.
     Every link is confirmed on the full sets. A link right at the threshold is missed about once
-    in a million times, and closer ones far more rarely.
+    in a million times, and closer ones far more rarely. A text is never divided, so a task needs up
+    to fifty times the size of its longest one.
 
     Returns:
         The documents with ``n_shingles``, ``component_id`` (the smallest id in the group) and

@@ -35,6 +35,7 @@ def build_index(
     Rows with a null id, and vectors that are null, all zero or hold a null or non-finite
     component, take no part. Vectors of different lengths get separate graphs and never meet.
     Equal vectors of a shard share one node, so a very common vector cannot crowd out its graph.
+    Other columns are left out, here and of the queries.
 
     Args:
         shard_size: About how many rows a graph holds.

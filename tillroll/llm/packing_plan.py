@@ -5,6 +5,7 @@ within 1 + epsilon in linear time" (1981). Sequences that are filled alike are h
 so time and memory depend on the capacity and not on the number of pieces.
 """
 
+import warnings
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -103,6 +104,8 @@ def _best_configurations(
         pivot = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot)
         inverse[leaving] = pivot
+    else:
+        warnings.warn("the configurations may not be optimal; every piece is placed all the same")
     # Solving again for the residual removes the rounding errors that the updates have gathered.
     solution = inverse @ demands
     solution += inverse @ (demands - basis @ solution)

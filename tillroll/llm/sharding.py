@@ -19,7 +19,8 @@ def assign_shards(
     ranges, so no task holds a whole stratum.
 
     Null is a stratum of its own. Row counts differ by at most one; with fewer rows than shards,
-    the last shards are empty. The result does not depend on how the input is partitioned.
+    the last shards are empty. Rows of different strata at the same fraction go by their random
+    draw. The result depends neither on how the input is partitioned nor on the texts' lengths.
 
     Returns:
         The documents with ``shard`` and ``slot``, their place in it. Both count from 0.

@@ -39,7 +39,8 @@ def token_pieces(
     """Tokenize each text, append ``end_id``, and cut it if it is longer than ``max_length``.
 
     A null or empty text is one piece that holds only the end. Every row is a document of its own,
-    whatever its id. Other input columns are left out.
+    whatever its id. Other input columns are left out. A text is encoded whole, so a task needs up
+    to fifty times the size of its longest one.
 
     Args:
         tokenizer_file: A file of the ``tokenizers`` library. Only the submitting machine reads it.
