@@ -56,7 +56,7 @@ class FeedFormat(DelimitedFormat):
         records = find_records(lines, self._framing, files)
         if any(found.irregular for found in files.values()):
             warn_of_damage(records)
-        return self._sound(self._typed(records), extra)
+        return _sound(self._typed(records, extra))
 
     def receive(
         self, spark: SparkSession, folders: Sequence[str], scratch: str | None, *extra: Column
@@ -67,19 +67,16 @@ class FeedFormat(DelimitedFormat):
         """Parse scanned lines into the ``scratch`` folder, and count what has arrived there."""
         files = survey_files(lines, PIPES)
         records = find_records(lines, self._framing, files, scratch)
-        stored = storage.materialize(self._typed(records), scratch)
+        stored = storage.materialize(self._typed(records, extra), scratch)
         tallies = {file: Tally(lines=found.lines) for file, found in files.items()}
         counts = stored.groupBy("_file", "_kind").agg(F.count("*"), F.sum("_line_count"))
         for file, kind, count, taken in counts.collect():
             part = {SOUND: Tally(records=count, record_lines=taken), DAMAGED: Tally(rejected=count)}
             tallies[file] = tallies.get(file, Tally()) + part.get(kind, Tally(skipped=taken))
-        rejected = _of_kind(stored, DAMAGED).select(
-            "_metadata.file_name",
-            F.col("_line_no").alias("line_no"),
-            F.col("_raw_line").alias("raw_line"),
-            *extra,
-        )
-        return Delivery(self._sound(stored, extra), rejected, tallies)
+        rows = _sound(stored)
+        rejected = stored.where(F.col("_kind") == DAMAGED)
+        rejected = rejected.select("_damage.*", *rows.columns[len(self.schema) :])
+        return Delivery(rows, rejected, tallies)
 
     def stream(self, spark: SparkSession, pattern: str, *extra: Column) -> "FeedStream":
         return FeedStream(scan_lines(spark.readStream, pattern), self, extra)
@@ -89,17 +86,20 @@ class FeedFormat(DelimitedFormat):
         max_lines = self.max_record_lines if self.verbatim else 1
         return Framing(PIPES, self.header, len(self.schema), max_lines, wary=True)
 
-    def _typed(self, records: DataFrame) -> DataFrame:
-        """The schema's columns, beside what is known of each record under names with a ``_``."""
+    def _typed(self, records: DataFrame, extra: Sequence[Column]) -> DataFrame:
+        """The schema's and the extra columns, and what else is known of each record."""
         records = records.withColumn("fields", PIPES.split(F.col("text")))
         if self.exact_fields:
             misfit = (F.col("kind") == SOUND) & (F.size("fields") != len(self.schema))
             records = records.withColumn("kind", F.when(misfit, DAMAGED).otherwise(F.col("kind")))
-        return records.select(
+        name = F.substring_index("file", "/", -1).alias("file_name")
+        damage = F.struct(name, F.expr("first_line AS line_no"), F.expr("text AS raw_line"))
+        # The extra columns get the metadata that a scan of the files would offer them.
+        return records.withColumn("_metadata", F.struct(F.expr("file AS file_path"), name)).select(
             *(self._value(position, column) for position, column in enumerate(self.schema)),
-            *(F.col(name).alias(f"_{name}") for name in ("file", "kind", "line_count")),
-            F.when(F.col("kind") == DAMAGED, F.col("first_line")).alias("_line_no"),
-            F.when(F.col("kind") == DAMAGED, F.col("text")).alias("_raw_line"),
+            *extra,
+            *(F.col(known).alias(f"_{known}") for known in ("file", "kind", "line_count")),
+            F.when(F.col("kind") == DAMAGED, damage).alias("_damage"),
         )
 
     def _value(self, position: int, column: StructField) -> Column:
@@ -113,9 +113,6 @@ class FeedFormat(DelimitedFormat):
             value = F.when(text != "", text)
         return value.alias(column.name.lower())
 
-    def _sound(self, typed: DataFrame, extra: Sequence[Column]) -> DataFrame:
-        return _of_kind(typed, SOUND).select(*(name.lower() for name in self.schema.names), *extra)
-
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -173,8 +170,5 @@ class Feed:
         self.format.write(rows, self.folder)
 
 
-def _of_kind(typed: DataFrame, kind: str) -> DataFrame:
-    """Some records, with the ``_metadata`` that a scan of their files would offer."""
-    name = F.substring_index("_file", "/", -1).alias("file_name")
-    metadata = F.struct(F.col("_file").alias("file_path"), name)
-    return typed.where(F.col("_kind") == kind).withColumn("_metadata", metadata)
+def _sound(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("_kind") == SOUND).drop("_file", "_kind", "_line_count", "_damage")

@@ -5,7 +5,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -62,6 +62,13 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> l
         return list(pool.map(operator.call, inheriting))
 
 
+@contextmanager
+def entered_together(spark: SparkSession, *blocks: AbstractContextManager[T]) -> Iterator[list[T]]:
+    """Enter independent blocks, such as the staging of several zones, at the same time."""
+    with ExitStack() as stack:
+        yield run_concurrently(spark, (partial(stack.enter_context, block) for block in blocks))
+
+
 class DayCounts:
     """Counts rows per run date while they are written, so that nothing is read again for it.
 
