@@ -24,6 +24,11 @@ def strict_fields(text: str, framing: Framing) -> int | None:
         fields, at = fields + 1, at + 1
 
 
+def between_stray_quotes(lines: list[str], framing: Framing) -> bool:
+    *others, last = (line.count(framing.dialect.separator) + 1 == framing.fields for line in lines)
+    return last and any(others) and strict_fields(lines[-1], framing) != 0
+
+
 def record_lengths(lines: list[str], framing: Framing) -> dict[int, int]:
     """The number of lines of each record, by its first line. A damaged line counts as one."""
     lengths, first = {}, 0
@@ -33,8 +38,8 @@ def record_lengths(lines: list[str], framing: Framing) -> dict[int, int]:
             if last == end:
                 break
             last += 1
-        alone = {lines[at].count(framing.dialect.separator) + 1 for at in (first, last)}
-        if not fields or framing.fields not in (None, fields) or framing.wary and alone == {fields}:
+        stray = framing.wary and between_stray_quotes(lines[first : last + 1], framing)
+        if not fields or framing.fields not in (None, fields) or stray:
             last = first
         lengths[first + 1] = last - first + 1
         first = last + 1

@@ -67,12 +67,13 @@ def test_damage_never_takes_in_a_sound_record(spark, shop):
         *['E|"', f'x"{rest}\r', "", 'F|"cut', 'G|K1||""|2024-02-27 08:00:00.5||EUR'],
         *['H|"quotes', f"T1|K1{rest}", f'"{rest}'],
         *[f'I|"K1{rest}', f"J|K1{rest}", f'K|K1"{rest}'],
+        *['O|"cut', f"P|K1{rest}", f'Q|24"{rest}'],
         *['L|"too', "", "", f'long"{rest}', 'M|"cut'],
     ]
     add_file(shop[0], FIRST_DUMP, lines)
     add_file(shop[0], FIRST_DUMP.replace("dump", "more"), [f"N|K1{rest}"])
     [account] = intake.screen_dumps(spark, *shop, [march(1)], Settings(max_record_lines=3))
-    assert account.dump == Tally(lines=22, records=8, record_lines=12, rejected=7, skipped=3)
+    assert account.dump == Tally(lines=25, records=10, record_lines=14, rejected=8, skipped=3)
     found = intake.screened_records(Outputs(spark, shop[1]), [march(1)])
     assert bag(found.where("status != 'rejected'"), "sale_id", "product_id", "status") == bag(
         [
@@ -84,10 +85,12 @@ def test_damage_never_takes_in_a_sound_record(spark, shop):
             ("K", 'K1"', "valid"),
             ('long"', "2", "held"),
             ("N", "K1", "valid"),
+            ("P", "K1", "valid"),
+            ("Q", '24"', "valid"),
         ]
     )
     rejected = bag(found.where("status = 'rejected' AND sale_id IS NULL"), "raw_line")
-    assert sorted(line[0] for (line,) in rejected) == list("ACDFILM")
+    assert sorted(line[0] for (line,) in rejected) == list("ACDFILMO")
 
 
 def test_a_date_that_is_not_accounted_for_keeps_its_outputs(spark, shop, monkeypatch):

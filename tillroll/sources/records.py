@@ -43,8 +43,8 @@ class Framing:
         header: Whether each file's first record names the columns.
         fields: If given, such a record has just so many fields.
         max_lines: The most lines of a record. It bounds what two stray quotes can enclose.
-        wary: Its first and last line must not both have that many fields on their own. Where text
-            rarely holds a separator, those are two records with a stray quote each.
+        wary: If its last line would have that many fields on its own, no earlier line may. Where
+            text rarely holds a separator, those are whole records between two stray quotes.
     """
 
     dialect: Dialect
@@ -123,14 +123,34 @@ def _followed(
     # Stored for its true size: while it is small, Spark leaves the lines where they are.
     members, place = materialize(members, scratch), ["file_no", "line_no"]
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = (
-        numbered.join(members, place)
-        .groupBy("file", "header_no", "first_line")
-        .agg(F.count("*").cast("int"), F.array_join(in_order, "\n"), F.lit(True))
-    )
+    spans = numbered.join(members, place).groupBy("file", "header_no", "first_line")
+    joined = _joined(spans.agg(in_order.alias("lines")), framing)
     return _classified(_alone(numbered.join(members, place, "anti"), sound).union(joined))
 
 
+def _joined(spans: DataFrame, framing: Framing) -> DataFrame:
+    """Each span's ``lines`` as one record, or on their own if they only seem to belong together."""
+    dialect, lines, apart = framing.dialect, F.col("lines"), F.lit(False)
+    if framing.wary and framing.fields > 1:
+
+        def is_complete(line: Column) -> Column:
+            return dialect.count_separators(line, quoted_too=True) == framing.fields - 1
+
+        # A last line that opens no quote of its own begins no link, so no parity depends on this.
+        last, others = F.element_at(lines, -1), F.slice(lines, 1, F.size(lines) - 1)
+        apart = is_complete(last) & ~dialect.ends_in_quotes(last) & F.exists(others, is_complete)
+    texts = F.when(F.col("apart"), lines).otherwise(F.array(F.array_join(lines, "\n")))
+    parts = spans.withColumn("apart", apart).select("*", F.posexplode(texts).alias("at", "text"))
+    return parts.select(
+        "file",
+        "header_no",
+        F.col("first_line") + F.col("at"),
+        F.when(F.col("apart"), 1).otherwise(F.size(lines)),
+        "text",
+        ~F.col("apart") | dialect.stands_alone(F.col("text")),
+    )
+
+
 def _alone(lines: DataFrame, sound: Column) -> DataFrame:
     records = lines.select("file", "header_no", "line_no", F.lit(1), "line", sound)
     return records.toDF("file", "header_no", "first_line", "line_count", "text", "sound")
@@ -224,19 +244,16 @@ def _links(numbered: DataFrame, framing: Framing) -> DataFrame:
             *("file_no", "line_no", "opens", "stays", "closes"),
             F.when(F.col("opens"), dialect.count_separators(line)).alias("opened"),
             F.when(F.expr("stays OR closes"), dialect.count_separators(resumed)).alias("added"),
-            dialect.count_separators(line, quoted_too=True).alias("separators"),
             F.explode(F.sequence(own, reached)).alias("block"),
         )
     )
     block = Window.partitionBy("file_no", "block").orderBy("line_no")
-    start = F.lag(F.struct("line_no", "opens", "opened", "added", "separators")).over(block)
+    start = F.lag(F.struct("line_no", "opens", "opened", "added")).over(block)
     near = F.col("line_no") - F.col("start.line_no") < framing.max_lines
     linked = F.col("start.opens") & F.col("closes") & near
     if framing.fields:
-        wanted = framing.fields - 1
-        linked &= F.col("start.opened") + F.col("added") - F.col("start.added") == wanted
-        if framing.wary and wanted:
-            linked &= (F.col("start.separators") != wanted) | (F.col("separators") != wanted)
+        separators = F.col("start.opened") + F.col("added") - F.col("start.added")
+        linked &= separators == framing.fields - 1
     return (
         marks.withColumn("added", F.sum(F.coalesce("added", F.lit(0))).over(block))
         .where(~F.col("stays"))
