@@ -84,34 +84,40 @@ class _Pass:
         self.width = width
         self._rows = np.arange(len(symbols))
         self._bits = len(symbols).bit_length()
-        read, self._longer = np.zeros(len(symbols), np.int64), self._rows
-        for count in range(width):
-            symbol = symbols.take(self._longer)
+        self._mask = 2**self._bits - 1
+        read, reached = symbols.astype(np.int64), longer
+        for count in range(1, width):
+            symbol = symbols.take(reached)
+            read |= symbol.astype(np.int64) << 8 * count
             # What follows an end belongs to another passage.
-            read = read * (symbol != 0) | symbol.astype(np.int64) << 8 * count
-            self._longer = longer.take(self._longer)
-        self._read = read << self._bits
-        heads, rows = np.divmod(np.sort(self._read | self._longer), 2**self._bits)
+            read[symbol == 0] = 0
+            reached = longer.take(reached)
+        # For each row the symbols before it, and the row of the suffix that starts with them.
+        self._steps = read << self._bits | reached
+        in_order = np.sort(self._steps)
+        heads = in_order >> self._bits
         # A suffix that ends within those symbols has its final place at once.
         self._short = np.flatnonzero(heads & 0xFF == 0)
-        self._short_rows = rows[self._short]
+        self._short_rows = in_order[self._short] & self._mask
         self._same_head = ~changes(heads)
         self._same_head[self._short] = False
 
     def refine(self, interleave: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next interleave, and which of its rows are still in one block with the row before."""
-        moves = self._read.take(interleave)
+        steps = self._steps.take(interleave, mode="wrap")
+        moves = steps & ~self._mask
         moves |= self._rows
         moves.sort()
-        moves &= 2**self._bits - 1
-        refined = self._longer.take(interleave).take(moves)
+        moves &= self._mask
+        refined = steps.take(moves, mode="wrap")
+        refined &= self._mask
         refined[self._short] = self._short_rows
-        return refined, self._same_head & ~changes(block.take(moves))
+        return refined, self._same_head & ~changes(block.take(moves, mode="wrap"))
 
     def shared_bytes(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How far the suffixes at two of the rows' places agree, if less far than a pass reads."""
         heads = np.empty(len(places), np.int64)
-        heads[places[self._longer]] = self._read >> self._bits
+        heads[places[self._steps & self._mask]] = self._steps >> self._bits
         left, right = (heads[side].astype("<i8").view(np.uint8) for side in (left, right))
         shared, agree = np.zeros(len(left) // 8, np.uint8), True
         for byte in reversed(range(self.width)):

@@ -51,8 +51,8 @@ _PLACE = ("key", "start", "strings")
 _SHARDS = "unit long, keys array<long>, starts array<long>, bwt binary"
 
 # A unit's arrays should fit a core's cache, since the merge passes over them many times.
-_UNIT_BYTES = 64_000
-_UNITS_PER_TASK = 64
+_UNIT_BYTES = 32_000
+_UNITS_PER_TASK = 128
 _SHARDS_PER_UNIT = 4
 
 # A home is a stretch of 2**10 bytes.
