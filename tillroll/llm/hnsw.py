@@ -1,20 +1,28 @@
 """A hierarchical navigable small-world graph in flat arrays.
 
 See Malkov and Yashunin, "Efficient and robust approximate nearest neighbor search using
-Hierarchical Navigable Small World graphs" (2016). A graph here covers one shard of bounded size,
-so an inserted node's candidates are found by a matrix product instead of a search.
+Hierarchical Navigable Small World graphs" (2016). Nodes are inserted in small waves. The nodes of a
+wave search the graph so far in step, so that each step is a few operations on arrays.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tillroll.llm.arrays import bounds_of, changes, owners, runs
+from tillroll.llm.arrays import bounds_of, changes
 
 NO_NODE = -1
 
-# Nodes are linked this many at a time, to bound the working arrays.
-_AT_ONCE = 128
+# The nodes of a wave do not see each other, so it is at most an eighth of the graph, and so many.
+_WAVE = 128
+
+# A search expands this many of its nearest nodes in one step.
+_EXPANDED = 4
+
+# Distances are computed for this many numbers at a time, which stay in a core's cache.
+_CHUNK = 2**15
+
+_UNUSED = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -32,13 +40,8 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query up to ``beam`` near nodes, nearest first, padded with ``NO_NODE``."""
-        starts = bounds_of(self.layer_sizes)
-        found = np.zeros((len(queries), 1), np.int64)
-        for layer in reversed(range(len(self.layer_sizes))):
-            links = self.neighbours[starts[layer] : starts[layer + 1]]
-            width = min(beam if layer == 0 else max(beam // 16, 1), len(links))
-            found = _search_layer(self.vectors, links, queries, found, width)
-        return found
+        layers = np.split(self.neighbours, bounds_of(self.layer_sizes)[1:-1])
+        return _descend(self.vectors, layers, queries, beam)[0]
 
 
 def build(vectors: np.ndarray, links: int, candidates: int) -> Graph:
@@ -51,41 +54,50 @@ def build(vectors: np.ndarray, links: int, candidates: int) -> Graph:
     sizes = [len(vectors)]
     while sizes[-1] > links:
         sizes.append(sizes[-1] // links)
-    # Centred and scaled, distances from products keep their precision.
-    points = vectors - vectors.mean(axis=0)
-    points /= np.abs(points).max() or 1
-    layers = [_link_layer(points[:size], links, candidates) for size in sizes]
-    return Graph(vectors, np.array(sizes), np.concatenate(layers).astype(np.int32))
+    layers = []
+    for size in reversed(sizes):
+        layers.insert(0, _link_layer(vectors[:size], layers, links, candidates))
+    return Graph(vectors, np.array(sizes), np.concatenate(layers))
 
 
-def _link_layer(points: np.ndarray, links: int, candidates: int) -> np.ndarray:
+def _link_layer(
+    vectors: np.ndarray, above: list[np.ndarray], links: int, candidates: int
+) -> np.ndarray:
     """Each node links to diverse earlier nodes, and those link back as far as they have room."""
-    norms = np.einsum("ij,ij->i", points, points)
-    sources, targets, lengths = [], [], []
-    for start in range(0, len(points), _AT_ONCE):
-        nodes = np.arange(start, min(start + _AT_ONCE, len(points)))
-        earlier = np.arange(nodes[-1] + 1)
-        gaps = norms[nodes, None] + norms[earlier] - 2 * points[nodes] @ points[: len(earlier)].T
-        gaps[nodes[:, None] <= earlier] = np.inf
-        near = np.argpartition(gaps, min(candidates, len(earlier)) - 1, axis=1)[:, :candidates]
-        near = np.take_along_axis(near, np.take_along_axis(gaps, near, 1).argsort(axis=1), 1)
-        row, column = np.nonzero(_diverse(points[near], np.take_along_axis(gaps, near, 1), links))
-        sources.append(nodes[row])
-        targets.append(near[row, column])
-        lengths.append(gaps[row, targets[-1]])
-    sources, targets, lengths = map(np.concatenate, (sources, targets, lengths))
-    # A node's first choice links back before its others do, so that each node can be reached.
-    priority = np.append(np.zeros(len(sources)), 2 - changes(sources))
-    sources, targets = np.append(sources, targets), np.append(targets, sources)
-    order = np.lexsort((np.tile(lengths, 2), priority, sources))
-    starts, degrees = runs(sources[order])
-    place = np.arange(len(order)) - starts[owners(degrees)]
-    fits = place < 2 * links
-    neighbours = np.full((len(points), 2 * links), NO_NODE)
-    neighbours[sources[order][fits], place[fits]] = targets[order][fits]
+    neighbours = np.full((len(vectors), 2 * links), NO_NODE, np.int32)
+    costs = np.full(neighbours.shape, np.inf)
+    done = 1
+    while done < len(vectors):
+        nodes = np.arange(done, min(done + min(done // 8 + 1, _WAVE), len(vectors)))
+        # The layers above lead the way as soon as all their nodes are in this one.
+        layers = [neighbours, *(layer for layer in above if len(layer) <= done)]
+        near, gaps = _descend(vectors, layers, vectors[nodes], candidates)
+        chosen = _diverse(vectors[near] - vectors[nodes, None], gaps, links)
+        row, column = np.nonzero(chosen)
+        own = nodes[row], chosen.cumsum(axis=1)[chosen] - 1
+        # Half of a node's choices stay for good; the others give way to nearer, later nodes.
+        neighbours[own], costs[own] = near[chosen], np.where(own[1] < links // 2, -1, gaps[chosen])
+        # A node's first choice links back before its others do, so that each node can be reached.
+        cost = gaps[row, column] * np.where(changes(row), 1e-9, 1)
+        _link_back(neighbours, costs, near[chosen], nodes[row], cost)
+        done += len(nodes)
     return neighbours
 
 
+def _link_back(
+    neighbours: np.ndarray, costs: np.ndarray, old: np.ndarray, new: np.ndarray, cost: np.ndarray
+) -> None:
+    """Give each new node the dearest slot of an old one, if it costs less than what is there."""
+    waiting = np.argsort(old, kind="stable")
+    while len(waiting):
+        is_next = changes(old[waiting])
+        turn, waiting = waiting[is_next], waiting[~is_next]
+        slot = costs[old[turn]].argmax(axis=1)
+        better = cost[turn] < costs[old[turn], slot]
+        turn, slot = turn[better], slot[better]
+        neighbours[old[turn], slot], costs[old[turn], slot] = new[turn], cost[turn]
+
+
 def _diverse(near: np.ndarray, gaps: np.ndarray, links: int) -> np.ndarray:
     """Choose candidates, nearest first, that lie closer to the node than to any chosen before.
 
@@ -105,31 +117,60 @@ def _diverse(near: np.ndarray, gaps: np.ndarray, links: int) -> np.ndarray:
     return chosen | others & (others.cumsum(axis=1) <= room)
 
 
+def _descend(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Search from the top layer down; give the nearest nodes and their squared distances."""
+    found = np.zeros((len(queries), 1), np.int64)
+    for links in layers[:0:-1]:
+        found, _ = _search_layer(vectors, links, queries, found, max(beam // 16, 1))
+    return _search_layer(vectors, layers[0], queries, found, beam)
+
+
 def _search_layer(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
-) -> np.ndarray:
-    """Best-first search for all queries in step, until every node in each beam is expanded."""
-    beam = np.full((len(queries), width), NO_NODE)
-    gaps = np.full(beam.shape, np.inf)
-    pending = np.zeros(beam.shape, bool)
-    # The extra last column is where NO_NODE points.
-    seen = np.zeros((len(queries), len(links) + 1), bool)
-    seen[:, NO_NODE] = True
-    rows, reached = np.arange(len(queries)), entries
+) -> tuple[np.ndarray, np.ndarray]:
+    """Best-first search for all queries in step, until every node in each beam is expanded.
+
+    A place in a beam is one number, so that beams are merged by a plain sort: the leading bits of
+    the distance, then the node, then whether it has been expanded.
+    """
+    tag = 2 ** (len(links).bit_length() + 1) - 1
+    beam = np.full((len(queries), min(width, len(links))), _UNUSED)
+    # Each query's flags are preceded by one that is set, where NO_NODE points.
+    seen = np.zeros(len(queries) * (len(links) + 1), bool)
+    seen[:: len(links) + 1] = True
+    rows, steps = np.arange(len(queries)), [entries]
     while len(rows):
-        fresh = ~seen[rows[:, None], reached]
-        seen[rows[:, None], reached] = True
-        row, column = np.nonzero(fresh)
-        difference = vectors[reached[row, column]] - queries[rows[row]]
-        new_gaps = np.full(reached.shape, np.inf)
-        new_gaps[row, column] = np.einsum("ij,ij->i", difference, difference)
-        merged = np.hstack([gaps[rows], new_gaps])
-        best = np.arange(len(rows))[:, None], merged.argsort(axis=1, kind="stable")[:, :width]
-        gaps[rows] = merged[best]
-        beam[rows] = np.hstack([beam[rows], reached])[best]
-        pending[rows] = np.hstack([pending[rows], fresh])[best]
-        rows = rows[pending[rows].any(axis=1)]
-        nearest = pending[rows].argmax(axis=1)
-        pending[rows, nearest] = False
-        reached = links[beam[rows, nearest]]
-    return beam
+        fresh = []
+        for reached in steps:
+            flags = reached + (rows * (len(links) + 1) + 1)[:, None]
+            fresh.append(~seen.take(flags))
+            seen.put(flags, True)
+        fresh, reached = np.hstack(fresh), np.hstack(steps)
+        nodes, asking = reached[fresh], np.repeat(rows, fresh.sum(axis=1))
+        met = np.full(reached.shape, _UNUSED)
+        met[fresh] = _gaps(vectors, nodes, queries, asking).view(np.int64) & ~tag | nodes << 1
+        beam[rows] = kept = np.sort(np.hstack([beam[rows], met]), axis=1)[:, : beam.shape[1]]
+        pending = kept & 1 == 0
+        rows, pending, steps = rows[pending.any(axis=1)], pending[pending.any(axis=1)], []
+        for _ in range(_EXPANDED):
+            nearest = pending.argmax(axis=1)
+            pending[np.arange(len(rows)), nearest] = False
+            beam[rows, nearest] |= 1
+            steps.append(links[(beam[rows, nearest] & tag) >> 1])
+    unused = beam == _UNUSED
+    gaps = np.where(unused, np.inf, (beam & ~tag).view(np.float64))
+    return np.where(unused, NO_NODE, (beam & tag) >> 1), gaps
+
+
+def _gaps(
+    vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray
+) -> np.ndarray:
+    gaps, size = np.empty(len(nodes)), _CHUNK // vectors.shape[1] + 1
+    for start in range(0, len(nodes), size):
+        part = slice(start, start + size)
+        difference = vectors.take(nodes[part], axis=0)
+        difference -= queries.take(asking[part], axis=0)
+        gaps[part] = np.einsum("ij,ij->i", difference, difference)
+    return gaps

@@ -2,6 +2,7 @@
 
 Rows are dealt into shards by a hash of their key, so shards are even whatever the vectors are.
 An index is a DataFrame with one row of flat arrays per shard, which can be stored as Parquet.
+A search moves each graph once, and streams the queries past it block by block.
 """
 
 from collections.abc import Iterator
@@ -22,13 +23,14 @@ _INDEX = (
     "dimension int, shard long, vectors binary, layer_sizes array<long>, neighbours binary, "
     "ids array<long>, copies array<long>"
 )
+_SHARD = ["dimension", "shard"]
 
 # Queries search a shard this many at a time, to bound the working arrays.
-_AT_ONCE = 256
+_AT_ONCE = 128
 
 
 def build_index(
-    embeddings: DataFrame, shard_size: int = 8192, links: int = 24, candidates: int = 100
+    embeddings: DataFrame, shard_size: int = 32768, links: int = 24, candidates: int = 100
 ) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``.
 
@@ -68,7 +70,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_size: int = 4096
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 256, block_size: int = 4096
 ) -> DataFrame:
     """The ``k`` nearest rows found for each usable query, by Euclidean distance.
 
@@ -84,18 +86,21 @@ def nearest_neighbours(
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in range(len(batch)):
-                yield from _search_shard(batch.slice(number, 1), k, max(beam, k + 1))
+        shard = None
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            if row["members"].null_count:
+                shard = row
+            elif shard and shard.select(_SHARD).equals(row.select(_SHARD)):
+                yield from _search_shard(shard, row["members"][0].values, k, max(beam, k + 1))
 
     blocks = store(_in_parts(_usable(queries), block_size))
     shards = index.groupBy("dimension").agg(F.max("shard").alias("last"))
     every_shard = F.explode(F.sequence(F.lit(0), "last"))
     visits = join_on(blocks, shards, "dimension").withColumn("shard", every_shard)
-    tasks = task_count(index.sparkSession, index.count() * blocks.count(), 8)
     found = (
-        join_on(visits.drop("last"), index, ["dimension", "shard"])
-        .repartition(tasks, "dimension", "shard", "part")
+        index.unionByName(visits.drop("last"), allowMissingColumns=True)
+        .repartition(task_count(index.sparkSession, index.count(), 1), *_SHARD)
+        .sortWithinPartitions(*_SHARD, F.asc_nulls_first("part"))
         .mapInArrow(search, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
@@ -135,13 +140,15 @@ def _unpacked(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return members.field("id").to_numpy(), vectors
 
 
-def _search_shard(visit: pa.RecordBatch, k: int, beam: int) -> Iterator[pa.RecordBatch]:
-    query_ids, queries = _unpacked(visit["members"][0].values)
-    ids, copies, sizes = (visit[n][0].values.to_numpy() for n in ("ids", "copies", "layer_sizes"))
+def _search_shard(
+    shard: pa.RecordBatch, block: pa.StructArray, k: int, beam: int
+) -> Iterator[pa.RecordBatch]:
+    query_ids, queries = _unpacked(block)
+    ids, copies, sizes = (shard[n][0].values.to_numpy() for n in ("ids", "copies", "layer_sizes"))
     graph = hnsw.Graph(
-        np.frombuffer(visit["vectors"][0].as_buffer()).reshape(sizes[0], -1),
+        np.frombuffer(shard["vectors"][0].as_buffer()).reshape(sizes[0], -1),
         sizes,
-        np.frombuffer(visit["neighbours"][0].as_buffer(), np.int32).reshape(sizes.sum(), -1),
+        np.frombuffer(shard["neighbours"][0].as_buffer(), np.int32).reshape(sizes.sum(), -1),
     )
     for start in range(0, len(queries), _AT_ONCE):
         nodes = graph.search(queries[start : start + _AT_ONCE], beam)
