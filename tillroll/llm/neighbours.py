@@ -99,7 +99,7 @@ def nearest_neighbours(
     visits = join_on(blocks, shards, "dimension").withColumn("shard", every_shard)
     found = (
         index.unionByName(visits.drop("last"), allowMissingColumns=True)
-        .repartition(task_count(index.sparkSession, index.count(), 1), *_SHARD)
+        .repartitionById(task_count(index.sparkSession, index.count(), 1), _task_of("shard"))
         .sortWithinPartitions(*_SHARD, F.asc_nulls_first("part"))
         .mapInArrow(search, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id")
@@ -129,12 +129,19 @@ def _in_parts(rows: DataFrame, size: int) -> DataFrame:
         join_on(rows, parts, "dimension")
         .withColumn("part", F.pmod(F.xxhash64("id", "vector"), "parts"))
         .distinct()
-        .repartition(tasks, "dimension", "part")
-        .groupBy("dimension", "part")
+        .withColumn("task", _task_of("part"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "dimension", "part")
         .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        .drop("task")
     )
 
 
+def _task_of(number: str) -> Column:
+    """Consecutive shards get consecutive tasks. By a hash, some tasks would get several."""
+    return (F.col(number) + F.col("dimension")).cast("int")
+
+
 def _unpacked(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     vectors = members.field("vector").flatten().to_numpy().reshape(len(members), -1)
     return members.field("id").to_numpy(), vectors
