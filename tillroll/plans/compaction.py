@@ -3,13 +3,19 @@
 The work is planned from the files' sizes. Each output file is one task, which copies its share of
 the input line by line. No row is parsed, stored in between or shuffled, and damaged lines stay as
 they are.
+
+Each day is a write of its own. A write that divides rows by date sorts them, and a sort that spills
+mixes up the lines of a record.
 """
 
 import heapq
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +24,9 @@ from tillroll.functions.quoting import PIPES
 from tillroll.operators.explore import limit_partitions
 from tillroll.settings import Settings
 from tillroll.sources import records, storage
+from tillroll.sources.deliveries import UnaccountedError
 from tillroll.sources.layout import Inputs
+from tillroll.sources.records import FileEdges
 from tillroll.sources.zones import Zone, run_concurrently
 
 # A day is cut into this many splits for each output file, so that the files come out even.
@@ -27,6 +35,8 @@ _SPLITS_PER_FILE = 16
 # No split is cut smaller than this many bytes.
 _LEAST_SPLIT = 4096
 
+T = TypeVar("T")
+
 
 def compact_landing(
     spark: SparkSession,
@@ -38,7 +48,12 @@ def compact_landing(
     """Copy the landing zone with at most so many files per day; return it with ``file_name``.
 
     A day whose lines all stand alone is cut anywhere, so even a single large file is spread evenly.
-    If a quote stays open at the end of some line, that day's files are packed whole.
+    If a quote stays open at the end of some line, that day's files are packed whole, and in an
+    order in which none completes a cut-off line of another.
+
+    Raises:
+        UnaccountedError: If a day's copy lacks lines, or reads as other records because there was
+            no such order. That day is not published.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
@@ -46,19 +61,30 @@ def compact_landing(
         raise ValueError("the compacted zone needs a root of its own")
     source, target = (Inputs(spark, root, settings) for root in (source_root, target_root))
     zone, days = source.landing, source.landing.days()
-    files = records.survey_files(records.scan_lines(spark.read, map(zone.folder, days)), PIPES)
-    spanning = {file.split("/")[-2] for file, found in files.items() if found.irregular}
-    whole = [day for day in days if zone.folder_name(day) in spanning]
-    ways = (
-        (_packed_splits, _SPLITS_PER_FILE * max_files, sorted(set(days).difference(whole))),
-        (_packed_files, 1, whole),
+    surveys = _by_day(zone, records.survey_files(_scan(zone, days), PIPES))
+    whole = {day for day in days if any(found.irregular for found in surveys[day].values())}
+    edges = _by_day(zone, records.survey_edges(_scan(zone, whole), PIPES) if whole else {})
+    in_splits, uncut = (
+        replace(zone, spark=_cutting_scans_into(spark, splits))
+        for splits in (_SPLITS_PER_FILE * max_files, 1)
     )
-    for pack, splits, chosen in ways:
-        session = _cutting_scans_into(spark, splits)
-        for start in range(0, len(chosen), settings.days_per_pass):
-            together = chosen[start : start + settings.days_per_pass]
-            steps = (partial(pack, replace(zone, spark=session), d, max_files) for d in together)
-            target.raw_landing.write(_side_by_side(run_concurrently(spark, steps)), together)
+
+    def compact(day: date) -> None:
+        if day in whole:
+            lines, doubtful = _packed_files(uncut, day, edges[day], max_files)
+        else:
+            lines, doubtful = limit_partitions(_scan(in_splits, [day]), max_files), False
+        with target.raw_landing.staged_day(lines.select("line"), day) as staged:
+            copied, expected = staged.counts[day], sum(file.lines for file in surveys[day].values())
+            if copied != expected:
+                raise UnaccountedError(f"{zone.folder(day)}: {copied} of {expected} lines arrived")
+            if doubtful and _digest(zone, staged.folders[day]) != _digest(zone, zone.folder(day)):
+                raise UnaccountedError(
+                    f"{zone.folder(day)}: joined files would continue each other; allow more files"
+                )
+            staged.publish(day)
+
+    run_concurrently(spark, (partial(compact, day) for day in days), settings.days_per_pass)
     return target.landing.read(days, F.col("_metadata.file_name").alias("file_name"))
 
 
@@ -72,19 +98,42 @@ def pack_by_size(files: Iterable[storage.DataFile], bins: int) -> list[list[stor
     return [packed for _, _, packed in loads if packed]
 
 
-def _packed_splits(zone: Zone, day: date, max_files: int) -> DataFrame:
-    return limit_partitions(_lines(zone, day, [zone.folder(day)]), max_files)
-
-
-def _packed_files(zone: Zone, day: date, max_files: int) -> DataFrame:
-    bins = pack_by_size(storage.data_files(zone.spark, zone.folder(day)), max_files)
-    paths = ([f"{zone.folder(day)}/{storage.literal(f.name)}" for f in files] for files in bins)
-    return _side_by_side([limit_partitions(_lines(zone, day, files), 1) for files in paths])
-
-
-def _lines(zone: Zone, day: date, paths: Sequence[str]) -> DataFrame:
-    lines = records.scan_lines(zone.spark.read, paths)
-    return lines.select("line", F.lit(day).alias("arrival_date"))
+def _scan(zone: Zone, days: Iterable[date]) -> DataFrame:
+    return records.scan_lines(zone.spark.read, map(zone.folder, days))
+
+
+def _by_day(zone: Zone, findings: Mapping[str, T]) -> Mapping[date, dict[str, T]]:
+    """What a survey has found under each file's address, by day and file name."""
+    days, grouped = {zone.folder_name(day): day for day in zone.days()}, defaultdict(dict)
+    for address, finding in findings.items():
+        folder, name = map(unquote, address.split("/")[-2:])
+        grouped[days[folder]][name] = finding
+    return grouped
+
+
+def _packed_files(
+    zone: Zone, day: date, edges: Mapping[str, FileEdges], max_files: int
+) -> tuple[DataFrame, bool]:
+    """The lines of whole files, and whether one that may close a quote follows an open one."""
+    edges, parts, doubtful = defaultdict(FileEdges, edges), [], False
+    for files in pack_by_size(storage.data_files(zone.spark, zone.folder(day)), max_files):
+        # A scan orders its files by their size, so each kind of file gets a scan of its own.
+        kinds = defaultdict(list)
+        for file in files:
+            kinds[edges[file.name]].append(f"{zone.folder(day)}/{storage.literal(file.name)}")
+        in_order = sorted(kinds, key=lambda kind: (not kind.closes, kind.opens))
+        scans = [records.scan_lines(zone.spark.read, kinds[kind]) for kind in in_order]
+        parts.append(limit_partitions(_side_by_side(scans), 1))
+        doubtful |= len(kinds[FileEdges(closes=True, opens=True)]) > 1
+    return _side_by_side(parts), doubtful
+
+
+def _digest(zone: Zone, folder: str) -> tuple:
+    """The counts and a checksum of the records that a reader finds in a folder."""
+    with storage.temporary_folder(zone.spark) as scratch:
+        delivery = zone.format.receive(zone.spark, [folder], scratch)
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+        return delivery.tally(), delivery.rows.agg(checksum).first()[0]
 
 
 def _side_by_side(parts: Sequence[DataFrame]) -> DataFrame:

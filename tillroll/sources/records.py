@@ -62,6 +62,14 @@ class FileSurvey:
     irregular: int
 
 
+@dataclass(frozen=True)
+class FileEdges:
+    """Whether a file might close a quote left open before it, and leave one open at its end."""
+
+    closes: bool = False
+    opens: bool = False
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | Iterable[str]) -> DataFrame:
     """Each ``line`` with its ``file`` and ``split``. Only a line feed ends a line."""
     files = reader.format("text").schema("line string").option("lineSep", "\n")
@@ -79,6 +87,24 @@ def survey_files(lines: DataFrame, dialect: Dialect) -> dict[str, FileSurvey]:
     return {file: FileSurvey(*numbers) for file, *numbers in counts}
 
 
+def survey_edges(lines: DataFrame, dialect: Dialect) -> dict[str, FileEdges]:
+    """Judge the first and last line at which quoted text would stop, in files that have any."""
+    line = F.col("line")
+    resumed = F.concat(F.lit('"'), line)
+    edges = (
+        lines.where(line.contains('"') & ~dialect.ends_in_quotes(resumed))
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file", "split")
+        .agg(
+            F.min_by(dialect.ends_outside_quotes(resumed), "place").alias("closes"),
+            F.max_by(dialect.ends_in_quotes(line), "place").alias("opens"),
+        )
+        .groupBy("file")
+        .agg(F.min_by("closes", "split"), F.max_by("opens", "split"))
+    )
+    return {file: FileEdges(*flags) for file, *flags in edges.collect()}
+
+
 def find_records(
     lines: DataFrame,
     framing: Framing,

@@ -52,13 +52,15 @@ def _folder_date(path: str = "_metadata.file_path") -> Column:
     return F.make_date(stamp % 10_000, month, day).alias("arrival_date")
 
 
-def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = _CONCURRENT_STEPS
+) -> list[T]:
     """Run independent steps a few at a time. After a failure, no further step is started.
 
     Each step gets a copy of the caller's job group, and so can be cancelled with it.
     """
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(operator.call, inheriting))
 
 
