@@ -134,6 +134,14 @@ def test_a_day_may_come_in_parts(spark, tables, sales, tmp_path):
     assert bag(job.ledger().drop("held_from")) == bag(r[:-1] for r in ledgers if r[-1] == DAYS[-1])
 
 
+def test_arrivals_are_stored_once_and_only_while_their_batch_is_open(spark, tmp_path):
+    job, days = ResendFilter(spark, f"{tmp_path}/job"), [1, 2, 2, 2]
+    parts = [table(spark, DUMP, [(*sale(f"S{n}"), march(day))]) for n, day in enumerate(days)]
+    deliver(tmp_path, job.start, parts)
+    stored = spark.read.parquet(*map(str, tmp_path.glob("job/_arrivals/version-*")))
+    assert bag(stored, "sale_id") == bag([("S1",), ("S2",), ("S3",)])
+
+
 def test_a_running_stream_sets_rows_of_closed_days_aside_and_goes_on(spark, tmp_path):
     job = ResendFilter(spark, f"{tmp_path}/job")
     rows = [(*sale(name), march(day)) for name, day in zip("abbcd", (1, 2, 2, 1, 3))]

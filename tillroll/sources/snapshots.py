@@ -110,14 +110,23 @@ class SnapshotTable:
     def expired(self) -> list[str]:
         """The folders of the versions that none of those to keep needs any more."""
         kept = self.versions()[-self.keep :] if self.keep else []
-        needed = {file.split("/")[0] for version in kept for file in self._shared_files(version)}
-        older = (version for version in self._started() if kept and version < kept[0])
-        return [self.path(version) for version in older if _name(version) not in needed]
+        return self._unneeded(kept[0]) if kept else []
+
+    def release(self, before: int) -> None:
+        """Remove the versions below a number that this object wrote and that no later one needs."""
+        for old in self._unneeded(before):
+            self._own.release(old)
 
     def path(self, version: int) -> str:
         """The folder of a version."""
         return f"{self.folder}/{_name(version)}"
 
+    def _unneeded(self, before: int) -> list[str]:
+        started = self._started()
+        kept = (version for version in started if version >= before and self._is_complete(version))
+        needed = {file.split("/")[0] for version in kept for file in self._shared_files(version)}
+        return [self.path(old) for old in started if old < before and _name(old) not in needed]
+
     def _claim(self, version: int | None) -> str:
         path = self.path(max(self._started(), default=-1) + 1 if version is None else version)
         self._own.claim(path)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -147,7 +147,7 @@ class DayOrderedJob(StreamJob, ABC):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.late = self._output("late")
-        self._open_rows = self._state("_open_days")
+        self._arrivals = SnapshotTable(spark, f"{self.folder}/_arrivals")
 
     def start(self, dumps: Source, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start consuming a stream of sales with their ``arrival_date``."""
@@ -158,36 +158,44 @@ class DayOrderedJob(StreamJob, ABC):
         """Write the batch's outputs and state, all under its number."""
 
     def _on_batch(self, rows: DataFrame, trigger_no: int) -> None:
-        earlier = self._last_days(before=trigger_no)
-        open_id = max(earlier, default=None)
+        triggers = self._processed(before=trigger_no)
+        earlier = dict(triggers.values())
+        open_id = max(earlier, default=0)
         closed = max((day for id_, day in earlier.items() if id_ != open_id), default=None)
-        day = F.col("arrival_date")
+        day, seen = F.col("arrival_date"), Observation()
         timely = day > closed if closed else F.lit(True)
-        with storage.temporary_folder(self.spark) as folder:
-            # A batch is read several times, and only a stored one can be read column by column.
-            rows = storage.materialize(rows, folder)
-            first, late = rows.agg(F.min(F.when(timely, day)), F.count_if(~timely)).first()
-            if late:
-                self.late.write(rows.where(~timely), trigger_no)
-                _log.warning("%d rows came too late and were put in %s", late, self.late.folder)
-            if first is None and earlier:
+        observed = rows.observe(
+            seen,
+            F.min(F.when(timely, day)).alias("first"),
+            F.max(F.when(timely, day)).alias("last"),
+            F.count_if(~timely).alias("late"),
+        )
+        # Each trigger's rows are stored once. A batch that is opened again reads all its parts.
+        rows = self._arrivals.write(observed, trigger_no)
+        self._arrivals.release(before=open_id)
+        first, last, late = (seen.get[name] for name in ("first", "last", "late"))
+        if late:
+            self.late.write(rows.where(~timely), trigger_no)
+            _log.warning("%d rows came too late and were put in %s", late, self.late.folder)
+        if first is None:
+            if earlier:
                 return
-            batch_id, rows = trigger_no, rows.where(timely)
-            if earlier and first <= earlier[open_id]:
-                batch_id, rows = open_id, rows.unionByName(self._open_rows.read(trigger_no))
-                del earlier[open_id]
-            rows = self._open_rows.write(rows, trigger_no)
-            first, last = rows.agg(F.min(day), F.max(day)).first()
-            if first is None:
-                first, last = _NO_DAY + timedelta(days=1), _NO_DAY
+            first, last = _NO_DAY + timedelta(days=1), _NO_DAY
+        batch_id, rows = trigger_no, rows.where(timely)
+        if earlier and first <= earlier[open_id]:
+            parts = [number for number in (*triggers, trigger_no) if number >= open_id]
+            rows = self.spark.read.parquet(*map(self._arrivals.path, parts)).where(timely)
+            batch_id, (first, last) = open_id, rows.agg(F.min(day), F.max(day)).first()
+            del earlier[open_id]
+        with storage.temporary_folder(self.spark) as folder:
             self.process(DayBatch(batch_id, rows, first, last, earlier, folder))
         storage.touch(self.spark, f"{self.folder}/_days/{trigger_no:08}_{batch_id}_{last}")
 
-    def _last_days(self, before: int) -> dict[int, date]:
-        """The last day of each batch, as it stood before a trigger."""
+    def _processed(self, before: int) -> dict[int, tuple[int, date]]:
+        """For each earlier trigger, in order, the batch that it went to and that one's last day."""
         names = storage.child_names(self.spark, f"{self.folder}/_days")
         return {
-            int(batch_id): date.fromisoformat(day)
+            int(trigger_no): (int(batch_id), date.fromisoformat(day))
             for trigger_no, batch_id, day in (name.split("_") for name in names)
             if int(trigger_no) < before
         }
