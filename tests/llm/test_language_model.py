@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm import corpora
 from tests.rows import bag
-from tillroll.llm import language_model
+from tillroll.llm import language_model, packets
 from tillroll.llm.language_model import (
     NgramModel,
     score_documents,
@@ -38,6 +39,24 @@ def test_an_elias_fano_sequence_is_compact():
     assert 8 * len(EliasFano.encode(values)) / len(values) < 10 + 2.1
 
 
+def test_a_long_sequence_is_searched_without_being_decoded():
+    rng = np.random.default_rng(1)
+    # A crowd of equal values and a wide gap give pages of only ones and of only zeros.
+    values = np.sort(np.r_[rng.integers(0, 2**28, 2**20), [77] * 9000, 2**29])
+    data = np.frombuffer(EliasFano.encode(values), np.uint8)
+    places = np.r_[0, 5000, rng.integers(0, len(values), 4), len(values) - 1]
+    wanted = np.r_[values[places], values[places] + 1, 3 * 2**27]
+    expected = np.searchsorted(values, wanted)
+    tracemalloc.start()
+    sequence = EliasFano(data)
+    read, successors, found = sequence[places], sequence.successor(wanted), sequence.find(wanted)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(read, values[places]) and np.array_equal(successors, expected)
+    assert np.array_equal(found, np.where(np.isin(wanted, values), expected, ABSENT))
+    assert peak < len(data) / 5
+
+
 @settings(deadline=None)
 @given(st.sets(GRAMS).map(sorted), st.lists(GRAMS))
 def test_a_trie_finds_exactly_its_own_prefixes(grams, others):
@@ -102,6 +121,17 @@ def test_training_and_scoring_at_once_learns_nothing_from_held_out_rows(spark):
     assert_scores(scored, by_counting([row for row in rows if row[0] % 3], rows, (0.9, 1.0)))
 
 
+def test_scores_are_right_when_questions_are_pooled_on_their_way(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 2000)
+    monkeypatch.setattr(language_model, "task_count", lambda *_: 5)
+    monkeypatch.setattr(packets, "FAN_OUT", 2)
+    rows = corpora.repetitive_rows(7)
+    docs = corpora.documents(spark, rows).selectExpr("*", "doc_id % 3 = 0 AS apart").coalesce(2)
+    model, scored = train_and_score(docs, "apart", discounts=[0.9])
+    assert packets.group_sizes(model.shards[-1]) == [4, 2, 1]
+    assert_scores(scored, by_counting([row for row in rows if row[0] % 3], rows, [0.9]))
+
+
 def test_a_stored_model_is_reopened_and_never_overwritten(spark, tmp_path):
     rng = random.Random(0)
     docs = corpora.documents(spark, [(n, corpora.prose(rng, 30)) for n in range(5)])

@@ -23,6 +23,13 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def inverse(order: np.ndarray) -> np.ndarray:
+    """Each element's place in an order."""
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in one of the ranges, which may overlap."""
     if not len(starts):
@@ -101,6 +108,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterato
         yield from slices_of(batch, size)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows that hold megabytes each, copied out one at a time."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield batch.slice(number, 1).to_pylist()[0]
+
+
 def batch_of(**columns) -> pa.RecordBatch:
     """Named arrays as rows for Spark."""
     return pa.record_batch(columns)

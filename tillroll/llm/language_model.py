@@ -21,8 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import files
-from tillroll.llm.arrays import batch_of, bounds_of, changes, part_sums, runs, text_slices
+from tillroll.llm.arrays import (
+    batch_of,
+    bounds_of,
+    changes,
+    inverse,
+    part_sums,
+    runs,
+    single_rows,
+    text_slices,
+)
 from tillroll.llm.keyed import Keyed, keyed
+from tillroll.llm.lookups import ShardedLookup
 from tillroll.llm.packets import (
     PACKETS,
     TASK_RECORDS,
@@ -30,9 +40,7 @@ from tillroll.llm.packets import (
     bucket_of,
     dispatch,
     gather,
-    joined,
     pack,
-    scatter,
     unpack,
 )
 from tillroll.llm.steps import Store, passing_steps, store, task_count
@@ -183,7 +191,7 @@ def _scored(corpus: Keyed, blocks: DataFrame, model: NgramModel, keep: Store) ->
     answered = blocks
     for order in range(len(model.shards), 1, -1):
         questions = partial(_ngram_questions, order=order)
-        replies = _ask(blocks, model, order, questions, _ngram_answers, keep)
+        replies = _lookup(model, order).ask(blocks, questions, keep)
         answered = answered.join(replies.toDF("block", f"order_{order}"), "block")
     scores = store(answered.mapInArrow(partial(_score_blocks, model=model), _SCORES))
     return corpus.output(
@@ -205,7 +213,7 @@ def _tokenized(corpus: Keyed, training: Column | bool, keep: Store) -> DataFrame
             # The end comes first, and then the frequent words, whose small numbers pack well.
             counts = np.bincount(tokens)
             order = np.argsort(np.where(prints == _END, -len(tokens) - 1, -counts))
-            texts = [rows["key"].to_numpy(), words.counts + 1, _inverse(order)[tokens]]
+            texts = [rows["key"].to_numpy(), words.counts + 1, inverse(order)[tokens]]
             yield batch_of(
                 n_tokens=[len(tokens)],
                 n_words=[len(prints)],
@@ -224,18 +232,6 @@ def _tokenized(corpus: Keyed, training: Column | bool, keep: Store) -> DataFrame
     return keep(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _inverse(order: np.ndarray) -> np.ndarray:
-    places = np.empty(len(order), np.int64)
-    places[order] = np.arange(len(order))
-    return places
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for number in range(len(batch)):
-            yield batch.slice(number, 1).to_pylist()[0]
-
-
 def _block(row: dict) -> _Block:
     return _Block(*unpack(row["texts"]), *unpack(row["known"]))
 
@@ -280,7 +276,7 @@ def _write_vocabulary(blocks: DataFrame, folder: str, shards: int, keep: Store)
     """Count the words and number them from 1, frequent ones first in each shard."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in single_rows(batches):
             records = unpack(row["words"])
             yield dispatch(_shard_of(records[:1], shards), records, shards)
 
@@ -288,7 +284,7 @@ def _write_vocabulary(blocks: DataFrame, folder: str, shards: int, keep: Store)
         prints, counts = _summed(records[:1], records[1])
         order = np.argsort(prints)
         prints, counts = prints[order], counts[order]
-        ids = _inverse(np.argsort(-counts, kind="stable")) * shards + shard + 1
+        ids = inverse(np.argsort(-counts, kind="stable")) * shards + shard + 1
         return Trie.encode([prints], [ids, counts]), len(prints)
 
     packets = blocks.select("words").mapInArrow(send, PACKETS)
@@ -301,7 +297,7 @@ def _write_order(blocks: DataFrame, model: NgramModel, order: int, discount: flo
     shards = model.shards[order - 1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in single_rows(batches):
             gram = _block(row).ngrams(order)
             records = _summed(gram, np.ones(len(gram[0]), np.int64))
             yield dispatch(bucket_of(row_hashes(*records[:-1]), shards), records, shards)
@@ -338,61 +334,13 @@ def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(codes.round(), _NEVER - 1).astype(np.uint8)
 
 
-def _ask(
-    blocks: DataFrame,
-    model: NgramModel,
-    order: int,
-    questions: Callable[[dict], Columns],
-    answers: Callable[[Trie, Columns], Columns],
-    keep: Store,
-) -> DataFrame:
-    """Each block's ``replies`` from the shards of an order, in the order of the shards.
+def _lookup(model: NgramModel, order: int) -> ShardedLookup:
+    shards, answers = model.shards[order - 1], _ngram_answers if order > 1 else _word_answers
 
-    Any task can open any shard, so the questions for a very common context are shared out.
-    """
+    def open_shard(shard: int) -> Callable[[Columns], Columns]:
+        return partial(answers, Trie(files.mapped(_shard_path(model.folder, order, shard))))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            gram = questions(row)
-            packets = scatter(_shard_of(gram, model.shards[order - 1]), gram)
-            yield packets.append_column("block", pa.array([row["block"]] * len(packets)))
-
-    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, trie = None, None
-        for rows in batches:
-            packets = []
-            for bucket, asked in _in_bulk(rows):
-                if bucket != shard:
-                    shard = bucket
-                    trie = Trie(files.mapped(_shard_path(model.folder, order, shard)))
-                cuts = bounds_of([len(gram[0]) for gram in asked])[1:-1]
-                columns = (np.split(column, cuts) for column in answers(trie, joined(asked)))
-                packets += map(pack, zip(*columns))
-            yield batch_of(bucket=rows["bucket"], packet=packets, block=rows["block"])
-
-    schema = f"{PACKETS}, block long"
-    asked = blocks.mapInArrow(send, schema).hint("rebalance", "bucket")
-    replies = keep(asked.sortWithinPartitions("bucket").mapInArrow(reply, schema))
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "packet")))["packet"]
-    return replies.groupBy("block").agg(in_order.alias("replies"))
-
-
-def _in_bulk(rows: pa.RecordBatch) -> Iterator[tuple[int, list[Columns]]]:
-    """Many blocks' questions for a shard at a time, so that those they share are answered once."""
-    for first, count in zip(*runs(rows["bucket"].to_numpy())):
-        asked, size = [], 0
-        for number in range(first, first + count):
-            asked.append(unpack(rows["packet"][number].as_py()))
-            size += len(asked[-1][0])
-            if size >= TASK_RECORDS // 4 or number == first + count - 1:
-                yield rows["bucket"][first].as_py(), asked
-                asked, size = [], 0
-
-
-def _as_asked(gram: Columns, shards: int, replies: list[bytes]) -> Columns:
-    """Put the replies to a block's questions back in the order of the questions."""
-    places = _inverse(np.argsort(_shard_of(gram, shards), kind="stable"))
-    return [column[places] for column in joined(map(unpack, replies))]
+    return ShardedLookup(shards, partial(_shard_of, shards=shards), open_shard)
 
 
 def _word_questions(row: dict) -> Columns:
@@ -424,25 +372,24 @@ def _numbered(blocks: DataFrame, model: NgramModel, keep: Store) -> DataFrame:
     """Blocks whose fingerprints are replaced by what the vocabulary knows of them."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            known = _as_asked(_word_questions(row), model.shards[0], row["replies"])
+        for row in single_rows(batches):
+            known = _lookup(model, 1).answers(_word_questions(row), row["replies"])
             kept = {name: [row[name]] for name in ("block", "training", "texts")}
             yield batch_of(**kept, known=[pack(known)])
 
-    words = blocks.select("block", "words")
-    replies = _ask(words, model, 1, _word_questions, _word_answers, keep)
+    replies = _lookup(model, 1).ask(blocks.select("block", "words"), _word_questions, keep)
     return blocks.join(replies, "block").mapInArrow(
         number, "block long, training boolean, texts binary, known binary"
     )
 
 
 def _score_blocks(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
+    for row in single_rows(batches):
         block = _block(row)
         counts, bounds = block.counts[block.tokens], bounds_of(block.lengths)
         probability = base = (counts + 1) / (model.tokens + model.vocabulary + 1)
-        for order, shards in enumerate(model.shards[1:], 2):
-            spare, own = _as_asked(block.ngrams(order), shards, row[f"order_{order}"])
+        for order in range(2, len(model.shards) + 1):
+            spare, own = _lookup(model, order).answers(block.ngrams(order), row[f"order_{order}"])
             probability = _PROBABILITIES[own] + _PROBABILITIES[spare] * probability
         yield batch_of(
             key=block.keys,

@@ -87,9 +87,17 @@ def scatter(bucket: np.ndarray, columns: Columns) -> pa.RecordBatch:
     )
 
 
+def group_sizes(buckets: int) -> list[int]:
+    """How many buckets share a packet at each step of the way, down to one."""
+    sizes = [1]
+    while sizes[0] * FAN_OUT < buckets:
+        sizes.insert(0, sizes[0] * FAN_OUT)
+    return sizes
+
+
 def dispatch(bucket: np.ndarray, columns: Columns, buckets: int) -> pa.RecordBatch:
     """Packets from which ``gather`` gets each record to its bucket, however many those are."""
-    return _towards(bucket, columns, _group_sizes(buckets)[0])
+    return _towards(bucket, columns, group_sizes(buckets)[0])
 
 
 def gather(
@@ -114,7 +122,7 @@ def gather(
             parts.clear()
             yield reduce(bucket, records)
 
-    for size in _group_sizes(buckets)[1:]:
+    for size in group_sizes(buckets)[1:]:
         # Dealt out and ordered by content, so a task that is run again makes the same packets.
         lot = F.xxhash64("packet")
         pooled = packets.repartition(buckets, "bucket", F.pmod(lot, F.lit(size * FAN_OUT)))
@@ -161,14 +169,6 @@ def compare_prints(
     return gather(texts.mapInArrow(send, PACKETS), buckets, judge, schema)
 
 
-def _group_sizes(buckets: int) -> list[int]:
-    """How many buckets share a packet at each step of the way, down to one."""
-    sizes = [1]
-    while sizes[0] * FAN_OUT < buckets:
-        sizes.insert(0, sizes[0] * FAN_OUT)
-    return sizes
-
-
 def _towards(bucket: np.ndarray, columns: Columns, size: int) -> pa.RecordBatch:
     return scatter(bucket // size, [*columns, bucket]) if size > 1 else scatter(bucket, columns)
 

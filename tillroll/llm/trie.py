@@ -14,21 +14,23 @@ from tillroll.llm.arrays import bounds_of, changes, runs
 
 ABSENT = -1
 
+# The select directory has one entry for so many high bits.
+_PAGE_BITS = 2048
+
 
 class EliasFano:
     """A non-decreasing sequence in about ``2 + log2(largest / count)`` bits per value.
 
-    Low bits are packed side by side and read in place. High bits are unary, and their select
-    directory is built when the sequence is opened.
+    Low bits are packed side by side. High bits are unary: a zero starts each high part, and a one
+    follows for each of its values. A stored directory counts the ones before each page of them, so
+    opening decodes nothing, and a search unpacks only the pages that it needs.
     """
 
     def __init__(self, data: np.ndarray):
-        self.count, self._bits, high_size = data[:24].view(np.int64).tolist()
-        unary = np.unpackbits(data[24 : 24 + high_size], bitorder="little").view(bool)
-        ones, zeros = np.flatnonzero(unary), np.flatnonzero(~unary)
-        self._highs = (ones - np.arange(len(ones))).astype(np.int32)
-        self._firsts = np.append(0, zeros - np.arange(len(zeros))).astype(np.int32)
-        lows = data[24 + high_size :]
+        self.count, self._bits, self._parts, pages = data[:32].view("<i8").tolist()
+        sizes = [32, 4 * (pages + 1), pages * _PAGE_BITS // 8]
+        _, directory, self._highs, lows = np.split(data, np.cumsum(sizes))
+        self._directory = directory.view("<u4")
         self._lows = np.ndarray(len(lows) - 7, "<i8", lows, strides=(1,))
 
     @staticmethod
@@ -37,22 +39,35 @@ class EliasFano:
         values = np.ascontiguousarray(values, "<i8")
         largest = int(values.max(initial=0))
         bits = min(max((largest // max(len(values), 1)).bit_length() - 1, 0), 56)
-        unary = np.zeros(len(values) + (largest >> bits) + 2, bool)
-        unary[(values >> bits) + np.arange(len(values))] = True
-        highs = np.packbits(unary, bitorder="little")
+        parts = (largest >> bits) + 1
+        pages = -(-(len(values) + parts + 2) // _PAGE_BITS)
+        ones = (values >> bits) + np.arange(1, len(values) + 1)
+        unary = np.zeros(pages * _PAGE_BITS, bool)
+        unary[ones] = True
+        directory = np.searchsorted(ones, np.arange(pages + 1) * _PAGE_BITS).astype("<u4")
         value_bytes = values.view(np.uint8).reshape(-1, 8)
         lows = np.unpackbits(value_bytes, axis=1, count=bits, bitorder="little")
-        head = np.array([len(values), bits, len(highs)], "<i8")
-        return b"".join([head, highs, np.packbits(lows, bitorder="little"), bytes(8)])
+        packed = (np.packbits(each, bitorder="little") for each in (unary, lows))
+        head = np.array([len(values), bits, parts, pages], "<i8")
+        return b"".join([head, directory, *packed, bytes(8)])
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._highs[places].astype(np.int64) << self._bits | self._low(places)
+        return self._select(True, places) - places - 1 << self._bits | self._low(places)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, if that is its own successor, or else ``ABSENT``."""
+        places = self.successor(values)
+        bit = self._high_part(values) + places + 1
+        same_high = (self._highs[bit >> 3] >> (bit.astype(np.uint8) & 7) & 1).view(bool)
+        same_low = self._low(places) == values & (2**self._bits - 1)
+        return np.where(same_high & same_low, places, ABSENT)
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The place of the first value that is not smaller; ``count`` if there is none."""
-        high = np.minimum(values >> self._bits, len(self._firsts) - 2)
-        low = values & (2**self._bits - 1)
-        first, end = self._firsts[high].astype(np.int64), self._firsts[high + 1].astype(np.int64)
+        high, low = self._high_part(values), values & (2**self._bits - 1)
+        starts, repeats = runs(high)
+        edges = high[starts] + np.array([[0], [1]])
+        first, end = np.repeat(self._select(False, edges) - edges, repeats, axis=1)
         undecided = np.flatnonzero(first < end)
         while len(undecided):
             left, right = first[undecided], end[undecided]
@@ -63,6 +78,22 @@ class EliasFano:
             undecided = undecided[left < right]
         return first
 
+    def _high_part(self, values: np.ndarray) -> np.ndarray:
+        return np.minimum(values >> self._bits, self._parts)
+
+    def _select(self, ones: bool, ranks: np.ndarray) -> np.ndarray:
+        """Where the ones, or else the zeros, of these ranks lie among the high bits."""
+        before = self._directory.astype(np.int64)
+        if not ones:
+            before = np.arange(len(before)) * _PAGE_BITS - before
+        page = np.searchsorted(before[1:], ranks, "right")
+        skipped = np.ones(len(before) - 1, bool)
+        skipped[page] = False
+        needed = self._highs.reshape(len(skipped), -1)[~skipped]
+        bits = np.unpackbits(needed if ones else ~needed, bitorder="little").view(bool)
+        among_needed = ranks - np.cumsum(np.diff(before) * skipped)[page]
+        return np.flatnonzero(bits)[among_needed] + np.cumsum(skipped * _PAGE_BITS)[page]
+
     def _low(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._bits
         return self._lows[bit >> 3] >> (bit & 7) & (2**self._bits - 1)
@@ -127,9 +158,8 @@ def _children(
     if not shifted.count:
         return np.full(len(parents), ABSENT)
     firsts, repeats = runs(parents)
-    first, end = pointers[parents[firsts]], pointers[parents[firsts] + 1]
+    first, end = pointers[parents[firsts] + np.array([[0], [1]])]
     wanted = words + np.repeat(np.where(first > 0, shifted[np.maximum(first - 1, 0)], 0), repeats)
-    nodes = shifted.successor(wanted)
-    found = (np.repeat(first, repeats) <= nodes) & (nodes < np.repeat(end, repeats))
-    found[found] = shifted[nodes[found]] == wanted[found]
-    return np.where(found, nodes, ABSENT)
+    nodes = shifted.find(wanted)
+    is_sibling = (np.repeat(first, repeats) <= nodes) & (nodes < np.repeat(end, repeats))
+    return np.where(is_sibling, nodes, ABSENT)
