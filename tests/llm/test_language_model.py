@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import corpora
 from tests.rows import bag
 from tillroll.llm import language_model, packets
+from tillroll.llm.arrays import sorting_order
 from tillroll.llm.language_model import (
     NgramModel,
     score_documents,
@@ -34,6 +35,13 @@ def test_an_elias_fano_sequence_gives_back_values_and_successors(values, wanted)
     assert np.array_equal(sequence.successor(wanted), np.searchsorted(values, wanted))
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(NUMBERS, NUMBERS, NUMBERS)))
+def test_rows_of_any_width_are_sorted_stably(rows):
+    order = sorting_order(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 def test_an_elias_fano_sequence_is_compact():
     values = np.sort(np.random.default_rng(0).integers(0, 2**27, 2**17))
     assert 8 * len(EliasFano.encode(values)) / len(values) < 10 + 2.1

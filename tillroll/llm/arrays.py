@@ -1,6 +1,6 @@
 """Small array helpers for the work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,24 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def sorting_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of 64-bit numbers that are not negative.
+
+    Sorting numbers is several times faster than finding their order. So this is a radix sort, each
+    of whose passes sorts a long digit with the row's place in the bits below it.
+    """
+    places = np.arange(len(columns[0]))
+    width, order = len(places).bit_length(), None
+    for digits in _digits(columns, 63 - width):
+        keys = digits if order is None else digits.take(order)
+        keys <<= width
+        keys |= places
+        keys.sort()
+        keys &= 2**width - 1
+        order = keys if order is None else order.take(keys)
+    return order
+
+
 def inverse(order: np.ndarray) -> np.ndarray:
     """Each element's place in an order."""
     places = np.empty(len(order), np.int64)
@@ -118,3 +136,16 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def batch_of(**columns) -> pa.RecordBatch:
     """Named arrays as rows for Spark."""
     return pa.record_batch(columns)
+
+
+def _digits(columns: Sequence[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The bits in use of all columns side by side, cut into digits from the lowest up."""
+    digits, used = 0, 0
+    for column in reversed(columns):
+        left = int(column.max(initial=0)).bit_length()
+        while used + left > size:
+            taken = size - used
+            yield (column & (2**taken - 1)) << used | digits
+            column, left, digits, used = column >> taken, left - taken, 0, 0
+        digits, used = column << used | digits, used + left
+    yield digits

@@ -29,6 +29,7 @@ from tillroll.llm.arrays import (
     part_sums,
     runs,
     single_rows,
+    sorting_order,
     text_slices,
 )
 from tillroll.llm.keyed import Keyed, keyed
@@ -45,7 +46,7 @@ from tillroll.llm.packets import (
 )
 from tillroll.llm.steps import Store, passing_steps, store, task_count
 from tillroll.llm.trie import ABSENT, Trie
-from tillroll.llm.words import row_hashes, split_words
+from tillroll.llm.words import split_words
 from tillroll.sources.storage import exists, scratch_folder
 
 DISCOUNTS = (0.9, 1.0)
@@ -56,6 +57,9 @@ _SCORES = "key long, n_tokens long, n_known long, base_score double, score doubl
 # The fingerprint of the token that ends a text. It also pads the contexts at a text's start.
 _END = 1
 
+# The factor of Fibonacci hashing: 2**64 over the golden ratio.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 # A probability takes one byte. The steps are finest near 1, and the last code stands for 0.
 _CODE_SCALE = 72
 _NEVER = 255
@@ -242,16 +246,28 @@ def _shard_path(folder: str, order: int, shard: int) -> str:
 
 def _shard_of(gram: Columns, shards: int) -> np.ndarray:
     """An n-gram's shard goes by its context, and a single word's by itself."""
-    return bucket_of(row_hashes(*(gram[:-1] or gram)), shards)
+    return _spread(gram[:-1] or gram, shards)
+
+
+def _spread(gram: Columns, buckets: int) -> np.ndarray:
+    """Deal n-grams out evenly. They are compared by their ids, so their hashes may collide."""
+    hashes = np.zeros(len(gram[0]), np.uint64)
+    for column in gram:
+        hashes += column.view(np.uint64)
+        hashes *= _SPREAD
+    return bucket_of(hashes, buckets)
 
 
 def _summed(gram: Columns, counts: np.ndarray) -> Columns:
-    """The distinct n-grams, followed by the sums of their counts."""
-    hashes = row_hashes(*gram)
-    order = np.argsort(hashes)
-    starts, _ = runs(hashes[order])
-    sums = part_sums(counts[order], np.append(starts, len(order)))
-    return [*(column[order[starts]] for column in gram), sums]
+    """The distinct n-grams in order, followed by the sums of their counts."""
+    order = sorting_order(*gram)
+    return _summed_runs([column.take(order) for column in gram], counts.take(order))
+
+
+def _summed_runs(gram: Columns, counts: np.ndarray) -> Columns:
+    starts = np.flatnonzero(changes(*gram))
+    sums = np.diff(bounds_of(counts)[np.append(starts, len(counts))])
+    return [*(column.take(starts) for column in gram), sums]
 
 
 def _write_shards(
@@ -282,9 +298,7 @@ def _write_vocabulary(blocks: DataFrame, folder: str, shards: int, keep: Store)
 
     def encode(shard: int, records: Columns) -> tuple[bytes, int]:
         prints, counts = _summed(records[:1], records[1])
-        order = np.argsort(prints)
-        prints, counts = prints[order], counts[order]
-        ids = inverse(np.argsort(-counts, kind="stable")) * shards + shard + 1
+        ids = inverse(sorting_order(counts.max(initial=0) - counts)) * shards + shard + 1
         return Trie.encode([prints], [ids, counts]), len(prints)
 
     packets = blocks.select("words").mapInArrow(send, PACKETS)
@@ -300,12 +314,12 @@ def _write_order(blocks: DataFrame, model: NgramModel, order: int, discount: flo
         for row in single_rows(batches):
             gram = _block(row).ngrams(order)
             records = _summed(gram, np.ones(len(gram[0]), np.int64))
-            yield dispatch(bucket_of(row_hashes(*records[:-1]), shards), records, shards)
+            yield dispatch(_spread(records[:-1], shards), records, shards)
 
     def combine(_: int, records: Columns) -> pa.RecordBatch:
         *context, word, counts = _summed(records[:-1], records[-1])
         # What the discount takes whole is only counted, under word 0.
-        records = _summed([*context, word * (counts > discount)], counts)
+        records = _summed_runs([*context, word * (counts > discount)], counts)
         return dispatch(_shard_of(records[:-1], shards), records, shards)
 
     packets = gather(blocks.mapInArrow(count, PACKETS), shards, combine, PACKETS)
@@ -316,14 +330,10 @@ def _write_order(blocks: DataFrame, model: NgramModel, order: int, discount: flo
 
 def _smoothed(records: Columns, discount: float) -> tuple[bytes, int]:
     """The trie of a shard's counts, with each context's spare mass and each n-gram's own."""
-    *gram, counts = records
-    contexts = row_hashes(*gram[:-1])
-    order = np.argsort(contexts)
-    starts, lengths = runs(contexts[order])
-    totals = np.empty(len(order), np.int64)
-    totals[order] = np.repeat(part_sums(counts[order], np.append(starts, len(order))), lengths)
+    *gram, counts = _summed(records[:-1], records[-1])
+    starts, lengths = runs(*gram[:-1])
+    totals = np.repeat(part_sums(counts, np.append(starts, len(counts))), lengths)
     nodes = np.flatnonzero(gram[-1])
-    nodes = nodes[np.lexsort([column[nodes] for column in reversed(gram)])]
     gram, own = [column[nodes] for column in gram], (counts[nodes] - discount) / totals[nodes]
     spare = 1 - part_sums(own, np.append(np.flatnonzero(changes(*gram[:-1])), len(own)))
     return Trie.encode(gram, [_quantised(spare), _quantised(own)]), len(nodes)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillroll.llm.arrays import bounds_of, changes, runs
+from tillroll.llm.arrays import bounds_of, changes, runs, sorting_order
 
 ABSENT = -1
 
@@ -133,12 +133,9 @@ class Trie:
     def walk(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
         """For each level, the node that each row reaches there, or ``ABSENT``.
 
-        Rows are brought together by their words' low bits, and each prefix is searched only once.
+        The rows are sorted first, so each prefix is searched only once.
         """
-        bits, keys = 63 // len(columns), 0
-        for column in columns:
-            keys = keys << bits | column & (2**bits - 1)
-        rows = np.argsort(keys)
+        rows = sorting_order(*columns)
         nodes = np.zeros(len(rows), np.int64)
         reached = []
         for level, column in zip(self._levels, columns):
