@@ -12,6 +12,7 @@ from tillroll.plans import daily
 from tillroll.settings import Settings
 from tillroll.sources import formats
 from tillroll.sources.layout import Outputs
+from tillroll.sources.storage import materialize
 
 
 def file_kinds(zone, *days) -> set[str]:
@@ -55,3 +56,9 @@ def test_compressed_zones_hold_the_lines_of_plain_ones(shop):
         zone, other = (getattr(Outputs(spark, root), name) for root in (target, f"{target}2"))
         assert file_kinds(zone, march(1), march(2)) == {".gz"}
         assert lines_of(zone, march(2)) == lines_of(other, march(2))
+
+
+def test_rows_that_are_stored_on_the_way_use_zstandard(spark, tmp_path):
+    stored = materialize(spark.range(5), str(tmp_path))
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+    assert bag(stored) == bag((number,) for number in range(5))
