@@ -4,13 +4,14 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.folders import add_shop
 from tests.rows import DUMP, bag, march, sale, table
 from tillroll.plans import daily
 from tillroll.settings import Settings
-from tillroll.sources import formats
+from tillroll.sources import formats, tasks
 from tillroll.sources.layout import Outputs
 from tillroll.sources.storage import materialize
 
@@ -62,3 +63,43 @@ def test_rows_that_are_stored_on_the_way_use_zstandard(spark, tmp_path):
     stored = materialize(spark.range(5), str(tmp_path))
     assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
     assert bag(stored) == bag((number,) for number in range(5))
+
+
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
+
+@pytest.fixture
+def split_sizes(spark, monkeypatch):
+    """The split size that was in force at each Parquet write."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def noted(*arguments, **options):
+        sizes.append(spark.conf.get(SPLIT_SIZE))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return sizes
+
+
+def test_a_stored_step_reads_its_input_in_small_tasks(spark, tmp_path, monkeypatch, configured):
+    spark.range(0, 8000, 1, 8).select(F.xxhash64("id").alias("id")).write.parquet(f"{tmp_path}/in")
+    monkeypatch.setattr(tasks, "TASK_BYTES", 10_000)
+    with configured({"spark.sql.files.minPartitionNum": "1"}):
+        stored = materialize(spark.read.parquet(f"{tmp_path}/in"), str(tmp_path))
+    assert len(stored.inputFiles()) == 8
+    assert stored.count() == 8000
+
+
+def test_limits_last_until_the_last_block_ends_and_lower_ones_stay(spark, configured):
+    before = spark.conf.get(SPLIT_SIZE)
+    first, second = tasks.small_tasks(spark), tasks.small_tasks(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(SPLIT_SIZE) == str(tasks.TASK_BYTES)
+    assert spark.conf.get(SPLIT_SIZE) == before
+    with configured({SPLIT_SIZE: "1k"}):
+        with pytest.raises(KeyError), tasks.small_tasks(spark):
+            assert spark.conf.get(SPLIT_SIZE) == "1024"
+            raise KeyError
+        assert spark.conf.get(SPLIT_SIZE) == "1k"
