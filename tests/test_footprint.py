@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.folders import add_shop
 from tests.rows import DUMP, bag, march, sale, table
-from tillroll.plans import daily
+from tillroll.plans import daily, refine, restatement
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
 from tillroll.sources.layout import Outputs
@@ -103,3 +103,12 @@ def test_limits_last_until_the_last_block_ends_and_lower_ones_stay(spark, config
             assert spark.conf.get(SPLIT_SIZE) == "1024"
             raise KeyError
         assert spark.conf.get(SPLIT_SIZE) == "1k"
+
+
+def test_a_restatement_is_computed_in_small_tasks_and_stored_compactly(shop, split_sizes):
+    refine.refine_days(*shop, march(1), march(1))
+    changes = restatement.restate_days(*shop, [march(1)])
+    report = Outputs(shop[0], shop[2]).report.read([march(1)])
+    assert set(split_sizes) == {str(tasks.TASK_BYTES)}
+    assert all(".zstd." in name for name in changes.inputFiles() + report.inputFiles())
+    assert bag(changes, "sale_id", "copies_change") == bag([("T1", 1)])
