@@ -112,3 +112,11 @@ def test_a_restatement_is_computed_in_small_tasks_and_stored_compactly(shop, spl
     assert set(split_sizes) == {str(tasks.TASK_BYTES)}
     assert all(".zstd." in name for name in changes.inputFiles() + report.inputFiles())
     assert bag(changes, "sale_id", "copies_change") == bag([("T1", 1)])
+
+
+def test_a_restart_continues_from_a_compressed_ledger(shop):
+    outputs = Outputs(shop[0], shop[2])
+    refine.resume_days(*shop, march(1), march(1))
+    assert file_kinds(outputs.hold, march(1)) == {".gz"}
+    assert refine.resume_days(*shop, march(1), march(2)) == [march(2)]
+    assert bag(outputs.valid.read_day(march(2)), "sale_id") == bag([("T2",), ("T3",)])
