@@ -12,7 +12,7 @@ from tests.rows import DUMP, bag, march, sale, table
 from tillroll.plans import daily, refine, restatement
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
-from tillroll.sources.layout import Outputs
+from tillroll.sources.layout import Inputs, Outputs
 from tillroll.sources.storage import materialize
 
 
@@ -120,3 +120,14 @@ def test_a_restart_continues_from_a_compressed_ledger(shop):
     assert file_kinds(outputs.hold, march(1)) == {".gz"}
     assert refine.resume_days(*shop, march(1), march(2)) == [march(2)]
     assert bag(outputs.valid.read_day(march(2)), "sale_id") == bag([("T2",), ("T3",)])
+
+
+def test_a_late_dump_is_stored_compressed_and_run_again(shop):
+    spark, source, target = shop
+    refine.refine_days(*shop, march(1), march(2))
+    landing = Inputs(spark, source).landing
+    landing.write(table(spark, DUMP, [(*sale("T4"), march(2))]), [march(2)])
+    refine.rerun_from(*shop, march(2))
+    hold = Outputs(spark, target).hold
+    assert file_kinds(landing, march(2)) == file_kinds(hold, march(2)) == {".gz"}
+    assert bag(hold.read_day(march(2)), "sale_id") == bag([("T2",), ("T3",)])
