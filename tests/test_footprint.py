@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.folders import add_shop
 from tests.rows import DUMP, bag, march, sale, table
 from tillroll.plans import daily, refine, restatement
+from tillroll.reports import feed
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
 from tillroll.sources.layout import Inputs, Outputs
@@ -131,3 +132,15 @@ def test_a_late_dump_is_stored_compressed_and_run_again(shop):
     hold = Outputs(spark, target).hold
     assert file_kinds(landing, march(2)) == file_kinds(hold, march(2)) == {".gz"}
     assert bag(hold.read_day(march(2)), "sale_id") == bag([("T2",), ("T3",)])
+
+
+@pytest.fixture
+def few_sales(spark):
+    rows = [sale("a"), sale("a"), sale("b", quantity=None), sale("b", vendor=None)]
+    return table(spark, DUMP, [(*row, march(4)) for row in rows])
+
+
+def test_the_column_profile_is_counted_in_small_tasks(few_sales, split_sizes):
+    profile = feed.column_profile(few_sales).where("column_name = 'sale_id'")
+    assert split_sizes == [str(tasks.TASK_BYTES)]
+    assert bag(profile, "row_count", "distinct_count", "top_count") == bag([(4, 2, 2)])

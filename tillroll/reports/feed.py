@@ -93,7 +93,8 @@ def arrival_lags(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
 def column_profile(sales: DataFrame) -> DataFrame:
     """Per dump and field: nulls, exact distinct values, the top value's count and padded values.
 
-    One pass counts the values of all fields, each in its own type.
+    One pass counts the values of all fields, each in its own type. The profile is stored, so that
+    those counts are made in small tasks.
     """
     fields = schemas.SALE_COLUMNS
     texts = [name for name in fields if isinstance(sales.schema[name].dataType, StringType)]
@@ -105,13 +106,14 @@ def column_profile(sales: DataFrame) -> DataFrame:
     )
     is_set = F.greatest(*(F.col(name).isNotNull() for name in fields))
     rows = F.col("rows")
-    return values.groupBy("arrival_date", "column_name").agg(
+    profile = values.groupBy("arrival_date", "column_name").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(is_set, 0).otherwise(rows)).alias("null_count"),
         F.count_if(is_set).alias("distinct_count"),
         F.max(F.when(is_set, rows).otherwise(0)).alias("top_count"),
         F.sum(F.when(is_padded(F.coalesce(*texts)), rows).otherwise(0)).alias("padded_count"),
     )
+    return materialize(profile)
 
 
 def vendor_gaps(sales: DataFrame, min_days: int = 3) -> DataFrame:
