@@ -144,3 +144,26 @@ def test_the_column_profile_is_counted_in_small_tasks(few_sales, split_sizes):
     profile = feed.column_profile(few_sales).where("column_name = 'sale_id'")
     assert split_sizes == [str(tasks.TASK_BYTES)]
     assert bag(profile, "row_count", "distinct_count", "top_count") == bag([(4, 2, 2)])
+
+
+def sorts_of_writes(spark, monkeypatch) -> list[bool]:
+    """For each write from now on, whether Spark would sort its rows by folder."""
+    sorts, save = [], DataFrameWriter.save
+
+    def noted(*arguments, **options):
+        sorts.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0")
+        save(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    return sorts
+
+
+def test_lines_reach_their_days_in_order_without_a_sort(spark, tmp_path, monkeypatch):
+    zone, sorts = Inputs(spark, str(tmp_path)).raw_landing, sorts_of_writes(spark, monkeypatch)
+    day = F.date_add(F.lit(march(1)), (F.col("id") % 2).cast("int")).alias("arrival_date")
+    lines = spark.range(0, 100, 1, 1).select(F.col("id").cast("string").alias("line"), day)
+    zone.write(lines, [march(1), march(2)])
+    [file] = Path(zone.folder(march(2))).glob("part-*")
+    assert file.read_text().split() == [str(number) for number in range(1, 100, 2)]
+    assert sorts == [False]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
