@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.folders import add_shop
 from tests.rows import DUMP, bag, march, sale, table
+from tillroll.operators.joins import join_on
 from tillroll.plans import daily, refine, restatement
+from tillroll.queries import revenue
 from tillroll.reports import feed
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
@@ -167,3 +169,22 @@ def test_lines_reach_their_days_in_order_without_a_sort(spark, tmp_path, monkeyp
     assert file.read_text().split() == [str(number) for number in range(1, 100, 2)]
     assert sorts == [False]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_each_load_of_revenue_joins_only_its_own_sales(spark, odd_tables, monkeypatch):
+    joined, report = [], revenue.detailed_report
+
+    def noted(sales, *lists):
+        joined.append(sales.count())
+        return report(sales, *lists)
+
+    monkeypatch.setattr(revenue, "detailed_report", noted)
+    revenue.incremental_revenue_merge(spark, odd_tables)
+    assert len(joined) == 2
+    assert sum(joined) == spark.read.parquet(f"{odd_tables}/sales_landing.parquet").count()
+
+
+def test_keys_that_share_a_short_hash_are_not_joined(spark):
+    keys = spark.range(200_000)
+    joined = join_on(keys, keys.withColumn("again", F.col("id")), "id")
+    assert bag(joined.groupBy(F.col("id") == F.col("again")).count()) == bag([(True, 200_000)])

@@ -94,9 +94,10 @@ def join_on(
     nothing afterwards relies on the join's partitioning. A side that was just grouped by the key,
     or a grouping by the key that follows, silently turns that off. Joining on a hash of the key
     as well as the key gives the join a partitioning of its own, and a cheap first sort column.
+    The hash travels with every row and does not compress, so it has only sixteen bits.
     """
     keys = _as_list(keys)
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*keys).bitwiseAND(0xFFFF)
     joined = left.withColumn(_DIGEST, digest).join(
         right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how
     )

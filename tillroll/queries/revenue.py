@@ -49,8 +49,10 @@ def incremental_revenue_merge(
 ) -> DataFrame:
     """Merge two loads into stored totals, and show how late sales restated each day."""
     folder = scratch_folder(spark, "revenue")
-    for load_id, load in _two_loads(_report(spark, tables_dir), second_load).items():
-        merges.merge_revenue(load, folder, load_id)
+    sales, *lists = Tables(spark, tables_dir).sales_and_lists
+    # Divided first, since Spark cannot move a filter below a join that spreads a hot key.
+    for load_id, load in _two_loads(sales, second_load).items():
+        merges.merge_revenue(detailed_report(load, *lists), folder, load_id)
     return merges.restated_revenue(spark, folder)
 
 
