@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.folders import add_shop
 from tests.rows import DUMP, bag, march, sale, table
 from tillroll.operators.joins import join_on
-from tillroll.plans import daily, refine, restatement
+from tillroll.plans import daily, enrich, refine, restatement
 from tillroll.queries import revenue
 from tillroll.reports import feed
 from tillroll.settings import Settings
@@ -188,3 +188,10 @@ def test_keys_that_share_a_short_hash_are_not_joined(spark):
     keys = spark.range(200_000)
     joined = join_on(keys, keys.withColumn("again", F.col("id")), "id")
     assert bag(joined.groupBy(F.col("id") == F.col("again")).count()) == bag([(True, 200_000)])
+
+
+def test_the_usd_zone_is_made_from_and_stored_as_compressed_text(shop):
+    daily.run_daily_chain(*shop, march(1), march(1))
+    usd, outputs = enrich.enrich_days(*shop, [march(1)]), Outputs(shop[0], shop[2])
+    assert file_kinds(outputs.priced, march(1)) == file_kinds(outputs.usd, march(1)) == {".gz"}
+    assert bag(usd, "product_name", "amount_usd") == bag([("Kettle | 2 l", 97.83)])
