@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.folders import add_shop
 from tests.rows import DUMP, bag, march, sale, table
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, lookup
 from tillroll.plans import daily, enrich, refine, restatement
 from tillroll.queries import revenue
 from tillroll.reports import feed
@@ -195,3 +195,12 @@ def test_the_usd_zone_is_made_from_and_stored_as_compressed_text(shop):
     usd, outputs = enrich.enrich_days(*shop, [march(1)]), Outputs(shop[0], shop[2])
     assert file_kinds(outputs.priced, march(1)) == file_kinds(outputs.usd, march(1)) == {".gz"}
     assert bag(usd, "product_name", "amount_usd") == bag([("Kettle | 2 l", 97.83)])
+
+
+def test_rows_are_not_sorted_to_meet_a_table_of_unique_keys(spark, configured):
+    rows = spark.range(1000).select((F.col("id") % 20).alias("key"))
+    members = spark.range(10).select(F.col("id").alias("key"), (F.col("id") + 1).alias("member"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup(rows, members, "key", "left", unique=True)
+        assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert bag(joined) == bag(lookup(rows, members, "key", "left"))

@@ -20,6 +20,9 @@ _SAMPLED_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
 _MIN_SAMPLED = 20
 
+# A table with one row per key is hashed if it has at most so many stored bytes per partition.
+_HASHED_BYTES = 8 * 2**20
+
 
 class KeyCensus:
     """The hot values of several keys of a table, from one sample drawn when first needed."""
@@ -56,6 +59,7 @@ def lookup(
     keys: str | list[str],
     how: str = "inner",
     like: DataFrame | KeyCensus | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join raw rows, any number of which may be copies of one another, to a table.
 
@@ -67,10 +71,15 @@ def lookup(
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         like: Rows with about the same keys that are cheaper to sample, such as a join's input,
             or a census of them that several lookups share.
+        unique: The table has one row per key, so its partitions are even. If they are small too,
+            each is held as a hash table, and the rows pass through without being sorted.
     """
     keys = _as_list(keys)
-    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+    size = estimated_bytes(table)
+    if size <= broadcast_limit(rows.sparkSession):
         return join_on(rows, table, keys, how)
+    if unique and size <= _HASHED_BYTES * shuffle_partitions(rows.sparkSession):
+        table = table.hint("shuffle_hash")
     like = rows if like is None else like
     hot, lanes = (like if isinstance(like, KeyCensus) else KeyCensus(like, keys)).hot(keys)
     if not hot:

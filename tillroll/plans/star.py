@@ -101,7 +101,7 @@ class SalesStar:
         census, keyed = KeyCensus(facts, "product_id", "vendor_id"), facts
         for members in run_concurrently(self.spark, merges):
             key, id_ = members.columns[:2]
-            keyed = lookup(keyed, members.select(id_, key), id_, "left", like=census)
+            keyed = lookup(keyed, members.select(id_, key), id_, "left", like=census, unique=True)
         keyed = keyed.select(*_MEASURES, "product_key", "vendor_key")
         written = Observation()
         keyed = keyed.fillna({"product_key": NO_MEMBER}).observe(written, F.count("*").alias("n"))
@@ -122,7 +122,7 @@ class SalesStar:
         for dimension in (self.products, self.vendors):
             shown = [dimension.column(part) for part in ("key", "id", "name", "listed")]
             members = dimension.table.read().select(shown)
-            described = lookup(described, members, shown[0], "left", like=census)
+            described = lookup(described, members, shown[0], "left", like=census, unique=True)
             columns += shown
         return described.select(columns).fillna({"product_listed": False})
 

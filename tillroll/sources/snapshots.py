@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import storage
 from tillroll.sources.manifests import Manifest
+from tillroll.sources.tasks import small_tasks
 
 _PREFIX = "version-"
 
@@ -97,7 +98,8 @@ class SnapshotTable:
     def staged(self, rows: DataFrame) -> Iterator[Callable[[Manifest], DataFrame]]:
         """Write rows out of sight, and yield a function that makes them the next version."""
         with storage.temporary_folder(self.spark, self.folder) as staging:
-            rows.write.option(storage.MARK_SUCCESS, "false").parquet(f"{staging}/rows")
+            with small_tasks(rows.sparkSession):
+                rows.write.option(storage.MARK_SUCCESS, "false").parquet(f"{staging}/rows")
 
             def publish(manifest: Manifest) -> DataFrame:
                 manifest.write(self.spark, f"{staging}/rows")
