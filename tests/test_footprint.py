@@ -204,3 +204,10 @@ def test_rows_are_not_sorted_to_meet_a_table_of_unique_keys(spark, configured):
         joined = lookup(rows, members, "key", "left", unique=True)
         assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
         assert bag(joined) == bag(lookup(rows, members, "key", "left"))
+
+
+def test_a_single_day_is_repaired_into_compressed_zones(shop):
+    refine.refine_day(*shop, march(1))
+    refined, outputs = refine.refine_day(*shop, march(2)), Outputs(shop[0], shop[2])
+    assert file_kinds(outputs.valid, march(2)) == file_kinds(outputs.hold, march(2)) == {".gz"}
+    assert bag(refined.valid, "sale_id", "vendor_id") == bag([("T2", "W2"), ("T3", "W2")])
