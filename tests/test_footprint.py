@@ -15,6 +15,7 @@ from tillroll.queries import revenue
 from tillroll.reports import feed
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
+from tillroll.sources.archive import MonthlyArchive
 from tillroll.sources.layout import Inputs, Outputs
 from tillroll.sources.storage import materialize
 
@@ -211,3 +212,10 @@ def test_a_single_day_is_repaired_into_compressed_zones(shop):
     refined, outputs = refine.refine_day(*shop, march(2)), Outputs(shop[0], shop[2])
     assert file_kinds(outputs.valid, march(2)) == file_kinds(outputs.hold, march(2)) == {".gz"}
     assert bag(refined.valid, "sale_id", "vendor_id") == bag([("T2", "W2"), ("T3", "W2")])
+
+
+def test_the_archive_is_written_in_small_tasks(spark, tmp_path, few_sales, split_sizes):
+    archive = MonthlyArchive(spark, str(tmp_path), few_sales.drop("arrival_date").schema)
+    archive.add(few_sales, [march(4)])
+    assert split_sizes == [str(tasks.TASK_BYTES)]
+    assert bag(archive.read(), *few_sales.columns) == bag(few_sales)
