@@ -219,3 +219,10 @@ def test_the_archive_is_written_in_small_tasks(spark, tmp_path, few_sales, split
     archive.add(few_sales, [march(4)])
     assert split_sizes == [str(tasks.TASK_BYTES)]
     assert bag(archive.read(), *few_sales.columns) == bag(few_sales)
+
+
+def test_dumps_are_laid_out_without_a_sort(spark, tmp_path, few_sales, monkeypatch):
+    zone, sorts = Inputs(spark, str(tmp_path)).landing, sorts_of_writes(spark, monkeypatch)
+    zone.write(few_sales, [march(4)])
+    assert sorts == [False]
+    assert bag(zone.read_back(march(5)), "days_back") == bag([(1,)] * 4)
