@@ -12,7 +12,7 @@ from tests.rows import DUMP, bag, march, sale, table
 from tillroll.operators.joins import join_on, lookup
 from tillroll.plans import daily, enrich, refine, restatement
 from tillroll.queries import revenue
-from tillroll.reports import feed
+from tillroll.reports import feed, vendors
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
 from tillroll.sources.archive import MonthlyArchive
@@ -226,3 +226,9 @@ def test_dumps_are_laid_out_without_a_sort(spark, tmp_path, few_sales, monkeypat
     zone.write(few_sales, [march(4)])
     assert sorts == [False]
     assert bag(zone.read_back(march(5)), "days_back") == bag([(1,)] * 4)
+
+
+def test_cohorts_are_counted_in_small_tasks(spark, few_sales, split_sizes):
+    cohorts = vendors.cohort_retention(few_sales, table(spark, "vendor_id string", [("V1",)]))
+    assert split_sizes == [str(tasks.TASK_BYTES)]
+    assert bag(cohorts, "cohort_week", "active_vendors") == bag([(march(4), 1)])

@@ -11,6 +11,7 @@ from tillroll.operators.ranking import greatest_row
 from tillroll.operators.timeline import with_neighbour
 from tillroll.operators.validation import valid_sales
 from tillroll.schemas import VENDOR_ATTRIBUTES
+from tillroll.sources.storage import materialize
 
 
 def address_history(vendors: DataFrame, updates: DataFrame) -> DataFrame:
@@ -74,6 +75,8 @@ def cohort_retention(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     active = weeks.groupBy(
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     ).agg(F.count("*").alias("active_vendors"))
+    # Stored, since it is used twice, and so that the vendors' weeks are found in small tasks.
+    active = materialize(active)
     newest = sales.agg(F.max("arrival_date")).scalar()
     every_week = (
         active.groupBy("cohort_week")
