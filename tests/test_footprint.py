@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.folders import add_shop
+from tests.folders import add_file, add_shop
 from tests.rows import DUMP, bag, march, sale, table
 from tillroll.operators.joins import join_on, lookup
-from tillroll.plans import daily, enrich, refine, restatement
+from tillroll.plans import compaction, daily, enrich, refine, restatement
 from tillroll.queries import revenue
 from tillroll.reports import feed, vendors
 from tillroll.settings import Settings
@@ -232,3 +232,15 @@ def test_cohorts_are_counted_in_small_tasks(spark, few_sales, split_sizes):
     cohorts = vendors.cohort_retention(few_sales, table(spark, "vendor_id string", [("V1",)]))
     assert split_sizes == [str(tasks.TASK_BYTES)]
     assert bag(cohorts, "cohort_week", "active_vendors") == bag([(march(4), 1)])
+
+
+def test_compaction_keeps_compressed_days_compressed(spark, tmp_path, few_sales):
+    source, target = f"{tmp_path}/many", f"{tmp_path}/few"
+    landing = Inputs(spark, source, Settings(text_compression="gzip")).landing
+    landing.write(few_sales.repartition(4), [march(4)])
+    add_file(source, "Sales_Landing/SalesDump_05032024/dump.dat", ["c|P1|1|V1|2024-02-01||USD"])
+    rows = compaction.compact_landing(spark, source, target, max_files=2).drop("file_name")
+    assert bag(rows) == bag(few_sales) + bag([(*sale("c"), march(5))])
+    compacted = Inputs(spark, target).landing
+    assert file_kinds(compacted, march(4)) == {".gz"}
+    assert file_kinds(compacted, march(5)) == {".txt"}

@@ -25,6 +25,7 @@ from tillroll.operators.explore import limit_partitions
 from tillroll.settings import Settings
 from tillroll.sources import records, storage
 from tillroll.sources.deliveries import UnaccountedError
+from tillroll.sources.formats import LineFormat
 from tillroll.sources.layout import Inputs
 from tillroll.sources.records import FileEdges
 from tillroll.sources.zones import Zone, run_concurrently
@@ -49,7 +50,8 @@ def compact_landing(
 
     A day whose lines all stand alone is cut anywhere, so even a single large file is spread evenly.
     If a quote stays open at the end of some line, that day's files are packed whole, and in an
-    order in which none completes a cut-off line of another.
+    order in which none completes a cut-off line of another. A day that came as gzip files, which
+    cannot be cut, is stored as gzip files again.
 
     Raises:
         UnaccountedError: If a day's copy lacks lines, or reads as other records because there was
@@ -74,7 +76,10 @@ def compact_landing(
             lines, doubtful = _packed_files(uncut, day, edges[day], max_files)
         else:
             lines, doubtful = limit_partitions(_scan(in_splits, [day]), max_files), False
-        with target.raw_landing.staged_day(lines.select("line"), day) as staged:
+        gzipped = surveys[day] and all(name.endswith(".gz") for name in surveys[day])
+        stored = LineFormat(compression="gzip" if gzipped else "none")
+        copy = replace(target.raw_landing, format=stored)
+        with copy.staged_day(lines.select("line"), day) as staged:
             copied, expected = staged.counts[day], sum(file.lines for file in surveys[day].values())
             if copied != expected:
                 raise UnaccountedError(f"{zone.folder(day)}: {copied} of {expected} lines arrived")

@@ -96,9 +96,11 @@ class LineFormat(FileFormat):
     """Text files taken line by line, unparsed, in a column ``line``."""
 
     schema: StructType = field(default_factory=lambda: StructType().add("line", StringType()))
+    compression: str = "none"
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-        return rows.select("line", *partition_by).write.format("text").partitionBy(*partition_by)
+        writer = rows.select("line", *partition_by).write.format("text")
+        return writer.options(**_packing(self.compression, rows)).partitionBy(*partition_by)
 
     def _configure(self, reader):
         return reader.format("text").schema(self.schema)
