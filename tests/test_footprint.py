@@ -244,3 +244,10 @@ def test_compaction_keeps_compressed_days_compressed(spark, tmp_path, few_sales)
     compacted = Inputs(spark, target).landing
     assert file_kinds(compacted, march(4)) == {".gz"}
     assert file_kinds(compacted, march(5)) == {".txt"}
+
+
+def test_the_priced_zone_is_made_from_and_stored_as_compressed_text(shop):
+    refine.refine_day(*shop, march(1))
+    priced, outputs = enrich.price_days(*shop, [march(1)]), Outputs(shop[0], shop[2])
+    assert file_kinds(outputs.valid, march(1)) == file_kinds(outputs.priced, march(1)) == {".gz"}
+    assert bag(priced, "product_name", "sale_amount") == bag([("Kettle | 2 l", 90)])
