@@ -251,3 +251,9 @@ def test_the_priced_zone_is_made_from_and_stored_as_compressed_text(shop):
     priced, outputs = enrich.price_days(*shop, [march(1)]), Outputs(shop[0], shop[2])
     assert file_kinds(outputs.valid, march(1)) == file_kinds(outputs.priced, march(1)) == {".gz"}
     assert bag(priced, "product_name", "sale_amount") == bag([("Kettle | 2 l", 90)])
+
+
+def test_the_audit_sample_is_drawn_in_small_tasks(few_sales, split_sizes):
+    sample = feed.audit_sample(few_sales)
+    assert set(split_sizes) == {str(tasks.TASK_BYTES)}
+    assert bag(sample, "status", "stratum_rows") == bag([("valid", 2), ("held", 2)])
