@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.folders import add_file, add_shop
-from tests.rows import DUMP, bag, march, sale, table
+from tests.rows import DUMP, PRODUCTS, RATES, SOLD, bag, march, sale, table
+from tillroll.models.anomalies import score_sales
 from tillroll.operators.joins import join_on, lookup
 from tillroll.plans import compaction, daily, enrich, refine, restatement
 from tillroll.queries import revenue
@@ -257,3 +258,19 @@ def test_the_audit_sample_is_drawn_in_small_tasks(few_sales, split_sizes):
     sample = feed.audit_sample(few_sales)
     assert set(split_sizes) == {str(tasks.TASK_BYTES)}
     assert bag(sample, "status", "stratum_rows") == bag([("valid", 2), ("held", 2)])
+
+
+def test_sales_meet_what_is_known_of_their_pair_in_one_join(spark, stored_steps):
+    rows = [sale("a"), sale("b"), sale("c", product=None), sale("d", vendor="V9", product=None)]
+    scored = score_sales(
+        table(spark, DUMP, [(*row, march(4)) for row in rows]),
+        table(spark, PRODUCTS, [("P1", "Tray", 3, "USD", SOLD)]),
+        table(spark, "vendor_id string", [("V1",)]),
+        table(spark, RATES, [("Dollar", "USD", 1.0, SOLD)]),
+    )
+    banded = stored_steps[-1]
+    assert banded._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    assert bag(banded, "sale_id", "vendor", "product") == bag(
+        [("a", 0, 0), ("b", 0, 0), ("c", 0, -100), ("d", -100, -100)]
+    )
+    assert bag(scored, "list_usd") == bag([(3.0,), (3.0,), (None,), (None,)])

@@ -80,17 +80,19 @@ def _with_bands(
     newest = ["product_updated_date", "product_price", "product_price_currency"]
     prices = greatest_row(products, ["product_id"], newest, F.lit(True).alias("product_listed"))
     listed_vendors = vendors.select("vendor_id", F.lit(True).alias("vendor_listed")).distinct()
-    pair = ["vendor_id", "product_id"]
-    together = valid.groupBy(*pair).agg(F.count("*").alias("together"))
-
-    rows = fit_log_quantity(valid).predict(valid, "usual_log_quantity")
-    for context, keys in (
-        (prices, "product_id"),
-        (listed_vendors, "vendor_id"),
-        (best_rates(rates, "sale_currency"), "sale_currency"),
-        (together, pair),
-    ):
-        rows = lookup(rows, context, keys, "left", like=valid)
+
+    # What is known of a vendor and a product is gathered per pair, so the sales move only once.
+    together = materialize(
+        valid.groupBy("vendor_id", "product_id").agg(F.count("*").alias("together"))
+    )
+    pairs = fit_log_quantity(valid).predict(together, "usual_log_quantity")
+    for context, key in ((prices, "product_id"), (listed_vendors, "vendor_id")):
+        pairs = lookup(pairs, context, key, "left", like=together)
+    # In an array a missing product equals itself, so such a sale still finds its vendor.
+    product = F.array("product_id")
+    pairs = materialize(pairs.withColumn("_product", product).drop("product_id"))
+    rows = lookup(valid.withColumn("_product", product), pairs, ["vendor_id", "_product"], "left")
+    rows = lookup(rows, best_rates(rates, "sale_currency"), "sale_currency", "left", like=valid)
 
     doublings = F.rint((F.log("quantity_sold") - F.col("usual_log_quantity")) / math.log(2))
     lag = arrival_lag()
