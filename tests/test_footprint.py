@@ -274,3 +274,11 @@ def test_sales_meet_what_is_known_of_their_pair_in_one_join(spark, stored_steps)
         [("a", 0, 0), ("b", 0, 0), ("c", 0, -100), ("d", -100, -100)]
     )
     assert bag(scored, "list_usd") == bag([(3.0,), (3.0,), (None,), (None,)])
+
+
+def test_exported_text_stays_plain_and_is_read_back_without_a_copy(shop, few_sales, split_sizes):
+    priced = few_sales.where("sale_id = 'a'").withColumn("product_name", F.lit("Tray"))
+    lines = enrich.export_priced_text(priced, shop[2], [march(4), march(5)], "Z")
+    assert bag(lines) == bag([("a|P1|Tray|1|V1|2024-02-01T00:00:00.000Z||USD", march(4))] * 2)
+    assert file_kinds(Outputs(shop[0], shop[2]).priced, march(4)) == {".csv"}
+    assert not split_sizes

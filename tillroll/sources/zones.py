@@ -14,6 +14,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.functions.quoting import PIPES
 from tillroll.sources import records, storage
@@ -190,9 +191,17 @@ class Zone:
     def stored_records(self, days: Sequence[date]) -> DataFrame:
         """Each record of a text zone as it is stored, in ``line``, with its ``arrival_date``."""
         lines = records.scan_lines(self.spark.read, [self.folder(day) for day in days])
-        framing = records.Framing(PIPES, self.format.header)
-        found = records.find_records(lines, framing, records.survey_files(lines, PIPES))
-        sound = found.where(F.col("kind") == records.SOUND)
+        files, names = records.survey_files(lines, PIPES), "|".join(self.format.schema.names)
+        # No record can spell the names if a field is not text. Headers are then known by their
+        # text, and the lines need not be stored and numbered to find each file's first.
+        by_text = self.format.header and any(f.dataType != StringType() for f in self.format.schema)
+        if by_text:
+            headers = lines.where(F.col("line") == names).groupBy("file").count().collect()
+            by_text = dict(headers) == dict.fromkeys(files, 1)
+        framing = records.Framing(PIPES, self.format.header and not by_text)
+        sound = records.find_records(lines, framing, files).where(F.col("kind") == records.SOUND)
+        if by_text:
+            sound = sound.where(F.col("text") != names)
         return sound.select(F.col("text").alias("line"), _folder_date("file"))
 
     def read_finished(self, days: Sequence[date]) -> DataFrame:
