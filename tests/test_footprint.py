@@ -8,12 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.folders import add_file, add_shop
-from tests.rows import DUMP, PRODUCTS, RATES, SOLD, bag, march, sale, table
+from tests.rows import DUMP, HOLD, PRODUCTS, RATES, SOLD, bag, march, sale, table
 from tillroll.models.anomalies import score_sales
 from tillroll.operators.joins import join_on, lookup
 from tillroll.plans import compaction, daily, enrich, refine, restatement
 from tillroll.queries import revenue
-from tillroll.reports import feed, vendors
+from tillroll.reports import feed, holds, vendors
 from tillroll.settings import Settings
 from tillroll.sources import formats, tasks
 from tillroll.sources.archive import MonthlyArchive
@@ -282,3 +282,9 @@ def test_exported_text_stays_plain_and_is_read_back_without_a_copy(shop, few_sal
     assert bag(lines) == bag([("a|P1|Tray|1|V1|2024-02-01T00:00:00.000Z||USD", march(4))] * 2)
     assert file_kinds(Outputs(shop[0], shop[2]).priced, march(4)) == {".csv"}
     assert not split_sizes
+
+
+def test_repairable_holds_are_found_in_small_tasks(spark, few_sales, split_sizes):
+    found = holds.repairable(table(spark, HOLD, []), few_sales)
+    assert split_sizes == [str(tasks.TASK_BYTES)]
+    assert bag(found) == bag([("b", 1, "V1", 2, False)])

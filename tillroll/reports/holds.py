@@ -213,7 +213,9 @@ def repairable(opening: DataFrame, sales: DataFrame) -> DataFrame:
         )
         .where(is_complete())
     )
-    return pieced.join(valid_sales(rows).select("sale_id").distinct(), "sale_id", "anti")
+    # Stored, so that the ids of all valid sales are made distinct in small tasks.
+    complete = valid_sales(rows).select("sale_id").distinct()
+    return materialize(pieced.join(complete, "sale_id", "anti"))
 
 
 def _balance(spells: DataFrame, sales: DataFrame) -> DataFrame:
