@@ -127,6 +127,19 @@ def test_a_restart_continues_from_a_compressed_ledger(shop):
     assert bag(outputs.valid.read_day(march(2)), "sale_id") == bag([("T2",), ("T3",)])
 
 
+def test_similar_holds_lie_side_by_side_in_every_ledger_file(spark, tmp_path):
+    source, target, days = f"{tmp_path}/in", f"{tmp_path}/out", [march(1), march(2)]
+    held = [(*sale(f"T{n:03}", None, f"V{n % 7}"), march(1)) for n in range(500)]
+    Inputs(spark, source).landing.write(table(spark, DUMP, held), days)
+    refine.resume_days(spark, source, target, *days)
+    for day in days:
+        paths = Path(Outputs(spark, target).hold.folder(day)).glob("part-*")
+        files = [[line.split("|") for line in path.read_text().splitlines()[1:]] for path in paths]
+        keys = [[(fields[3], fields[0]) for fields in file] for file in files]
+        assert all(file == sorted(file) for file in keys)
+        assert bag(key for file in keys for key in file) == bag((row[3], row[0]) for row in held)
+
+
 def test_a_late_dump_is_stored_compressed_and_run_again(shop):
     spark, source, target = shop
     refine.refine_days(*shop, march(1), march(2))
