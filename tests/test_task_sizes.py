@@ -1,9 +1,37 @@
 """The tasks after a shuffle grow in number, not in size, with the input. All rows are made up."""
 
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tests.rows import DUMP, HOLD, bag, march, sale, table
 from tillroll.operators import replay
 from tillroll.operators.sizing import shuffle_partitions, source_bytes
+from tillroll.reports import feed
 from tillroll.sources import tasks
+from tillroll.sources.storage import materialize
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch, configured):
+    """A block in which tiny tables outgrow the session's partitions, of which each write tells."""
+
+    @contextmanager
+    def block(method: str, task_bytes: int = 200):
+        partitions, write = [], getattr(DataFrameWriter, method)
+
+        def noted(*arguments, **options):
+            partitions.append(shuffle_partitions(spark))
+            write(*arguments, **options)
+
+        with monkeypatch.context() as patch, configured({"spark.sql.shuffle.partitions": "1"}):
+            patch.setattr(tasks, "TASK_BYTES", task_bytes)
+            patch.setattr(DataFrameWriter, method, noted)
+            yield partitions
+            assert shuffle_partitions(spark) == 1
+
+    return block
 
 
 def test_overlapping_blocks_share_the_greatest_number_of_partitions(spark):
@@ -30,3 +58,12 @@ def test_more_holds_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
     ledgers = replay.daily_ledgers(spells, march(1), march(2))
     assert ledgers.rdd.getNumPartitions() >= wanted
     assert bag(ledgers) == expected and expected.total() == 100
+
+
+def test_a_larger_table_is_sampled_in_more_tasks(spark, tmp_path, as_if_large):
+    rows = [(*sale(f"T{n % 250}"), march(1)) for n in range(300)]
+    sales = materialize(table(spark, DUMP, rows).coalesce(1), str(tmp_path))
+    expected = bag(feed.audit_sample(sales))
+    with as_if_large("parquet", task_bytes=1000) as partitions:
+        assert bag(feed.audit_sample(sales)) == expected
+    assert min(partitions[:2]) > 1 and expected.total() == 3

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.tasks import small_tasks
+from tillroll.sources.tasks import tasks_sized_for
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -138,7 +138,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     table = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    with small_tasks(spark):
+    with tasks_sized_for(rows):
         rows.write.parquet(table, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(table)
 
