@@ -5,9 +5,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.folders import add_shop
 from tests.rows import DUMP, HOLD, bag, march, sale, table
 from tillroll.operators import replay
 from tillroll.operators.sizing import shuffle_partitions, source_bytes
+from tillroll.plans import enrich, refine
 from tillroll.reports import feed
 from tillroll.sources import tasks
 from tillroll.sources.storage import materialize
@@ -34,6 +36,15 @@ def as_if_large(spark, monkeypatch, configured):
     return block
 
 
+@pytest.fixture
+def refined_shop(spark, tmp_path):
+    """A job's arguments for the small shop, whose two days are refined."""
+    add_shop(f"{tmp_path}/in")
+    arguments = spark, f"{tmp_path}/in", f"{tmp_path}/out"
+    refine.refine_days(*arguments, march(1), march(2))
+    return arguments
+
+
 def test_overlapping_blocks_share_the_greatest_number_of_partitions(spark):
     before = shuffle_partitions(spark)
     small, large, larger = (
@@ -67,3 +78,12 @@ def test_a_larger_table_is_sampled_in_more_tasks(spark, tmp_path, as_if_large):
     with as_if_large("parquet", task_bytes=1000) as partitions:
         assert bag(feed.audit_sample(sales)) == expected
     assert min(partitions[:2]) > 1 and expected.total() == 3
+
+
+def test_a_larger_priced_zone_meets_its_vendors_in_more_tasks(refined_shop, as_if_large):
+    days = [march(1), march(2)]
+    enrich.price_days(*refined_shop, days)
+    expected = bag(enrich.enrich_days(*refined_shop, days))
+    with as_if_large("save") as partitions:
+        assert bag(enrich.enrich_days(*refined_shop, days)) == expected
+    assert expected and partitions[0] > 1

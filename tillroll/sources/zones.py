@@ -22,7 +22,7 @@ from tillroll.sources.deliveries import Delivery
 from tillroll.sources.feeds import FeedStream
 from tillroll.sources.formats import FileFormat, ParquetFormat
 from tillroll.sources.manifests import Manifest, Sources, listed_version, version_of
-from tillroll.sources.tasks import small_tasks, unsorted_writes
+from tillroll.sources.tasks import tasks_sized_for, unsorted_writes
 
 STALE_MARKER = "_STALE"
 REPLACED_FOLDER = "_replaced"
@@ -269,7 +269,7 @@ class Zone:
         day = F.col("arrival_date")
         counts = DayCounts(rows.where(day.isin(list(days))), days, day)
         writer = self.format.writer(counts.rows, "arrival_date")
-        limits = [small_tasks(rows.sparkSession)]
+        limits = [tasks_sized_for(rows)]
         if not isinstance(self.format, ParquetFormat):
             limits.append(unsorted_writes(rows.sparkSession))
         with self._staging(writer, *limits) as staged:
