@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.folders import add_shop
-from tests.rows import DUMP, HOLD, bag, march, sale, table
-from tillroll.operators import replay
+from tests.rows import DUMP, HOLD, SALE, bag, march, sale, table
+from tillroll.operators import ledger, replay
 from tillroll.operators.sizing import shuffle_partitions, source_bytes
 from tillroll.plans import enrich, refine
 from tillroll.reports import feed
 from tillroll.sources import tasks
+from tillroll.sources.layout import Outputs
 from tillroll.sources.storage import materialize
 
 
@@ -87,3 +88,24 @@ def test_a_larger_priced_zone_meets_its_vendors_in_more_tasks(refined_shop, as_i
     with as_if_large("save") as partitions:
         assert bag(enrich.enrich_days(*refined_shop, days)) == expected
     assert expected and partitions[0] > 1
+
+
+def test_a_larger_day_is_written_in_more_tasks(spark, tmp_path, as_if_large):
+    sales = materialize(table(spark, SALE, [sale("a"), sale("b")]).coalesce(1), str(tmp_path))
+    zone = Outputs(spark, f"{tmp_path}/out").valid
+    with as_if_large("save", task_bytes=1000) as partitions:
+        zone.write_day(sales.distinct(), march(1))
+    assert partitions[0] > 1
+    assert bag(zone.read_day(march(1))) == bag(sales)
+
+
+def test_valid_sales_are_not_sorted_to_be_marked_as_released(spark, configured):
+    valid = table(spark, SALE, [sale("a"), sale("a"), sale("b"), sale(None)])
+    previous = table(spark, HOLD, [(*sale(key, None), "no quantity") for key in ("a", "a", None)])
+    day = ledger.RefinedDay(valid, previous.limit(0), previous.limit(0))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outcome = day.outcome(previous)
+        assert "Sort" not in outcome._jdf.queryExecution().executedPlan().toString()
+        assert bag(outcome, "sale_id", "status") == bag(
+            [("a", "released"), ("a", "released"), ("b", "valid"), (None, "valid")]
+        )

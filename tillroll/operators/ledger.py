@@ -46,7 +46,8 @@ class RefinedDay:
         valid = self.valid.withColumn("status", F.lit("valid"))
         if previous is not None:
             was_held = previous.select("sale_id", F.lit("released").alias("status")).distinct()
-            valid = lookup(self.valid, was_held, "sale_id", "left").fillna({"status": "valid"})
+            marked = lookup(self.valid, was_held, "sale_id", "left", unique=True)
+            valid = marked.fillna({"status": "valid"})
         return (
             valid.withColumn("hold_reason", F.lit(None).cast("string"))
             .unionByName(self.held.withColumn("status", F.lit("held")))

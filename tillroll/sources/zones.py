@@ -280,7 +280,7 @@ class Zone:
     def staged_day(self, rows: DataFrame, day: date) -> Iterator[Staged]:
         """Like ``staged``, for rows that all belong to one day."""
         counts = DayCounts(rows, [day], F.lit(day))
-        with self._staging(self.format.writer(counts.rows)) as staged:
+        with self._staging(self.format.writer(counts.rows), tasks_sized_for(rows)) as staged:
             yield Staged(self, counts.result(), {day: staged})
 
     def swap_in(self, staged: str, day: date) -> None:
