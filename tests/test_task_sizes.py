@@ -4,12 +4,13 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.folders import add_shop
+from tests.folders import add_file, add_shop
 from tests.rows import DUMP, HOLD, SALE, bag, march, sale, table
 from tillroll.operators import ledger, replay
 from tillroll.operators.sizing import shuffle_partitions, source_bytes
-from tillroll.plans import enrich, refine
+from tillroll.plans import enrich, exports, refine
 from tillroll.reports import feed
 from tillroll.sources import tasks
 from tillroll.sources.layout import Outputs
@@ -109,3 +110,14 @@ def test_valid_sales_are_not_sorted_to_be_marked_as_released(spark, configured):
         assert bag(outcome, "sale_id", "status") == bag(
             [("a", "released"), ("a", "released"), ("b", "valid"), (None, "valid")]
         )
+
+
+def test_a_larger_export_is_put_together_in_more_tasks(spark, tmp_path, as_if_large):
+    add_file(str(tmp_path), "in/export.csv", ["id,note", *(f'{n},"a\nb"' for n in range(20))])
+    with as_if_large("parquet", task_bytes=1000) as partitions:
+        loaded = exports.load_export(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    # The copied lines are read by the next three writes, the last of which stores the records.
+    assert min(partitions[1:4]) > 1
+    assert bag(loaded.rows.select(F.col("id").cast("int"), "note", "first_line")) == bag(
+        (n, "a\nb", 2 + 2 * n) for n in range(20)
+    )
