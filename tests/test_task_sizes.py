@@ -121,3 +121,11 @@ def test_a_larger_export_is_put_together_in_more_tasks(spark, tmp_path, as_if_la
     assert bag(loaded.rows.select(F.col("id").cast("int"), "note", "first_line")) == bag(
         (n, "a\nb", 2 + 2 * n) for n in range(20)
     )
+
+
+def test_a_larger_valid_zone_meets_its_prices_in_more_tasks(refined_shop, as_if_large):
+    days = [march(1), march(2)]
+    expected = bag(enrich.price_days(*refined_shop, days))
+    with as_if_large("save") as partitions:
+        assert bag(enrich.price_days(*refined_shop, days)) == expected
+    assert expected and partitions[0] > 1
