@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.folders import add_file, add_shop
 from tests.rows import DUMP, HOLD, SALE, bag, march, sale, table
 from tillroll.operators import ledger, replay
+from tillroll.operators.joins import join_on
 from tillroll.operators.sizing import shuffle_partitions, source_bytes
 from tillroll.plans import enrich, exports, refine
 from tillroll.reports import feed
@@ -129,3 +130,19 @@ def test_a_larger_valid_zone_meets_its_prices_in_more_tasks(refined_shop, as_if_
     with as_if_large("save") as partitions:
         assert bag(enrich.price_days(*refined_shop, days)) == expected
     assert expected and partitions[0] > 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
+def test_a_join_shuffles_no_column_of_its_own(spark, configured, how):
+    sales = table(spark, "product_id string, units int", [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+    prices = table(spark, "product_id string, price int", [("a", 5), ("a", 6), ("c", 7), (None, 8)])
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(shuffled):
+        joined = join_on(sales, prices, "product_id", how)
+        steps, widths = [joined._jdf.queryExecution().executedPlan()], []
+        for step in steps:
+            steps.extend(step.children().apply(at) for at in range(step.children().size()))
+            if step.nodeName() == "Exchange":
+                widths.append(step.output().size())
+        assert len(widths) == 2 and max(widths) == 2
+        assert bag(joined) == bag(sales.join(prices, "product_id", how))

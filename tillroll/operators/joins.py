@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
 
-_DIGEST, _LANE = "_key_digest", "_lane"
+_RIGHT_KEY, _LANE = "_right_key", "_lane"
 
 # Hot keys are looked for in this share of the rows. There are never more than _MAX_HOT_KEYS,
 # and one that is sampled fewer than _MIN_SAMPLED times is too small to matter.
@@ -104,13 +104,15 @@ def join_on(
     nothing afterwards relies on the join's partitioning. A side that was just grouped by the key,
     or a grouping by the key that follows, silently turns that off. Joining on a hash of the key
     as well as the key gives the join a partitioning of its own, and a cheap first sort column.
-    The hash travels with every row and does not compress, so it has only sixteen bits.
+    The hash does not compress, so it is computed where it is needed and is never shuffled.
     """
     keys = _as_list(keys)
-    digest = F.xxhash64(*keys).bitwiseAND(0xFFFF)
-    joined = left.withColumn(_DIGEST, digest).join(
-        right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how
-    )
+    theirs = {key: f"{_RIGHT_KEY}_{number}" for number, key in enumerate(keys)}
+    digests = [F.xxhash64(*names).bitwiseAND(0xFFFF) for names in (keys, theirs.values())]
+    same = [digests[0] == digests[1], *(F.col(key) == F.col(theirs[key]) for key in keys)]
+    joined = left.join(right.withColumnsRenamed(theirs), same, how)
+    if how.lower().startswith(("right", "full", "outer")):
+        joined = joined.withColumns({key: F.coalesce(key, theirs[key]) for key in keys})
     added = [] if how in ("semi", "anti") else [c for c in right.columns if c not in keys]
     return joined.select(*left.columns, *added)
 
