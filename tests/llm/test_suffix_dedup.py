@@ -59,6 +59,28 @@ def test_merging_shards_equals_sorting_all_suffixes(shards, depth):
         assert np.array_equal(merged.symbols, whole)
 
 
+@pytest.mark.parametrize("depth", [8, 37, 100, 127, 300])
+def test_long_matches_are_merged_exactly_in_few_passes(depth, monkeypatch):
+    text = bytes(np.random.default_rng(depth).integers(97, 100, 400, np.uint8))
+    passages = [text, text, *(text[:size] + b"z" * (size % 2) for size in range(1, 400, 7))]
+    shards = [pa.array(passages[first::3], pa.binary()) for first in range(3)]
+    transforms = [bwt.transform(*flat_bytes(shard)) for shard in shards]
+    widths, refine = [], bwt._Pass.refine
+    monkeypatch.setattr(
+        bwt._Pass, "refine", lambda step, *state: widths.append(step.width) or refine(step, *state)
+    )
+    merged = bwt.merge(transforms, depth)
+    assert len(widths) <= np.log2(depth)
+    dealt = [passage for shard in shards for passage in shard.to_pylist()]
+    found = [dealt[number][at : at + depth] for number, at in zip(merged.passage, merged.offset)]
+    assert found == sorted(each[at : at + depth] for each in dealt for at in range(len(each) + 1))
+    shared = np.array([0, *(len(os.path.commonprefix(pair)) for pair in zip(found, found[1:]))])
+    assert np.array_equal(merged.common, shared)
+    for least in (depth // 2, depth):
+        rounded = bwt.merge(transforms, depth, exact_from=least).common
+        assert np.all(np.where(shared >= least, rounded == shared, rounded <= shared))
+
+
 @pytest.mark.parametrize(("length", "crowd"), [(100, 500), (100, 2), (12, 3), (300, 500)])
 def test_it_removes_what_remembering_all_strings_removes(spark, length, crowd):
     rows = corpora.repetitive_rows(length + crowd)

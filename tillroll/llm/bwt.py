@@ -44,69 +44,89 @@ def transform(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return text[_suffix_order(text, left) - 1]
 
 
-def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
+def merge(shards: Sequence[np.ndarray], depth: int, exact_from: int = 0) -> Merged:
     """Interleave the shards' transforms until suffixes are in order by their first bytes.
 
     The interleave starts as one shard after the other. Each pass reads the symbols in that order
     and moves each suffix's predecessor, stably, to its symbols' range, which orders them by some
     more bytes. Neighbours stay in one block for as long as they have all those bytes in common.
+
+    A block's number stands for those bytes, so a later pass reads it in their place. The passes
+    thus double in width, and their number grows with the logarithm of the depth.
+
+    Common prefixes that are shorter than ``exact_from`` may be rounded down.
     """
     symbols = np.concatenate(shards)
     firsts = bounds_of([len(shard) for shard in shards])[:-1]
     longer = np.concatenate([first + _last_to_first(s) for first, s in zip(firsts, shards)])
     ends = ranges(firsts, np.array([np.count_nonzero(shard == 0) for shard in shards]))
-    width = min((63 - len(symbols).bit_length()) // 8, depth)
-    passes = [_Pass(symbols, longer, width)] * (depth // width)
-    if depth % width:
-        passes.append(_Pass(symbols, longer, depth % width))
-
-    interleave = np.arange(len(symbols))
-    block = np.zeros(len(symbols), np.int32)
-    common = np.zeros(len(symbols), np.min_scalar_type(depth + width))
-    for step in passes:
-        interleave, together = step.refine(interleave, block)
-        if not together.any():
+    first, interleave, together = _first_pass(symbols, longer)
+
+    passes, step, ordered, least = [first], first, 0, 0
+    common = np.zeros(len(symbols), np.min_scalar_type(2 * depth + first.width))
+    while together.any():
+        ordered += step.width
+        common += together.view(np.uint8) * common.dtype.type(step.width)
+        if ordered <= exact_from:
+            least = ordered
+        if ordered >= depth:
             break
-        common += together.view(np.uint8) * np.uint8(step.width)
         block = np.cumsum(~together, dtype=np.int32)
+        if ordered == 2 * step.width and step.width < depth - ordered:
+            passes.append(step.doubled(interleave, block))
+        step = next((each for each in passes if each.width >= depth - ordered), passes[-1])
+        interleave, together = step.refine(interleave, block)
     passage, offset = _locate(symbols, longer, ends)
-    places = bounds_of(offset[ends] + 1)[passage] + offset
-    parted = np.flatnonzero(common[1:] < depth) + 1
-    pairs = (places[interleave[parted - back]] + common[parted] for back in (0, 1))
-    common[parted] += passes[0].shared_bytes(places, *pairs)
-    return Merged(symbols[interleave], passage[interleave], offset[interleave], common)
+    places = bounds_of(offset[ends] + 1).take(passage) + offset
+    parted = np.flatnonzero((common[1:] >= least) & (common[1:] < depth)) + 1
+    sides = [places.take(interleave.take(parted - back)) for back in (0, 1)]
+    common[parted] = _shared_bytes(passes, places, sides, common.take(parted))
+    in_order = (column.take(interleave) for column in (symbols, passage, offset))
+    return Merged(*in_order, np.minimum(common, depth))
 
 
 class _Pass:
-    """A pass of the merge. It reads as many symbols at once as fit a number beside a row's."""
-
-    def __init__(self, symbols: np.ndarray, longer: np.ndarray, width: int):
-        self.width = width
-        self._rows = np.arange(len(symbols))
-        self._bits = len(symbols).bit_length()
-        self._mask = 2**self._bits - 1
-        read, reached = symbols.astype(np.int64), longer
-        for count in range(1, width):
-            symbol = symbols.take(reached)
-            read |= symbol.astype(np.int64) << 8 * count
-            # What follows an end belongs to another passage.
-            read[symbol == 0] = 0
-            reached = longer.take(reached)
-        # For each row the symbols before it, and the row of the suffix that starts with them.
-        self._steps = read << self._bits | reached
-        in_order = np.sort(self._steps)
-        heads = in_order >> self._bits
-        # A suffix that ends within those symbols has its final place at once.
-        self._short = np.flatnonzero(heads & 0xFF == 0)
-        self._short_rows = in_order[self._short] & self._mask
-        self._same_head = ~changes(heads)
-        self._same_head[self._short] = False
+    """A pass of the merge, which orders the suffixes by ``width`` more bytes.
+
+    Args:
+        heads: For each row, a number that sorts like the first ``width`` bytes of its suffix.
+        reached: For each row, the row of the suffix that is ``width`` bytes longer.
+        same_head: Which suffixes, once in order, share those bytes with the one before.
+        short: The final places and the rows of suffixes whose head does not settle their place.
+    """
+
+    def __init__(
+        self,
+        width: int,
+        heads: np.ndarray,
+        reached: np.ndarray,
+        same_head: np.ndarray,
+        short: tuple[Sequence[int], Sequence[int]] = ([], []),
+    ):
+        self.width, self.heads = width, heads
+        self._reached, self._same_head = reached, same_head
+        self._short, self._short_rows = short
+        bits = len(heads).bit_length()
+        self._mask = 2**bits - 1
+        self._steps = heads.take(reached, mode="wrap").astype(np.int64, copy=False)
+        self._steps <<= bits
+        self._steps |= reached
+
+    def doubled(self, interleave: np.ndarray, block: np.ndarray) -> "_Pass":
+        """The pass of twice the width, from an interleave that is in order by just so many bytes.
+
+        A suffix that ends within them is a block of its own, and so keeps its place.
+        """
+        heads = np.empty_like(block)
+        heads[interleave] = block
+        reached = self._reached.take(self._reached, mode="wrap")
+        return _Pass(2 * self.width, heads, reached, ~changes(block))
 
     def refine(self, interleave: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next interleave, and which of its rows are still in one block with the row before."""
         steps = self._steps.take(interleave, mode="wrap")
         moves = steps & ~self._mask
-        moves |= self._rows
+        moves |= np.arange(len(moves))
         moves.sort()
         moves &= self._mask
         refined = steps.take(moves, mode="wrap")
@@ -114,16 +134,54 @@ class _Pass:
         refined[self._short] = self._short_rows
         return refined, self._same_head & ~changes(block.take(moves, mode="wrap"))
 
-    def shared_bytes(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """How far the suffixes at two of the rows' places agree, if less far than a pass reads."""
-        heads = np.empty(len(places), np.int64)
-        heads[places[self._steps & self._mask]] = self._steps >> self._bits
-        left, right = (heads[side].astype("<i8").view(np.uint8) for side in (left, right))
-        shared, agree = np.zeros(len(left) // 8, np.uint8), True
-        for byte in reversed(range(self.width)):
-            agree &= (left[byte::8] == right[byte::8]) & (left[byte::8] != 0)
-            shared += agree
-        return shared
+
+def _first_pass(symbols: np.ndarray, longer: np.ndarray) -> tuple[_Pass, np.ndarray, np.ndarray]:
+    """The pass that reads as many symbols as fit a number beside a row's, and its first result."""
+    bits = len(symbols).bit_length()
+    width = (63 - bits) // 8
+    read, reached = symbols.astype(np.int64), longer
+    for count in range(1, width):
+        symbol = symbols.take(reached, mode="wrap")
+        read |= symbol.astype(np.int64) << 8 * count
+        # What follows an end belongs to another passage.
+        read[symbol == 0] = 0
+        reached = longer.take(reached, mode="wrap")
+    heads = np.empty_like(read)
+    heads[reached] = read
+    in_order = np.sort(read << bits | reached)
+    interleave = in_order & 2**bits - 1
+    in_order >>= bits
+    # A suffix that ends within those symbols has its final place at once.
+    short = np.flatnonzero(in_order & 0xFF == 0)
+    together = ~changes(in_order)
+    together[short] = False
+    return _Pass(width, heads, reached, together, (short, interleave[short])), interleave, together
+
+
+def _shared_bytes(
+    passes: list[_Pass], places: np.ndarray, sides: list[np.ndarray], before: np.ndarray
+) -> np.ndarray:
+    """How far the suffixes at pairs of places agree, from what was known when they parted."""
+    rows = np.empty_like(places)
+    rows[places] = np.arange(len(places))
+    known = before.astype(np.int64)
+    for step in reversed(passes):
+        # No pass is wider than the prefix that was known before it.
+        deep = np.flatnonzero(before > step.width)
+        skipped = known.take(deep)
+        left, right = (step.heads.take(rows.take(side.take(deep) + skipped)) for side in sides)
+        agree = left == right
+        if step is passes[0]:
+            agree &= left & 0xFF != 0
+        known[deep[agree]] += step.width
+    heads = (passes[0].heads.take(rows.take(side + known)) for side in sides)
+    left, right = (head.astype("<i8", copy=False).view(np.uint8) for head in heads)
+    same = (left == right) & (left != 0)
+    shared, agree = np.zeros(len(known), np.uint8), True
+    for byte in reversed(range(passes[0].width)):
+        agree &= same[byte::8]
+        shared += agree
+    return known + shared
 
 
 def _suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -160,11 +218,14 @@ def _locate(
     symbols: np.ndarray, longer: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The passage and offset of each row, by jumps towards its passage's start that double."""
-    offset = (symbols != 0).astype(np.int64)
-    start = np.where(offset, longer, np.arange(len(symbols)))
+    inside, bits = symbols != 0, len(symbols).bit_length()
+    start = np.where(inside, longer, np.arange(len(symbols)))
+    # The length of a jump is kept above the row that it reaches, so one lookup yields both.
+    jumps = inside.astype(np.int64) << bits | start
     while symbols[start[ends]].any():
-        offset += offset.take(start)
-        start = start.take(start)
+        jumps += jumps.take(start, mode="wrap")
+        jumps -= start
+        start = jumps & 2**bits - 1
     passage = np.empty(len(symbols), np.int64)
     passage[start[ends]] = np.arange(len(ends))
-    return passage[start], offset
+    return passage.take(start), jumps >> bits

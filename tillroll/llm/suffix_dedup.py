@@ -38,6 +38,7 @@ from tillroll.llm.arrays import (
     part_sums,
     runs,
     slices_of,
+    stretches,
     text_slices,
 )
 from tillroll.llm.keyed import Keyed, keyed
@@ -273,17 +274,30 @@ def _merge_units(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         for unit in rows["shards"]:
             shards = unit.values
             transforms = [np.frombuffer(data, np.uint8) for data in shards.field("bwt").to_pylist()]
-            merged = bwt.merge(transforms, length)
-            follows = merged.common == length
-            inside = np.flatnonzero(follows | np.append(follows[1:], False))
-            interval, passage = np.cumsum(~follows)[inside], merged.passage[inside]
-            keys = shards.field("keys").flatten().to_numpy()[passage]
-            starts = shards.field("starts").flatten().to_numpy()[passage] + merged.offset[inside]
-            order = np.lexsort((starts, keys, interval))
-            later = order[~changes(interval[order])]
-            later = later[np.lexsort((starts[later], keys[later]))]
-            first, count = runs(keys[later], starts[later] - np.arange(len(later)))
-            yield batch_of(key=keys[later[first]], start=starts[later[first]], strings=count)
+            keys, starts = (shards.field(name).flatten().to_numpy() for name in ("keys", "starts"))
+            merged = bwt.merge(transforms, length, exact_from=length)
+            yield _later_strings(merged, keys, starts, length)
+
+
+def _later_strings(
+    merged: bwt.Merged, keys: np.ndarray, starts: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """The places of all but the earliest string in each interval of equal ones."""
+    follows = merged.common == length
+    inside = np.flatnonzero(follows | np.append(follows[1:], False))
+    # No string is in two passages, so passages laid out by place have their strings in order.
+    in_order = np.lexsort((starts, keys))
+    bounds = bounds_of(np.bincount(merged.passage)[in_order])
+    firsts = np.empty(len(keys), np.int64)
+    firsts[in_order] = bounds[:-1]
+    places = firsts.take(merged.passage.take(inside)) + merged.offset.take(inside)
+    later = np.zeros(bounds[-1], bool)
+    later[places] = True
+    later[np.minimum.reduceat(places, np.flatnonzero(~follows[inside]))] = False
+    first, count = stretches(np.flatnonzero(later))
+    passage = in_order[np.searchsorted(bounds, first, "right") - 1]
+    start = starts[passage] + first - firsts[passage]
+    return batch_of(key=keys[passage], start=start, strings=count)
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array, length: int) -> pa.Array:
